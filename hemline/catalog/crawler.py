@@ -4,8 +4,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemline.catalog.ddl import column_list
+from hemline.catalog.ddl import column_list, identifier, use_database
 from hemline.functions import csv_syntax
+from hemline.lake import Lake
+from hemline.sources.filesystem import exists, finished_folders
 from hemline.sources.sinks import replace_table
 from hemline.sources.uploads import Uploads
 
@@ -41,6 +43,25 @@ def crawl_parquet(spark: SparkSession, table: str, location: str) -> bool:
     return True
 
 
+def crawl_lake(lake: Lake, database: str) -> list[str]:
+    """Crawl each finished table of the three layers as ``<layer>_<folder>``; return the names."""
+    spark = lake.spark
+    use_database(spark, database, lake.path("catalog", database))
+    locations = {
+        f"{layer}_{folder}": lake.path(layer, folder)
+        for layer in ("bronze", "silver", "gold")
+        for folder in finished_folders(spark, lake.path(layer))
+    }
+    for table, location in {"bronze_listings": lake.bronze, "silver_listings": lake.silver}.items():
+        if exists(spark, location):
+            locations[table] = location
+    return [
+        table
+        for table, location in sorted(locations.items())
+        if crawl_parquet(spark, identifier(database, table), location)
+    ]
+
+
 def _is_partitioned(spark: SparkSession, table: str) -> bool:
     description = spark.sql(f"DESCRIBE TABLE {table}").collect()
     return any(line.col_name == "# Partition Information" for line in description)
@@ -73,6 +94,6 @@ def _looks_like(pattern: str) -> Column:
     return F.col("text").rlike(rf"^{pattern}\z")
 
 
-def crawl_raw(uploads: Uploads, schema_path: str) -> DataFrame:
-    """Store what :func:`discover_columns` finds, replacing the previous crawl's findings."""
-    return replace_table(discover_columns(uploads), schema_path)
+def crawl_raw(lake: Lake, uploads: Uploads) -> DataFrame:
+    """Replace ``catalog/raw_schema`` with what :func:`discover_columns` finds."""
+    return replace_table(discover_columns(uploads), lake.path("catalog", "raw_schema"))

@@ -40,5 +40,4 @@ def register_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and store which columns the uploaded files have, how widely, and of what type."""
-    uploads = packed_uploads(raw_files(spark, data_dir))
-    return crawl_raw(uploads, scratch_lake(spark).path("catalog", "raw_schema"))
+    return crawl_raw(scratch_lake(spark), packed_uploads(raw_files(spark, data_dir)))

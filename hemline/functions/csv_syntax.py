@@ -26,6 +26,9 @@ _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"?+|"|\r(?!\n|\z))++'
 _CELL = rf',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
 _ALL_QUOTES_CLOSED = rf'^(?:[^"]++|(?<![^,])"{_INSIDE_QUOTES}"|(?<=[^,])")*+\z'
 
+# In a quoted cell: the opening quote, a doubled quote, or the closing quote and any text after it.
+_QUOTING = r'(?s)^"|"("|.*+)'
+
 
 def without_byte_order_mark(content: Column) -> Column:
     """A file's bytes after its UTF-8 byte-order mark, if it has one."""
@@ -75,8 +78,7 @@ def split_cells(record: Column | str) -> Column:
 
 def unquote(cell: Column) -> Column:
     """The text that a written cell stands for."""
-    bare = F.regexp_replace(cell, rf'^"({_INSIDE_QUOTES})"?+', "$1")
-    return F.when(cell.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(cell)
+    return F.when(cell.startswith('"'), F.regexp_replace(cell, _QUOTING, "$1")).otherwise(cell)
 
 
 def ends_inside_quotes(record: Column | str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hemline import schema
 from hemline.lake import Lake
+from hemline.plans.loads import load_dates
 from hemline.plans.silver import current_products, enrich
 from hemline.runtime import run_together
 from hemline.sources.keyed_table import KeyedTable
@@ -74,6 +75,16 @@ class CurrentBrandSummary:
             writes.append(lambda: self.totals.replace(in_use, version))
         run_together(self.lake.spark, *writes)
 
+    def catch_up(self) -> None:
+        """Apply, in order, every bronze load that is newer than the summary; or start it."""
+        dates = load_dates(self.lake.read_bronze())
+        if dates:
+            self.start(as_of=dates[-1])
+        first_missing = min(self.members.next_version(), self.totals.next_version())
+        for load_date in dates:
+            if load_date.toordinal() >= first_missing:
+                self.apply_load(load_date)
+
     def read(self, as_of: date | None = None) -> DataFrame:
         """The brands that have products, with the rows that the last load added and took back."""
         totals = self.totals.read(as_of and as_of.toordinal())

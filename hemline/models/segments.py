@@ -1,10 +1,13 @@
 """Cluster brands by price level, rating and depth of discount."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hemline.functions.measures import comparable
 from hemline.plans.silver import current_products
 from hemline.runtime import materialize, run_together
 
@@ -32,13 +35,16 @@ def segment_brands(silver: DataFrame, segments: int = 4, starts: int = 3) -> Dat
             F.avg("discount_ratio").alias("avg_discount_ratio"),
         )
     )
-    spreads = profiles.agg(*map(F.stddev_pop, _PROFILE)).first()
+    position = F.struct(*map(comparable, _PROFILE))
+    positions, *spreads = profiles.agg(F.count_distinct(position), *map(F.stddev_pop, _PROFILE)).first()
     scaled = [F.col(name) / spread for name, spread in zip(_PROFILE, spreads) if (spread or 0) > _NO_SPREAD]
-    if not scaled:
+    if positions < 2 or not scaled:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    clusterings = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.02) for seed in range(starts))
-    fits = (lambda clustering=clustering: clustering.fit(points) for clustering in clusterings)
+    # K-means fails unless its seeding finds k distinct points, which can take one step for each.
+    k = min(segments, positions)
+    clusterings = (KMeans(k=k, initSteps=k, seed=seed, maxIter=50, tol=0.02) for seed in range(starts))
+    fits = (partial(clustering.fit, points) for clustering in clusterings)
     model = min(run_together(silver.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

@@ -1,7 +1,7 @@
 """The chance that a product is out of stock the next time that it is loaded."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +20,15 @@ def predict_stock_outs(loads: DataFrame) -> DataFrame:
     training = sightings.where("NOT held_out AND next_out_of_stock IS NOT NULL")
     rows, stock_outs = training.agg(F.count("*"), F.count_if("next_out_of_stock")).first()
     if stock_outs in (0, rows):
-        return sightings.drop("features").withColumn("risk", F.lit((stock_outs + 1) / (rows + 2)))
-    regression = LogisticRegression(regParam=1 / rows, maxIter=25, tol=1e-4)
-    model = regression.fit(training.withColumn("label", F.col("next_out_of_stock").cast("double")))
-    risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    return model.transform(sightings).select(*sightings.drop("features").columns, risk)
+        return sightings.drop("signals").withColumn("risk", F.lit((stock_outs + 1) / (rows + 2)))
+    examples = training.select(
+        array_to_vector(F.col("signals")).alias("features"),
+        F.col("next_out_of_stock").cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=1 / rows, maxIter=25, tol=1e-4).fit(examples)
+    weights = enumerate(model.coefficients.toArray().tolist())
+    log_odds = model.intercept + sum(weight * F.get("signals", index) for index, weight in weights)
+    return sightings.withColumn("risk", 1 / (1 + F.exp(-log_odds))).drop("signals")
 
 
 def _sightings(loads: DataFrame) -> DataFrame:
@@ -37,5 +41,5 @@ def _sightings(loads: DataFrame) -> DataFrame:
         "ingestion_date",
         held_out(),
         F.lead("out_of_stock_bool").over(history).alias("next_out_of_stock"),
-        array_to_vector(F.array(*signals)).alias("features"),
+        F.array(*signals).alias("signals"),
     )
