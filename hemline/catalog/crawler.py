@@ -69,23 +69,19 @@ def _is_partitioned(spark: SparkSession, table: str) -> bool:
 
 def discover_columns(uploads: Uploads) -> DataFrame:
     """Each column name in the files' headers: its files, its filled cells and the type they fit."""
-    records = uploads.records.withColumn("cells", csv_syntax.split_cells("record"))
+    records = uploads.records().withColumn("cells", csv_syntax.split_cells("record"))
     slots = records.select("*", F.posexplode("header").alias("position", "column_name"))
     in_header = F.col("record_no") == 0
     first_mention = F.array_position("header", F.col("column_name")) == F.col("position") + 1
     cells = slots.select(
         "column_name",
         (in_header & first_mention).alias("introduces_column"),
-        F.when(~in_header, csv_syntax.unquote(F.get("cells", "position"))).alias("text"),
+        F.when(~in_header, F.get("cells", "position")).alias("text"),
     )
-    filled = F.col("text") != ""
-    fitting = [
-        F.when(F.every(F.when(filled, _looks_like(pattern))), name)
-        for name, pattern in CELL_TYPES.items()
-    ]
+    fitting = [F.when(F.every(_looks_like(pattern)), name) for name, pattern in CELL_TYPES.items()]
     return cells.groupBy("column_name").agg(
         F.count_if("introduces_column").alias("file_count"),
-        F.count_if(filled).alias("filled_cells"),
+        F.count("text").alias("filled_cells"),
         F.coalesce(*fitting, F.lit("string")).alias("column_type"),
     )
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from hemline import commands
-from hemline.functions.csv_syntax import DETECT, LATIN_1, UTF_8
+from hemline.functions.encodings import DETECT, LATIN_1, UTF_8
 from hemline.ingest.raw import RAW_FORMATS, RawSource
 from hemline.jobs.daily import ReconciliationError
 from hemline.jobs.workflow import STAGES

@@ -27,7 +27,7 @@ from hemline.plans.bronze import latest_or_keyless_records
 from hemline.quality import drift, gate, price_audits, raw_audits
 from hemline.quality.checks import BRONZE_CHECKS
 from hemline.reports import assortment, pricing, sketches, standard
-from hemline.sources.sinks import replace_table
+from hemline.sources.sinks import create_table
 from hemline.streaming import ingest as live_ingest
 from hemline.streaming import layers as live_layers
 from hemline.streaming import monitors
@@ -110,7 +110,7 @@ def _today() -> date:
 
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
-        replace_table(rows, output)
+        create_table(rows, output)
     else:
         rows.show(_ROWS_SHOWN, truncate=False)
 
@@ -146,7 +146,7 @@ def silver_to_gold(lake: Lake) -> None:
 
 def quality_gate(lake: Lake, results: str, min_rows: int = BRONZE_CHECKS.min_rows) -> None:
     """Check bronze, publish a report and a metric, and fail if any check does."""
-    gate.enforce_checks(lake, results, replace(BRONZE_CHECKS, min_rows=min_rows))
+    gate.enforce_checks(lake.read_bronze(), results, replace(BRONZE_CHECKS, min_rows=min_rows))
 
 
 def quality_history(lake: Lake, results: str) -> None:
@@ -156,7 +156,7 @@ def quality_history(lake: Lake, results: str) -> None:
 
 def quarantine_rows(lake: Lake, results: str) -> None:
     """Split bronze into the rows that break a quality rule and the clean ones."""
-    gate.quarantine_violations(lake, results)
+    gate.quarantine_violations(lake.read_bronze(), results)
 
 
 def backfill(lake: Lake, raw: RawSource) -> None:

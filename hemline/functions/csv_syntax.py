@@ -10,75 +10,45 @@ the end of the text if it is never closed. Any other quote, and any backslash, i
 All patterns are possessive, so they run in linear time and constant stack on any input.
 """
 
-import codecs
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hemline.functions.text import norm_key
 
-LATIN_1 = "ISO-8859-1"
-UTF_8 = "UTF-8"
-DETECT = "detect"
+# A large file is handed to tasks in slices of this many records.
+RECORDS_PER_SLICE = 256
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"?+|"|\r(?!\n|\z))++'
+_SLICE = rf"(?:{_RECORD}(?:\r?\n)*+){{1,{RECORDS_PER_SLICE}}}+"
 _CELL = rf',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
 _ALL_QUOTES_CLOSED = rf'^(?:[^"]++|(?<![^,])"{_INSIDE_QUOTES}"|(?<=[^,])")*+\z'
 
 # In a quoted cell: the opening quote, a doubled quote, or the closing quote and any text after it.
 _QUOTING = r'(?s)^"|"("|.*+)'
+_EMPTY_CELLS = ("", '"', '""')
 
 
-def without_byte_order_mark(content: Column) -> Column:
-    """A file's bytes after its UTF-8 byte-order mark, if it has one."""
-    mark = codecs.BOM_UTF8
-    rest = F.substr(content, F.lit(len(mark) + 1))
-    return F.when(F.startswith(content, F.lit(mark)), rest).otherwise(content)
-
-
-def is_utf8(content: Column) -> Column:
-    """Whether all the bytes are valid UTF-8, which plain ASCII is."""
-    return F.is_valid_utf8(content.cast("string"))
-
-
-def encoding_name(encoding: str, file_is_utf8: Column) -> Column:
-    """The encoding a file is read in. ``DETECT`` takes UTF-8 where it fits, else Latin-1."""
-    if encoding == DETECT:
-        return F.when(file_is_utf8, UTF_8).otherwise(LATIN_1)
-    return F.lit(encoding)
-
-
-def decode(content: Column, encoding: str, file_is_utf8: Column) -> Column:
-    """Bytes as text, read as Latin-1, as UTF-8 or, for ``DETECT``, as their file requires."""
-    if encoding == DETECT:
-        return F.when(file_is_utf8, content.cast("string")).otherwise(F.decode(content, LATIN_1))
-    codec = codecs.lookup(encoding).name
-    if codec == codecs.lookup(LATIN_1).name:
-        return F.decode(content, LATIN_1)
-    if codec == codecs.lookup(UTF_8).name:
-        return F.make_valid_utf8(content.cast("string"))
-    raise ValueError(f"encoding must be {LATIN_1}, {UTF_8} or {DETECT}, not {encoding}")
+def split_slices(text: Column | str) -> Column:
+    """A file's text cut after every ``RECORDS_PER_SLICE`` records."""
+    return F.regexp_extract_all(text, F.lit(_SLICE), 0)
 
 
 def split_records(text: Column | str) -> Column:
-    """All records of a file's text, the header first, without their line ends."""
+    """All the records of a file or slice, without their line ends."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def first_record(text: Column | str) -> Column:
-    """The header record of a file's text; empty if it has no records."""
-    return F.regexp_extract(text, _RECORD, 0)
-
-
 def split_cells(record: Column | str) -> Column:
-    """A record's cells as written, quotes included. :func:`unquote` gives their text."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1)
+    """The texts of a record's cells, without their quoting. An empty cell is null."""
+    return F.transform(
+        _written_cells(record), lambda cell: F.when(~cell.isin(*_EMPTY_CELLS), _unquote(cell))
+    )
 
 
-def unquote(cell: Column) -> Column:
-    """The text that a written cell stands for."""
-    return F.when(cell.startswith('"'), F.regexp_replace(cell, _QUOTING, "$1")).otherwise(cell)
+def count_cells(record: Column | str) -> Column:
+    """How many cells a record has, empty and unfinished ones included."""
+    return F.size(_written_cells(record))
 
 
 def ends_inside_quotes(record: Column | str) -> Column:
@@ -86,9 +56,18 @@ def ends_inside_quotes(record: Column | str) -> Column:
     return ~F.regexp_like(record, F.lit(_ALL_QUOTES_CLOSED))
 
 
-def header_names(record: Column) -> Column:
-    """The trimmed, lower-cased column names in a header record; none if the record is empty."""
+def header_names(text: Column | str) -> Column:
+    """The trimmed, lower-cased names in the first record of a text; none if it has no records."""
+    record = F.regexp_extract(text, _RECORD, 0)
     names = F.transform(
-        split_cells(record), lambda cell: norm_key(unquote(cell), all_white_space=True)
+        _written_cells(record), lambda cell: norm_key(_unquote(cell), all_white_space=True)
     )
     return F.when(record != "", names).otherwise(F.array().cast("array<string>"))
+
+
+def _written_cells(record: Column | str) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1)
+
+
+def _unquote(cell: Column) -> Column:
+    return F.when(cell.startswith('"'), F.regexp_replace(cell, _QUOTING, "$1")).otherwise(cell)

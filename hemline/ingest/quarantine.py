@@ -13,15 +13,15 @@ from hemline.sources.uploads import Uploads
 
 
 def judge_records(uploads: Uploads) -> DataFrame:
-    """Every data record with its text, its cell counts and a ``reason`` that is null if it is sound."""
-    counted = uploads.records.where("record_no > 0").select(
+    """Every data record with its text, its cell counts and a ``reason``, null if it is sound."""
+    counted = uploads.records().where("record_no > 0").select(
         "file_id",
         "file_name",
         "record_no",
         "header",
         "record",
         F.size("header").alias("expected_cells"),
-        F.size(csv_syntax.split_cells("record")).alias("found_cells"),
+        csv_syntax.count_cells("record").alias("found_cells"),
     )
     surplus = F.col("found_cells") - F.col("expected_cells")
     reason = (
@@ -33,11 +33,12 @@ def judge_records(uploads: Uploads) -> DataFrame:
 
 
 def quarantine_records(uploads: Uploads, output: str) -> DataFrame:
-    """Store every record under ``verdict=sound`` or ``verdict=quarantined``; return the latter.
+    """Store every record in ``<output>/records``, and return the malformed ones.
 
-    One write fills both folders, so the files are parsed once and no record can be in both or
-    in neither.
+    One write fills the two folders ``verdict=sound`` and ``verdict=quarantined``, so the files are
+    parsed once and no record can be in both or in neither.
     """
     verdict = F.when(F.isnull("reason"), "sound").otherwise("quarantined")
-    stored = replace_table(judge_records(uploads).withColumn("verdict", verdict), output, ["verdict"])
+    judged = judge_records(uploads).withColumn("verdict", verdict)
+    stored = replace_table(judged, f"{output}/records", ["verdict"])
     return stored.where("verdict = 'quarantined'").drop("verdict")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemline.functions.csv_syntax import DETECT
+from hemline.functions.encodings import DETECT
 from hemline.ingest.headers import check_headers
 from hemline.ingest.quarantine import quarantine_records
 from hemline.ingest.recode import recode_to_utf8

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemline.functions.csv_syntax import LATIN_1
+from hemline.functions.encodings import LATIN_1
 from hemline.functions.parsing import utc_date
 from hemline.ingest.headers import is_accepted, skipped_files
 from hemline.operators.columns import normalize_columns, project

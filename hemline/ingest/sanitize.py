@@ -1,26 +1,50 @@
-"""Remove the invisible characters that make equal-looking texts compare as different."""
+"""Mend the text faults that make equal names compare as different."""
 
-import operator
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemline.functions.text import strip_invisible
+from hemline.functions.encodings import ungarble
+from hemline.functions.text import count_invisible, strip_invisible
 from hemline.sources.sinks import replace_table
 
 
+def _text_columns(rows: DataFrame) -> dict[str, Column]:
+    return {name: F.col(f"`{name}`") for name, data_type in rows.dtypes if data_type == "string"}
+
+
 def sanitize(rows: DataFrame) -> DataFrame:
-    """Clean every text column, and count each row's deleted characters in ``removed_chars``."""
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    lengths = (F.expr(f"coalesce(length(`{name}`), 0)") for name in texts)
-    characters = reduce(operator.add, lengths, F.lit(0).cast("bigint"))
-    cleaned = {name: strip_invisible(f"`{name}`") for name in texts}
-    return rows.withColumns({**cleaned, "removed_chars": characters}).withColumn(
-        "removed_chars", F.col("removed_chars") - characters
+    """Delete the invisible characters of every text column, and count them in ``removed_chars``.
+
+    Each row is searched once. Only the few that have such characters are cleaned cell by cell.
+    """
+    texts = _text_columns(rows)
+    found = count_invisible(F.concat_ws("", *texts.values())).cast("bigint")
+    is_clean = F.col("removed_chars") == 0
+    cleaned = {
+        name: F.when(is_clean, text).otherwise(strip_invisible(text))
+        for name, text in texts.items()
+    }
+    return rows.withColumn("removed_chars", found).withColumns(cleaned)
+
+
+def repair_garbled(rows: DataFrame) -> DataFrame:
+    """Restore the cells that were once decoded wrongly, and count them in ``repaired_cells``."""
+    texts = _text_columns(rows)
+    cells = F.array(*texts.values())
+    before, after = F.col("_before"), F.col("_after")
+    changed = F.filter(after, lambda cell, at: cell != before[at])
+    return (
+        rows.withColumns({"_before": cells, "_after": F.transform(cells, ungarble)})
+        .withColumns({name: after[at] for at, name in enumerate(texts)})
+        .withColumn("repaired_cells", F.size(changed))
+        .drop("_before", "_after")
     )
 
 
-def write_sanitized(rows: DataFrame, output: str) -> DataFrame:
-    """Store the cleaned rows as Parquet, from where they can be loaded as a raw table."""
-    return replace_table(sanitize(rows), output)
+def write_sanitized(rows: DataFrame, output: str, *, repair: bool = False) -> DataFrame:
+    """Store the cleaned rows in ``<output>/listings``, which can be loaded as a raw table.
+
+    With ``repair``, garbled cells are restored first. Afterwards would be too late, because
+    garbling turns parts of letters into control characters.
+    """
+    return replace_table(sanitize(repair_garbled(rows) if repair else rows), f"{output}/listings")

@@ -1,30 +1,23 @@
 """Take uploads through the lake day by day: behind a quality gate, or with a full account of rows.
 
-All days are handled together, as groups of one Spark job per layer, not in a loop.
+All days are handled together, as groups of one Spark job per layer, and no earlier load is read.
 """
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemline.functions.measures import run_stamp
 from hemline.functions.text import fingerprint
 from hemline.ingest.raw import RawBatch
-from hemline.jobs.layers import backfill_bronze, build_gold
+from hemline.jobs.layers import backfill_bronze, build_gold, build_silver
 from hemline.lake import BY_LOAD, Lake
-from hemline.plans import gold
-from hemline.plans.loads import load_dates
-from hemline.plans.silver import enrich
+from hemline.plans.loads import load_dates, loaded_on
 from hemline.quality.checks import BRONZE_CHECKS, CheckSuite, status
 from hemline.quality.gate import record_load_checks
 from hemline.runtime import materialize, run_together
 from hemline.schema import TEXT_COLUMNS
-from hemline.sources.sinks import replace_partitions, replace_table
-
-DAILY_BRAND_SUMMARY = gold.Mart(
-    "daily_brand_summary", ("ingestion_date", "brand_norm"), gold.BRAND_SUMMARY.measures
-)
+from hemline.sources.sinks import replace_table
 
 
 class ReconciliationError(RuntimeError):
@@ -44,14 +37,14 @@ def promote_passing_days(
     partition, so a restart cannot count it twice. If a day that once passed is delivered again
     and fails, silver keeps the delivery that passed.
     """
-    _, days = run_together(lake.spark, lambda: backfill_bronze(lake, batch), lambda: _days_of(batch))
-    loads = lake.read_bronze().where(_on(days))
-    verdicts = record_load_checks(loads, results_dir, suite).where(_on(days))
+    days = _load_days(lake, batch)
+    loads = lake.read_bronze().where(loaded_on(days))
+    verdicts = record_load_checks(loads, results_dir, suite).where(loaded_on(days))
     passing = load_dates(verdicts.where(suite.passed()))
-    promoted = replace_partitions(enrich(loads.where(_on(passing)), run_ts), lake.silver, BY_LOAD)
-    build_gold(lake, run_ts)
-    silver_rows = promoted.groupBy(*BY_LOAD).agg(F.count("*").alias("silver_rows"))
-    return verdicts.join(F.broadcast(silver_rows), "ingestion_date", "left").select(
+    promoted = build_silver(lake, run_ts, only=passing).where(loaded_on(days))
+    build_gold(lake, run_ts, only=passing)
+    per_day = promoted.groupBy(*BY_LOAD).agg(F.count("*").alias("silver_rows"))
+    return verdicts.join(F.broadcast(per_day), "ingestion_date", "left").select(
         F.col("ingestion_date").alias("upload_date"),
         F.col("row_count").alias("bronze_rows"),
         *suite.counters,
@@ -61,22 +54,19 @@ def promote_passing_days(
 
 
 def load_and_reconcile(lake: Lake, batch: RawBatch, run_ts: datetime | None = None) -> DataFrame:
-    """Take each upload day through bronze, silver and a daily brand summary, then :func:`reconcile`."""
+    """Take each upload day through bronze, silver and gold, then :func:`reconcile` them."""
 
     def load() -> None:
-        backfill_bronze(lake, batch)
-        today = _on(_days_of(batch))
-        replace_partitions(enrich(lake.read_bronze().where(today), run_ts), lake.silver, BY_LOAD)
-        totals = gold.subtotals(lake.read_silver().where(today), DAILY_BRAND_SUMMARY.keys)
-        summary = gold.summarize(totals, DAILY_BRAND_SUMMARY, run_stamp(run_ts))
-        replace_partitions(summary, lake.gold(DAILY_BRAND_SUMMARY.name), BY_LOAD)
+        days = _load_days(lake, batch)
+        build_silver(lake, run_ts, only=days)
+        build_gold(lake, run_ts, only=days)
 
     _, expected = run_together(lake.spark, load, lambda: materialize(raw_account(batch.listings)))
     return reconcile(lake, expected)
 
 
 def raw_account(listings: DataFrame) -> DataFrame:
-    """Per upload day: its rows, those that repeat another, and those that lose to another of their pid."""
+    """Per upload day: its rows, those that repeat another, and those that another one beats."""
     records = listings.groupBy("upload_date", "pid", fingerprint(TEXT_COLUMNS)).count()
     return records.groupBy("upload_date").agg(
         F.sum("count").alias("raw_rows"),
@@ -88,29 +78,34 @@ def raw_account(listings: DataFrame) -> DataFrame:
 def reconcile(lake: Lake, account: DataFrame) -> DataFrame:
     """Hold a :func:`raw_account` against what the layers have stored for its days.
 
-    The comparison is kept in ``reports/reconciliation``. After that, a day that does not add up
-    raises :class:`ReconciliationError`.
+    Gold's figure is the sum of the day's counts per brand and category. The comparison is kept in
+    ``reports/reconciliation``. After that, a day that does not add up raises an error.
     """
+    in_account = loaded_on(_upload_days(account))
     layers = {
         "bronze_rows": (lake.read_bronze(), F.count("*")),
         "silver_rows": (lake.read_silver(), F.count("*")),
-        "gold_products": (lake.read_mart(DAILY_BRAND_SUMMARY), F.sum("total_products")),
+        "gold_products": (lake.read_load_totals(), F.sum("total_products")),
     }
+    day = F.col("ingestion_date").alias("upload_date")
     for name, (layer, total) in layers.items():
-        per_day = layer.groupBy(F.col("ingestion_date").alias("upload_date")).agg(total.alias(name))
+        per_day = layer.where(in_account).groupBy(day).agg(total.alias(name))
         account = account.join(F.broadcast(per_day), "upload_date", "left")
     report = replace_table(account.fillna(0), lake.path("reports", "reconciliation"))
     loaded = F.col("raw_rows") - F.col("exact_repeats") - F.col("superseded_rows")
-    off = report.where(F.least(loaded, *layers) != F.greatest(loaded, *layers)).collect()
-    if off:
-        days = ", ".join(sorted(str(day.upload_date) for day in off))
+    if off := _upload_days(report.where(F.least(loaded, *layers) != F.greatest(loaded, *layers))):
+        days = ", ".join(map(str, off))
         raise ReconciliationError(f"the layers disagree with the uploads of {days}")
     return report
 
 
-def _days_of(batch: RawBatch) -> list[date]:
-    return load_dates(batch.listings.select(F.col("upload_date").alias("ingestion_date")))
+def _load_days(lake: Lake, batch: RawBatch) -> list[date]:
+    """Backfill bronze and return the dates that were loaded."""
+    _, days = run_together(
+        lake.spark, lambda: backfill_bronze(lake, batch), lambda: _upload_days(batch.listings)
+    )
+    return days
 
 
-def _on(days: list[date]) -> Column:
-    return F.col("ingestion_date").isin(days)
+def _upload_days(rows: DataFrame) -> list[date]:
+    return load_dates(rows.selectExpr("upload_date AS ingestion_date"))

@@ -13,7 +13,8 @@ from hemline.functions.measures import run_stamp
 from hemline.ingest.raw import RawBatch, RawSource
 from hemline.lake import BY_LOAD, Lake
 from hemline.plans import bronze, gold, silver
-from hemline.runtime import materialize, run_together
+from hemline.plans.loads import loaded_on
+from hemline.runtime import run_together
 from hemline.sources.sinks import replace_partitions, replace_table
 
 log = logging.getLogger(__name__)
@@ -24,7 +25,9 @@ def import_bronze(lake: Lake, loads: DataFrame) -> DataFrame:
     return replace_partitions(loads.selectExpr(*schema.BRONZE.names), lake.writable_bronze, BY_LOAD)
 
 
-def load_bronze(lake: Lake, raw: RawSource, run_date: date, *, most_recent: bool = True) -> DataFrame:
+def load_bronze(
+    lake: Lake, raw: RawSource, run_date: date, *, most_recent: bool = True
+) -> DataFrame:
     """Load everything in the raw location as the bronze partition of ``run_date``.
 
     Files with a bad header are left out and listed in ``reports/skipped_files/<run_date>``.
@@ -50,11 +53,16 @@ def _store_loads(lake: Lake, loads: DataFrame, batch: RawBatch, run_name: str) -
     return run_together(lake.spark, *writes)[0]
 
 
-def build_silver(lake: Lake, run_ts: datetime | None = None) -> DataFrame:
-    """Replace silver with all of bronze, enriched. A product appears once per load."""
+def build_silver(
+    lake: Lake, run_ts: datetime | None = None, only: Sequence[date] | None = None
+) -> DataFrame:
+    """Replace silver with bronze, enriched: in full, or ``only`` the loads of some dates.
+
+    A product appears once per load.
+    """
     loads = lake.read_bronze()
     log.info("bronze schema: %s", loads.schema.simpleString())
-    return replace_table(silver.enrich(loads, run_ts), lake.silver, BY_LOAD)
+    return _replace_loads(silver.enrich(loads, run_ts), lake.silver, only)
 
 
 def build_snapshot(lake: Lake, run_ts: datetime | None = None) -> DataFrame:
@@ -63,23 +71,33 @@ def build_snapshot(lake: Lake, run_ts: datetime | None = None) -> DataFrame:
     return replace_table(snapshot, lake.path("silver", "snapshot"))
 
 
-def build_gold(lake: Lake, run_ts: datetime | None = None) -> dict[str, DataFrame]:
-    """Replace the three gold marts with summaries of silver, and return them by name."""
+def build_gold(
+    lake: Lake, run_ts: datetime | None = None, only: Sequence[date] | None = None
+) -> dict[str, DataFrame]:
+    """Replace the three gold marts with summaries of all of silver, and return them by name.
+
+    One scan of silver gives each load's sums and counts, which are stored, and the marts are added
+    up from those. If ``only`` some loads have changed since the last build, no others are read.
+    """
     listings = lake.read_silver()
     log.info("silver schema: %s", listings.schema.simpleString())
-    return write_marts(lake, listings, gold.MARTS, run_ts)
+    totals = gold.subtotals(listings, gold.LOAD_TOTAL_KEYS).hint("rebalance", *BY_LOAD)
+    return write_marts(lake, _replace_loads(totals, lake.load_totals, only), gold.MARTS, run_ts)
 
 
 def write_marts(
-    lake: Lake, listings: DataFrame, marts: Sequence[gold.Mart], run_ts: datetime | None = None
+    lake: Lake, totals: DataFrame, marts: Sequence[gold.Mart], run_ts: datetime | None = None
 ) -> dict[str, DataFrame]:
-    """Replace marts with summaries of some silver rows, which are scanned once for all of them."""
-    totals = gold.subtotals(listings, sorted({key for mart in marts for key in mart.keys}))
-    if len(marts) > 1:
-        totals = materialize(totals)
+    """Replace marts with summaries of the same subtotals, side by side, under one time stamp."""
     stamp = run_stamp(run_ts)
 
     def write(mart: gold.Mart) -> tuple[str, DataFrame]:
         return mart.name, replace_table(gold.summarize(totals, mart, stamp), lake.gold(mart.name))
 
     return dict(run_together(lake.spark, *(partial(write, mart) for mart in marts)))
+
+
+def _replace_loads(rows: DataFrame, path: str, only: Sequence[date] | None) -> DataFrame:
+    if only is None:
+        return replace_table(rows, path, BY_LOAD)
+    return replace_partitions(rows.where(loaded_on(only)), path, BY_LOAD)

@@ -7,6 +7,7 @@ from hemline.catalog.layers import register_layers
 from hemline.ingest.raw import RawSource
 from hemline.jobs.layers import build_gold, build_silver, load_bronze
 from hemline.lake import Lake
+from hemline.quality.checks import BRONZE_CHECKS, CheckSuite
 from hemline.quality.gate import enforce_checks
 
 log = logging.getLogger(__name__)
@@ -21,24 +22,35 @@ def run_workflow(
     *,
     run_ts: datetime | None = None,
     results_dir: str | None = None,
+    suite: CheckSuite = BRONZE_CHECKS,
     database: str | None = None,
     start_at: str = STAGES[0],
+    incremental: bool = False,
 ) -> None:
     """Run the ``STAGES`` in order, each on what the one before it stored.
 
-    Bronze is gated on the quality checks if there is a ``results_dir`` to report to, and the layers
-    are registered if a ``database`` is named. A stage that fails ends the run and leaves the later
+    Bronze is gated on the ``suite`` if there is a ``results_dir`` to report to, and the layers are
+    registered if a ``database`` is named. A stage that fails ends the run and leaves the later
     layers as they were. Every stage replaces its own output, so the run can be repeated from the
     beginning, or from the failed stage with ``start_at``.
+
+    An ``incremental`` run checks, enriches and adds up the load of ``run_date`` alone. It gives the
+    same layers as a full run if every earlier load has been through the workflow.
     """
     run_ts = run_ts or datetime.now(timezone.utc)
+    only = [run_date] if incremental else None
+
+    def check() -> None:
+        loads = lake.read_bronze(run_date, run_date) if incremental else lake.read_bronze()
+        enforce_checks(loads, results_dir, suite, run_ts)
+
     steps = {
         "bronze": lambda: load_bronze(lake, raw, run_date),
-        "silver": lambda: build_silver(lake, run_ts),
-        "gold": lambda: build_gold(lake, run_ts),
+        "silver": lambda: build_silver(lake, run_ts, only),
+        "gold": lambda: build_gold(lake, run_ts, only),
     }
     if results_dir:
-        steps["quality"] = lambda: enforce_checks(lake, results_dir, run_ts=run_ts)
+        steps["quality"] = check
     if database:
         steps["catalog"] = lambda: register_layers(lake, database)
     for stage in STAGES[STAGES.index(start_at) :]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline import schema
-from hemline.plans.gold import Mart
+from hemline.plans.gold import LOAD_TOTALS, Mart
 from hemline.runtime import scratch_folder
 from hemline.sources.tables import read_parquet, table_path
 
@@ -47,6 +47,11 @@ class Lake:
         """The silver layer, with one folder per ``ingestion_date``."""
         return self.path("silver", "listings")
 
+    @property
+    def load_totals(self) -> str:
+        """Each silver load's sums and counts, from which the gold marts are added up."""
+        return self.path("totals", "by_load")
+
     def gold(self, table: str) -> str:
         """The folder of a gold table."""
         return self.path("gold", table)
@@ -63,6 +68,10 @@ class Lake:
         """Silver, or only the folders of a range of load dates."""
         return _between(read_parquet(self.spark, self.silver, schema.SILVER), first_day, last_day)
 
+    def read_load_totals(self) -> DataFrame:
+        """The stored sums and counts per load, brand and category."""
+        return read_parquet(self.spark, self.load_totals, LOAD_TOTALS)
+
     def read_mart(self, mart: Mart) -> DataFrame:
         """A stored gold mart."""
         return read_parquet(self.spark, self.gold(mart.name), mart.columns)

@@ -1,11 +1,13 @@
 """Keep one row per key.
 
-All of these are aggregations. Each task reduces its own rows before the shuffle, so a key that
-holds a large share of the table reaches its reducer as one row per task.
+The ``keep_*`` operators are aggregations. Each task reduces its own rows before the shuffle, so a
+key that holds a large share of the table reaches its reducer as one row per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,19 @@ def keep_last_version(
     return _keep(rows, keys, F.max_by(F.struct(*others), version), summaries)
 
 
+def thin_out(rows: DataFrame, key: str) -> DataFrame:
+    """Drop most repeats of a key, without a shuffle or state: those within one Arrow batch.
+
+    This stands in for the partial aggregation that a streaming ``dropDuplicates`` lacks.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def _keep(
     rows: DataFrame, keys: Sequence[str], winner: Column, summaries: Sequence[Column]
 ) -> DataFrame:

@@ -51,9 +51,20 @@ BRAND_CATEGORY_SUMMARY = Mart(
 )
 MARTS = (BRAND_SUMMARY, CATEGORY_SUMMARY, BRAND_CATEGORY_SUMMARY)
 
+# The stored subtotals from which the marts are added up: their keys and their schema.
+LOAD_TOTAL_KEYS = ("ingestion_date", "brand_norm", "category_norm")
+LOAD_TOTALS = schema.struct_of(
+    **{key: schema.SILVER[key].dataType for key in LOAD_TOTAL_KEYS},
+    total_products=schema.BIGINT,
+    **{f"{mean}_sum": schema.DOUBLE for mean in MEANS},
+    **{f"{mean}_count": schema.BIGINT for mean in MEANS},
+    num_discounted_products=schema.BIGINT,
+    last_ingestion=schema.DATE,
+)
+
 
 def subtotals(silver: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Sums and counts per key. Unlike means they can be added up, so one scan serves many marts."""
+    """Sums and counts per key. Unlike means they add up, so one scan serves many marts."""
     return silver.groupBy(*keys).agg(
         F.count("*").alias("total_products"),
         *(F.sum(source).alias(f"{mean}_sum") for mean, source in MEANS.items()),

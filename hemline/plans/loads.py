@@ -4,9 +4,10 @@ A pid comes at most once per load, and there is at most one load per day. So the
 product's history both have at most one row per day, however large the loads are.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -20,6 +21,11 @@ def load_order() -> WindowSpec:
     return Window.orderBy("ingestion_date")
 
 
+def loaded_on(days: Sequence[date]) -> Column:
+    """Whether a row is from the load of one of these days. Stored layers skip all other folders."""
+    return F.col("ingestion_date").isin(list(days))
+
+
 def load_dates(loads: DataFrame) -> list[date]:
     """The dates of the loads, oldest first."""
     return sorted(row[0] for row in loads.select("ingestion_date").distinct().collect())

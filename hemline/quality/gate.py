@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.measures import run_stamp
-from hemline.lake import BY_LOAD, Lake
+from hemline.lake import BY_LOAD
 from hemline.plans.loads import load_order
 from hemline.quality.checks import BRONZE_CHECKS, CheckSuite
 from hemline.runtime import materialize, run_together
@@ -53,18 +53,21 @@ def _metric_labels() -> list[Column]:
 
 
 def publish_checks(
-    lake: Lake, results_dir: str, suite: CheckSuite = BRONZE_CHECKS, run_ts: datetime | None = None
+    bronze: DataFrame,
+    results_dir: str,
+    suite: CheckSuite = BRONZE_CHECKS,
+    run_ts: datetime | None = None,
 ) -> DataFrame:
-    """Check all of bronze and return the results, whatever they are.
+    """Check the rows together and return the results, whatever they are.
 
-    The page in ``<results_dir>/report`` is replaced, and a point is added to ``<results_dir>/metrics``.
+    The page in ``<results_dir>/report`` is replaced, and ``<results_dir>/metrics`` gains a point.
     """
-    results = materialize(suite.results(lake.read_bronze()))
+    results = materialize(suite.results(bronze))
     point = results.where("position = 0").select(
         *_metric_labels(), F.col("metric_value").alias("value"), run_stamp(run_ts).alias("run_ts")
     )
     run_together(
-        lake.spark,
+        bronze.sparkSession,
         lambda: replace_text(html_report(results), f"{results_dir}/report"),
         lambda: append_rows(point, f"{results_dir}/metrics"),
     )
@@ -72,10 +75,13 @@ def publish_checks(
 
 
 def enforce_checks(
-    lake: Lake, results_dir: str, suite: CheckSuite = BRONZE_CHECKS, run_ts: datetime | None = None
+    bronze: DataFrame,
+    results_dir: str,
+    suite: CheckSuite = BRONZE_CHECKS,
+    run_ts: datetime | None = None,
 ) -> None:
     """:func:`publish_checks`, and only then raise :class:`QualityGateError` if any check failed."""
-    failed = publish_checks(lake, results_dir, suite, run_ts).where("NOT passed").collect()
+    failed = publish_checks(bronze, results_dir, suite, run_ts).where("NOT passed").collect()
     if failed:
         found = ", ".join(f"{check.check_name} (observed {check.observed})" for check in failed)
         raise QualityGateError(f"bronze failed {found}; see {results_dir}/report")
@@ -101,12 +107,11 @@ def metric_history(load_metrics: DataFrame) -> DataFrame:
 
 
 def quarantine_violations(
-    lake: Lake, results_dir: str, suite: CheckSuite = BRONZE_CHECKS
+    bronze: DataFrame, results_dir: str, suite: CheckSuite = BRONZE_CHECKS
 ) -> DataFrame:
-    """Split bronze into ``<results_dir>/quarantine`` and ``<results_dir>/clean``; return the first."""
-    bronze = lake.read_bronze()
+    """Split the rows into ``quarantine`` and ``clean`` under ``results_dir``; return the first."""
     quarantined, _ = run_together(
-        lake.spark,
+        bronze.sparkSession,
         lambda: replace_table(suite.violations(bronze), f"{results_dir}/quarantine"),
         lambda: replace_table(suite.clean_rows(bronze), f"{results_dir}/clean"),
     )

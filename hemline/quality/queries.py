@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemline.lake import lake_over
 from hemline.plans.silver import enrich
 from hemline.quality import gate, price_audits, raw_audits
 from hemline.quality.drift import load_drift
@@ -12,12 +11,13 @@ from hemline.sources.tables import bronze_listings, raw_listings
 
 def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all of bronze, publish the report and the pass metric, and show each check's result."""
-    return gate.publish_checks(lake_over(spark, data_dir), scratch_folder(spark, "quality"))
+    return gate.publish_checks(bronze_listings(spark, data_dir), scratch_folder(spark, "quality"))
 
 
 def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bronze rows that break a rule, and list them once per rule."""
-    offenders = gate.quarantine_violations(lake_over(spark, data_dir), scratch_folder(spark, "quality"))
+    loads = bronze_listings(spark, data_dir)
+    offenders = gate.quarantine_violations(loads, scratch_folder(spark, "quality"))
     numbers = ["actual_price_num", "selling_price_num", "average_rating_num"]
     return offenders.select("check_name", "pid", "ingestion_date", *numbers)
 

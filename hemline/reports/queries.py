@@ -20,7 +20,8 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_mart(spark: SparkSession, data_dir: str, mart: gold.Mart) -> DataFrame:
-    return write_marts(scratch_lake(spark), _silver(spark, data_dir), [mart])[mart.name]
+    totals = gold.subtotals(_silver(spark, data_dir), mart.keys)
+    return write_marts(scratch_lake(spark), totals, [mart])[mart.name]
 
 
 def top_brands_by_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +92,8 @@ def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_catalogue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct products, brands and sellers, per upload day and to date."""
-    stored = sketches.store_daily_sketches(raw_listings(spark, data_dir), scratch_folder(spark, "sketches"))
-    return sketches.catalogue_growth(stored)
+    listings, folder = raw_listings(spark, data_dir), scratch_folder(spark, "sketches")
+    return sketches.catalogue_growth(sketches.store_daily_sketches(listings, folder))
 
 
 def approx_dominant_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Spark's multi-line CSV reader gives each file to one task, because a task that starts in the
 middle cannot know whether it stands inside quotes. Here every block of a file is read for both
-answers. One summary row per block then settles which answer holds, and the lines of each record
-are put together. See Ge and others, "Speculative Distributed CSV Data Parsing for Big Data
-Analytics" (SIGMOD 2019), where this is the two-pass method.
+answers. One summary row per block then settles which answer holds, and the lines are put together
+in slices of whole records. See Ge and others, "Speculative Distributed CSV Data Parsing for Big
+Data Analytics" (SIGMOD 2019), where this is the two-pass method.
 """
 
 from collections.abc import Sequence
@@ -12,52 +12,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hemline.functions import csv_syntax
+from hemline.functions import csv_syntax, encodings
+from hemline.functions.csv_syntax import RECORDS_PER_SLICE
 
 _BLOCK = ["file_name", "block"]
 
 
-def stitch_records(text_lines: DataFrame, identity: Sequence[Column], encoding: str) -> DataFrame:
-    """The records in the rows of Spark's ``text`` source, read with a line feed as separator.
+def stitch_slices(text_lines: DataFrame, identity: Sequence[Column], encoding: str) -> DataFrame:
+    """Runs of whole records, from Spark's ``text`` source read with a line feed as separator.
 
-    Returns the ``identity`` columns ``file_id``, ``file_name`` and ``uploaded_at``, with
-    ``encoding``, ``record_no`` and ``record``.
+    Returns the ``identity`` columns ``file_id``, ``file_name`` and ``uploaded_at``, with the file's
+    ``encoding``, the slice's ``text`` and the number of ``records_before`` it.
     """
     in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
     lines = _from_start(_describe(text_lines, identity), in_block)
-    is_open = F.when(F.col("starts_inside"), F.col("open_if_inside")).otherwise(
-        F.col("open_if_outside")
-    )
+    is_open = F.expr("IF(starts_inside, open_if_inside, open_if_outside)")
     ends_record = ~is_open & ~F.col("blank")
     earlier_lines = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    piece = F.when(is_open, F.col("line")).otherwise(F.regexp_replace("line", r"\r\z", ""))
-    records = (
+    record_no = F.col("records_before") + F.count_if(ends_record).over(earlier_lines)
+    slices = (
         lines.join(_block_starts(lines), _BLOCK)
-        .withColumn("record_no", F.col("records_before") + F.count_if(ends_record).over(earlier_lines))
+        .withColumn("records_before", F.floor(record_no / RECORDS_PER_SLICE) * RECORDS_PER_SLICE)
         .where(is_open | ends_record)
-        .groupBy("file_id", "file_name", "uploaded_at", "file_is_utf8", "record_no")
-        .agg(F.collect_list(F.struct("block", "line_no", piece.alias("piece"))).alias("pieces"))
+        .groupBy("file_id", "file_name", "uploaded_at", "file_is_utf8", "records_before")
+        .agg(F.collect_list(F.struct("block", "line_no", "line")).alias("lines"))
     )
-    content = F.encode(F.array_join(F.sort_array("pieces")["piece"], "\n"), csv_syntax.LATIN_1)
+    content = F.encode(F.array_join(F.sort_array("lines")["line"], "\n"), encodings.LATIN_1)
     is_utf8 = F.col("file_is_utf8")
     decoded = {
-        "encoding": csv_syntax.encoding_name(encoding, is_utf8),
-        "record": csv_syntax.decode(content, encoding, is_utf8),
+        "encoding": encodings.encoding_name(encoding, is_utf8),
+        "text": encodings.decode(content, encoding, is_utf8),
     }
-    return records.withColumns(decoded).drop("pieces", "file_is_utf8")
+    return slices.withColumns(decoded).drop("lines", "file_is_utf8")
 
 
 def _describe(text_lines: DataFrame, identity: Sequence[Column]) -> DataFrame:
     """Each line, one character per byte, and whether a quote is open after it in either case."""
     content = F.col("value").cast("binary")
-    line = F.decode(content, csv_syntax.LATIN_1)
+    line = F.decode(content, encodings.LATIN_1)
     return text_lines.select(
         *identity,
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
         line.alias("line"),
         line.isin("", "\r").alias("blank"),
-        csv_syntax.is_utf8(content).alias("is_utf8"),
+        encodings.is_utf8(content).alias("is_utf8"),
         csv_syntax.ends_inside_quotes(line).alias("open_if_outside"),
         csv_syntax.ends_inside_quotes(F.concat(F.lit('"'), line)).alias("open_if_inside"),
     )

@@ -13,6 +13,12 @@ def _writer(rows: DataFrame, mode: str, max_rows: int = MAX_ROWS_PER_FILE) -> Da
     return rows.write.mode(mode).option("maxRecordsPerFile", max_rows)
 
 
+def create_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table. It is an error if anything is at the path already."""
+    _writer(rows, "errorifexists").parquet(path)
+    return read_parquet(rows.sparkSession, path, rows.schema)
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a Parquet table in full, partitions that ``rows`` lack included."""
     writer = _writer(rows, "overwrite").option("partitionOverwriteMode", "static")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hemline import schema
-from hemline.functions.csv_syntax import UTF_8
+from hemline.functions.encodings import UTF_8
 
 # Standard quoting for Spark's CSV reader and writer: quotes are doubled, padding is kept.
 CSV_OPTIONS = {

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemline.functions import csv_syntax
-from hemline.functions.csv_syntax import LATIN_1
+from hemline.functions import csv_syntax, encodings
+from hemline.functions.encodings import LATIN_1
 from hemline.operators.columns import computed_once
 from hemline.operators.joins import lookup
 from hemline.runtime import materialize, stage
@@ -15,57 +15,82 @@ from hemline.sources import large_csv
 
 FILE_COLUMNS = ("file_id", "file_name", "uploaded_at", "encoding")
 
-# Files up to this size are read in one piece. Larger ones are split between tasks.
+# A landed file up to this size is read by one task. A larger one is read block by block.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+# A packed file up to this size is parsed by one task. A larger one is cut into slices first.
+WHOLE_SLICE_BYTES = 1024 * 1024
+
 _COMPRESSED_NAME = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)\z"
-_RECORDS_PER_SLICE = 256
 
 
 @dataclass(frozen=True)
 class Uploads:
-    """Two views of a set of CSV files. Both carry ``FILE_COLUMNS`` and the file's ``header`` names.
+    """Two views of a set of CSV files. Both have ``FILE_COLUMNS`` and the file's ``header`` names.
 
-    ``files`` has one row per file. ``records`` has one per record, with its text in ``record`` and
-    its position in ``record_no``, the header being record 0.
+    ``files`` has one row per file. ``slices`` has one per run of whole records, with their ``text``
+    and the number of ``records_before`` them in the file. A small file is a single slice.
     """
 
     files: DataFrame
-    records: DataFrame
+    slices: DataFrame
 
     def with_underscores(self) -> "Uploads":
         """The same files, with an underscore for each space inside a column name."""
         header = F.transform("header", lambda name: F.translate(name, " ", "_"))
         return Uploads(
-            self.files.withColumn("header", header), self.records.withColumn("header", header)
+            self.files.withColumn("header", header), self.slices.withColumn("header", header)
         )
 
     def where(self, condition: Column) -> "Uploads":
         """The files that meet a condition on their header or ``FILE_COLUMNS``."""
-        return Uploads(self.files.where(condition), self.records.where(condition))
+        return Uploads(self.files.where(condition), self.slices.where(condition))
+
+    def records(self, *per_file: Column) -> DataFrame:
+        """One row per ``record``, with its position in ``record_no``; the header is record 0.
+
+        The ``per_file`` columns are added too, and are computed once for a whole slice.
+        """
+        found = F.posexplode(csv_syntax.split_records("text")).alias("record_no", "record")
+        return (
+            self.slices.select("*", *per_file)
+            .select("*", found)
+            .withColumn("record_no", F.col("records_before") + F.col("record_no"))
+            .drop("text", "records_before")
+        )
 
     def cells(self, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-        """One row per data record: the ``keep`` columns, then a text column for each name."""
-        records = self.records.where("record_no > 0")
-        split = records.withColumn("cells", csv_syntax.split_cells("record"))
-        return split.select(*keep, *map(cell_named, names))
+        """One row per data record: the ``keep`` columns, then a text column for each name.
 
-
-def cell_named(name: str) -> Column:
-    """Of a record's ``cells``, the first that its ``header`` calls ``name``; null if empty or absent."""
-    cell = F.get("cells", (F.array_position("header", name) - 1).cast("int"))
-    return F.when(~cell.isin("", '"', '""'), csv_syntax.unquote(cell)).alias(name)
+        A name takes the first cell that the file's header gives it. Empty or absent cells are null.
+        """
+        places = F.transform(
+            F.lit(list(names)), lambda name: (F.array_position("header", name) - 1).cast("int")
+        )
+        records = self.records(places.alias("places")).where("record_no > 0")
+        split = records.withColumn("cells", csv_syntax.split_cells("record"))
+        named = (F.expr(f"get(cells, places[{at}])").alias(name) for at, name in enumerate(names))
+        return split.select(*keep, *named)
 
 
-def packed_uploads(files: DataFrame, encoding: str = LATIN_1) -> Uploads:
+def packed_uploads(
+    files: DataFrame, encoding: str = LATIN_1, whole_slice_bytes: int = WHOLE_SLICE_BYTES
+) -> Uploads:
     """Files held in a table or stream of ``(file_id, file_name, uploaded_at, content)``.
 
-    Nothing is known about their sizes, so the records are dealt out in slices before they are
-    split into cells, and one large file does not leave all the parsing to one task.
+    A few rows of such a table can hold most of its bytes, so the slices are dealt out over the
+    cluster before they are parsed.
     """
     whole = _whole_files(files, encoding)
-    slices = F.floor(F.col("record_no") / _RECORDS_PER_SLICE)
-    return Uploads(whole.files, whole.records.repartition("file_id", slices))
+    is_small = F.octet_length("text") <= whole_slice_bytes
+    pieces = F.when(is_small, F.array("text")).otherwise(csv_syntax.split_slices("text"))
+    slices = (
+        whole.slices.select(*whole.files.columns, F.posexplode(pieces).alias("slice_no", "text"))
+        .repartition("file_id", "slice_no")
+        .withColumn("records_before", F.expr(f"slice_no * {csv_syntax.RECORDS_PER_SLICE}L"))
+        .drop("slice_no")
+    )
+    return Uploads(whole.files, slices)
 
 
 def folder_uploads(
@@ -74,18 +99,16 @@ def folder_uploads(
     encoding: str = LATIN_1,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> Uploads:
-    """All files under a folder, of any size, plain or compressed. Zero-byte files are not listed."""
+    """All files under a folder, of any size, plain or compressed. Zero-byte files are left out."""
     reader = spark.read.option("recursiveFileLookup", "true")
-    small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(
-        _COMPRESSED_NAME
-    )
+    compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~compressed
     listed = reader.load(folder, "binaryFile")
     whole = _whole_files(as_packed(listed.where(small)), encoding)
     if listed.where(~small).isEmpty():
         return whole
-    lines = reader.text(folder, lineSep="\n").where(~small)
-    large = _large_files(lines, encoding)
-    return Uploads(whole.files.unionByName(large.files), whole.records.unionByName(large.records))
+    large = _large_files(reader.text(folder, lineSep="\n").where(~small), encoding)
+    return Uploads(whole.files.unionByName(large.files), whole.slices.unionByName(large.slices))
 
 
 def as_packed(binary_files: DataFrame) -> DataFrame:
@@ -103,24 +126,19 @@ def _file_identity() -> list[Column]:
 
 
 def _whole_files(files: DataFrame, encoding: str) -> Uploads:
-    content = csv_syntax.without_byte_order_mark(F.col("content"))
-    is_utf8 = csv_syntax.is_utf8(F.col("content"))
-    header = csv_syntax.header_names(F.col("first_record"))
-    decoded = (
-        files.withColumn("encoding", csv_syntax.encoding_name(encoding, is_utf8))
-        .withColumn("text", csv_syntax.decode(content, encoding, is_utf8))
-        .withColumn("first_record", csv_syntax.first_record("text"))
-        .select(*FILE_COLUMNS, "text", computed_once(header).alias("header"))
-    )
-    records = F.posexplode(csv_syntax.split_records("text")).alias("record_no", "record")
-    numbered = decoded.select(*FILE_COLUMNS, "header", records)
-    return Uploads(
-        decoded.drop("text"), numbered.withColumn("record_no", F.col("record_no").cast("bigint"))
+    content = encodings.without_byte_order_mark(F.col("content"))
+    is_utf8 = encodings.is_utf8(F.col("content"))
+    header = computed_once(csv_syntax.header_names("text")).alias("header")
+    slices = (
+        files.withColumn("encoding", encodings.encoding_name(encoding, is_utf8))
+        .withColumn("text", encodings.decode(content, encoding, is_utf8))
+        .select(*FILE_COLUMNS, header, "text", F.expr("0L AS records_before"))
     )
+    return Uploads(slices.select(*FILE_COLUMNS, "header"), slices)
 
 
 def _large_files(lines: DataFrame, encoding: str) -> Uploads:
-    records = stage(large_csv.stitch_records(lines, _file_identity(), encoding), "csv-records")
-    header = csv_syntax.header_names(F.col("record")).alias("header")
-    files = materialize(records.where("record_no = 0").select(*FILE_COLUMNS, header))
-    return Uploads(files, lookup(records, files.select("file_name", "header"), ["file_name"]))
+    slices = stage(large_csv.stitch_slices(lines, _file_identity(), encoding), "csv-slices")
+    header = csv_syntax.header_names("text").alias("header")
+    files = materialize(slices.where("records_before = 0").select(*FILE_COLUMNS, header))
+    return Uploads(files, lookup(slices, files.select("file_name", "header"), ["file_name"]))

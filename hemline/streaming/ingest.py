@@ -1,15 +1,15 @@
 """Take in uploads as they land."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hemline import schema
-from hemline.functions.csv_syntax import LATIN_1
+from hemline.functions.encodings import LATIN_1
 from hemline.functions.text import fingerprint
 from hemline.ingest.headers import skipped_files
 from hemline.ingest.raw import accepted_listings
 from hemline.lake import BY_LOAD, Lake
+from hemline.operators.dedupe import thin_out
 from hemline.plans.bronze import as_bronze, with_crawl_time
 from hemline.sources.tables import read_parquet
 from hemline.sources.uploads import packed_uploads
@@ -17,23 +17,21 @@ from hemline.streaming.sinks import append_to
 
 _LANDED = schema.struct_of(schema.BRONZE, file_id=schema.BIGINT)
 
-# The copies of one record are first thinned out in this many places.
-_SALTS = 256
-
 
 def ingest_files(
     lake: Lake, files: DataFrame, every: str | None = None, encoding: str = LATIN_1
 ) -> list[StreamingQuery]:
-    """Append each arriving file's typed records to ``bronze/landed``, under the day of its upload.
+    """Append each arriving file's typed records to ``bronze/landed``, under its upload day.
 
     Files with a bad header go to ``reports/skipped_landings`` instead.
     """
     uploads = packed_uploads(files, encoding)
-    records = as_bronze(with_crawl_time(accepted_listings(uploads)), F.col("upload_date"), "file_id")
-    refused = skipped_files(uploads.files)
+    timed = with_crawl_time(accepted_listings(uploads))
+    records = as_bronze(timed, timed["upload_date"], "file_id")
+    landed, skipped = lake.path("bronze", "landed"), lake.path("reports", "skipped_landings")
     return [
-        append_to(records, lake.path("bronze", "landed"), lake.checkpoint("landed"), every, BY_LOAD),
-        append_to(refused, lake.path("reports", "skipped_landings"), lake.checkpoint("skipped"), every),
+        append_to(records, landed, lake.checkpoint("landed"), every, BY_LOAD),
+        append_to(skipped_files(uploads.files), skipped, lake.checkpoint("skipped"), every),
     ]
 
 
@@ -42,21 +40,18 @@ def read_landed(lake: Lake) -> DataFrame:
     return read_parquet(lake.spark, lake.path("bronze", "landed"), _LANDED)
 
 
-def drop_redeliveries(lake: Lake, listings: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+def drop_redeliveries(
+    lake: Lake, listings: DataFrame, every: str | None = None
+) -> list[StreamingQuery]:
     """Append each record to ``raw/distinct`` the first time that it is seen, and never again.
 
-    The state holds fingerprints, not records. Streaming de-duplication does not reduce before its
-    shuffle, so a first, salted pass keeps a flood of one record from reaching a single task.
+    The state holds fingerprints, not records. Copies are thinned out where they are read, so a
+    flood of one record does not travel to a single task.
     """
-    place = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
-    marked = listings.select(
-        *schema.TEXT_COLUMNS,
-        fingerprint(schema.TEXT_COLUMNS).alias("fingerprint"),
-        F.pmod(place, F.lit(_SALTS)).alias("salt"),
-    )
-    fresh = marked.dropDuplicates(["fingerprint", "salt"]).dropDuplicates(["fingerprint"])
-    records = fresh.drop("fingerprint", "salt")
-    return [append_to(records, lake.path("raw", "distinct"), lake.checkpoint("distinct"), every)]
+    cells = schema.TEXT_COLUMNS
+    marked = listings.select(*cells, fingerprint(cells).alias("fingerprint"))
+    fresh = thin_out(marked, "fingerprint").dropDuplicates(["fingerprint"]).drop("fingerprint")
+    return [append_to(fresh, lake.path("raw", "distinct"), lake.checkpoint("distinct"), every)]
 
 
 def read_distinct(lake: Lake) -> DataFrame:

@@ -36,9 +36,9 @@ COMMAND_LINES = {
     f"crawl-raw {LAKE} {RAW}": "ship.weight",
     f"sql {LAKE} --statement 'SELECT brand, avg_price FROM gold'": "acme",
     f"check-files {RAW}": "pid,url",
-    f"quarantine-csv {RAW} {OUTPUT}": "out/verdict=quarantined/*.parquet",
+    f"quarantine-csv {RAW} {OUTPUT}": "out/records/verdict=quarantined/*.parquet",
     f"recode {RAW} {OUTPUT}": "out/listings/*.csv",
-    f"sanitize {RAW} {OUTPUT}": "out/*.parquet",
+    f"sanitize {RAW} {OUTPUT}": "out/listings/*.parquet",
     f"growth {LAKE} {RAW}": "total_distinct",
     f"stream {FRESH_LAKE} --job csv-ingest --source {{home}}/landing": "out/bronze/landed/*/*.parquet",
     f"stream {FRESH_LAKE} --job bronze-to-gold --source {{home}}/lake/bronze/listings": "out/gold/*/*/*",

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hemline.catalog.queries import discover_raw_schema
-from hemline.functions import csv_syntax
+from hemline.functions import csv_syntax, encodings
 from hemline.ingest import queries
 from hemline.ingest.quarantine import quarantine_records
 from hemline.ingest.raw import RawSource
@@ -24,7 +24,7 @@ from hemline.operators.columns import ColumnError
 from hemline.runtime import session_settings
 from hemline.schema import BRONZE, REQUIRED_COLUMNS, TEXT_COLUMNS
 from hemline.sources.tables import raw_files
-from hemline.sources.uploads import folder_uploads, packed_uploads
+from hemline.sources.uploads import WHOLE_SLICE_BYTES, folder_uploads, packed_uploads
 from hemline.streaming.queries import stream_csv_ingest
 from tests import handmade
 from tests.compare import assert_same_rows, read_table
@@ -48,45 +48,77 @@ def loadable_records(data_dir):
                 yield {**record, "crawled_ts": instant(record["crawled_at"])}, file
 
 
-def random_files(count):
+def random_files(count, length=400):
     chance = random.Random(7)
     pieces = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "a", "é", " ", "\\", ',"', '",']
-    return [("h," + "".join(chance.choices(pieces, k=400)) + "z").encode("latin-1") for _ in range(count)]
+    texts = ("".join(chance.choices(pieces, k=length)) for _ in range(count))
+    return [f"h,{text}z".encode("latin-1") for text in texts]
+
+
+def packed_frame(spark, files):
+    return spark.createDataFrame(handmade.arrow_table("raw_files", files))
 
 
 def cells_by_file(uploads):
-    cells = F.transform(csv_syntax.split_cells("record"), csv_syntax.unquote)
+    split = uploads.records().select("file_name", "record_no", csv_syntax.split_cells("record"))
     found = defaultdict(list)
-    for name, position, row in sorted(uploads.records.select("file_name", "record_no", cells).collect()):
-        assert position == len(found[Path(name).name])
-        found[Path(name).name].append(row)
+    for name, position, row in sorted(split.collect()):
+        assert position == len(found[Path(name).name]) and "" not in row
+        found[Path(name).name].append([cell or "" for cell in row])
     return found
 
 
-def test_random_text_splits_as_the_csv_module_splits_it(spark):
-    files = handmade.packed(random_files(60))
-    uploads = packed_uploads(spark.createDataFrame(handmade.arrow_table("raw_files", files)))
-    assert cells_by_file(uploads) == {file["file_name"]: csv_rows(file["content"]) for file in files}
+@pytest.mark.parametrize("whole_slice_bytes", [WHOLE_SLICE_BYTES, 0], ids=["whole", "sliced"])
+def test_random_text_splits_as_the_csv_module_splits_it(spark, whole_slice_bytes):
+    files = handmade.packed(random_files(60) + random_files(5, length=20_000))
+    uploads = packed_uploads(packed_frame(spark, files), whole_slice_bytes=whole_slice_bytes)
+    expected = {file["file_name"]: csv_rows(file["content"]) for file in files}
+    assert cells_by_file(uploads) == expected
+
+
+def test_one_large_packed_file_is_parsed_by_many_tasks(spark):
+    files = handmade.packed([b"pid,title\n" + b'A,"two\nlines"\n' * 100_000])
+    cells = packed_uploads(packed_frame(spark, files)).cells(["title"])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = [task["count"] for task in cells.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 100_000 and max(tasks) < 25_000
+
+
+@pytest.mark.parametrize(
+    ("encoding", "title"),
+    [("cp1252", "“Café” – 5 €"), ("iso-8859-15", "Œillet €"), ("koi8-r", "Шарф")],
+)
+def test_any_one_byte_encoding_can_be_read(spark, encoding, title):
+    files = handmade.packed([handmade.csv_bytes([{"title": title}], encoding=encoding)])
+    uploads = packed_uploads(packed_frame(spark, files), encoding)
+    assert uploads.cells(["title"]).collect() == [(title,)]
+
+
+@pytest.mark.parametrize("encoding", ["utf-16", "shift_jis", "cp500"])
+def test_an_encoding_that_cannot_be_cut_at_line_feeds_is_refused(spark, encoding):
+    with pytest.raises(ValueError, match=encoding):
+        packed_uploads(packed_frame(spark, []), encoding)
 
 
 def test_a_huge_cell_is_read_whole(spark):
     description = 'one "line", then\n' * 100_000
     files = handmade.packed([handmade.csv_bytes([{"description": description, "url": "after"}])])
-    uploads = packed_uploads(spark.createDataFrame(handmade.arrow_table("raw_files", files)))
+    uploads = packed_uploads(packed_frame(spark, files))
     assert uploads.cells(["description", "url"]).collect() == [(description, "after")]
 
 
-def test_files_cut_into_blocks_give_the_same_records(spark, tmp_path):
-    contents = {f"{number}.csv": content for number, content in enumerate(random_files(6))}
+@pytest.mark.parametrize(("length", "block_bytes"), [(400, "64"), (20_000, "9000")])
+def test_files_cut_into_blocks_give_the_same_records(spark, tmp_path, length, block_bytes):
+    contents = {f"{number}.csv": content for number, content in enumerate(random_files(6, length))}
     contents["long-cell.csv"] = b'a,b\n1,"' + b"line\n\n" * 200 + b'"\n2,3\n'
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
         uploads = folder_uploads(spark, str(tmp_path), whole_file_bytes=0)
     assert cells_by_file(uploads) == {name: csv_rows(content) for name, content in contents.items()}
 
 
-@pytest.mark.parametrize("encoding", [csv_syntax.LATIN_1, csv_syntax.UTF_8, csv_syntax.DETECT])
+@pytest.mark.parametrize("encoding", [encodings.LATIN_1, encodings.UTF_8, encodings.DETECT])
 def test_a_folder_of_small_large_and_compressed_files_reads_like_the_table(
     spark, odd_dir, tmp_path, encoding
 ):
@@ -147,8 +179,9 @@ def test_quarantine_malformed_records(spark, data_dir):
 
 def test_every_record_is_either_sound_or_quarantined(spark, odd_dir, tmp_path):
     quarantined = quarantine_records(packed_uploads(raw_files(spark, odd_dir)), str(tmp_path))
-    sound = spark.read.parquet(str(tmp_path / "verdict=sound"))
-    assert sound.count() + quarantined.count() == sum(len(rows) for _, _, rows in parsed_files(odd_dir))
+    sound = spark.read.parquet(str(tmp_path / "records" / "verdict=sound"))
+    uploaded = sum(len(rows) for _, _, rows in parsed_files(odd_dir))
+    assert sound.count() + quarantined.count() == uploaded
     assert "only,three,cells" in {row.record for row in quarantined.collect()}
 
 

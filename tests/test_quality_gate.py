@@ -30,12 +30,12 @@ def report_page(results: Path) -> str:
 def test_the_gate_publishes_before_it_fails(lake, tmp_path):
     results = tmp_path / "results"
     import_bronze(lake, bronze_frame(lake.spark, SOUND))
-    gate.enforce_checks(lake, str(results))
+    gate.enforce_checks(lake.read_bronze(), str(results))
     assert '<span class="PASS">PASS</span>' in report_page(results)
 
     import_bronze(lake, bronze_frame(lake.spark, FAULTY))
     with pytest.raises(gate.QualityGateError, match=r"positive_prices \(observed 2\)"):
-        gate.enforce_checks(lake, str(results))
+        gate.enforce_checks(lake.read_bronze(), str(results))
     page = report_page(results)
     assert '<span class="FAIL">FAIL</span>' in page
     assert [line for line in page.splitlines() if line.startswith("<tr>")] == [
@@ -70,7 +70,7 @@ def test_each_load_keeps_one_metric_point(spark, tmp_path):
 
 def test_rows_are_either_quarantined_or_clean(lake, tmp_path):
     import_bronze(lake, bronze_frame(lake.spark, SOUND + FAULTY))
-    quarantined = gate.quarantine_violations(lake, str(tmp_path / "results"))
+    quarantined = gate.quarantine_violations(lake.read_bronze(), str(tmp_path / "results"))
     assert quarantined.columns == ["check_name", *schema.BRONZE.names]
     assert_same_rows(quarantined.select("pid"), [(None,), (None,), (None,), ("HALF",)])
     clean = lake.spark.read.parquet(str(tmp_path / "results" / "clean"))
