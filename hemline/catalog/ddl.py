@@ -18,7 +18,8 @@ def literal(text: str) -> str:
 
 def column_list(fields: Sequence[StructField]) -> str:
     """Fields as the column definitions of a DDL statement."""
-    return ", ".join(f"{identifier(field.name)} {field.dataType.simpleString()}" for field in fields)
+    columns = (f"{identifier(field.name)} {field.dataType.simpleString()}" for field in fields)
+    return ", ".join(columns)
 
 
 def use_database(spark: SparkSession, database: str, location: str) -> None:

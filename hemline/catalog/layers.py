@@ -24,7 +24,9 @@ GOLD_VIEW_COLUMNS = (
 _SILVER_VIEW_NAMES = {"discount": "discount_label", "discount_num": "discount"}
 
 
-def register_layers(lake: Lake, database: str = DEFAULT_DATABASE, raw_csv: str | None = None) -> None:
+def register_layers(
+    lake: Lake, database: str = DEFAULT_DATABASE, raw_csv: str | None = None
+) -> None:
     """Make the layers answer as ``bronze``, ``silver`` and ``gold`` in the now current database.
 
     The last two are views of the stored tables ``silver_listings`` and ``brand_summary``; the
@@ -38,14 +40,15 @@ def register_layers(lake: Lake, database: str = DEFAULT_DATABASE, raw_csv: str |
         return identifier(database, table)
 
     if raw_csv:
-        create_external_table(
-            spark, named("raw"), raw_csv, schema.LISTING_TEXT, source="csv", options=WRITTEN_CSV_OPTIONS
-        )
+        as_csv = {"source": "csv", "options": WRITTEN_CSV_OPTIONS}
+        create_external_table(spark, named("raw"), raw_csv, schema.LISTING_TEXT, **as_csv)
     create_external_table(spark, named("bronze"), lake.bronze, schema.BRONZE, BY_LOAD)
     create_external_table(spark, named("silver_listings"), lake.silver, schema.SILVER, BY_LOAD)
     for mart in MARTS:
         create_external_table(spark, named(mart.name), lake.gold(mart.name), mart.columns)
-    silver_columns = [f"{name} AS {_SILVER_VIEW_NAMES.get(name, name)}" for name in schema.SILVER.names]
+    silver_columns = [
+        f"{name} AS {_SILVER_VIEW_NAMES.get(name, name)}" for name in schema.SILVER.names
+    ]
     create_view(spark, named("silver"), named("silver_listings"), silver_columns)
     create_view(spark, named("gold"), named(BRAND_SUMMARY.name), GOLD_VIEW_COLUMNS)
 

@@ -1,7 +1,7 @@
-"""The command line. Every function in :mod:`hemline.commands` is a sub-command.
+"""The command line. Every function in ``commands.ALL`` is a sub-command.
 
-A command's parameters are its options: those without a default are required. Two parameters stand
-for several things, ``lake`` for ``--processed``, and ``raw`` for ``--raw`` with its format and encoding.
+A command's parameters are its options, and those without a default are required. The parameters
+``lake``, ``raw`` and ``suite`` are each made from a group of options.
 """
 
 import argparse
@@ -9,46 +9,96 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from hemline import commands
 from hemline.functions.encodings import DETECT, LATIN_1, UTF_8
 from hemline.ingest.raw import RAW_FORMATS, RawSource
-from hemline.jobs.daily import ReconciliationError
 from hemline.jobs.workflow import STAGES
 from hemline.lake import Lake
-from hemline.operators.columns import ColumnError
-from hemline.quality.gate import QualityGateError
-from hemline.runtime import start_session
+from hemline.plans.rules import Rules
+from hemline.quality.checks import BRONZE_CHECKS, CheckSuite, RowRule
+from hemline.runtime import DataError, start_session
+
+
+def _one_of(choices) -> dict:
+    return {"choices": list(choices), "metavar": "NAME", "help": "one of %(choices)s"}
+
 
 _OPTIONS = {
     "processed": {"help": "the root of the lake"},
+    "rules": {
+        **_one_of(rule.name for rule in fields(Rules)),
+        "nargs": "+",
+        "help": "how this lake departs from the standard layers: any of %(choices)s",
+    },
     "raw": {"help": "where the uploads are"},
     "raw_format": {
         "choices": RAW_FORMATS,
         "help": "; ".join(f"{name}: {meaning}" for name, meaning in RAW_FORMATS.items()),
     },
-    "encoding": {"help": f"of the uploaded files: {LATIN_1}, {UTF_8} or {DETECT}"},
+    "encoding": {"help": f"of the uploads: {UTF_8}, {DETECT}, or one-byte such as {LATIN_1}"},
     "run_date": {"type": date.fromisoformat, "help": "YYYY-MM-DD; today in UTC if not given"},
+    "only": {"type": date.fromisoformat, "nargs": "+", "help": "the dates of the loads to process"},
     "results": {"help": "where quality reports and metrics go"},
+    "min_rows": {"type": int, "help": "the fewest rows that pass"},
+    "reject": {
+        "action": "append",
+        "nargs": 2,
+        "metavar": ("NAME", "CONDITION"),
+        "help": "a further check, which rows that meet the SQL condition fail",
+    },
     "output": {"help": "the folder to write"},
     "database": {"help": "the catalog database"},
-    "raw_csv": {"help": "a folder written by the recode command, to register as the raw table"},
-    "min_rows": {"type": int, "help": "the fewest rows that pass"},
+    "raw_csv": {"help": "a folder of listings from the recode command, to register as table raw"},
     "rows_per_file": {"type": int, "help": "the most rows in one file"},
     "start_at": {"choices": STAGES, "help": "the stage to resume from"},
+    "incremental": {"action": "store_true", "help": "do not read the earlier loads again"},
+    "repair": {"action": "store_true", "help": "restore garbled accents first"},
     "every": {"help": "a trigger interval such as '5 minutes'; without it, catch up and stop"},
-    "name": {"choices": commands.REPORTS, "metavar": "REPORT", "help": "one of %(choices)s"},
-    "audit": {"choices": commands.RAW_AUDITS, "metavar": "AUDIT", "help": "one of %(choices)s"},
-    "job": {"choices": commands.STREAMS, "metavar": "JOB", "help": "one of %(choices)s"},
+    "name": _one_of(commands.REPORTS),
+    "audit": _one_of([*commands.RAW_AUDITS, *commands.FILE_AUDITS]),
+    "mart": _one_of(commands.CURATED_MARTS),
+    "model": _one_of(commands.MODELS),
+    "job": _one_of(commands.STREAMS),
     "source": {"help": "the folder in which new files arrive"},
     "statement": {"help": "SQL over the tables and views that the register command makes"},
 }
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
-    presence = {"required": True} if default is inspect.Parameter.empty else {"default": default}
-    parser.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[name], **presence)
+def _lake(spark: SparkSession, processed: str, rules: Sequence[str] = ()) -> Lake:
+    return Lake(spark, processed, rules=Rules(**dict.fromkeys(rules, True)))
+
+
+def _raw(raw: str, raw_format: str = "csv", encoding: str = LATIN_1) -> RawSource:
+    return RawSource(raw, raw_format, encoding)
+
+
+def _suite(min_rows: int = BRONZE_CHECKS.min_rows, reject: list | None = None) -> CheckSuite:
+    further = (RowRule(name, f"{name}_rows", condition) for name, condition in reject or ())
+    return CheckSuite(min_rows, (*BRONZE_CHECKS.rules, *further))
+
+
+_GROUPS = {"lake": _lake, "raw": _raw, "suite": _suite}
+
+
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(function).parameters.values())
+
+
+def _call(function: Callable, values: dict):
+    return function(*(values[parameter.name] for parameter in _parameters(function)))
+
+
+def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.name != "spark":
+        required = parameter.default is parameter.empty
+        presence = {"required": True} if required else {"default": parameter.default}
+        flag = f"--{parameter.name.replace('_', '-')}"
+        parser.add_argument(flag, **_OPTIONS[parameter.name], **presence)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -56,37 +106,32 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hemline", description="Run a job of the listing lake.")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in commands.ALL:
-        summary = inspect.getdoc(command)
-        options = choices.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
+        name, summary = command.__name__.replace("_", "-"), inspect.getdoc(command)
+        options = choices.add_parser(name, help=summary, description=summary)
         options.set_defaults(command=command)
-        for name, parameter in inspect.signature(command).parameters.items():
-            if name != "spark":
-                _add_option(options, "processed" if name == "lake" else name, parameter.default)
-            if name == "raw":
-                _add_option(options, "raw_format", "csv")
-                _add_option(options, "encoding", LATIN_1)
+        for parameter in _parameters(command):
+            group = _GROUPS.get(parameter.name)
+            for option in _parameters(group) if group else [parameter]:
+                _add_option(options, option)
     return parser
 
 
 def _run(command: Callable[..., None], **options) -> None:
-    spark = start_session(f"hemline {command.__name__}")
-    if "spark" in inspect.signature(command).parameters:
-        options["spark"] = spark
-    if "processed" in options:
-        options["lake"] = Lake(spark, options.pop("processed"))
-    if "raw" in options:
-        options["raw"] = RawSource(options["raw"], options.pop("raw_format"), options.pop("encoding"))
-    command(**options)
+    options["spark"] = start_session(f"hemline {command.__name__}")
+    for parameter in _parameters(command):
+        if parameter.name in _GROUPS:
+            options[parameter.name] = _call(_GROUPS[parameter.name], options)
+    _call(command, options)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the data failed a check."""
+    """Run one command. The exit status is 1 if the data is not fit for it."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("hemline").setLevel(logging.INFO)
     try:
         _run(**vars(options))
-    except (ColumnError, QualityGateError, ReconciliationError) as error:
+    except DataError as error:
         print(f"hemline: {error}", file=sys.stderr)
         return 1
     return 0

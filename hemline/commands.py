@@ -1,6 +1,6 @@
 """The jobs as an operator starts them. Each docstring is the command's help text."""
 
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,23 +9,28 @@ from hemline import schema
 from hemline.catalog import crawler
 from hemline.catalog.layers import DEFAULT_DATABASE, GOLD_VIEW_COLUMNS, register_layers
 from hemline.history import products, trends
+from hemline.ingest import deliveries
 from hemline.ingest.headers import check_headers
 from hemline.ingest.quarantine import quarantine_records
 from hemline.ingest.raw import RawSource
 from hemline.ingest.recode import recode_to_utf8
 from hemline.ingest.sanitize import write_sanitized
-from hemline.jobs import compaction, daily, layers
+from hemline.jobs import compaction, curated, daily, layers
 from hemline.jobs.incremental import CurrentBrandSummary
 from hemline.jobs.star import build_star
 from hemline.jobs.upsert import merge_uploads
 from hemline.jobs.workflow import STAGES, run_workflow
 from hemline.lake import Lake
 from hemline.matching import brands, images, relistings, rivals
-from hemline.models import baseline, premium, segments, selling_price, stock_out, sub_category
+from hemline.models import baseline, premium, segments
+from hemline.models.selling_price import SELLING_PRICE
+from hemline.models.stock_out import STOCK_OUT
+from hemline.models.sub_category import SUB_CATEGORY
 from hemline.plans import gold
 from hemline.plans.bronze import latest_or_keyless_records
+from hemline.plans.loads import loaded_on
 from hemline.quality import drift, gate, price_audits, raw_audits
-from hemline.quality.checks import BRONZE_CHECKS
+from hemline.quality.checks import CheckSuite
 from hemline.reports import assortment, pricing, sketches, standard
 from hemline.sources.sinks import create_table
 from hemline.streaming import ingest as live_ingest
@@ -34,6 +39,9 @@ from hemline.streaming import monitors
 from hemline.streaming.sinks import await_all
 from hemline.streaming.sources import landing_stream, parquet_stream
 
+# The commands, in the order in which they are defined below.
+ALL: list[Callable[..., None]] = []
+
 _ROWS_SHOWN = 50
 
 
@@ -58,14 +66,18 @@ REPORTS = {
     "top_brands_per_category": (Lake.read_silver, assortment.leading_brands),
     "merge_product_details": (Lake.read_silver, assortment.product_attributes),
     "attribute_facets": (Lake.read_silver, assortment.facets),
+    "attribute_coverage": (Lake.read_silver, assortment.attribute_shares),
     "seller_scorecard": (Lake.read_silver, assortment.seller_scores),
     "price_discount_correlation": (Lake.read_silver, pricing.discount_against_price),
     "approx_price_percentiles": (Lake.read_silver, pricing.price_percentiles),
     "load_drift_report": (Lake.read_silver, drift.load_drift),
     "discount_label_audit": (Lake.read_silver, price_audits.misleading_discounts),
     "price_outliers": (Lake.read_silver, price_audits.outlying_prices),
+    "misread_price_impact": (Lake.read_silver, price_audits.misreading_impact),
     "load_change_feed": (Lake.read_silver, products.change_feed),
     "stock_out_spells": (Lake.read_silver, products.stock_outs),
+    "list_price_inflation": (Lake.read_silver, products.inflated_discounts),
+    "product_cohort_retention": (Lake.read_silver, trends.cohort_retention),
     "brand_kpi_trend": (Lake.read_silver, trends.brand_trend),
     "category_price_index": (Lake.read_silver, trends.price_index),
     "brand_alias_groups": (Lake.read_silver, brands.alias_groups),
@@ -75,9 +87,9 @@ REPORTS = {
     "robust_price_baseline": (Lake.read_silver, baseline.price_baselines),
     "brand_price_premium": (Lake.read_silver, premium.brand_premiums),
     "brand_segments": (Lake.read_silver, segments.segment_brands),
-    "predict_selling_price": (Lake.read_silver, selling_price.predict_prices),
-    "predict_sub_category": (Lake.read_silver, sub_category.predict_sub_categories),
-    "predict_stock_out": (Lake.read_silver, stock_out.predict_stock_outs),
+    "predict_selling_price": (Lake.read_silver, SELLING_PRICE.fit_and_predict),
+    "predict_sub_category": (Lake.read_silver, SUB_CATEGORY.fit_and_predict),
+    "predict_stock_out": (Lake.read_silver, STOCK_OUT.fit_and_predict),
 }
 
 # The reports that read raw listings.
@@ -92,6 +104,20 @@ RAW_AUDITS = {
     "approx_dominant_values": sketches.dominant_values,
 }
 
+# The reports that read the uploaded files themselves.
+FILE_AUDITS = {
+    "header_layout_history": deliveries.header_layouts,
+    "repeated_upload_audit": deliveries.repeated_files,
+}
+
+CURATED_MARTS = {
+    "current": curated.build_current_marts,
+    "united-brands": curated.build_united_brands,
+    "articles": curated.build_article_summary,
+}
+
+MODELS = {model.name: model for model in (SELLING_PRICE, SUB_CATEGORY, STOCK_OUT)}
+
 # Each streaming job: the schema of the Parquet files that it reads, or none for CSV, and its start.
 STREAMS = {
     "csv-ingest": (None, live_ingest.ingest_files),
@@ -104,6 +130,11 @@ STREAMS = {
 }
 
 
+def _command(function: Callable[..., None]) -> Callable[..., None]:
+    ALL.append(function)
+    return function
+
+
 def _today() -> date:
     return datetime.now(timezone.utc).date()
 
@@ -115,76 +146,103 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
         rows.show(_ROWS_SHOWN, truncate=False)
 
 
+@_command
 def workflow(
     lake: Lake,
     raw: RawSource,
+    suite: CheckSuite,
     run_date: date | None = None,
     results: str | None = None,
     database: str | None = None,
     start_at: str = STAGES[0],
+    incremental: bool = False,
 ) -> None:
     """Run raw to bronze to silver to gold; gated with --results, registered with --database."""
     run_workflow(
-        lake, raw, run_date or _today(), results_dir=results, database=database, start_at=start_at
+        lake,
+        raw,
+        run_date or _today(),
+        results_dir=results,
+        suite=suite,
+        database=database,
+        start_at=start_at,
+        incremental=incremental,
     )
 
 
+@_command
 def raw_to_bronze(lake: Lake, raw: RawSource, run_date: date | None = None) -> None:
     """Load the uploads as the bronze partition of the run date."""
     layers.load_bronze(lake, raw, run_date or _today())
 
 
-def bronze_to_silver(lake: Lake) -> None:
-    """Rebuild silver from all of bronze."""
-    layers.build_silver(lake)
+@_command
+def bronze_to_silver(lake: Lake, only: Sequence[date] | None = None) -> None:
+    """Rebuild silver from bronze."""
+    layers.build_silver(lake, only=only)
 
 
-def silver_to_gold(lake: Lake) -> None:
+@_command
+def silver_to_gold(lake: Lake, only: Sequence[date] | None = None) -> None:
     """Rebuild the three gold marts from silver."""
-    layers.build_gold(lake)
+    layers.build_gold(lake, only=only)
+
 
+@_command
+def curate(lake: Lake, mart: str) -> None:
+    """Rebuild marts that count each current product, or each article, once."""
+    CURATED_MARTS[mart](lake, lake.read_silver())
 
-def quality_gate(lake: Lake, results: str, min_rows: int = BRONZE_CHECKS.min_rows) -> None:
+
+@_command
+def quality_gate(lake: Lake, results: str, suite: CheckSuite) -> None:
     """Check bronze, publish a report and a metric, and fail if any check does."""
-    gate.enforce_checks(lake.read_bronze(), results, replace(BRONZE_CHECKS, min_rows=min_rows))
+    gate.enforce_checks(lake.read_bronze(), results, suite)
 
 
-def quality_history(lake: Lake, results: str) -> None:
+@_command
+def quality_history(lake: Lake, results: str, suite: CheckSuite) -> None:
     """Record and show the checks load by load."""
-    _deliver(gate.metric_history(gate.record_load_checks(lake.read_bronze(), results)))
+    _deliver(gate.metric_history(gate.record_load_checks(lake.read_bronze(), results, suite)))
 
 
-def quarantine_rows(lake: Lake, results: str) -> None:
+@_command
+def quarantine_rows(lake: Lake, results: str, suite: CheckSuite) -> None:
     """Split bronze into the rows that break a quality rule and the clean ones."""
-    gate.quarantine_violations(lake.read_bronze(), results)
+    gate.quarantine_violations(lake.read_bronze(), results, suite)
 
 
+@_command
 def backfill(lake: Lake, raw: RawSource) -> None:
     """Load each upload day as its own bronze partition."""
     layers.backfill_bronze(lake, raw.read(lake.spark))
 
 
-def promote(lake: Lake, raw: RawSource, results: str, min_rows: int = BRONZE_CHECKS.min_rows) -> None:
+@_command
+def promote(lake: Lake, raw: RawSource, results: str, suite: CheckSuite) -> None:
     """Load each upload day, and take those that pass the checks on to silver and gold."""
-    suite = replace(BRONZE_CHECKS, min_rows=min_rows)
     _deliver(daily.promote_passing_days(lake, raw.read(lake.spark), results, suite))
 
 
+@_command
 def reconcile(lake: Lake, raw: RawSource) -> None:
     """Load each upload day through all layers, and fail unless every row is accounted for."""
     _deliver(daily.load_and_reconcile(lake, raw.read(lake.spark)))
 
 
+@_command
 def snapshot(lake: Lake) -> None:
     """Rebuild the silver snapshot, with one row per product."""
     layers.build_snapshot(lake)
 
 
+@_command
 def upsert(lake: Lake, raw: RawSource) -> None:
     """Merge the uploads into the silver table of current products."""
     merge_uploads(lake, raw.read(lake.spark).listings)
 
 
+@_command
 def refresh_gold(lake: Lake) -> None:
     """Apply the new bronze loads to the brand summary of current products."""
     summary = CurrentBrandSummary(lake)
@@ -192,114 +250,123 @@ def refresh_gold(lake: Lake) -> None:
     _deliver(summary.read())
 
 
+@_command
 def star_schema(lake: Lake) -> None:
     """Rebuild the gold fact table and its dimensions from silver."""
     build_star(lake, lake.read_silver())
 
 
+@_command
 def price_history(lake: Lake) -> None:
     """Rebuild the versioned price history from bronze."""
     products.build_price_history(lake)
 
 
-def compact(lake: Lake, rows_per_file: int = compaction.DEFAULT_ROWS_PER_FILE) -> None:
+@_command
+def compact(
+    lake: Lake,
+    rows_per_file: int = compaction.DEFAULT_ROWS_PER_FILE,
+    only: Sequence[date] | None = None,
+) -> None:
     """Rewrite bronze in files of a chosen size."""
-    compaction.compact_loads(lake.read_bronze(), lake.writable_bronze, rows_per_file)
+    loads = lake.read_bronze().where(loaded_on(only)) if only else lake.read_bronze()
+    compaction.compact_loads(loads, lake.writable_bronze, rows_per_file)
     _deliver(compaction.file_layout(lake.spark, lake.bronze))
 
 
+@_command
 def register(lake: Lake, database: str = DEFAULT_DATABASE, raw_csv: str | None = None) -> None:
     """Register the layers in the catalog under their declared schemas."""
     register_layers(lake, database, raw_csv)
 
 
+@_command
 def crawl(lake: Lake, database: str = DEFAULT_DATABASE) -> None:
     """Register every table in bronze, silver and gold under the schema that its files have."""
     print("\n".join(crawler.crawl_lake(lake, database)))
 
 
+@_command
 def crawl_raw(lake: Lake, raw: RawSource) -> None:
     """Find, store and show the columns of the uploaded files."""
     _deliver(crawler.crawl_raw(lake, raw.uploads(lake.spark)))
 
 
-def sql(lake: Lake, statement: str, database: str = DEFAULT_DATABASE, output: str | None = None) -> None:
+@_command
+def sql(
+    lake: Lake, statement: str, database: str = DEFAULT_DATABASE, output: str | None = None
+) -> None:
     """Register the layers, then show a SQL statement's first rows or store them all."""
     register_layers(lake, database)
     _deliver(lake.spark.sql(statement), output)
 
 
+@_command
 def report(lake: Lake, name: str, output: str | None = None) -> None:
     """Show a report's first rows, or store them all."""
     read, compute = REPORTS[name]
     _deliver(compute(read(lake)), output)
 
 
+@_command
 def audit_raw(spark: SparkSession, raw: RawSource, audit: str, output: str | None = None) -> None:
     """Show the first rows of a report on the uploads, or store them all."""
-    _deliver(RAW_AUDITS[audit](raw.read(spark).listings), output)
+    if audit in FILE_AUDITS:
+        _deliver(FILE_AUDITS[audit](raw.uploads(spark)), output)
+    else:
+        _deliver(RAW_AUDITS[audit](raw.read(spark).listings), output)
+
+
+@_command
+def train(lake: Lake, model: str) -> None:
+    """Train and store a new version of a model, and show its error on held-out products."""
+    _deliver(MODELS[model].train(lake))
 
 
+@_command
+def predict(lake: Lake, model: str, output: str | None = None) -> None:
+    """Apply the newest stored version of a model to bronze."""
+    _deliver(MODELS[model].apply(lake), output)
+
+
+@_command
 def growth(lake: Lake, raw: RawSource) -> None:
-    """Add the uploads to the daily sketches, and show distinct products, brands and sellers to date."""
-    stored = sketches.store_daily_sketches(raw.read(lake.spark).listings, lake.path("reports", "sketches"))
+    """Add the uploads to the daily sketches, and show distinct products, brands and sellers."""
+    listings = raw.read(lake.spark).listings
+    stored = sketches.store_daily_sketches(listings, lake.path("reports", "sketches"))
     _deliver(sketches.catalogue_growth(stored))
 
 
+@_command
 def check_files(spark: SparkSession, raw: RawSource, output: str | None = None) -> None:
     """Check the header of every uploaded file."""
     _deliver(check_headers(raw.uploads(spark).files), output)
 
 
+@_command
 def quarantine_csv(spark: SparkSession, raw: RawSource, output: str) -> None:
     """Split the uploaded records into sound and malformed ones."""
     quarantine_records(raw.uploads(spark), output)
 
 
+@_command
 def recode(spark: SparkSession, raw: RawSource, output: str) -> None:
     """Rewrite the uploaded files as UTF-8 CSV with tidy column names."""
     recode_to_utf8(raw.uploads(spark), output)
 
 
-def sanitize(spark: SparkSession, raw: RawSource, output: str) -> None:
+@_command
+def sanitize(spark: SparkSession, raw: RawSource, output: str, repair: bool = False) -> None:
     """Store the uploads as a raw table without invisible characters."""
-    write_sanitized(raw.read(spark).listings, output)
+    write_sanitized(raw.read(spark).listings, output, repair=repair)
 
 
+@_command
 def stream(lake: Lake, job: str, source: str, every: str | None = None) -> None:
     """Run a streaming job on the files that arrive in a folder, resuming where it stopped."""
     columns, start = STREAMS[job]
-    arriving = parquet_stream(lake.spark, source, columns) if columns else landing_stream(lake.spark, source)
+    if columns:
+        arriving = parquet_stream(lake.spark, source, columns)
+    else:
+        arriving = landing_stream(lake.spark, source)
     await_all(start(lake, arriving, every))
-
-
-ALL = (
-    workflow,
-    raw_to_bronze,
-    bronze_to_silver,
-    silver_to_gold,
-    quality_gate,
-    quality_history,
-    quarantine_rows,
-    backfill,
-    promote,
-    reconcile,
-    snapshot,
-    upsert,
-    refresh_gold,
-    star_schema,
-    price_history,
-    compact,
-    register,
-    crawl,
-    crawl_raw,
-    sql,
-    report,
-    audit_raw,
-    growth,
-    check_files,
-    quarantine_csv,
-    recode,
-    sanitize,
-    stream,
-)

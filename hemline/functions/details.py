@@ -45,7 +45,7 @@ def merged_details(text: Column | str) -> Column:
 
 
 def details_text(details: Column | str) -> Column:
-    """An attribute map as ``key=value|key=value`` in key order; a null value leaves the key alone."""
+    """An attribute map as ``key=value|key=value`` in key order; just the key for a null value."""
     shown = F.transform(
         F.sort_array(F.map_entries(details)),
         lambda entry: F.concat_ws("=", entry["key"], entry["value"]),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hemline.functions.measures import comparable, discount_ratio
 from hemline.lake import Lake
 from hemline.plans.loads import load_calendar, product_history
 from hemline.sources.sinks import replace_table
@@ -50,7 +51,9 @@ def change_feed(loads: DataFrame) -> DataFrame:
     return feed.selectExpr("ingestion_date", "pid", "previous_date", "change_type", *values)
 
 
-def _event(change_type: str, earlier: str, later: str, old: str = "NULL", new: str = "NULL") -> Column:
+def _event(
+    change_type: str, earlier: str, later: str, old: str = "NULL", new: str = "NULL"
+) -> Column:
     return F.struct(
         F.col(later).alias("ingestion_date"),
         F.col(earlier).alias("previous_date"),
@@ -95,7 +98,7 @@ def _runs(loads: DataFrame, *columns: str) -> DataFrame:
 
 
 def price_versions(loads: DataFrame) -> DataFrame:
-    """Each product's prices as numbered versions, valid from one date until just before the next."""
+    """Each product's prices as numbered versions, each valid until the day the next one starts."""
     return _runs(loads, "actual_price_num", "selling_price_num").selectExpr(
         "pid",
         "run AS version",
@@ -114,7 +117,7 @@ def build_price_history(lake: Lake) -> DataFrame:
 
 
 def stock_outs(loads: DataFrame) -> DataFrame:
-    """Each spell in which a product was out of stock. Loads that do not say neither start nor end one."""
+    """Each spell in which a product was out of stock. Rows without a flag are passed over."""
     runs = _runs(loads.where("out_of_stock_bool IS NOT NULL"), "out_of_stock_bool")
     return runs.where("out_of_stock_bool").selectExpr(
         "pid",
@@ -124,3 +127,30 @@ def stock_outs(loads: DataFrame) -> DataFrame:
         "next_date AS restock_date",
         "datediff(next_date, first_date) AS days_to_restock",
     )
+
+
+def inflated_discounts(
+    loads: DataFrame, min_gain: float = 0.05, max_jump: float = 5.0
+) -> DataFrame:
+    """The loads in which a product's discount deepened although it did not get any cheaper.
+
+    The ratio must have gained ``min_gain`` or more since the product was last priced. A list price
+    that jumps more than ``max_jump`` times is taken as misread.
+    """
+    priced = loads.where("pid IS NOT NULL AND actual_price_num > 0 AND selling_price_num > 0")
+    now = {
+        "list_price": F.col("actual_price_num"),
+        "price": F.col("selling_price_num"),
+        "discount_ratio": discount_ratio(),
+    }
+    columns = []
+    for name, value in now.items():
+        before = F.lag(value).over(product_history())
+        columns += [before.alias(f"old_{name}"), value.alias(f"new_{name}")]
+    gain = F.expr("new_discount_ratio - greatest(old_discount_ratio, 0)")
+    return (
+        priced.select("pid", "ingestion_date", "seller", *columns)
+        .where("new_price >= old_price")
+        .where(F.col("new_list_price") <= max_jump * F.col("old_list_price"))
+        .where(comparable(gain) >= min_gain)
+    )

@@ -31,3 +31,13 @@ def brand_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like-for-like price movement per category."""
     return trends.price_index(enrich(bronze_listings(spark, data_dir)))
+
+
+def list_price_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discounts that deepened only because the list price was raised."""
+    return products.inflated_discounts(bronze_listings(spark, data_dir))
+
+
+def product_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the products that each load introduced stay in the catalogue."""
+    return trends.cohort_retention(bronze_listings(spark, data_dir))

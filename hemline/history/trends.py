@@ -1,4 +1,4 @@
-"""Time series per brand and per category. The windows run over one row per load, not over listings."""
+"""Time series per brand, category and cohort. No window holds more than one row per load."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ _WEEK_DAYS = 7
 
 
 def brand_trend(silver: DataFrame) -> DataFrame:
-    """Each brand's size and mean price per load, its change in size and its seven-day mean price."""
+    """Each brand's size and mean price per load, its change in size and its seven-day mean."""
     per_load = silver.groupBy("brand_norm", "ingestion_date").agg(
         F.count("*").alias("total_products"),
         F.sum("selling_price_num").alias("price_sum"),
@@ -17,13 +17,14 @@ def brand_trend(silver: DataFrame) -> DataFrame:
     )
     by_day = Window.partitionBy("brand_norm").orderBy(F.unix_date("ingestion_date"))
     week = by_day.rangeBetween(1 - _WEEK_DAYS, Window.currentRow)
+    weekly_mean = F.try_divide(F.sum("price_sum").over(week), F.sum("priced").over(week))
     return per_load.select(
         "brand_norm",
         "ingestion_date",
         "total_products",
         F.try_divide("price_sum", "priced").alias("avg_selling_price"),
         (F.col("total_products") - F.lag("total_products").over(by_day)).alias("product_change"),
-        F.try_divide(F.sum("price_sum").over(week), F.sum("priced").over(week)).alias("avg_price_7d"),
+        weekly_mean.alias("avg_price_7d"),
     )
 
 
@@ -44,9 +45,8 @@ def price_index(silver: DataFrame, max_jump: float = 5.0) -> DataFrame:
     log_change = F.when(matched, F.ln(F.try_divide(new, old)))
     links = (
         silver.select("pid", "ingestion_date", "category_norm", new)
-        .withColumns(
-            {"old_price": F.lag(new).over(history), "last_seen": F.lag("ingestion_date").over(history)}
-        )
+        .withColumn("old_price", F.lag(new).over(history))
+        .withColumn("last_seen", F.lag("ingestion_date").over(history))
         .join(load_calendar(silver), "ingestion_date")
         .groupBy("category_norm", "ingestion_date")
         .agg(
@@ -55,5 +55,19 @@ def price_index(silver: DataFrame, max_jump: float = 5.0) -> DataFrame:
         )
     )
     to_date = Window.partitionBy("category_norm").orderBy("ingestion_date")
-    chained = {"link": F.exp("log_link"), "price_index": 100 * F.exp(F.sum("log_link").over(to_date))}
-    return links.withColumns(chained).drop("log_link")
+    chained = 100 * F.exp(F.sum("log_link").over(to_date))
+    return links.withColumns({"link": F.exp("log_link"), "price_index": chained}).drop("log_link")
+
+
+def cohort_retention(loads: DataFrame) -> DataFrame:
+    """Of the products that first came on each ``first_ingestion``, how many each load still has."""
+    first = F.min("ingestion_date").over(Window.partitionBy("pid")).alias("first_ingestion")
+    counts = (
+        loads.where("pid IS NOT NULL")
+        .select(first, "ingestion_date")
+        .groupBy("first_ingestion", "ingestion_date")
+        .agg(F.count("*").alias("product_count"))
+    )
+    cohort = Window.partitionBy("first_ingestion").orderBy("ingestion_date")
+    share = F.col("product_count") / F.first("product_count").over(cohort)
+    return counts.withColumn("retained_share", share)

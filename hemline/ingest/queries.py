@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.functions.encodings import DETECT
+from hemline.ingest.deliveries import header_layouts, repeated_files
 from hemline.ingest.headers import check_headers
 from hemline.ingest.quarantine import quarantine_records
 from hemline.ingest.recode import recode_to_utf8
@@ -19,6 +20,16 @@ def validate_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_headers(packed_uploads(raw_files(spark, data_dir)).files).drop("file_name")
 
 
+def header_layout_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct headers of the uploaded files, and when each was in use."""
+    return header_layouts(packed_uploads(raw_files(spark, data_dir)))
+
+
+def repeated_upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that repeat an earlier upload, whatever their names."""
+    return repeated_files(packed_uploads(raw_files(spark, data_dir)))
+
+
 def quarantine_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the records that are cut off or do not fit their header, and list them."""
     uploads = packed_uploads(raw_files(spark, data_dir))
@@ -46,7 +57,16 @@ def sanitize_listing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(*shown)
 
 
+def repair_garbled_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw listings repaired and cleaned, and show the rows that had garbled accents."""
+    folder = scratch_folder(spark, "repaired")
+    repaired = write_sanitized(raw_listings(spark, data_dir), folder, repair=True)
+    shown = ["_id", "pid", "title", "brand", "description", "upload_date", "repaired_cells"]
+    return repaired.where("repaired_cells > 0").select(*shown)
+
+
 def dedupe_latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's most recent raw record, and every record that has no key."""
-    shown = ["pid", "_id", "title", "seller", "selling_price", "crawled_ts", "upload_date", "copies"]
-    return latest_or_keyless_records(raw_listings(spark, data_dir)).select(*shown)
+    return latest_or_keyless_records(raw_listings(spark, data_dir)).select(
+        "pid", "_id", "title", "seller", "selling_price", "crawled_ts", "upload_date", "copies"
+    )

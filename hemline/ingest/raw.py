@@ -45,7 +45,7 @@ class RawSource:
         raise ValueError(f"expected the raw format csv or packed, not {self.format}")
 
     def read(self, spark: SparkSession) -> RawBatch:
-        """The text columns and ``upload_date``. Absent optional columns are null, unknown ones go."""
+        """The text columns and ``upload_date``. Absent optional ones are null, unknown ones go."""
         if self.format == "table":
             rows = spark.read.parquet(self.location)
         elif self.format == "uniform-csv":
@@ -53,13 +53,15 @@ class RawSource:
             rows = rows.withColumn("upload_date", utc_date("_metadata.file_modification_time"))
         else:
             uploads = self.uploads(spark)
-            return RawBatch(accepted_listings(uploads).drop("file_id"), skipped_files(uploads.files))
-        known = project(normalize_columns(rows), RAW_LISTINGS.names, required=REQUIRED_COLUMNS, pad=True)
+            listings = accepted_listings(uploads).drop("file_id")
+            return RawBatch(listings, skipped_files(uploads.files))
+        named = normalize_columns(rows)
+        known = project(named, RAW_LISTINGS.names, required=REQUIRED_COLUMNS, pad=True)
         typed = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in RAW_LISTINGS)
         return RawBatch(known.selectExpr(*typed), None)
 
 
 def accepted_listings(uploads: Uploads) -> DataFrame:
-    """The records of the files with a good header: ``file_id``, text columns and ``upload_date``."""
+    """The records of the files with a good header: ``file_id``, cells and ``upload_date``."""
     cells = uploads.where(is_accepted()).cells(TEXT_COLUMNS, keep=["file_id", "uploaded_at"])
     return cells.withColumn("upload_date", utc_date("uploaded_at")).drop("uploaded_at")

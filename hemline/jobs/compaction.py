@@ -20,7 +20,8 @@ def compact_loads(loads: DataFrame, path: str, rows_per_file: int = DEFAULT_ROWS
     new ones are complete.
     """
     rows = F.count("*")
-    needed = F.when(rows <= rows_per_file, 1).otherwise(F.ceil(rows / (rows_per_file * _TARGET_FILL)))
+    several = F.ceil(rows / (rows_per_file * _TARGET_FILL))
+    needed = F.when(rows <= rows_per_file, 1).otherwise(several)
     slots_per_load = loads.groupBy(*BY_LOAD).agg(needed.alias("_slots"))
     slotted = (
         loads.join(F.broadcast(slots_per_load), list(BY_LOAD))

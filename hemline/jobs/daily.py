@@ -15,12 +15,12 @@ from hemline.lake import BY_LOAD, Lake
 from hemline.plans.loads import load_dates, loaded_on
 from hemline.quality.checks import BRONZE_CHECKS, CheckSuite, status
 from hemline.quality.gate import record_load_checks
-from hemline.runtime import materialize, run_together
+from hemline.runtime import DataError, materialize, run_together
 from hemline.schema import TEXT_COLUMNS
 from hemline.sources.sinks import replace_table
 
 
-class ReconciliationError(RuntimeError):
+class ReconciliationError(DataError):
     """Rows were lost or multiplied between two layers."""
 
 

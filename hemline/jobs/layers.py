@@ -25,22 +25,20 @@ def import_bronze(lake: Lake, loads: DataFrame) -> DataFrame:
     return replace_partitions(loads.selectExpr(*schema.BRONZE.names), lake.writable_bronze, BY_LOAD)
 
 
-def load_bronze(
-    lake: Lake, raw: RawSource, run_date: date, *, most_recent: bool = True
-) -> DataFrame:
+def load_bronze(lake: Lake, raw: RawSource, run_date: date) -> DataFrame:
     """Load everything in the raw location as the bronze partition of ``run_date``.
 
     Files with a bad header are left out and listed in ``reports/skipped_files/<run_date>``.
     """
     batch = raw.read(lake.spark)
-    load = bronze.single_load(batch.listings, run_date, most_recent=most_recent)
+    load = bronze.single_load(batch.listings, run_date, lake.rules)
     return _store_loads(lake, load, batch, run_date.isoformat())
 
 
 def backfill_bronze(lake: Lake, batch: RawBatch) -> DataFrame:
     """Load each upload day as the bronze partition of that day, replacing it in full."""
     day = F.coalesce("upload_date", F.raise_error("a backfill needs every record's upload_date"))
-    loads = bronze.daily_loads(batch.listings.withColumn("upload_date", day))
+    loads = bronze.daily_loads(batch.listings.withColumn("upload_date", day), lake.rules)
     return _store_loads(lake, loads, batch, "backfill")
 
 
@@ -62,12 +60,12 @@ def build_silver(
     """
     loads = lake.read_bronze()
     log.info("bronze schema: %s", loads.schema.simpleString())
-    return _replace_loads(silver.enrich(loads, run_ts), lake.silver, only)
+    return _replace_loads(silver.enrich(loads, run_ts, lake.rules), lake.silver, only)
 
 
 def build_snapshot(lake: Lake, run_ts: datetime | None = None) -> DataFrame:
     """Replace ``silver/snapshot``, in which a product appears once, as it was last loaded."""
-    snapshot = silver.latest_snapshot(lake.read_bronze(), run_ts)
+    snapshot = silver.latest_snapshot(lake.read_bronze(), run_ts, lake.rules)
     return replace_table(snapshot, lake.path("silver", "snapshot"))
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.functions.details import details_text
+from hemline.functions.encodings import UTF_8
 from hemline.ingest.raw import RawSource
-from hemline.jobs import compaction, daily, layers, star
+from hemline.ingest.recode import recode_to_utf8
+from hemline.jobs import compaction, curated, daily, layers, star
 from hemline.jobs.incremental import CurrentBrandSummary
 from hemline.jobs.upsert import merge_uploads
 from hemline.jobs.workflow import run_workflow
@@ -27,16 +29,47 @@ def _raw_table(data_dir: str) -> RawSource:
     return RawSource(table_path(data_dir, "raw_listings"), "table")
 
 
+def _raw_files(data_dir: str) -> RawSource:
+    return RawSource(table_path(data_dir, "raw_files"), "packed")
+
+
 def _lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
     lake = scratch_lake(spark)
     layers.import_bronze(lake, bronze_listings(spark, data_dir))
     return lake
 
 
-def raw_to_bronze(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def _stacked(marts: dict[str, DataFrame]) -> DataFrame:
+    """Marts one below the other, with null in the columns that a mart lacks."""
+    stacked, *others = (rows.select(F.lit(name).alias("mart"), "*") for name, rows in marts.items())
+    for other in others:
+        stacked = stacked.unionByName(other, allowMissingColumns=True)
+    measures = ["total_products", *gold.MEANS, "num_discounted_products"]
+    return stacked.select("mart", "brand_norm", "category_norm", *measures)
+
+
+def _brand_summary(lake: Lake) -> DataFrame:
+    return lake.read_mart(gold.BRAND_SUMMARY).drop("last_ingestion", "etl_updated_ts")
+
+
+def raw_to_bronze(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Load the uploaded CSV files as one bronze partition, with one typed row per product."""
-    raw = RawSource(table_path(data_dir, "raw_files"), "packed")
-    return layers.load_bronze(scratch_lake(spark), raw, run_date)
+    return layers.load_bronze(scratch_lake(spark), _raw_files(data_dir), run_date)
+
+
+def recoded_folder_to_bronze(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Recode the uploads into a folder of UTF-8 CSV files, and load that folder into bronze.
+
+    Unlike a direct load this takes in the files that have spaces in their column names, or that
+    lack a required column.
+    """
+    lake = scratch_lake(spark)
+    recode_to_utf8(_raw_files(data_dir).uploads(spark), lake.path("raw"))
+    return layers.load_bronze(lake, RawSource(lake.path("raw", "listings"), "csv", UTF_8), run_date)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,21 +89,26 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and the three gold marts, and show the marts one below the other."""
     lake = lake_over(spark, data_dir)
     layers.build_silver(lake)
-    marts = layers.build_gold(lake)
-    stacked, *others = (rows.select(F.lit(name).alias("mart"), "*") for name, rows in marts.items())
-    for other in others:
-        stacked = stacked.unionByName(other, allowMissingColumns=True)
-    measures = ["total_products", *gold.MEANS, "num_discounted_products"]
-    return stacked.select("mart", "brand_norm", "category_norm", *measures)
+    return _stacked(layers.build_gold(lake))
 
 
 def raw_to_gold_workflow(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Run the whole chain on a lake that already holds earlier loads, and show the brand summary."""
+    """Run the whole chain on a lake that holds earlier loads, and show the brand summary."""
     lake = _lake_with_history(spark, data_dir)
     run_workflow(lake, _raw_table(data_dir), run_date)
-    return lake.read_mart(gold.BRAND_SUMMARY).drop("last_ingestion", "etl_updated_ts")
+    return _brand_summary(lake)
+
+
+def incremental_daily_workflow(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Build the layers of the earlier loads, then add the new load without reading those again."""
+    lake = _lake_with_history(spark, data_dir)
+    run_workflow(lake, _raw_table(data_dir), run_date, start_at="silver")
+    run_workflow(lake, _raw_table(data_dir), run_date, incremental=True)
+    return _brand_summary(lake)
 
 
 def silver_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +134,11 @@ def compact_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_backfill_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the bronze partitions of the upload days, keep all others, and show the whole layer."""
-    bronze = layers.backfill_bronze(_lake_with_history(spark, data_dir), _raw_table(data_dir).read(spark))
-    return bronze.select("ingestion_date", "pid", "_id", "seller", "crawled_ts", "selling_price_num")
+    """Replace the bronze partitions of the upload days, keep all others, and show the layer."""
+    lake = _lake_with_history(spark, data_dir)
+    return layers.backfill_bronze(lake, _raw_table(data_dir).read(spark)).select(
+        "ingestion_date", "pid", "_id", "seller", "crawled_ts", "selling_price_num"
+    )
 
 
 def gated_daily_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +175,28 @@ def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = star.build_star(scratch_lake(spark), enrich(bronze_listings(spark, data_dir)))
     keys = [f"{name}_key" for name in star.DIMENSIONS]
     names = [name for member in star.DIMENSIONS.values() for name in member]
-    return star.flatten_star(tables).select("pid", "ingestion_date", *keys, *names, "selling_price_num")
+    facts = star.flatten_star(tables)
+    return facts.select("pid", "ingestion_date", *keys, *names, "selling_price_num")
 
 
 def gold_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drill-down mart, from the whole catalogue to category, sub-category and brand."""
     return gold.drill_down(enrich(bronze_listings(spark, data_dir)))
+
+
+def gold_current_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the three marts with each product counted once, and show them one below the other."""
+    silver = enrich(bronze_listings(spark, data_dir))
+    return _stacked(curated.build_current_marts(scratch_lake(spark), silver))
+
+
+def gold_united_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the summary of current products in which a brand includes its misspellings."""
+    silver = enrich(bronze_listings(spark, data_dir))
+    return curated.build_united_brands(scratch_lake(spark), silver).drop("etl_updated_ts")
+
+
+def gold_article_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the brand by category mart in which a relisted article counts once."""
+    silver = enrich(bronze_listings(spark, data_dir))
+    return curated.build_article_summary(scratch_lake(spark), silver).drop("etl_updated_ts")

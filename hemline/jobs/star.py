@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hemline.functions.text import normed
 from hemline.lake import Lake
 from hemline.operators.joins import lookup
-from hemline.runtime import materialize, run_together
+from hemline.runtime import DataError, materialize, run_together
 from hemline.sources.sinks import replace_table
 
 # Each dimension, and the columns that identify one of its members.
@@ -27,16 +27,18 @@ FACT_TABLE = "fact_listing"
 FACTS = ("actual_price_num", "selling_price_num", "average_rating_num", "out_of_stock_bool")
 
 
-class BrokenKeyError(RuntimeError):
+class BrokenKeyError(DataError):
     """A fact row refers to a member that its dimension lacks."""
 
 
 def build_star(lake: Lake, silver: DataFrame) -> dict[str, DataFrame]:
-    """Replace the fact table and the ``dim_*`` tables in gold, check them, and return them by name."""
+    """Replace the fact and ``dim_*`` tables in gold, check them, and return them by name."""
     listings = silver.select("*", normed("sub_category"), normed("seller"))
     members = materialize(_members(listings))
     salt = next(salt for salt in itertools.count() if _keys_are_unique(members, salt))
-    keys = (member_key(F.array(*names), salt).alias(f"{name}_key") for name, names in DIMENSIONS.items())
+    keys = [
+        member_key(F.array(*names), salt).alias(f"{name}_key") for name, names in DIMENSIONS.items()
+    ]
     tables = {FACT_TABLE: listings.select("pid", "ingestion_date", *keys, *FACTS)}
     for name, names in DIMENSIONS.items():
         tables[f"dim_{name}"] = members.where(F.col("dimension") == name).select(
@@ -75,8 +77,8 @@ def check_keys(star: dict[str, DataFrame]) -> None:
     for name in DIMENSIONS:
         known = star[f"dim_{name}"].select(F.lit(f"{name}_key"), f"{name}_key", F.lit(True))
         mentions = mentions.union(known)
-    orphan = mentions.groupBy("name", "key").agg(F.max("known").alias("known")).where("NOT known").first()
-    if orphan:
+    resolved = mentions.groupBy("name", "key").agg(F.max("known").alias("known"))
+    if orphan := resolved.where("NOT known").first():
         raise BrokenKeyError(f"{orphan.name} {orphan.key} has no dimension row")
 
 

@@ -26,7 +26,7 @@ def merge_uploads(lake: Lake, listings: DataFrame, run_ts: datetime | None = Non
     """
     table = current_silver(lake)
     if not table.versions():
-        start = latest_snapshot(lake.read_bronze(), run_ts)
+        start = latest_snapshot(lake.read_bronze(), run_ts, lake.rules)
         table.replace(start.withColumn("merge_action", F.lit(None).cast("string")), version=0)
     stored = table.read().selectExpr("pid", "crawled_ts AS stored_ts", "'updated' AS merge_action")
     is_new = F.isnull("merge_action")
@@ -37,6 +37,6 @@ def merge_uploads(lake: Lake, listings: DataFrame, run_ts: datetime | None = Non
         .where(is_new | is_later)
         .fillna({"merge_action": "inserted"})
     )
-    changed_rows = enrich(as_bronze(changes, F.col("upload_date"), "merge_action"), run_ts)
+    changed_rows = enrich(as_bronze(changes, "merge_action", rules=lake.rules), run_ts, lake.rules)
     table.upsert(changed_rows, table.next_version())
     return table.read()

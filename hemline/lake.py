@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hemline import schema
 from hemline.plans.gold import LOAD_TOTALS, Mart
+from hemline.plans.rules import STANDARD, Rules
 from hemline.runtime import scratch_folder
 from hemline.sources.tables import read_parquet, table_path
 
@@ -19,12 +20,13 @@ class Lake:
     """The processed location: ``bronze``, ``silver`` and ``gold`` folders under one ``root``.
 
     ``external_bronze`` names a bronze layer that is kept elsewhere. Jobs read it in place and
-    refuse to write to it.
+    refuse to write to it. ``rules`` say how the jobs that write the lake treat dirty input.
     """
 
     spark: SparkSession
     root: str
     external_bronze: str | None = None
+    rules: Rules = STANDARD
 
     def path(self, *parts: str) -> str:
         """A location under the root."""

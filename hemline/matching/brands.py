@@ -1,16 +1,18 @@
 """Unite the spellings of a brand, so that the marts do not split it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.text import compact_key, match_key
 from hemline.matching.groups import with_group_summary
 from hemline.operators.columns import computed_once
 from hemline.operators.joins import lookup
+from hemline.operators.spelling import near_spellings
 from hemline.runtime import materialize
 
-# Shorter names differ by one character too often without being the same brand.
-MIN_ALIAS_LENGTH = 5
+
+def _row_counts(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(name).agg(F.count("*").alias("row_count"))
 
 
 def _commonest(name: str) -> Column:
@@ -19,8 +21,8 @@ def _commonest(name: str) -> Column:
 
 def spelling_variants(listings: DataFrame) -> DataFrame:
     """Map each brand text to the commonest one with the same letters and digits."""
-    counts = listings.groupBy("brand").agg(F.count("*").alias("row_count"))
-    keyed = counts.select("brand", computed_once(match_key("brand")).alias("match_key"), "row_count")
+    key = computed_once(match_key("brand")).alias("match_key")
+    keyed = _row_counts(listings, "brand").select("brand", key, "row_count")
     spellings = materialize(keyed.where("match_key <> ''"))
     brands = spellings.groupBy("match_key").agg(
         F.count("*").alias("spelling_count"), _commonest("brand").alias("canonical_brand")
@@ -29,31 +31,17 @@ def spelling_variants(listings: DataFrame) -> DataFrame:
 
 
 def alias_groups(silver: DataFrame) -> DataFrame:
-    """Map each brand name to the commonest one that it reaches by a chain of one-character edits."""
-    counts = silver.where("brand_norm <> ''").groupBy("brand_norm").agg(F.count("*").alias("row_count"))
+    """Map each brand name to the commonest one that it reaches by a chain of one-character edits.
+
+    Names that are all one edit apart are linked to the first of them, not to each other.
+    """
+    counts = _row_counts(silver.where("brand_norm <> ''"), "brand_norm")
     names = materialize(counts.withColumn("node", compact_key("brand_norm")))
+    near = near_spellings(names, "brand_norm", F.min("node"), "target")
+    links = near.selectExpr("node AS source", "target")
     summary = {
         "canonical_brand": _commonest("brand_norm"),
         "group_names": F.count("*"),
         "group_rows": F.sum("row_count"),
     }
-    return with_group_summary(names, _one_edit_links(names), summary).drop("node")
-
-
-def _one_edit_links(names: DataFrame) -> DataFrame:
-    """Enough links to connect all names that are one edit apart, without comparing any two.
-
-    Put a wildcard over one character of a name, or between two. Different names give the same
-    pattern exactly if they are one edit apart, so each is linked to the pattern's first name.
-    A pattern has at most one name per Unicode character, and one without.
-    """
-    length, gap = F.length("brand_norm"), F.col("gap")
-    holes = (
-        names.where(length >= MIN_ALIAS_LENGTH)
-        .withColumn("covered", F.explode(F.lit([0, 1])))
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), length - F.col("covered"))))
-    )
-    remainder = F.overlay("brand_norm", F.lit(""), gap + 1, "covered")
-    patterns = holes.select("node", "gap", compact_key(remainder).alias("remainder"))
-    first = F.min("node").over(Window.partitionBy("gap", "remainder"))
-    return patterns.select(F.col("node").alias("source"), first.alias("target"))
+    return with_group_summary(names, links, summary).drop("node")

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hemline.operators.components import connected_components
 from hemline.operators.joins import lookup
@@ -18,6 +19,7 @@ def with_group_summary(
     without links is a group of one.
     """
     labelled = members.join(connected_components(links), "node", "left")
-    grouped = materialize(labelled.selectExpr(*members.columns, "coalesce(component, node) AS component"))
-    groups = grouped.groupBy("component").agg(*(value.alias(name) for name, value in summary.items()))
+    grouped = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+    aggregates = (value.alias(name) for name, value in summary.items())
+    groups = grouped.groupBy("component").agg(*aggregates)
     return lookup(grouped, materialize(groups), ["component"]).drop("component")

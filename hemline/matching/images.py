@@ -14,10 +14,11 @@ _ADDRESS = r"""https?://[^'",\[\]\p{IsWhite_Space}]*"""
 
 
 def image_groups(loads: DataFrame, max_products: int = MAX_PRODUCTS_PER_PHOTO) -> DataFrame:
-    """Each current product with the smallest pid and the size of the group that photos chain it to."""
+    """Each current product with the smallest pid and size of the group that photos chain it to."""
     products = materialize(current_products(loads, "images").selectExpr("pid AS node", "images"))
     summary = {"group_pid": F.min("node"), "group_size": F.count("*")}
-    groups = with_group_summary(products.select("node"), _photo_links(products, max_products), summary)
+    links = _photo_links(products, max_products)
+    groups = with_group_summary(products.select("node"), links, summary)
     return groups.withColumnRenamed("node", "pid")
 
 

@@ -1,7 +1,8 @@
 """Decide which listings under different pids are one physical article.
 
 A wrong merge corrupts the marts more than a missed one, so listings must agree on everything that
-both of them state. The evidence is narrowed in steps, each a grouping and none a comparison of pairs:
+both of them state. First their text is freed of garbling, sales talk and likely typos. Then the
+evidence is narrowed in steps, each a grouping and none a comparison of pairs:
 
 1. A *product* is the pids that differ only in case or padding and have the same title words. They
    pool what they know, since one often lacks the brand or the price that another has.
@@ -19,11 +20,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.details import merged_details
+from hemline.functions.encodings import ungarble
 from hemline.functions.text import compact_key, match_key, norm_key, strip_invisible, words
 from hemline.operators.joins import lookup
+from hemline.operators.spelling import likely_misspellings
 from hemline.plans.silver import current_products
 from hemline.runtime import materialize
 
+# Words that sellers add to a title to draw attention, and that say nothing about the article.
+SALES_TALK = ("bestseller", "exclusive", "latest", "new", "sale", "trending", "新品")
+
+# A spelling gives way to one that is an edit away and this many times commoner.
+_TYPO_RATIO = 10
+
 
 def relisted_articles(loads: DataFrame, max_price_gap: float = 0.1) -> DataFrame:
     """Each current pid with its article's smallest pid, ``article_pid``, and number of pids.
@@ -55,20 +64,51 @@ def _key_of(*parts: Column | str) -> Column:
 def _listings(loads: DataFrame) -> DataFrame:
     """The comparable form of each current listing. What it does not state is null."""
     current = current_products(loads, "title", "brand", "product_details", "actual_price_num")
-    title = F.array_join(F.sort_array(words(strip_invisible("title"))), " ")
-    return current.select(
+    title, brand, details = map(ungarble, (current.title, current.brand, current.product_details))
+    cleaned = current.select(
         "pid",
         "ingestion_date",
-        compact_key(title).alias("title"),
-        F.nullif(match_key("brand"), F.lit("")).alias("brand"),
-        merged_details("product_details").alias("attributes"),
+        F.array_except(words(strip_invisible(title)), F.lit(list(SALES_TALK))).alias("words"),
+        F.nullif(match_key(brand), F.lit("")).alias("brand"),
+        merged_details(details).alias("attributes"),
         F.expr("IF(actual_price_num > 0, actual_price_num, NULL) AS price"),
-    ).withColumns(
-        {
-            "product": _key_of(norm_key("pid", all_white_space=True), "title"),
-            "attributes": F.expr("IF(size(attributes) > 0, attributes, NULL)"),
-        }
     )
+    return (
+        _respelled(materialize(cleaned))
+        .withColumn("title", compact_key(F.array_join(F.sort_array("words"), " ")))
+        .withColumn("product", _key_of(norm_key("pid", all_white_space=True), "title"))
+        .withColumn("attributes", F.expr("IF(size(attributes) > 0, attributes, NULL)"))
+        .drop("words")
+    )
+
+
+def _respelled(listings: DataFrame) -> DataFrame:
+    """The listings with likely typos in their ``words`` and ``brand`` corrected.
+
+    A term that has a digit, or that several brands use, is never taken for one.
+    """
+    terms = F.explode(F.array_union("words", F.array("brand"))).alias("term")
+    mentions = listings.where("brand IS NOT NULL").select("pid", "brand", terms)
+    vocabulary = mentions.groupBy("term").agg(
+        F.count("*").alias("uses"), F.expr("min(brand) = max(brand) AS of_one_brand")
+    )
+    typos = likely_misspellings(vocabulary, "term", "uses", _TYPO_RATIO).where(
+        F.col("of_one_brand") & ~F.concat("term", "correction").rlike(r"\p{Nd}")
+    )
+    fixes = (
+        lookup(mentions, materialize(typos), ["term"])
+        .groupBy("pid")
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "correction"))).alias("fixes"))
+    )
+
+    def fixed(term: Column) -> Column:
+        return F.coalesce(F.try_element_at("fixes", term), term)
+
+    corrected = {
+        "words": F.array_distinct(F.transform("words", fixed)),
+        "brand": fixed(F.col("brand")),
+    }
+    return listings.join(fixes, "pid", "left").withColumns(corrected).drop("fixes")
 
 
 def _latest_known(name: str) -> Column:
@@ -121,10 +161,11 @@ def _articles(products: DataFrame, max_price_gap: float) -> DataFrame:
     )
     article = Window.partitionBy("variant", "article")
     size = F.sum("pids").over(article)
+    evidence = F.when(F.sum("products").over(article) > 1, "content").when(size > 1, "key")
     return numbered.select(
         "variant",
         "step",
         F.min("first_pid").over(article).alias("article_pid"),
         size.alias("article_size"),
-        F.when(F.sum("products").over(article) > 1, "content").when(size > 1, "key").alias("matched_on"),
+        evidence.alias("matched_on"),
     )

@@ -13,6 +13,8 @@ Similarity is the Jaccard index of the titles' words. Products are never paired
    Near Duplicate Detection", WWW 2008). The denser the catalogue, the fewer they are.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +24,18 @@ from hemline.plans.silver import current_products
 from hemline.runtime import materialize
 
 _GROUP = "sub_category_norm"
+_PRODUCT = ("pid", _GROUP, "brand_norm", "price")
 
-# The titles that have a common word are dealt into slices of about this many for the exact join.
-_TITLES_PER_SLICE = 2_000
+# In the exact join, a word gets one lane of tasks for about this many titles that have it.
+_TITLES_PER_LANE = 2_000
 
 # Keeps floating-point noise from making a filter stricter than its exact form.
 _SLACK = 1e-9
 
 
-def closest_rivals(silver: DataFrame, min_similarity: float = 0.5, tolerance: float = 0.1) -> DataFrame:
+def closest_rivals(
+    silver: DataFrame, min_similarity: float = 0.5, tolerance: float = 0.1
+) -> DataFrame:
     """Every current product that has a rival, with one within ``tolerance`` of its most similar.
 
     ``similarity`` is exact, and ``price_ratio`` is the product's price over the rival's. With a
@@ -38,26 +43,25 @@ def closest_rivals(silver: DataFrame, min_similarity: float = 0.5, tolerance: fl
     """
     products = materialize(_shaped_products(silver))
     witness = F.struct("brand_norm", "pid", "price", "size")
-    shapes = materialize(
-        products.groupBy(_GROUP, "shape", "size").agg(
-            F.min(witness).alias("first"), F.max(witness).alias("last")
-        )
-    )
+    alone = products.withColumns({"first": witness, "last": witness})
+    shapes = materialize(_witnesses(alone, "shape"))
     askers = products.select(_GROUP, "shape", "size", "brand_norm", "asker").distinct()
     found = materialize(askers.join(_best(_near_twins(askers, shapes)), "asker", "left"))
 
-    bound = F.size("shape") / (F.col("size") + 2)
-    good_enough = F.col("best.similarity") >= F.greatest(F.lit(min_similarity), bound - tolerance + _SLACK)
-    unsettled = found.where((bound >= min_similarity) & ~good_enough.eqNullSafe(True))
-    searched = _best(_prefix_matches(unsettled, shapes, min_similarity))
+    similarity = F.col("best.similarity")
+    wanted = F.when(similarity >= min_similarity, similarity + tolerance).otherwise(min_similarity)
+    beyond_twins = F.size("shape") / (F.col("size") + 2)
+    unsettled = found.withColumn("wanted", wanted - _SLACK).where(beyond_twins >= F.col("wanted"))
+    searched = _best(_prefix_matches(unsettled, shapes, min_similarity - _SLACK))
     answers = (
         found.select("asker", "best")
         .unionByName(searched)
-        .where(F.col("best.similarity") >= min_similarity)
+        .where(similarity >= min_similarity)
         .groupBy("asker")
         .agg(F.max("best").alias("best"))
     )
-    return lookup(products.select("pid", "price", "asker"), materialize(answers), ["asker"]).selectExpr(
+    answered = lookup(products.select("pid", "price", "asker"), materialize(answers), ["asker"])
+    return answered.selectExpr(
         "pid", "best.pid AS rival_pid", "best.similarity", "price / best.price AS price_ratio"
     )
 
@@ -71,51 +75,56 @@ def _shaped_products(silver: DataFrame) -> DataFrame:
     mentions = materialize(
         current_products(silver, normed("sub_category"), "brand_norm", price, "title")
         .where(f"price > 0 AND brand_norm <> '' AND {_GROUP} <> ''")
-        .select("pid", _GROUP, "brand_norm", "price", words("title").alias("words"))
-    ).selectExpr("pid", _GROUP, "brand_norm", "price", "size(words) AS size", "explode(words) AS word")
+        .select(*_PRODUCT, words("title").alias("words"))
+    ).selectExpr(*_PRODUCT, "size(words) AS size", "explode(words) AS word")
     vocabulary = (
         mentions.groupBy(_GROUP, "word")
-        .agg(F.count("*").alias("titles"), (F.min("brand_norm") < F.max("brand_norm")).alias("shared"))
+        .agg(F.count("*").alias("titles"), F.expr("min(brand_norm) < max(brand_norm) AS shared"))
         .where("shared")
     )
     shaped = (
         lookup(mentions, materialize(vocabulary), [_GROUP, "word"])
-        .groupBy("pid", _GROUP, "brand_norm", "price", "size")
+        .groupBy(*_PRODUCT, "size")
         .agg(F.sort_array(F.collect_list(F.struct("titles", "word"))).alias("shape"))
     )
     question = F.to_json(F.struct(_GROUP, "brand_norm", "size", "shape.word"))
     return shaped.withColumn("asker", F.unhex(F.sha2(question, 256)))
 
 
-def _rival(first: Column, last: Column) -> Column:
-    """Whichever of two witnesses is not of the asker's brand."""
-    own = F.col("brand_norm")
-    return F.when(first["brand_norm"] != own, first).when(last["brand_norm"] != own, last)
+def _witnesses(rows: DataFrame, *keys: str) -> DataFrame:
+    """The two witnesses of the rows that have the same sub-category, word count and ``keys``."""
+    return rows.groupBy(_GROUP, "size", *keys).agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
+    )
 
 
 def _best(candidates: DataFrame) -> DataFrame:
-    """Per asker, the most similar ``rival`` of those with which it has ``overlap`` words in common."""
+    """Per asker, the most similar of the witnesses with which it shares ``overlap`` words."""
+    own, first, last = F.col("brand_norm"), F.col("first"), F.col("last")
+    rival = F.when(first["brand_norm"] != own, first).when(last["brand_norm"] != own, last)
     similarity = F.expr("overlap / (size + rival.size - overlap)").alias("similarity")
-    best = F.max(F.struct(similarity, "rival.pid", "rival.price")).alias("best")
-    return candidates.where("rival IS NOT NULL").groupBy("asker").agg(best)
+    return (
+        candidates.withColumn("rival", rival)
+        .where("rival IS NOT NULL")
+        .groupBy("asker")
+        .agg(F.max(F.struct(similarity, "rival.pid", "rival.price")).alias("best"))
+    )
 
 
 def _with_subsets(rows: DataFrame) -> DataFrame:
     """One row for a shape's words, and one for each way of dropping a single word from them."""
-    kept = F.array_remove(F.col("shape.word"), F.col("dropped"))
+    kept = F.expr("concat(slice(shape.word, 1, gap), slice(shape.word, gap + 2, size(shape)))")
     return (
-        rows.withColumn("dropped", F.explode(F.array_append("shape.word", "")))
+        rows.withColumn("gap", F.explode(F.sequence(F.lit(0), F.size("shape"))))
         .withColumns({"subset": compact_key(F.array_join(kept, " ")), "overlap": F.size(kept)})
-        .drop("shape", "dropped")
+        .drop("shape", "gap")
     )
 
 
 def _near_twins(askers: DataFrame, shapes: DataFrame) -> DataFrame:
     """Each asker against the witnesses, one pair per title length, of the subsets that it has."""
     groups = (
-        _with_subsets(shapes)
-        .groupBy(_GROUP, "subset", "size")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        _witnesses(_with_subsets(shapes), "subset")
         .groupBy(_GROUP, "subset")
         .agg(
             F.collect_list(F.struct("first", "last")).alias("witnesses"),
@@ -124,47 +133,49 @@ def _near_twins(askers: DataFrame, shapes: DataFrame) -> DataFrame:
         .where("contested")
     )
     met = lookup(_with_subsets(askers), materialize(groups), [_GROUP, "subset"])
-    pairs = met.select("asker", "brand_norm", "size", "overlap", F.inline("witnesses"))
-    return pairs.withColumn("rival", _rival(F.col("first"), F.col("last")))
+    return met.select("asker", "brand_norm", "size", "overlap", F.inline("witnesses"))
 
 
-def _prefix_matches(askers: DataFrame, shapes: DataFrame, min_similarity: float) -> DataFrame:
-    """Each asker against every shape that could be similar enough.
+def _with_tails(rows: DataFrame, similarity: Column) -> DataFrame:
+    """One row per ``word`` that could be the rarest that a shape shares with one so similar.
 
-    Two similar titles must have one of their rarest few words in common, and enough words after it.
+    ``tail`` is that word and the commoner ones, which is all that the two can then share.
     """
-    spare = F.size("shape") - F.ceil(F.col("size") * min_similarity - _SLACK)
+    spare = F.size("shape") - F.ceil(F.col("size") * similarity)
     prefix = F.slice("shape", 1, F.greatest(spare + 1, F.lit(0)).cast("int"))
+    most_lanes = math.isqrt(rows.sparkSession.sparkContext.defaultParallelism) + 1
+    described = {
+        "word": F.col("entry.word"),
+        "tail": F.slice("shape.word", F.col("position") + 1, F.size("shape")),
+        "lanes": F.least(F.ceil(F.col("entry.titles") / _TITLES_PER_LANE), F.lit(most_lanes)),
+    }
+    entries = rows.select("*", F.posexplode(prefix).alias("position", "entry"))
+    return entries.withColumns(described).drop("shape", "position", "entry")
 
-    def postings(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.select("*", F.posexplode(prefix).alias("position", "entry")).select(
-            _GROUP,
-            "entry.word",
-            F.ceil(F.col("entry.titles") / _TITLES_PER_SLICE).alias("slices"),
-            (F.size("shape") - F.col("position")).alias("left"),
-            F.col("shape.word").alias("words"),
-            *columns,
-        )
 
-    probes = postings(askers, "asker", "brand_norm", "size").withColumn(
-        "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    )
-    index = (
-        postings(shapes, "first", "last")
-        .withColumn("slice", F.pmod(F.xxhash64("first.pid"), "slices"))
-        .withColumnsRenamed({"left": "their_left", "words": "their_words"})
-    )
-    keys = [_GROUP, "word", "slice"]
+def _prefix_matches(askers: DataFrame, shapes: DataFrame, min_similarity: float) -> DataFrame:
+    """Each asker against the witnesses of every tail that could give the ``wanted`` similarity.
+
+    The commoner a word is, the fewer different tails it has, however many titles use it. Both
+    sides of a common word are also spread over a grid of tasks, one by row and one by column.
+    """
+
+    def on_grid(rows: DataFrame, identity: str, dealt: str, copied: str) -> DataFrame:
+        lanes = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+        placed = rows.withColumn(dealt, F.pmod(F.xxhash64(identity), "lanes"))
+        return placed.withColumn(copied, lanes).drop("lanes")
+
+    tails = _witnesses(_with_tails(shapes, F.lit(min_similarity)), "word", "lanes", "tail")
+    index = on_grid(tails, "tail", "grid_column", "grid_row")
+    index = index.withColumnsRenamed({"tail": "their_tail", "size": "their_size"})
+    probes = on_grid(_with_tails(askers, F.col("wanted")), "asker", "grid_row", "grid_column")
+    keys = [_GROUP, "word", "grid_row", "grid_column"]
+    needed = F.expr("(size + their_size) * wanted / (1 + wanted)")
+    # The join's cost is in its comparisons, not its bytes, so its tasks must not be coalesced.
     tasks = askers.sparkSession.sparkContext.defaultParallelism
-    needed = (F.col("size") + F.col("first.size")) * (min_similarity / (1 + min_similarity)) - _SLACK
     return (
-        probes.drop("slices")
-        .join(index.drop("slices").repartition(tasks, *keys).hint("merge"), keys)
-        .where(F.least("left", "their_left") >= needed)
-        .select(
-            "asker",
-            "size",
-            F.size(F.array_intersect("words", "their_words")).alias("overlap"),
-            _rival(F.col("first"), F.col("last")).alias("rival"),
-        )
+        probes.join(index.repartition(tasks, *keys).hint("merge"), keys)
+        .where(F.least(F.size("tail"), F.size("their_tail")) >= needed)
+        .withColumn("overlap", F.size(F.array_intersect("tail", "their_tail")))
+        .where(F.col("overlap") >= needed)
     )

@@ -12,7 +12,7 @@ _GROUP = "sub_category_norm"
 
 
 def price_baselines(loads: DataFrame, sigmas: float = 3.0) -> DataFrame:
-    """Per sub-category, the geometric mean and extremes of the current prices that survive clipping.
+    """Per sub-category, the geometric mean and extremes of the current prices that are not clipped.
 
     Each pass drops the prices whose logarithm is over ``sigmas`` standard deviations from the mean
     of those that remain, until a pass drops none. What remains is always an interval, so one row

@@ -1,7 +1,7 @@
 """Inputs that the learned models share."""
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MIN_FEATURES = 2**14
@@ -18,12 +18,11 @@ def tagged(tag: str, terms: Column) -> Column:
     return F.transform(F.array_compact(terms), lambda term: F.concat(F.lit(f"{tag}:"), term))
 
 
-def feature_count(training_rows: int) -> int:
-    """The width of the hashed feature space: it grows with the data, up to a fixed model size."""
-    return min(max(2 ** training_rows.bit_length(), _MIN_FEATURES), _MAX_FEATURES)
+def term_hashing(training_rows: int, most_features: int = _MAX_FEATURES) -> HashingTF:
+    """The stage that hashes ``terms`` into the vector ``features``. Unseen terms are fine.
 
-
-def with_features(rows: DataFrame, width: int) -> DataFrame:
-    """Hash ``terms`` into the vector ``features``. No vocabulary is kept, so unseen terms are fine."""
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=width, binary=True)
-    return hashing.transform(rows)
+    The vector grows with the data, up to a fixed size.
+    """
+    wanted = max(2 ** training_rows.bit_length(), _MIN_FEATURES)
+    width = min(wanted, most_features, _MAX_FEATURES)
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=width, binary=True)

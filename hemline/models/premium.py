@@ -53,7 +53,7 @@ def _brand_effects(cells: DataFrame, penalty: float) -> DataFrame:
 
 
 def _solve_directly(cells: DataFrame, groups: list[str | None], penalty: float) -> DataFrame:
-    """``cells`` with their ``group_effect``. Spark adds up the normal equations and numpy solves them."""
+    """``cells`` with their ``group_effect``. Spark adds up the equations and numpy solves them."""
     named = [group for group in groups if group is not None]
     position = F.array_position(F.lit(named).cast("array<string>"), F.col(_GROUP))
     numbered = cells.withColumn("slot", F.coalesce(position - 1, F.lit(len(named))).cast("int"))
@@ -67,7 +67,8 @@ def _solve_directly(cells: DataFrame, groups: list[str | None], penalty: float)
         f"""concat(
             array((slot AS unknown, double(products) AS term),
                   ({size} AS unknown, products * (level - level_sum / weight) AS term)),
-            transform(mix, other -> (other.slot AS unknown, -products * (other.products / weight) AS term))
+            transform(mix, other ->
+                (other.slot AS unknown, -products * (other.products / weight) AS term))
         )"""
     )
     entries = (
@@ -80,14 +81,17 @@ def _solve_directly(cells: DataFrame, groups: list[str | None], penalty: float)
     for slot, unknown, total in entries.collect():
         equations[slot, unknown] = total
     effects = np.linalg.solve(equations[:, :size], equations[:, size])
-    return numbered.withColumn("group_effect", F.get(F.lit(effects.tolist()).cast("array<double>"), "slot"))
+    by_slot = F.lit(effects.tolist()).cast("array<double>")
+    return numbered.withColumn("group_effect", F.get(by_slot, "slot"))
 
 
 def _unexplained_by_brands(cells: DataFrame, penalty: float) -> DataFrame:
     """Per sub-category, the ``total`` of its levels that is left after the brand effects."""
     with_brands = lookup(cells, materialize(_brand_effects(cells, penalty)), ["brand_norm"])
     left = F.col("products") * (F.col("level") - F.col("brand_effect"))
-    return with_brands.groupBy(_GROUP).agg(F.sum(left).alias("total"), F.sum("products").alias("size"))
+    return with_brands.groupBy(_GROUP).agg(
+        F.sum(left).alias("total"), F.sum("products").alias("size")
+    )
 
 
 def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
@@ -108,7 +112,8 @@ def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
     target = error * _PRECISION**2
     while error > target:
         directions = state.selectExpr(_GROUP, "direction AS level")
-        response = _unexplained_by_brands(lookup(cells.drop("level"), directions, [_GROUP]), penalty)
+        moved = lookup(cells.drop("level"), directions, [_GROUP])
+        response = _unexplained_by_brands(moved, penalty)
         state = materialize(join_on(state, response.drop("size"), [_GROUP]))
         step = error / inner_product("direction * total")
         state = state.withColumns(

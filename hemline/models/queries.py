@@ -1,14 +1,18 @@
 """The models, fitted to the tables of a data folder."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hemline.lake import lake_over
 from hemline.models.baseline import price_baselines
 from hemline.models.premium import brand_premiums
 from hemline.models.segments import segment_brands
-from hemline.models.selling_price import predict_prices
-from hemline.models.stock_out import predict_stock_outs
-from hemline.models.sub_category import predict_sub_categories
+from hemline.models.selling_price import SELLING_PRICE
+from hemline.models.stock_out import STOCK_OUT
+from hemline.models.sub_category import SUB_CATEGORY
 from hemline.plans.silver import enrich
+from hemline.runtime import run_together
 from hemline.sources.tables import bronze_listings
 
 
@@ -29,14 +33,21 @@ def brand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_selling_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current product with the price that its attributes suggest."""
-    return predict_prices(bronze_listings(spark, data_dir))
+    return SELLING_PRICE.fit_and_predict(bronze_listings(spark, data_dir))
 
 
 def predict_sub_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current product with the sub-category that its text suggests."""
-    return predict_sub_categories(bronze_listings(spark, data_dir))
+    return SUB_CATEGORY.fit_and_predict(bronze_listings(spark, data_dir))
 
 
 def predict_stock_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sighting of a product with the chance that it is out of stock at the next one."""
-    return predict_stock_outs(bronze_listings(spark, data_dir))
+    return STOCK_OUT.fit_and_predict(bronze_listings(spark, data_dir))
+
+
+def model_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store the three learned models, and hold each against a naive guess."""
+    lake = lake_over(spark, data_dir)
+    trainings = (partial(model.train, lake) for model in (SELLING_PRICE, SUB_CATEGORY, STOCK_OUT))
+    return reduce(DataFrame.unionByName, run_together(spark, *trainings))

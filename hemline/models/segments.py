@@ -18,7 +18,7 @@ _NO_SPREAD = 1e-12
 
 
 def segment_brands(silver: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
-    """Each brand's profile over its current, plausibly priced and rated products, and its ``segment``.
+    """Each brand's ``segment`` and its profile over its current, plausibly described products.
 
     K-means runs on the profiles scaled to unit variance. It can settle in a poor optimum, so the
     tightest result of several ``starts`` is kept. Segments are numbered from cheapest to dearest.
@@ -36,16 +36,22 @@ def segment_brands(silver: DataFrame, segments: int = 4, starts: int = 3) -> Dat
         )
     )
     position = F.struct(*map(comparable, _PROFILE))
-    positions, *spreads = profiles.agg(F.count_distinct(position), *map(F.stddev_pop, _PROFILE)).first()
-    scaled = [F.col(name) / spread for name, spread in zip(_PROFILE, spreads) if (spread or 0) > _NO_SPREAD]
+    overview = profiles.agg(F.count_distinct(position), *map(F.stddev_pop, _PROFILE))
+    positions, *spreads = overview.fillna(0.0).first()
+    scaled = [
+        F.col(name) / spread for name, spread in zip(_PROFILE, spreads) if spread > _NO_SPREAD
+    ]
     if positions < 2 or not scaled:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     # K-means fails unless its seeding finds k distinct points, which can take one step for each.
     k = min(segments, positions)
-    clusterings = (KMeans(k=k, initSteps=k, seed=seed, maxIter=50, tol=0.02) for seed in range(starts))
+    clusterings = (
+        KMeans(k=k, initSteps=k, seed=seed, maxIter=50, tol=0.02) for seed in range(starts)
+    )
     fits = (partial(clustering.fit, points) for clustering in clusterings)
     model = min(run_together(silver.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return model.transform(points).select(*profiles.columns, F.get(numbers, "prediction").alias("segment"))
+    segment = F.get(numbers, "prediction").alias("segment")
+    return model.transform(points).select(*profiles.columns, segment)

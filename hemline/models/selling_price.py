@@ -1,14 +1,21 @@
-"""The price that a listing's attributes suggest, to fill in missing prices and question odd ones."""
+"""The price that a listing's attributes suggest, to fill in missing prices and question odd ones.
 
+The model is a ridge regression of the log price on brand, category, sub-category, title words and
+attributes. With nothing to learn from, every prediction is 1.
+"""
+
+from pyspark.ml import Transformer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.details import merged_details
 from hemline.functions.text import match_key, words
-from hemline.models.features import feature_count, held_out, tagged, with_features
+from hemline.models.features import held_out, tagged, term_hashing
+from hemline.models.learner import Learner, computing
 from hemline.plans.silver import current_products
-from hemline.runtime import materialize
+
+_NAMES = ("brand", "category", "sub_category")
 
 # Log prices further than this many interquartile ranges outside the quartiles are misread text.
 _FENCE = 3.0
@@ -17,38 +24,43 @@ _FENCE = 3.0
 _PRIOR_ROWS = 1.5
 
 
-def predict_prices(loads: DataFrame, max_iterations: int = 30) -> DataFrame:
-    """Each current product with ``predicted_price``, from a ridge regression on the log price.
-
-    The inputs are brand, category, sub-category, title words and attributes. The prices of
-    held-out products are not looked at. With nothing to learn from, every prediction is 1.
-    """
-    inputs = ["brand", "category", "sub_category", "title", "product_details"]
-    current = current_products(loads, "selling_price_num", *inputs)
-    products = materialize(current.select("pid", held_out(), "selling_price_num", _terms()))
-    training = products.where("NOT held_out AND selling_price_num > 0").withColumn(
-        "label", F.ln("selling_price_num")
+def _examples(loads: DataFrame) -> DataFrame:
+    attributes = F.transform(
+        F.coalesce(merged_details("product_details"), F.array()),
+        lambda entry: F.lower(F.concat(entry["key"], F.lit("="), F.trim(entry["value"]))),
     )
-    rows, quartiles = training.agg(F.count("*"), F.approx_percentile("label", [0.25, 0.75])).first()
+    names = (tagged(name, F.array(match_key(name))) for name in _NAMES)
+    terms = F.concat(*names, tagged("title", words("title")), tagged("detail", attributes))
+    current = current_products(loads, "selling_price_num", *_NAMES, "title", "product_details")
+    return current.select("pid", held_out(), "selling_price_num", terms.alias("terms"))
+
+
+def _fit(training: DataFrame) -> list[Transformer]:
+    logs = training.withColumn("label", F.ln("selling_price_num"))
+    rows, quartiles = logs.agg(F.count("*"), F.approx_percentile("label", [0.25, 0.75])).first()
     if not rows:
-        return products.drop("terms").withColumn("predicted_price", F.lit(1.0))
+        return [computing("1D", "predicted_price")]
     margin = _FENCE * max(quartiles[1] - quartiles[0], 1.0)
     low, high = quartiles[0] - margin, quartiles[1] + margin
-    width = feature_count(rows)
+    hashing = term_hashing(rows)
     regression = LinearRegression(
-        regParam=_PRIOR_ROWS / rows, standardization=False, solver="l-bfgs", maxIter=max_iterations, tol=1e-4
-    )
-    model = regression.fit(with_features(training.where(F.col("label").between(low, high)), width))
-    plausible = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
-    return model.transform(with_features(products, width)).select(
-        "pid", "held_out", "selling_price_num", F.exp(plausible).alias("predicted_price")
+        regParam=_PRIOR_ROWS / rows, standardization=False, solver="l-bfgs", maxIter=30, tol=1e-4
     )
+    return [
+        hashing,
+        regression.fit(hashing.transform(logs.where(F.col("label").between(low, high)))),
+        computing(f"exp(least(greatest(prediction, {low}D), {high}D))", "predicted_price"),
+    ]
 
 
-def _terms() -> Column:
-    attributes = F.transform(
-        F.coalesce(merged_details("product_details"), F.array()),
-        lambda entry: F.lower(F.concat(entry["key"], F.lit("="), F.trim(entry["value"]))),
-    )
-    names = (tagged(name, F.array(match_key(name))) for name in ("brand", "category", "sub_category"))
-    return F.concat(*names, tagged("title", words("title")), tagged("detail", attributes)).alias("terms")
+SELLING_PRICE = Learner(
+    name="selling_price",
+    examples=_examples,
+    labelled="selling_price_num > 0",
+    fit=_fit,
+    shown=("pid", "held_out", "selling_price_num"),
+    prediction="predicted_price",
+    metric="mean absolute error of the log price",
+    loss=lambda price: F.abs(F.ln(price) - F.ln("selling_price_num")),
+    naive_guess="approx_percentile(selling_price_num, 0.5)",
+)

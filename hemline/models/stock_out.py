@@ -1,37 +1,22 @@
-"""The chance that a product is out of stock the next time that it is loaded."""
+"""The chance that a product is out of stock the next time that it is loaded.
 
+The model is a logistic regression on the stock flags of a row and of the product's past. Where
+training shows one outcome or none, the risk is a smoothed base rate.
+"""
+
+from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.models.features import held_out
+from hemline.models.learner import Learner, computing
 from hemline.plans.loads import product_history
-from hemline.runtime import materialize
-
-
-def predict_stock_outs(loads: DataFrame) -> DataFrame:
-    """Each row that states its stock, with the next such row's flag and its predicted ``risk``.
-
-    A logistic regression looks at the row and the product's past only, and learns from no
-    held-out product. Where training shows one outcome or none, the risk is a smoothed base rate.
-    """
-    sightings = materialize(_sightings(loads))
-    training = sightings.where("NOT held_out AND next_out_of_stock IS NOT NULL")
-    rows, stock_outs = training.agg(F.count("*"), F.count_if("next_out_of_stock")).first()
-    if stock_outs in (0, rows):
-        return sightings.drop("signals").withColumn("risk", F.lit((stock_outs + 1) / (rows + 2)))
-    examples = training.select(
-        array_to_vector(F.col("signals")).alias("features"),
-        F.col("next_out_of_stock").cast("double").alias("label"),
-    )
-    model = LogisticRegression(regParam=1 / rows, maxIter=25, tol=1e-4).fit(examples)
-    weights = enumerate(model.coefficients.toArray().tolist())
-    log_odds = model.intercept + sum(weight * F.get("signals", index) for index, weight in weights)
-    return sightings.withColumn("risk", 1 / (1 + F.exp(-log_odds))).drop("signals")
 
 
-def _sightings(loads: DataFrame) -> DataFrame:
+def _examples(loads: DataFrame) -> DataFrame:
+    """Each row that states its stock, with the flag of the product's next such row."""
     history = product_history()
     out_now = F.col("out_of_stock_bool").cast("double")
     out_before = F.coalesce(F.lag(out_now).over(history), out_now)
@@ -43,3 +28,30 @@ def _sightings(loads: DataFrame) -> DataFrame:
         F.lead("out_of_stock_bool").over(history).alias("next_out_of_stock"),
         F.array(*signals).alias("signals"),
     )
+
+
+def _fit(training: DataFrame) -> list[Transformer]:
+    rows, stock_outs = training.agg(F.count("*"), F.count_if("next_out_of_stock")).first()
+    if stock_outs in (0, rows):
+        return [computing(f"{(stock_outs + 1) / (rows + 2)}D", "risk")]
+    points = training.select(
+        array_to_vector(F.col("signals")).alias("features"),
+        F.col("next_out_of_stock").cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=1 / rows, maxIter=25, tol=1e-4).fit(points)
+    weights = enumerate(model.coefficients.toArray().tolist())
+    log_odds = " + ".join(f"{weight}D * signals[{index}]" for index, weight in weights)
+    return [computing(f"1 / (1 + exp(-({model.intercept}D + {log_odds})))", "risk")]
+
+
+STOCK_OUT = Learner(
+    name="stock_out",
+    examples=_examples,
+    labelled="next_out_of_stock IS NOT NULL",
+    fit=_fit,
+    shown=("pid", "ingestion_date", "held_out", "next_out_of_stock"),
+    prediction="risk",
+    metric="mean squared error of the risk",
+    loss=lambda risk: F.pow(risk - F.col("next_out_of_stock").cast("double"), 2),
+    naive_guess="avg(double(next_out_of_stock))",
+)

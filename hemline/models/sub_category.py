@@ -1,51 +1,63 @@
-"""File products under a sub-category by their text, to place the unfiled and spot the misfiled."""
+"""File products under a sub-category by their text, to place the unfiled and spot the misfiled.
 
+The model is naive Bayes on the brand and the words of the title and the description. With no
+labels to learn from, every prediction is null.
+"""
+
+from pyspark.ml import Transformer
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.text import match_key, norm_key, words
-from hemline.models.features import feature_count, held_out, tagged, with_features
+from hemline.models.features import held_out, tagged, term_hashing
+from hemline.models.learner import Learner, computing
 from hemline.plans.silver import current_products
-from hemline.runtime import materialize
+from hemline.runtime import DataError
 
 # The model has one weight per sub-category and feature. These two limits fix its greatest size.
 MAX_SUB_CATEGORIES = 4_096
-_MAX_WEIGHTS = 2**24
+_MAX_WEIGHTS = 2**23
 
 _SMOOTHING = 0.01
 
 
-def predict_sub_categories(loads: DataFrame) -> DataFrame:
-    """Each current product with ``predicted_sub_category``, from naive Bayes on its words and brand.
-
-    The labels of held-out products are not looked at. With no labels to learn from, every
-    prediction is null.
-    """
+def _examples(loads: DataFrame) -> DataFrame:
     terms = F.concat(
         tagged("title", words("title")),
         tagged("description", words("description")),
         tagged("brand", F.array(match_key("brand"))),
     )
-    products = materialize(
-        current_products(loads, "sub_category", "title", "description", "brand").select(
-            "pid",
-            held_out(),
-            F.nullif(norm_key("sub_category"), F.lit("")).alias("sub_category_norm"),
-            terms.alias("terms"),
-        )
-    )
-    training = products.where("NOT held_out AND sub_category_norm IS NOT NULL")
+    label = F.nullif(norm_key("sub_category"), F.lit("")).alias("sub_category_norm")
+    current = current_products(loads, "sub_category", "title", "description", "brand")
+    return current.select("pid", held_out(), label, terms.alias("terms"))
+
+
+def _fit(training: DataFrame) -> list[Transformer]:
     counts = dict(training.groupBy("sub_category_norm").count().take(MAX_SUB_CATEGORIES + 1))
     if len(counts) > MAX_SUB_CATEGORIES:
-        raise ValueError(f"over {MAX_SUB_CATEGORIES} sub-categories: is that column free text?")
+        raise DataError(f"over {MAX_SUB_CATEGORIES} sub-categories: is that column free text?")
     if not counts:
-        return products.drop("terms").withColumn("predicted_sub_category", F.lit(None).cast("string"))
-    labels = F.lit(sorted(counts))
-    width = min(feature_count(sum(counts.values())), _MAX_WEIGHTS // len(counts))
-    numbered = training.withColumn("label", F.array_position(labels, F.col("sub_category_norm")) - 1)
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(with_features(numbered, width))
-    predicted = F.get(labels, F.col("prediction").cast("int")).alias("predicted_sub_category")
-    return model.transform(with_features(products, width)).select(
-        "pid", "held_out", "sub_category_norm", predicted
-    )
+        return [computing("string(NULL)", "predicted_sub_category")]
+    labels = sorted(counts)
+    hashing = term_hashing(sum(counts.values()), _MAX_WEIGHTS // len(labels))
+    numbering = StringIndexerModel.from_labels(labels, "sub_category_norm", "label")
+    return [
+        hashing,
+        NaiveBayes(smoothing=_SMOOTHING).fit(hashing.transform(numbering.transform(training))),
+        IndexToString(inputCol="prediction", outputCol="predicted_sub_category", labels=labels),
+    ]
+
+
+SUB_CATEGORY = Learner(
+    name="sub_category",
+    examples=_examples,
+    labelled="sub_category_norm IS NOT NULL",
+    fit=_fit,
+    shown=("pid", "held_out", "sub_category_norm"),
+    prediction="predicted_sub_category",
+    metric="share of products filed wrongly",
+    loss=lambda name: (name != F.col("sub_category_norm")).cast("double"),
+    naive_guess="mode(sub_category_norm, true)",
+)

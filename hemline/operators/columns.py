@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hemline.runtime import DataError
+
 # A UTF-8 byte-order mark as it shows in a header read as UTF-8, and as Latin-1.
 _BYTE_ORDER_MARKS = ("\ufeff", "ï»¿")
 
 
-class ColumnError(ValueError):
+class ColumnError(DataError):
     """A table lacks a column that a job needs, or names one twice."""
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,15 +12,16 @@ from hemline.runtime import materialize
 BROADCAST_SETTING = "spark.hemline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
-# Salting the 1,000 commonest keys leaves no unsalted key with over a thousandth of the rows.
-_HOT_KEYS = 1_000
-_SALTS = 256
+# Salts land in tasks at random, so it takes several per task to fill the tasks evenly.
+_SALTS_PER_TASK = 32
 
 _BYTES_PER_CELL = 16
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on equal ``keys``, null matching null, and keep the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
@@ -51,14 +52,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    commonest = rows.groupBy(*keys).agg(F.count("*").alias("_hot")).orderBy(F.desc("_hot"))
-    hot_keys = F.broadcast(materialize(commonest.limit(_HOT_KEYS)))
-    salts = F.least(F.coalesce("_hot", F.lit(1)), F.lit(_SALTS))
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    hot_keys = F.broadcast(_hot_keys(rows.select(key_hash)))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", key_hash).join(hot_keys, "_key_hash", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
     hashable = [field.name for field in rows.schema if not isinstance(field.dataType, T.MapType)]
-    dealt = join_on(rows, hot_keys, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*hashable), salts)
-    )
-    copied = join_on(table, hot_keys, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return join_on(dealt.drop("_hot"), copied.drop("_hot"), [*keys, "_salt"], how).drop("_salt")
+    dealt = salted(rows, F.pmod(F.xxhash64(*hashable), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(key_hashes: DataFrame) -> DataFrame:
+    """The commonest keys' hashes, each with a number of ``_salts`` in proportion to its rows.
+
+    There is one per shuffle partition, so any other key has fewer rows than an average task.
+    """
+    tasks = int(key_hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    commonest = key_hashes.groupBy("_key_hash").count().orderBy(F.desc("count")).limit(tasks)
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    salts = F.least(F.ceil(share * tasks * _SALTS_PER_TASK), "count")
+    return materialize(commonest.select("_key_hash", salts.alias("_salts")))

@@ -19,11 +19,12 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     distinct values of those are put in order.
     """
     number = F.col(value)
+    magnitude = F.signum(number) * F.log1p(F.abs(number))
     counts = (
         rows.where(number.isNotNull())
         .groupBy(*keys, value)
         .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT))
+        .withColumn("_band", F.floor(magnitude * _BANDS_PER_LOG_UNIT))
     )
     group = Window.partitionBy(*keys)
     middle_bands = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def top(rows: DataFrame, score: Column | str, tie_break: str, count: int) -> DataFrame:
-    """The ``count`` rows with the highest score; ties go to the smaller ``tie_break``, nulls last."""
+    """The ``count`` highest-scoring rows; ties go to the smaller ``tie_break``, nulls last."""
     return rows.orderBy(F.desc_nulls_last(score), F.asc_nulls_last(tie_break)).limit(count)
 
 

@@ -1,4 +1,4 @@
-"""Bronze: the uploaded text, typed copies of the cells that are computed with, one row per load."""
+"""Bronze: the uploaded text and typed copies of some cells, in one row per product and load."""
 
 from datetime import date
 
@@ -8,54 +8,58 @@ from pyspark.sql import functions as F
 from hemline import schema
 from hemline.functions import parsing
 from hemline.operators.dedupe import keep_any, keep_latest
+from hemline.plans.rules import STANDARD, Rules
 
 # What makes one record of a product more recent than another, when uploads are taken together.
 RECENCY = ("crawled_ts", "upload_date")
 
+_NUMBERS = ("actual_price", "selling_price", "average_rating")
+
 
 def with_crawl_time(listings: DataFrame) -> DataFrame:
     """Add ``crawled_ts``, the only parsed cell needed to choose between a product's records."""
     return listings.withColumn("crawled_ts", parsing.crawl_time("crawled_at"))
 
 
-def with_typed_cells(listings: DataFrame) -> DataFrame:
+def with_typed_cells(listings: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Add the prices, the rating and the stock flag as values. The text stays as it is."""
-    numbers = ("actual_price", "selling_price", "average_rating")
-    typed = {f"{name}_num": parsing.lenient_number(name) for name in numbers}
+    number = parsing.strict_number if rules.strict_numbers else parsing.lenient_number
+    typed = {f"{name}_num": number(name) for name in _NUMBERS}
     return listings.withColumns({**typed, "out_of_stock_bool": parsing.flag("out_of_stock")})
 
 
-def as_bronze(timed: DataFrame, load_date: Column, *extra: str) -> DataFrame:
-    """Records that have their ``crawled_ts`` in bronze's columns, followed by any ``extra`` ones."""
-    dated = with_typed_cells(timed).withColumn("ingestion_date", load_date)
-    return dated.selectExpr(*schema.BRONZE.names, *extra)
+def as_bronze(timed: DataFrame, *extra: str, rules: Rules = STANDARD) -> DataFrame:
+    """Records with their ``crawled_ts`` in bronze's columns, followed by any ``extra`` ones.
 
+    The day of a record's upload is its ``ingestion_date``.
+    """
+    dated = with_typed_cells(timed, rules).withColumnRenamed("upload_date", "ingestion_date")
+    return dated.selectExpr(*schema.BRONZE.names, *extra)
 
-def single_load(listings: DataFrame, run_date: date, *, most_recent: bool = True) -> DataFrame:
-    """All of ``listings`` as the load of one date, with one row per pid; null is one pid.
 
-    That row is the latest crawl. Without ``most_recent`` it is whichever Spark meets first.
-    """
-    timed = with_crawl_time(listings.selectExpr(*schema.TEXT_COLUMNS))
-    kept = keep_latest(timed, ["pid"], ["crawled_ts"]) if most_recent else keep_any(timed, ["pid"])
-    return as_bronze(kept, F.lit(run_date))
+def daily_loads(listings: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """One load per ``upload_date``, with the latest crawl of each pid; null is one pid."""
+    records = listings.selectExpr(*schema.RAW_LISTINGS.names)
+    if rules.drop_keyless:
+        records = records.where("pid IS NOT NULL")
+    timed, keys = with_crawl_time(records), ["pid", "upload_date"]
+    kept = keep_any(timed, keys) if rules.any_record else keep_latest(timed, keys, ["crawled_ts"])
+    return as_bronze(kept, rules=rules)
 
 
-def daily_loads(listings: DataFrame) -> DataFrame:
-    """One load per ``upload_date``, each as :func:`single_load` makes it, in a single shuffle."""
-    timed = with_crawl_time(listings.selectExpr(*schema.RAW_LISTINGS.names))
-    kept = keep_latest(timed, ["pid", "upload_date"], ["crawled_ts"])
-    return as_bronze(kept, F.col("upload_date"))
+def single_load(listings: DataFrame, run_date: date, rules: Rules = STANDARD) -> DataFrame:
+    """All of ``listings`` as the load of one date, whenever they were uploaded."""
+    return daily_loads(listings.withColumn("upload_date", F.lit(run_date)), rules)
 
 
 def latest_records(listings: DataFrame, *summaries: Column) -> DataFrame:
-    """Each non-null pid's most recent record over all uploads, with ``summaries`` of its records."""
+    """Each non-null pid's latest record over all uploads, with ``summaries`` of its records."""
     keyed = listings.selectExpr(*schema.RAW_LISTINGS.names).where("pid IS NOT NULL")
     return keep_latest(with_crawl_time(keyed), ["pid"], RECENCY, *summaries)
 
 
 def latest_or_keyless_records(listings: DataFrame) -> DataFrame:
-    """:func:`latest_records` and every record without a pid; ``copies`` says how many each stands for.
+    """:func:`latest_records` and all records without a pid, each with the ``copies`` it stands for.
 
     Records with a null or empty pid are different products for all anyone knows, so none of them
     is dropped. They bypass the shuffle.

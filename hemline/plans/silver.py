@@ -6,20 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions import parsing
-from hemline.functions.details import first_details
+from hemline.functions.details import first_details, merged_details
 from hemline.functions.measures import discount_ratio, run_stamp
 from hemline.functions.text import norm_key
 from hemline.operators.dedupe import keep_last_version
+from hemline.plans.rules import STANDARD, Rules
 
 
-def enrich(bronze: DataFrame, run_ts: datetime | None = None) -> DataFrame:
-    """Add silver's columns to every bronze row. No shuffle; columns that nobody reads cost nothing."""
+def enrich(bronze: DataFrame, run_ts: datetime | None = None, rules: Rules = STANDARD) -> DataFrame:
+    """Add silver's columns to every bronze row. Those that nobody reads cost nothing."""
     ratio = discount_ratio()
+    if rules.merge_details:
+        details = F.map_from_entries(merged_details("product_details"))
+    else:
+        details = first_details("product_details")
     return bronze.withColumns(
         {
             "brand_norm": norm_key("brand"),
             "category_norm": norm_key("category"),
-            "details_map": first_details("product_details"),
+            "details_map": details,
             "discount_ratio": ratio,
             "is_discounted": ratio > 0,
             "discount_num": parsing.percent("discount"),
@@ -37,7 +42,9 @@ def current_products(loads: DataFrame, *columns: Column | str) -> DataFrame:
     return keep_last_version(narrow, ["pid"], "ingestion_date")
 
 
-def latest_snapshot(bronze: DataFrame, run_ts: datetime | None = None) -> DataFrame:
+def latest_snapshot(
+    bronze: DataFrame, run_ts: datetime | None = None, rules: Rules = STANDARD
+) -> DataFrame:
     """One silver row per product, from its last load, with when and how often it was loaded."""
     latest = keep_last_version(
         bronze.where("pid IS NOT NULL"),
@@ -46,4 +53,4 @@ def latest_snapshot(bronze: DataFrame, run_ts: datetime | None = None) -> DataFr
         F.min("ingestion_date").alias("first_ingestion"),
         F.count("*").alias("load_count"),
     )
-    return enrich(latest, run_ts)
+    return enrich(latest, run_ts, rules)

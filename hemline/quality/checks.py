@@ -70,7 +70,8 @@ class CheckSuite:
         """One row per check, in ``position`` order, each with the verdict of the whole suite."""
         size = F.col("row_count")
         checks = [(f"row_count_min_{self.min_rows}", size, size >= self.min_rows)]
-        checks += [(rule.name, F.col(rule.counter), F.col(rule.counter) == 0) for rule in self.rules]
+        for rule in self.rules:
+            checks.append((rule.name, F.col(rule.counter), F.col(rule.counter) == 0))
         outcomes = [
             F.struct(
                 F.lit(position).alias("position"),

@@ -9,7 +9,7 @@ from hemline.functions.measures import run_stamp
 from hemline.lake import BY_LOAD
 from hemline.plans.loads import load_order
 from hemline.quality.checks import BRONZE_CHECKS, CheckSuite
-from hemline.runtime import materialize, run_together
+from hemline.runtime import DataError, materialize, run_together
 from hemline.sources.sinks import append_rows, replace_partitions, replace_table, replace_text
 
 # How the pass metric is labelled for monitoring. Its value is 1.0 on a pass and else 0.0.
@@ -35,7 +35,7 @@ _PAGE = """<!DOCTYPE html>
 _TABLE_ROW = "<tr><td>%s</td><td>%d</td><td>%s</td></tr>"
 
 
-class QualityGateError(RuntimeError):
+class QualityGateError(DataError):
     """Bronze failed a quality check."""
 
 

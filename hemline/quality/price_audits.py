@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.measures import comparable
+from hemline.functions.parsing import strict_number
 from hemline.functions.text import normed
 from hemline.operators.columns import computed_once
 from hemline.operators.joins import lookup
@@ -12,7 +13,7 @@ from hemline.runtime import materialize
 
 
 def misleading_discounts(silver: DataFrame, allowed_gap: float = 1.0) -> DataFrame:
-    """Listings whose advertised discount is over ``allowed_gap`` points from what their prices give."""
+    """Listings whose advertised discount is over ``allowed_gap`` points from their real one."""
     saving = F.col("actual_price_num") - F.col("selling_price_num")
     percents = silver.select(
         "pid",
@@ -35,3 +36,17 @@ def outlying_prices(silver: DataFrame, factor: float = 10.0) -> DataFrame:
     price, median = F.col("selling_price_num"), F.col("median_price")
     side = F.when(price > factor * median, "high").when(factor * price < median, "low")
     return lookup(priced, medians, groups).withColumn("side", side).where("side IS NOT NULL")
+
+
+def misreading_impact(silver: DataFrame) -> DataFrame:
+    """Per category: how many selling prices a strict reading changes, and how their mean moves.
+
+    This shows what the ``strict_numbers`` rule would do to the marts before a lake adopts it.
+    """
+    prices = silver.withColumn("strict_price", strict_number("selling_price"))
+    return prices.groupBy("category_norm").agg(
+        F.count("*").alias("total_products"),
+        F.count_if(F.expr("selling_price_num IS DISTINCT FROM strict_price")).alias("misread_rows"),
+        F.avg("selling_price_num").alias("avg_stored_price"),
+        F.avg("strict_price").alias("avg_strict_price"),
+    )

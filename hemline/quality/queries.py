@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemline.plans.silver import enrich
 from hemline.quality import gate, price_audits, raw_audits
+from hemline.quality.checks import BRONZE_CHECKS
 from hemline.quality.drift import load_drift
 from hemline.runtime import scratch_folder
 from hemline.sources.tables import bronze_listings, raw_listings
@@ -14,6 +15,11 @@ def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate.publish_checks(bronze_listings(spark, data_dir), scratch_folder(spark, "quality"))
 
 
+def quality_report_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web page that the quality gate publishes for all of bronze."""
+    return gate.html_report(BRONZE_CHECKS.results(bronze_listings(spark, data_dir)))
+
+
 def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bronze rows that break a rule, and list them once per rule."""
     loads = bronze_listings(spark, data_dir)
@@ -66,3 +72,8 @@ def discount_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings priced ten times above or below their sub-category's median."""
     return price_audits.outlying_prices(enrich(bronze_listings(spark, data_dir)))
+
+
+def misread_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far misread price texts move each category's mean selling price."""
+    return price_audits.misreading_impact(enrich(bronze_listings(spark, data_dir)))

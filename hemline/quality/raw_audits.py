@@ -51,7 +51,7 @@ def column_profile(listings: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -
 
 
 def parse_failures(listings: DataFrame) -> DataFrame:
-    """Per upload day and parsed column: cells missing, read and unreadable, and the commonest failure.
+    """Per upload day and parsed column: cells missing, read and unreadable, and the top failure.
 
     An unreadable cell becomes null in bronze, where no quality check objects to it.
     """
@@ -74,7 +74,7 @@ def parse_failures(listings: DataFrame) -> DataFrame:
 
 
 def misread_prices(listings: DataFrame) -> DataFrame:
-    """The price texts that bronze's lenient reading and a strict one disagree on, with their counts."""
+    """The price texts that bronze's lenient reading and a strict one disagree on, with counts."""
     texts = (
         listings.unpivot([], ["actual_price", "selling_price"], "column_name", "price_text")
         .groupBy("column_name", "price_text")

@@ -3,50 +3,77 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hemline.functions.details import merged_details
+from hemline.functions.details import first_details, merged_details
 from hemline.functions.text import normed
-from hemline.operators.joins import join_on
+from hemline.operators.joins import join_on, lookup
 from hemline.operators.ranking import top_per_group
 from hemline.plans.silver import current_products
+from hemline.runtime import materialize
 
 
 def leading_brands(silver: DataFrame, count: int = 5) -> DataFrame:
-    """Each category's largest brands in the current catalogue, with their share of all its products."""
+    """Each category's largest brands in the current catalogue, with their share of it."""
     sizes = (
         current_products(silver, "category_norm", "brand_norm")
         .groupBy("category_norm", "brand_norm")
         .agg(F.count("*").alias("product_count"))
     )
     totals = sizes.groupBy("category_norm").agg(F.sum("product_count").alias("category_products"))
-    named = sizes.where("brand_norm <> ''")
-    ranked = top_per_group(named, ["category_norm"], "product_count", "brand_norm", count, "brand_rank")
+    scored = sizes.withColumn("score", F.expr("IF(brand_norm <> '', product_count, NULL)"))
+    ranked = top_per_group(scored, ["category_norm"], "score", "brand_norm", count, "brand_rank")
     share = (F.col("product_count") / F.col("category_products")).alias("share")
-    return join_on(ranked, totals, ["category_norm"]).select(
+    return join_on(ranked.where("score IS NOT NULL"), totals, ["category_norm"]).select(
         "category_norm", "brand_rank", "brand_norm", "product_count", share
     )
 
 
 def product_attributes(listings: DataFrame) -> DataFrame:
-    """One row per listing and attribute, from all the objects in its details and not just the first."""
+    """One row per listing and attribute, from all the objects in its details."""
     entries = F.inline(merged_details("product_details")).alias("attribute", "attribute_value")
     return listings.select("pid", "ingestion_date", entries)
 
 
 def facets(silver: DataFrame, count: int = 10) -> DataFrame:
-    """The commonest values of each attribute per category of the current catalogue, with their prices."""
+    """The commonest values of each attribute per category of the current catalogue."""
     current = current_products(silver, "category_norm", "selling_price_num", "product_details")
     entries = F.inline(merged_details("product_details")).alias("attribute", "value")
     values = (
         current.select("category_norm", "selling_price_num", entries)
         .where(F.trim("value") != "")
         .groupBy("category_norm", "attribute", normed("value"))
-        .agg(F.count("*").alias("product_count"), F.avg("selling_price_num").alias("avg_selling_price"))
+        .agg(
+            F.count("*").alias("product_count"),
+            F.avg("selling_price_num").alias("avg_selling_price"),
+        )
     )
     facet = ["category_norm", "attribute"]
     ranked = top_per_group(values, facet, "product_count", "value_norm", count, "value_rank")
     return ranked.select(*facet, "value_rank", "value_norm", "product_count", "avg_selling_price")
 
 
+def attribute_shares(silver: DataFrame) -> DataFrame:
+    """How many of each category's current products name each attribute, and their ``share``.
+
+    ``in_first_object`` counts those that do so where the standard attribute map can see it.
+    """
+    current = current_products(silver, "category_norm", "product_details")
+    named = F.coalesce(merged_details("product_details")["key"], F.array())
+    in_first = F.map_keys(first_details("product_details"))
+    # Every product also counts once under a null attribute, which gives its category's size.
+    mentions = current.select("category_norm", in_first.alias("in_first"), named.alias("named"))
+    counts = materialize(
+        mentions.withColumn("attribute", F.explode(F.array_append("named", F.expr("string(NULL)"))))
+        .groupBy("category_norm", "attribute")
+        .agg(
+            F.count("*").alias("product_count"),
+            F.count_if(F.array_contains("in_first", F.col("attribute"))).alias("in_first_object"),
+        )
+    )
+    sizes = counts.where("attribute IS NULL").selectExpr("category_norm", "product_count AS size")
+    shares = lookup(counts.where("attribute IS NOT NULL"), sizes, ["category_norm"])
+    return shares.withColumn("share", F.col("product_count") / F.col("size")).drop("size")
+
+
 def seller_scores(silver: DataFrame) -> DataFrame:
     """Each seller's range, rating and availability, and how often a rival sold the same for less.
 

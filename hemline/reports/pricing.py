@@ -12,7 +12,7 @@ _PERCENTILE_ACCURACY = 1_000
 
 
 def discount_against_price(silver: DataFrame) -> DataFrame:
-    """Per category, Pearson's correlation and the least-squares line of discount ratio on list price.
+    """Per category, Pearson's correlation and the least-squares line of discount on list price.
 
     All three figures are null where either quantity never varies.
     """
@@ -32,12 +32,13 @@ def discount_against_price(silver: DataFrame) -> DataFrame:
 def price_percentiles(silver: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Selling price percentiles per category, from mergeable summaries and so without a sort."""
     fractions = [percentile / 100 for percentile in percentiles]
+    prices = F.approx_percentile("selling_price_num", fractions, _PERCENTILE_ACCURACY)
     summaries = (
         silver.where("selling_price_num IS NOT NULL")
         .groupBy("category_norm")
         .agg(
             F.count("*").alias("price_count"),
-            F.approx_percentile("selling_price_num", fractions, _PERCENTILE_ACCURACY).alias("prices"),
+            prices.alias("prices"),
         )
     )
     points = F.inline(F.arrays_zip(F.lit(list(percentiles)), "prices")).alias("pct", "price")

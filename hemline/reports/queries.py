@@ -75,6 +75,11 @@ def attribute_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return assortment.facets(_silver(spark, data_dir))
 
 
+def attribute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How completely each category's products state each attribute."""
+    return assortment.attribute_shares(_silver(spark, data_dir))
+
+
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's range, rating, availability and exposure to cheaper rivals."""
     return assortment.seller_scores(_silver(spark, data_dir))

@@ -12,7 +12,7 @@ from hemline.operators.ranking import top
 
 def largest_brands(silver: DataFrame, count: int = 10) -> DataFrame:
     """The brands with the most listings."""
-    branded = silver.dropna(subset="brand")
+    branded = silver.where(F.isnotnull("brand"))
     sizes = branded.groupBy("brand").agg(F.count("*").alias("total_products"))
     return top(sizes, "total_products", "brand", count)
 
@@ -43,7 +43,8 @@ def price_discount_points(silver: DataFrame) -> DataFrame:
 
 def stock_out_rates(silver: DataFrame) -> DataFrame:
     """The percentage of each category's listings that are out of stock, highest first."""
-    rates = silver.groupBy("category").agg(percent_true("out_of_stock_bool").alias("out_of_stock_rate"))
+    rate = percent_true("out_of_stock_bool").alias("out_of_stock_rate")
+    rates = silver.groupBy("category").agg(rate)
     return rates.orderBy(F.desc("out_of_stock_rate"), "category")
 
 

@@ -22,6 +22,10 @@ SESSION_SETTINGS = {
 }
 
 
+class DataError(Exception):
+    """A job refuses to go on with the data as it is. Running it again will not help."""
+
+
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the library's settings, overridden by ``settings``."""
     merged = {**SESSION_SETTINGS, **(settings or {})}
@@ -73,7 +77,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, for wide rows that readers will prune or filter."""
+    """Like :func:`materialize`, but as Parquet, for wide rows that readers prune or filter."""
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     rows.write.parquet(path)

@@ -26,8 +26,7 @@ def ingest_files(
     Files with a bad header go to ``reports/skipped_landings`` instead.
     """
     uploads = packed_uploads(files, encoding)
-    timed = with_crawl_time(accepted_listings(uploads))
-    records = as_bronze(timed, timed["upload_date"], "file_id")
+    records = as_bronze(with_crawl_time(accepted_listings(uploads)), "file_id", rules=lake.rules)
     landed, skipped = lake.path("bronze", "landed"), lake.path("reports", "skipped_landings")
     return [
         append_to(records, landed, lake.checkpoint("landed"), every, BY_LOAD),

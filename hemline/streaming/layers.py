@@ -18,9 +18,11 @@ def latest_listings(lake: Lake) -> KeyedTable:
     return KeyedTable(lake.spark, lake.path("bronze", "latest"), schema.BRONZE, ("pid",))
 
 
-def track_latest_listings(lake: Lake, listings: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+def track_latest_listings(
+    lake: Lake, listings: DataFrame, every: str | None = None
+) -> list[StreamingQuery]:
     """Keep :func:`latest_listings` current. An older crawl that arrives later replaces nothing."""
-    latest = as_bronze(latest_records(listings), F.col("upload_date"))
+    latest = as_bronze(latest_records(listings), rules=lake.rules)
     return [upsert_into(latest, latest_listings(lake), lake.checkpoint("latest"), every)]
 
 
@@ -31,13 +33,14 @@ def live_mart(lake: Lake) -> KeyedTable:
 
 
 def refine_bronze(lake: Lake, bronze: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-    """Append arriving bronze rows, enriched, to ``silver/live``, and count them into :func:`live_mart`."""
+    """Append arriving rows, enriched, to ``silver/live``, and count them into :func:`live_mart`."""
     mart = BRAND_CATEGORY_SUMMARY
     batch_time = {"etl_updated_ts": F.current_timestamp()}
-    silver = enrich(bronze).withColumns(batch_time)
+    silver = enrich(bronze, rules=lake.rules).withColumns(batch_time)
     means = (F.avg(MEANS[name]).alias(name) for name in mart.measures if name in MEANS)
     summary = silver.groupBy(*mart.keys).agg(F.count("*").alias("total_products"), *means)
+    stamped = summary.withColumns(batch_time)
     return [
         append_to(silver, lake.path("silver", "live"), lake.checkpoint("silver"), every, BY_LOAD),
-        upsert_into(summary.withColumns(batch_time), live_mart(lake), lake.checkpoint("mart"), every),
+        upsert_into(stamped, live_mart(lake), lake.checkpoint("mart"), every),
     ]

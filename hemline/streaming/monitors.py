@@ -34,10 +34,12 @@ def hourly_quality(lake: Lake) -> KeyedTable:
     return KeyedTable(lake.spark, path, _HOURLY_QUALITY, ("hour_start",))
 
 
-def monitor_quality(lake: Lake, listings: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+def monitor_quality(
+    lake: Lake, listings: DataFrame, every: str | None = None
+) -> list[StreamingQuery]:
     """Keep :func:`hourly_quality` current, by the same rules that guard bronze."""
     hours = (
-        with_typed_cells(with_crawl_time(listings))
+        with_typed_cells(with_crawl_time(listings), lake.rules)
         .groupBy(utc_hour("crawled_ts").alias("hour_start"))
         .agg(*BRONZE_CHECKS.counts())
         .withColumn("passed", BRONZE_CHECKS.rules_kept())
@@ -58,7 +60,7 @@ def watch_prices(lake: Lake, listings: DataFrame, every: str | None = None) -> l
     """
     seen = F.struct("crawled_ts", "selling_price_num")
     offers = (
-        with_typed_cells(with_crawl_time(listings))
+        with_typed_cells(with_crawl_time(listings), lake.rules)
         .select("pid", computed_once(seen).alias("seen"))
         .select("pid", "seen.*")
         .where("pid IS NOT NULL AND crawled_ts IS NOT NULL AND selling_price_num > 0")

@@ -18,7 +18,9 @@ _STATE_ON_DISK = {
 }
 
 
-def _start(rows: DataFrame, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def _start(
+    rows: DataFrame, writer: DataStreamWriter, checkpoint: str, every: str | None
+) -> StreamingQuery:
     timing = {"processingTime": every} if every else {"availableNow": True}
     with session_settings(rows.sparkSession, _STATE_ON_DISK):
         return writer.trigger(**timing).option("checkpointLocation", checkpoint).start()
@@ -55,7 +57,8 @@ def upsert_into(
         else:
             table.upsert(changed, batch_number, remove_if)
 
-    return _start(totals, totals.writeStream.outputMode("update").foreachBatch(store), checkpoint, every)
+    writer = totals.writeStream.outputMode("update").foreachBatch(store)
+    return _start(totals, writer, checkpoint, every)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -30,7 +30,9 @@ def parquet_stream(
     return _reader(spark, files_per_batch).schema(columns).parquet(path)
 
 
-def landing_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def landing_stream(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The files that land in a folder, one row each, in the form of a table of files."""
     reader = _reader(spark, files_per_batch).option("recursiveFileLookup", "true")
     return as_packed(reader.load(folder, "binaryFile", _BINARY_FILE))

@@ -33,13 +33,31 @@ ODD_CELLS = {
         "\x00\x1f\x85\ufffd",
         "#1, !!!",
     ],
-    "brand": ["Acme", " acme ", "ACME\t", "Acme\xa0", "Élite", "élites", "Elite", "lite", "  ", "&"],
+    "brand": [
+        "Acme",
+        " acme ",
+        "ACME\t",
+        "Acme\xa0",
+        "Élite",
+        "élites",
+        "Elite",
+        "lite",
+        "  ",
+        "&",
+    ],
     "category": ["Tops", "tops ", "TOPS", "Bags, Cases", "Élan"],
     "sub_category": ["Tees", " tees", "Totes"],
     "actual_price": _PRICES,
     "selling_price": [*_PRICES, "1000", "800", "801"],
     "description": ['Say "hi", then\nleave', "back\\slash\\", "a\r\nb", "lone\rreturn", '"', " "],
-    "discount": ["57% off", "57 % OFF", "Up to 57.5% off", "Save 200", "Buy 2: 5% off, 9% more", "%"],
+    "discount": [
+        "57% off",
+        "57 % OFF",
+        "Up to 57.5% off",
+        "Save 200",
+        "Buy 2: 5% off, 9% more",
+        "%",
+    ],
     "average_rating": ["3.9", "4", "5", "3.9/5", "3,9", "7.5", "New"],
     "out_of_stock": ["True", "false", "1", "Y", " true ", "sold out"],
     "seller": ["Depot", "depot ", "Mart", "Outlet"],
@@ -204,7 +222,11 @@ def odd_files() -> list[bytes]:
         return csv_bytes(_odd_records(chance, 25), header, **style)
 
     plain = file()
-    extras = "pid,Row No,ship.weight,Sponsored,huge,\nA,1,1.5,true,1234567890123456789,\nB,-2,3,FALSE,1,x"
+    extras = (
+        "pid,Row No,ship.weight,Sponsored,huge,\n"
+        "A,1,1.5,true,1234567890123456789,\n"
+        "B,-2,3,FALSE,1,x"
+    )
     return [
         plain,
         plain,

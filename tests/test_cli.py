@@ -13,13 +13,19 @@ LAKE = "--processed {home}/lake"
 RAW = "--raw {home}/landing"
 OUTPUT = "--output {scratch}/out"
 FRESH_LAKE = "--processed {scratch}/out"
+STREAM = f"stream {FRESH_LAKE} --job"
+FRESH_LOAD = "out/bronze/listings/ingestion_date=*/*.parquet"
 
 # A command line, and either a file that it must make or a text that it must print.
 COMMAND_LINES = {
-    f"raw-to-bronze {FRESH_LAKE} {RAW} --encoding detect": "out/bronze/listings/ingestion_date=*/*.parquet",
-    f"raw-to-bronze {FRESH_LAKE} --raw {{data}}/raw_files.parquet --raw-format packed": "out/bronze/*/*/*",
+    f"raw-to-bronze {FRESH_LAKE} {RAW} --encoding detect": FRESH_LOAD,
+    f"raw-to-bronze {FRESH_LAKE} --raw {{data}}/raw_files.parquet --raw-format packed": FRESH_LOAD,
+    f"raw-to-bronze {FRESH_LAKE} {RAW} --rules strict_numbers drop_keyless": FRESH_LOAD,
+    f"workflow {FRESH_LAKE} {RAW} --incremental": "out/gold/brand_summary/*.parquet",
+    f"bronze-to-silver {LAKE} --only 2024-03-02": "lake/silver/listings/*03-01/*.parquet",
     f"bronze-to-silver {LAKE}": "lake/silver/listings/*/*.parquet",
     f"silver-to-gold {LAKE}": "lake/gold/category_summary/*.parquet",
+    f"curate {LAKE} --mart current": "lake/gold/snapshot_brand_summary/*.parquet",
     f"quality-history {LAKE} --results {{scratch}}/out": "last_passing_date",
     f"quarantine-rows {LAKE} --results {{scratch}}/out": "out/clean/*.parquet",
     f"backfill {FRESH_LAKE} {RAW}": "out/reports/skipped_files/backfill/*.parquet",
@@ -40,10 +46,13 @@ COMMAND_LINES = {
     f"recode {RAW} {OUTPUT}": "out/listings/*.csv",
     f"sanitize {RAW} {OUTPUT}": "out/listings/*.parquet",
     f"growth {LAKE} {RAW}": "total_distinct",
-    f"stream {FRESH_LAKE} --job csv-ingest --source {{home}}/landing": "out/bronze/landed/*/*.parquet",
-    f"stream {FRESH_LAKE} --job bronze-to-gold --source {{home}}/lake/bronze/listings": "out/gold/*/*/*",
+    f"{STREAM} csv-ingest --source {{home}}/landing": "out/bronze/landed/*/*.parquet",
+    f"{STREAM} bronze-to-gold --source {{home}}/lake/bronze/listings": "out/gold/*/*/*",
     **{f"report {LAKE} --name {name} {OUTPUT}": "out/*.parquet" for name in commands.REPORTS},
-    **{f"audit-raw {RAW} --audit {name} {OUTPUT}": "out/*.parquet" for name in commands.RAW_AUDITS},
+    **{
+        f"audit-raw {RAW} --audit {name} {OUTPUT}": "out/*.parquet"
+        for name in [*commands.RAW_AUDITS, *commands.FILE_AUDITS]
+    },
 }
 
 
@@ -59,7 +68,8 @@ def home(spark, tmp_path_factory) -> Path:
     for number, content in enumerate(odd_files()):
         (folder / "landing" / f"{number}.csv").write_bytes(content)
     for run_date in ("2024-03-01", "2024-03-02"):
-        assert run(f"workflow {LAKE} {RAW} --run-date {run_date} --database daily", home=folder) == 0
+        line = f"workflow {LAKE} {RAW} --run-date {run_date} --database daily"
+        assert run(line, home=folder) == 0
     return folder
 
 
@@ -76,3 +86,24 @@ def test_a_failed_gate_is_an_exit_status_and_one_line(home, tmp_path, capsys):
     assert run(f"quality-gate {LAKE} --results {tmp_path} --min-rows 500", home=home) == 1
     assert "hemline: bronze failed row_count_min_500" in capsys.readouterr().err
     assert list(tmp_path.glob("report/part-*")) and list(tmp_path.glob("metrics/*.parquet"))
+
+
+def test_further_checks_can_be_given(home, tmp_path, capsys):
+    check = "--reject untitled 'title IS NULL'"
+    assert run(f"quality-gate {LAKE} --results {tmp_path} {check}", home=home) == 1
+    assert "untitled (observed" in capsys.readouterr().err
+
+
+def test_a_model_is_applied_only_once_it_is_trained(home, capsys):
+    assert run(f"predict {LAKE} --model stock_out", home=home) == 1
+    assert "no stock_out model has been trained" in capsys.readouterr().err
+    for command, column in {"train": "naive_error", "predict": "next_out_of_stock"}.items():
+        assert run(f"{command} {LAKE} --model stock_out", home=home) == 0
+        assert column in capsys.readouterr().out
+
+
+def test_a_report_never_overwrites_a_folder(home, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        run(f"report {LAKE} --name out_of_stock_rate --output {tmp_path}", home=home)
+    assert (tmp_path / "notes.txt").read_text() == "mine"

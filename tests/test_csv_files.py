@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from hemline.catalog.queries import discover_raw_schema
 from hemline.functions import csv_syntax, encodings
 from hemline.ingest import queries
+from hemline.ingest.deliveries import repeated_files
 from hemline.ingest.quarantine import quarantine_records
 from hemline.ingest.raw import RawSource
 from hemline.ingest.recode import recode_to_utf8
-from hemline.jobs.queries import raw_to_bronze
+from hemline.jobs.queries import raw_to_bronze, recoded_folder_to_bronze
 from hemline.operators.columns import ColumnError
 from hemline.runtime import session_settings
 from hemline.schema import BRONZE, REQUIRED_COLUMNS, TEXT_COLUMNS
@@ -35,17 +36,32 @@ def parsed_files(data_dir):
     return [(file, *header_and_rows(file["content"])) for file in read_table(data_dir, "raw_files")]
 
 
+def is_loadable(header):
+    return len(set(header)) == len(header) and set(header) >= set(REQUIRED_COLUMNS)
+
+
+def typed(record):
+    for name in ("actual_price", "selling_price", "average_rating"):
+        record[f"{name}_num"] = number(record[name])
+    stock = record["out_of_stock"]
+    record["out_of_stock_bool"] = stock and stock.lower() in {"true", "1", "yes", "y"}
+    return {**record, "crawled_ts": instant(record["crawled_at"])}
+
+
 def loadable_records(data_dir):
     """Each record of the files that bronze accepts, with its typed cells and its file."""
     for file, header, rows in parsed_files(data_dir):
-        if len(set(header)) == len(header) and set(header) >= set(REQUIRED_COLUMNS):
-            for row in rows:
-                record = bind(header, row, TEXT_COLUMNS)
-                for name in ("actual_price", "selling_price", "average_rating"):
-                    record[f"{name}_num"] = number(record[name])
-                stock = record["out_of_stock"]
-                record["out_of_stock_bool"] = stock and stock.lower() in {"true", "1", "yes", "y"}
-                yield {**record, "crawled_ts": instant(record["crawled_at"])}, file
+        if is_loadable(header):
+            yield from ((typed(bind(header, row, TEXT_COLUMNS)), file) for row in rows)
+
+
+def bronze_load(records):
+    def recency(record):
+        return [(record[name] is not None, record[name]) for name in ("crawled_ts", *TEXT_COLUMNS)]
+
+    latest = {record["pid"]: record for record in sorted(records, key=recency)}
+    dated = ({**record, "ingestion_date": handmade.day(11)} for record in latest.values())
+    return [[record[name] for name in BRONZE.names] for record in dated]
 
 
 def random_files(count, length=400):
@@ -136,14 +152,47 @@ def test_a_folder_of_small_large_and_compressed_files_reads_like_the_table(
 
 
 def test_raw_to_bronze(spark, data_dir):
-    def recency(record):
-        return [(record[name] is not None, record[name]) for name in ("crawled_ts", *TEXT_COLUMNS)]
-
-    oldest_first = sorted((record for record, _ in loadable_records(data_dir)), key=recency)
-    latest = {record["pid"]: {**record, "ingestion_date": handmade.day(11)} for record in oldest_first}
     bronze = raw_to_bronze(spark, data_dir)
     assert bronze.schema == BRONZE
-    assert_same_rows(bronze, [[record[name] for name in BRONZE.names] for record in latest.values()])
+    assert_same_rows(bronze, bronze_load(record for record, _ in loadable_records(data_dir)))
+
+
+def test_recoded_folder_to_bronze(spark, data_dir):
+    expected = bronze_load(map(typed, recoded_records(data_dir, TEXT_COLUMNS)))
+    assert_same_rows(recoded_folder_to_bronze(spark, data_dir), expected)
+
+
+def test_header_layout_history(spark, data_dir):
+    days = defaultdict(list)
+    for file, header, _ in parsed_files(data_dir):
+        days[tuple(header)].append(file["uploaded_at"].date())
+    expected = [
+        (",".join(header), is_loadable(header), len(seen), min(seen), max(seen))
+        for header, seen in days.items()
+    ]
+    assert_same_rows(queries.header_layout_history(spark, data_dir), expected)
+
+
+def test_repeated_upload_audit(spark, data_dir):
+    copies = defaultdict(list)
+    for file, header, _ in parsed_files(data_dir):
+        if header:
+            text = file["content"].removeprefix(b"\xef\xbb\xbf")
+            copies[text].append((file["uploaded_at"], file["file_id"], file["file_name"]))
+    expected = [
+        (file_id, name, uploaded_at, min(files)[-1], len(files))
+        for files in copies.values()
+        for uploaded_at, file_id, name in sorted(files)[1:]
+    ]
+    assert_same_rows(queries.repeated_upload_audit(spark, data_dir), expected)
+
+
+def test_sliced_files_repeat_only_if_every_slice_does_and_in_order(spark):
+    head, one, other = (line * csv_syntax.RECORDS_PER_SLICE for line in (b"pid\n", b"A\n", b"B\n"))
+    contents = [head + one + other, head + other + one, head + one + one, head, head + one + other]
+    uploads = packed_uploads(packed_frame(spark, handmade.packed(contents)), whole_slice_bytes=0)
+    repeats = repeated_files(uploads).select("file_name", "original_name")
+    assert repeats.collect() == [("upload-4.csv", "upload-0.csv")]
 
 
 def test_stream_csv_ingest(spark, data_dir):
@@ -160,7 +209,8 @@ def test_validate_csv_headers(spark, data_dir):
     for file, header, _ in parsed_files(data_dir):
         missing = set(REQUIRED_COLUMNS) - set(header)
         repeated = {name for name in header if header.count(name) > 1}
-        lists = [",".join(sorted(names)) for names in (missing, set(header) - set(TEXT_COLUMNS), repeated)]
+        unknown = set(header) - set(TEXT_COLUMNS)
+        lists = [",".join(sorted(names)) for names in (missing, unknown, repeated)]
         expected.append((file["file_id"], len(header), *lists, not missing and not repeated))
     assert_same_rows(queries.validate_csv_headers(spark, data_dir), expected)
 
@@ -192,7 +242,8 @@ def test_read_mixed_encoding_csv(spark, data_dir):
         is_utf8 = file["content"].decode("utf-8", "ignore").encode() == file["content"]
         encoding = "UTF-8" if is_utf8 else "ISO-8859-1"
         header, rows = header_and_rows(file["content"], encoding)
-        expected += [(file["file_id"], encoding, *bind(header, row, names).values()) for row in rows]
+        for row in rows:
+            expected.append((file["file_id"], encoding, *bind(header, row, names).values()))
     assert_same_rows(queries.read_mixed_encoding_csv(spark, data_dir), expected)
 
 
@@ -204,7 +255,8 @@ def recoded_records(data_dir, names):
 
 
 def test_recode_csv_to_utf8(spark, data_dir):
-    assert_same_rows(queries.recode_csv_to_utf8(spark, data_dir), recoded_records(data_dir, TEXT_COLUMNS))
+    expected = recoded_records(data_dir, TEXT_COLUMNS)
+    assert_same_rows(queries.recode_csv_to_utf8(spark, data_dir), expected)
 
 
 def test_recoded_files_are_standard_csv_with_all_columns(spark, odd_dir, tmp_path):
@@ -239,7 +291,8 @@ def test_discover_raw_schema(spark, data_dir):
 
 def test_uniform_csv_is_normalised_and_refuses_a_stray_header(spark, tmp_path):
     header = [" PID ", *REQUIRED_COLUMNS[1:], "Brand", "unknown"]
-    (tmp_path / "a.csv").write_bytes(handmade.csv_bytes([handmade.listing("A", brand=" Café ")], header))
+    padded = handmade.listing("A", brand=" Café ")
+    (tmp_path / "a.csv").write_bytes(handmade.csv_bytes([padded], header))
     source = RawSource(str(tmp_path), "uniform-csv")
     listings = source.read(spark).listings
     assert listings.columns == [*TEXT_COLUMNS, "upload_date"]
@@ -250,6 +303,7 @@ def test_uniform_csv_is_normalised_and_refuses_a_stray_header(spark, tmp_path):
 
 
 def test_a_table_without_a_required_column_is_refused(spark, tmp_path):
-    handmade.raw_frame(spark, [handmade.listing("A")]).drop("crawled_at").write.parquet(f"{tmp_path}/raw")
+    incomplete = handmade.raw_frame(spark, [handmade.listing("A")]).drop("crawled_at")
+    incomplete.write.parquet(f"{tmp_path}/raw")
     with pytest.raises(ColumnError, match="crawled_at"):
         RawSource(f"{tmp_path}/raw", "table").read(spark)

@@ -29,10 +29,13 @@ def test_full_sketches_are_close_and_ignore_repeats(spark, tmp_path):
     listings = spark.range(300_000).selectExpr(
         "string(id % 200000) AS pid", "date_add(DATE '2024-03-01', int(id / 100000)) AS upload_date"
     )
-    once, repeated = (
-        catalogue_growth(store_daily_sketches(rows, f"{tmp_path}/{name}", ["pid"])).drop("filled_rows")
-        for name, rows in {"once": listings, "repeated": listings.union(listings).repartition(5)}.items()
-    )
+
+    def growth(rows, name):
+        stored = store_daily_sketches(rows, f"{tmp_path}/{name}", ["pid"])
+        return catalogue_growth(stored).drop("filled_rows")
+
+    once = growth(listings, "once")
+    repeated = growth(listings.union(listings).repartition(5), "repeated")
     assert_same_rows(repeated, once)
     estimates = [row.total_distinct for row in sorted(once.collect())]
     assert estimates == pytest.approx([100_000, 200_000, 200_000], rel=0.05)
@@ -51,7 +54,8 @@ def test_price_percentiles(spark, data_dir):
         if row["selling_price_num"] is not None:
             groups[norm(row["category"])].append(row["selling_price_num"])
     found = queries.approx_price_percentiles(spark, data_dir).collect()
-    wanted = [(name, pct, len(prices)) for name, prices in groups.items() for pct in (10, 25, 50, 75, 90, 99)]
+    points = (10, 25, 50, 75, 90, 99)
+    wanted = [(name, pct, len(prices)) for name, prices in groups.items() for pct in points]
     assert_same_rows([row[:3] for row in found], wanted)
     for category, pct, count, price in found:
         assert price in groups[category]
@@ -70,11 +74,13 @@ def exact_dominant_values(data_dir):
 
 
 def test_dominant_values(spark, data_dir):
-    assert_same_rows(queries.approx_dominant_values(spark, data_dir), exact_dominant_values(data_dir))
+    expected = exact_dominant_values(data_dir)
+    assert_same_rows(queries.approx_dominant_values(spark, data_dir), expected)
 
 
 def test_a_value_at_the_threshold_is_found_among_many_rare_ones(spark, tmp_path):
     pids = ["just enough"] * 200 + ["not quite"] * 199 + [f"rare {n}" for n in range(19_601)]
     random.Random(9).shuffle(pids)
     data_dir = write_tables(tmp_path, raw_listings=[listing(pid, brand=None) for pid in pids])
-    assert_same_rows(queries.approx_dominant_values(spark, data_dir), [("pid", "just enough", 200, 20_000)])
+    expected = [("pid", "just enough", 200, 20_000)]
+    assert_same_rows(queries.approx_dominant_values(spark, data_dir), expected)

@@ -68,15 +68,18 @@ EXPECTED = {
         **dict.fromkeys(["10/02/2021, 20:11:60", "10/02/0000, 20:11:51", "10/02/2021, 20:11:51\n"]),
         **dict.fromkeys(["nope", None]),
     },
-    crawl_day: {"10/02/2021, 23:59:59": date(2021, 2, 10), "31/12/1969, 23:00:00": date(1969, 12, 31)},
+    crawl_day: {
+        "10/02/2021, 23:59:59": date(2021, 2, 10),
+        "31/12/1969, 23:00:00": date(1969, 12, 31),
+    },
     crawl_hour: {"10/02/2021, 23:45:00": utc(2021, 2, 10, 23), None: None},
     text.norm_key: {"  ÉLITE ": "élite", "\tAcme \xa0": "\tacme \xa0", " ": "", None: None},
     fully_trimmed_key: {"\tAc me \xa0": "ac me", " \n": ""},
-    text.match_key: {" Élite & Co.​ 2": "éliteco2", "&": ""},
+    text.match_key: {" Élite & Co.\u200b 2": "éliteco2", "&": ""},
     text.words: {"Tee, TEE for Men's 2": ["tee", "for", "men", "s", "2"], "!": [], None: []},
     text.is_blank: {None: True, "": True, "  ": True, "\t": False, "a": False},
     text.strip_invisible: {
-        "a\x00b​c﻿�\td\né\x85": "abc\td\né",
+        "a\x00b\u200bc\ufeff\ufffd\td\né\x85": "abc\td\né",
         " \xa0\r\U0001f9f5": " \xa0\r\U0001f9f5",
         "\x7f": "",
         None: None,

@@ -4,6 +4,7 @@ import logging
 import math
 from collections import Counter
 from dataclasses import replace
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,7 @@ from hemline.jobs.upsert import current_silver, merge_uploads
 from hemline.jobs.workflow import run_workflow
 from hemline.lake import Lake, lake_over
 from hemline.plans import bronze, gold, silver
+from hemline.plans.rules import Rules
 from hemline.quality.checks import BRONZE_CHECKS
 from hemline.quality.gate import QualityGateError
 from hemline.sources.keyed_table import KeyedTable
@@ -54,7 +56,8 @@ def test_a_load_replaces_only_its_own_date(lake, tmp_path):
     first_files = data_files(lake.bronze)
     layers.load_bronze(lake, landing(tmp_path / "raw", listing("A"), listing("C")), day(2))
     for _ in range(2):
-        stored = layers.load_bronze(lake, landing(tmp_path / "raw", listing("D"), listing("D")), day(2))
+        raw = landing(tmp_path / "raw", listing("D"), listing("D"))
+        stored = layers.load_bronze(lake, raw, day(2))
         assert keys(stored) == [("A", 1), ("B", 1), ("D", 2)]
     assert first_files.items() <= data_files(lake.bronze).items()
     assert keys(lake.read_bronze(first_day=day(2))) == [("D", 2)]
@@ -63,22 +66,41 @@ def test_a_load_replaces_only_its_own_date(lake, tmp_path):
 
 def test_skipped_files_are_reported(lake, tmp_path):
     raw = landing(tmp_path / "raw", listing("A"))
-    (tmp_path / "raw" / "bad.csv").write_bytes(csv_bytes([listing("B")], schema.REQUIRED_COLUMNS[:-1]))
+    incomplete = csv_bytes([listing("B")], schema.REQUIRED_COLUMNS[:-1])
+    (tmp_path / "raw" / "bad.csv").write_bytes(incomplete)
     assert keys(layers.load_bronze(lake, raw, day(1))) == [("A", 1)]
-    [skipped] = lake.spark.read.parquet(lake.path("reports", "skipped_files", "2024-03-01")).collect()
+    report = lake.path("reports", "skipped_files", "2024-03-01")
+    [skipped] = lake.spark.read.parquet(report).collect()
     assert skipped.file_name.endswith("/bad.csv") and skipped.missing_required == "crawled_at"
 
 
 def test_a_load_may_keep_any_record_of_a_product(spark):
-    listings = raw_frame(spark, [listing("A", seller="x"), listing("A"), listing(None), listing(None)])
-    load = bronze.single_load(listings, day(1), most_recent=False)
+    listings = [listing("A", seller="x"), listing("A"), listing(None), listing(None)]
+    load = bronze.single_load(raw_frame(spark, listings), day(1), Rules(any_record=True))
     assert_same_rows(load.select("pid"), [("A",), (None,)])
 
 
+def test_a_lake_can_choose_stricter_rules(lake, tmp_path):
+    details = '[{"Fit": "Slim"}, {"Care": "Cold"}]'
+    odd = listing("A", selling_price="Rs. 799", product_details=details)
+    outcomes = {
+        Rules(): [("A", 0.799, [("Fit", "Slim")]), (None, 800.0, None)],
+        Rules(drop_keyless=True, strict_numbers=True, merge_details=True): [
+            ("A", 799.0, [("Fit", "Slim"), ("Care", "Cold")])
+        ],
+    }
+    for rules, expected in outcomes.items():
+        raw = landing(tmp_path / "raw", odd, listing(None))
+        run_workflow(replace(lake, rules=rules), raw, day(1))
+        stored = lake.read_silver().select("pid", "selling_price_num", "details_map")
+        assert_same_rows(stored, expected)
+
+
 def test_a_load_that_fails_leaves_bronze_as_it_was(lake):
     layers.import_bronze(lake, bronze_frame(lake.spark, [loaded("OLD", 1)]))
+    doomed = failing_midway(bronze_frame(lake.spark, [loaded("A", 1), loaded("B", 1)]))
     with pytest.raises(Exception, match="task lost"):
-        layers.import_bronze(lake, failing_midway(bronze_frame(lake.spark, [loaded("A", 1), loaded("B", 1)])))
+        layers.import_bronze(lake, doomed)
     assert keys(lake.read_bronze()) == [("OLD", 1)]
 
 
@@ -102,7 +124,8 @@ def test_silver_and_gold_are_replaced_in_full(spark, lake, odd_dir, caplog):
     earlier = Lake(spark, lake.root, f"{odd_dir}/bronze_listings.parquet")
     layers.build_silver(earlier)
     layers.build_gold(earlier)
-    layers.import_bronze(lake, bronze_frame(spark, [loaded("A", 20, product_details='{"Fit": "Slim"}')]))
+    only_row = loaded("A", 20, product_details='{"Fit": "Slim"}')
+    layers.import_bronze(lake, bronze_frame(spark, [only_row]))
     with caplog.at_level(logging.INFO, "hemline"):
         layers.build_silver(lake, RUN_TS)
         layers.build_gold(lake, RUN_TS)
@@ -117,24 +140,32 @@ def test_silver_and_gold_are_replaced_in_full(spark, lake, odd_dir, caplog):
 
 
 def all_layers(lake):
-    return [records(rows) for rows in (lake.read_bronze(), lake.read_silver(), *map(lake.read_mart, gold.MARTS))]
+    stored = [lake.read_bronze(), lake.read_silver(), *map(lake.read_mart, gold.MARTS)]
+    return [records(rows) for rows in stored]
 
 
 @pytest.mark.parametrize(
     ("stage", "module", "step"),
     [("bronze", bronze, "single_load"), ("silver", silver, "enrich"), ("gold", gold, "subtotals")],
 )
-def test_a_stopped_workflow_harms_no_layer_and_can_be_restarted(lake, tmp_path, monkeypatch, stage, module, step):
+def test_a_stopped_workflow_harms_no_layer_and_can_be_restarted(
+    lake, tmp_path, monkeypatch, stage, module, step
+):
     undisturbed = Lake(lake.spark, str(tmp_path / "undisturbed"))
-    first, second = landing(tmp_path / "1", listing("A")), landing(tmp_path / "2", listing("A"), listing("B"))
+    first = landing(tmp_path / "1", listing("A"))
+    second = landing(tmp_path / "2", listing("A"), listing("B"))
     for target, raw, on in [(undisturbed, first, 1), (undisturbed, second, 2), (lake, first, 1)]:
         run_workflow(target, raw, day(on), run_ts=RUN_TS)
     later_layers = {"bronze": ["silver", "gold"], "silver": ["gold"], "gold": []}[stage]
     before = [data_files(lake.path(layer)) for layer in later_layers]
 
     healthy = getattr(module, step)
+
+    def doomed(rows, *rest):
+        return healthy(failing_midway(rows).dropna(subset="pid"), *rest)
+
     with monkeypatch.context() as patch, pytest.raises(Exception, match="task lost"):
-        patch.setattr(module, step, lambda rows, *rest, **named: healthy(failing_midway(rows).dropna(subset="pid"), *rest, **named))
+        patch.setattr(module, step, doomed)
         run_workflow(lake, second, day(2), run_ts=RUN_TS)
     assert [data_files(lake.path(layer)) for layer in later_layers] == before
 
@@ -143,9 +174,34 @@ def test_a_stopped_workflow_harms_no_layer_and_can_be_restarted(lake, tmp_path,
         assert_same_rows(restarted, expected)
 
 
+def test_incremental_runs_equal_full_ones_and_leave_earlier_loads_alone(lake, tmp_path):
+    rebuilt = Lake(lake.spark, str(tmp_path / "rebuilt"))
+    deliveries = [
+        (1, [listing("A"), listing(None, brand=None)]),
+        (2, [listing("A", brand="Gone"), listing("B")]),
+        (2, [listing("A", selling_price="300"), listing("C", category="Bags")]),
+    ]
+    first_files = {}
+    for on, listings in deliveries:
+        raw = landing(tmp_path / "raw", *listings)
+        run_workflow(rebuilt, raw, day(on), run_ts=RUN_TS)
+        gate = {"results_dir": f"{tmp_path}/results", "suite": SMALL_LOADS} if on > 1 else {}
+        run_workflow(lake, raw, day(on), run_ts=RUN_TS, incremental=True, **gate)
+        first_files = first_files or data_files(lake.silver) | data_files(lake.load_totals)
+    assert first_files.items() <= data_files(lake.root).items()
+    for brought_forward, expected in zip(all_layers(lake), all_layers(rebuilt)):
+        assert_same_rows(brought_forward, expected)
+
+
+def test_incremental_daily_workflow(spark, data_dir):
+    expected = queries.raw_to_gold_workflow(spark, data_dir)
+    assert_same_rows(queries.incremental_daily_workflow(spark, data_dir), expected)
+
+
 def test_a_gated_workflow_stops_after_bronze(lake, tmp_path):
+    raw = landing(tmp_path / "raw", listing("A"))
     with pytest.raises(QualityGateError, match="row_count_min_100"):
-        run_workflow(lake, landing(tmp_path / "raw", listing("A")), day(1), results_dir=f"{tmp_path}/results")
+        run_workflow(lake, raw, day(1), results_dir=f"{tmp_path}/results")
     assert Path(lake.bronze).exists() and not Path(lake.silver).exists()
 
 
@@ -156,7 +212,7 @@ def test_only_passing_days_are_promoted_and_only_once(lake, tmp_path):
     for _ in range(2):
         batch = batch_of(lake.spark, *good, *bad, *short)
         verdicts = daily.promote_passing_days(lake, batch, str(tmp_path / "results"), SMALL_LOADS)
-        expected = [(day(4), "PASS", 2), (day(5), "FAIL", 0), (day(6), "FAIL", 0), (day(7), "PASS", 2)]
+        expected = [(day(on), "PASS", 2) for on in (4, 7)] + [(day(on), "FAIL", 0) for on in (5, 6)]
         assert_same_rows(verdicts.select("upload_date", "status", "silver_rows"), expected)
         assert lake.read_bronze().count() == 7
         assert lake.read_mart(gold.BRAND_SUMMARY).first().total_products == 4
@@ -194,20 +250,25 @@ def test_merging_twice_or_stopping_midway_changes_nothing(lake):
     stored = [loaded(pid, 1, crawled_ts=utc(2024, 3, 1, 10)) for pid in "AB"]
     layers.import_bronze(lake, bronze_frame(lake.spark, stored))
     later = {"crawled_at": "02/03/2024, 10:00:00", "selling_price": "500", "brand": " NEW "}
-    uploads = raw_frame(lake.spark, [listing("A", **later), listing("B", brand="Stale"), listing("C")])
+    listings = [listing("A", **later), listing("B", brand="Stale"), listing("C")]
+    uploads = raw_frame(lake.spark, listings)
     merged = records(merge_uploads(lake, uploads))
-    shown = [(row["pid"], row["merge_action"], row["brand_norm"], row["discount_ratio"]) for row in merged]
-    assert_same_rows(shown, [("A", "updated", "new", 0.5), ("B", None, "acme", 0.2), ("C", "inserted", "acme", 0.2)])
+    assert_same_rows(
+        map(itemgetter("pid", "merge_action", "brand_norm", "discount_ratio"), merged),
+        [("A", "updated", "new", 0.5), ("B", None, "acme", 0.2), ("C", "inserted", "acme", 0.2)],
+    )
+    doomed = failing_midway(raw_frame(lake.spark, [listing("B", **later), listing("D")]))
     with pytest.raises(Exception, match="task lost"):
-        merge_uploads(lake, failing_midway(raw_frame(lake.spark, [listing("B", **later), listing("D")])))
+        merge_uploads(lake, doomed)
     assert_same_rows(current_silver(lake).read(), merged)
     assert_same_rows(merge_uploads(lake, uploads), merged)
 
 
 def rebuilt_summary(lake, as_of):
     loads = silver.enrich(lake.read_bronze(last_day=as_of))
-    current = silver.current_products(loads, "brand_norm", "selling_price_num", "average_rating_num")
-    means = F.avg("selling_price_num"), F.avg("average_rating_num")
+    measured = ["selling_price_num", "average_rating_num"]
+    current = silver.current_products(loads, "brand_norm", *measured)
+    means = map(F.avg, measured)
     return current.groupBy("brand_norm").agg(F.count("*"), *means, F.max("ingestion_date"))
 
 
@@ -221,12 +282,14 @@ def test_a_summary_brought_forward_equals_a_rebuild_after_every_load(spark, odd_
     summary.apply_load(day(4))
     assert data_files(lake.root) == files
     for on in map(day, (2, 4, 9, 15)):
-        assert_same_rows(summary.read(on).drop("rows_added", "rows_retracted"), rebuilt_summary(lake, on))
+        brought_forward = summary.read(on).drop("rows_added", "rows_retracted")
+        assert_same_rows(brought_forward, rebuilt_summary(lake, on))
 
 
 @pytest.mark.parametrize("lost_write", ["upsert", "replace"])
 def test_a_half_applied_load_is_completed_and_empty_brands_go(lake, monkeypatch, lost_write):
-    rows = [loaded("A", 1, brand="Old"), loaded("B", 1), loaded("C", 2), loaded("A", 3), loaded("C", 3, brand="New")]
+    rows = [loaded("A", 1, brand="Old"), loaded("B", 1), loaded("C", 2)]
+    rows += [loaded("A", 3), loaded("C", 3, brand="New")]
     layers.import_bronze(lake, bronze_frame(lake.spark, rows))
     summary = CurrentBrandSummary(lake)
     summary.start(as_of=day(2))
@@ -241,15 +304,17 @@ def test_a_half_applied_load_is_completed_and_empty_brands_go(lake, monkeypatch,
 
 def assert_star_is_whole(flat, data_dir):
     names = ["brand", "category", "sub_category", "seller"]
+    facts = ["pid", "ingestion_date", "selling_price_num"]
     expected = [
-        (row["pid"], row["ingestion_date"], *(norm(row[name]) for name in names), row["selling_price_num"])
+        (*(row[name] for name in facts), *(norm(row[name]) for name in names))
         for row in read_table(data_dir, "bronze_listings")
     ]
-    assert_same_rows(flat.select("pid", "ingestion_date", *(f"{name}_norm" for name in names), "selling_price_num"), expected)
+    assert_same_rows(flat.select(*facts, *(f"{name}_norm" for name in names)), expected)
     rows = flat.collect()
     for dimension, columns in star.DIMENSIONS.items():
         pairs = {(row[f"{dimension}_key"], tuple(row[name] for name in columns)) for row in rows}
-        assert len(pairs) == len({key for key, _ in pairs} - {None}) == len({member for _, member in pairs})
+        distinct_keys = {key for key, _ in pairs} - {None}
+        assert len(pairs) == len(distinct_keys) == len({member for _, member in pairs})
 
 
 def test_gold_star_schema(spark, data_dir):
@@ -258,8 +323,13 @@ def test_gold_star_schema(spark, data_dir):
 
 def test_colliding_keys_are_drawn_again_and_broken_keys_are_caught(lake, odd_dir, monkeypatch):
     real_key = star.member_key
-    monkeypatch.setattr(star, "member_key", lambda names, salt: real_key(names, salt) % (2**62 if salt else 2))
+
+    def colliding_at_first(names, salt):
+        return real_key(names, salt) % (2**62 if salt else 2)
+
+    monkeypatch.setattr(star, "member_key", colliding_at_first)
     tables = star.build_star(lake, silver.enrich(bronze_listings(lake.spark, odd_dir)))
     assert_star_is_whole(star.flatten_star(tables), odd_dir)
+    incomplete = tables["dim_seller"].where("seller_norm IS NOT NULL")
     with pytest.raises(star.BrokenKeyError, match="seller_key"):
-        star.check_keys({**tables, "dim_seller": tables["dim_seller"].where("seller_norm IS NOT NULL")})
+        star.check_keys({**tables, "dim_seller": incomplete})

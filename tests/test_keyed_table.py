@@ -35,7 +35,8 @@ def test_updates_removals_and_snapshots(table):
         changes = {key: chance.randint(-2, 5) for key in chance.sample([None, "", *"abcd"], 3)}
         frame = table.spark.createDataFrame(list(changes.items()), COLUMNS)
         table.upsert(frame, version, remove_if=F.col("value") < 0)
-        history.append({key: value for key, value in {**history[-1], **changes}.items() if value >= 0})
+        merged = {**history[-1], **changes}
+        history.append({key: value for key, value in merged.items() if value >= 0})
         assert content(table) == history[-1]
     assert content(table, as_of=4) == history[5]
     assert Path(table.superseded_folders()[-1]).name == "000000000006-changes"
@@ -43,7 +44,8 @@ def test_updates_removals_and_snapshots(table):
 
 def test_an_unfinished_update_is_invisible_and_is_done_again(table):
     table.replace(rows(table, a=1), 0)
-    unfinished = rows(table, a=2, b=2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    unfinished = rows(table, a=2, b=2).write.option(marker, False)
     unfinished.parquet(f"{table.path}/000000000001-changes")
     assert content(table) == {"a": 1} and table.next_version() == 1
     table.upsert(rows(table, a=3), 1)

@@ -45,11 +45,13 @@ def test_aliases_equal_a_comparison_of_every_pair(spark):
 
 
 def test_a_photo_links_up_to_a_hundred_products(spark):
-    rows = [loaded(f"A{n:03}", 1, images="[https://x.example/a, https://x.example/a]") for n in range(100)]
+    twice = "[https://x.example/a, https://x.example/a]"
+    rows = [loaded(f"A{n:03}", 1, images=twice) for n in range(100)]
     rows += [loaded(f"B{n:03}", 1, images="['https://x.example/none']") for n in range(101)]
     rows += [loaded("MOVED", 1, images="https://x.example/a"), loaded("MOVED", 2)]
     sizes = Counter(row[1:] for row in image_groups(bronze_frame(spark, rows)).collect())
-    assert sizes == {("A000", 100): 100, ("MOVED", 1): 1, **{(f"B{n:03}", 1): 1 for n in range(101)}}
+    alone = {(f"B{n:03}", 1): 1 for n in range(101)}
+    assert sizes == {("A000", 100): 100, ("MOVED", 1): 1, **alone}
 
 
 def assert_good_rivals(found, rows, tolerance):
@@ -57,7 +59,8 @@ def assert_good_rivals(found, rows, tolerance):
     shelves = defaultdict(list)
     for row in rows:
         title = set(re.findall(r"[^\W_]+", (row["title"] or "").lower()))
-        if title and (row["selling_price_num"] or 0) > 0 and norm(row["brand"]) and norm(row["sub_category"]):
+        described = title and norm(row["brand"]) and norm(row["sub_category"])
+        if described and (row["selling_price_num"] or 0) > 0:
             shelves[norm(row["sub_category"])].append((row, title))
     rivals = defaultdict(dict)
     for shelf in shelves.values():
@@ -74,7 +77,8 @@ def assert_good_rivals(found, rows, tolerance):
 
 
 def test_comparable_product_prices(spark, data_dir):
-    assert_good_rivals(queries.comparable_product_prices(spark, data_dir), current_rows(data_dir), 0.1)
+    found = queries.comparable_product_prices(spark, data_dir)
+    assert_good_rivals(found, current_rows(data_dir), 0.1)
 
 
 @pytest.mark.parametrize("tolerance", [0.0, 0.1])
@@ -84,9 +88,11 @@ def test_rivals_among_short_and_long_titles(spark, tolerance):
     for number in range(400):
         brand = chance.choice(["big", "big", "big", "small", "tiny"])
         vocabulary = chance.choice([6, 14, 60])
-        title = [f"w{word}" for word in chance.sample(range(vocabulary), chance.randint(1, vocabulary * 2 // 3))]
+        length = chance.randint(1, vocabulary * 2 // 3)
+        title = [f"w{word}" for word in chance.sample(range(vocabulary), length)]
         title += chance.sample([brand, f"code{number}"], chance.randint(0, 2))
-        rows.append(loaded(f"P{number}", 1, brand=brand, title=" ".join(title), selling_price_num=1.0 + number))
+        cells = {"brand": brand, "title": " ".join(title), "selling_price_num": 1.0 + number}
+        rows.append(loaded(f"P{number}", 1, **cells))
     found = closest_rivals(enrich(bronze_frame(spark, rows)), tolerance=tolerance)
     assert_good_rivals(found, rows, tolerance)
 
@@ -97,7 +103,13 @@ def test_relistings_must_agree_on_all_that_both_state(spark):
 
     rows = [
         tee("A"),
-        tee("B", "[{'fit': ' SLIM'}, {'Care': 'Cold'}]", 1090.0, "COTTON TEE, na​vy", brand=" acme\t"),
+        tee(
+            "B",
+            "[{'fit': ' SLIM'}, {'Care': 'Cold'}]",
+            1090.0,
+            "COTTON TEE, na\u200bvy",
+            brand=" acme\t",
+        ),
         tee("b ", None, None, brand=None),
         tee("OTHER FIT", '{"Fit": "Boxy"}'),
         tee("OTHER PRICE", price=1500.0),
@@ -117,10 +129,13 @@ def test_relistings_must_agree_on_all_that_both_state(spark):
 
 def test_planted_relistings_are_found_and_decoys_are_not(spark, sample_dir):
     products = current_rows(sample_dir)
-    complete = [row for row in products if row["title"] and norm(row["brand"]) and row["actual_price_num"]]
+    complete = [
+        row for row in products if row["title"] and norm(row["brand"]) and row["actual_price_num"]
+    ]
     planted = []
     for row in complete:
-        restyled = {"title": row["title"].upper(), "actual_price_num": row["actual_price_num"] * 1.05}
+        dearer = row["actual_price_num"] * 1.05
+        restyled = {"title": row["title"].upper(), "actual_price_num": dearer}
         planted.append({**row, **restyled, "pid": f"copy of {row['pid']}"})
         planted.append({**row, "title": row["title"] + " XL", "pid": f"decoy of {row['pid']}"})
     found = relisted_articles(bronze_frame(spark, products + planted))
@@ -130,6 +145,29 @@ def test_planted_relistings_are_found_and_decoys_are_not(spark, sample_dir):
     assert not any(article[row["pid"]] == article[f"decoy of {row['pid']}"] for row in complete)
 
 
+def test_relistings_are_found_through_typos_garbling_and_sales_talk(spark):
+    def top(pid, title, brand="Elite Wear"):
+        return loaded(pid, 1, title=title, brand=brand)
+
+    # Made-up titles, some of them damaged on purpose.
+    usual = [top(f"P{number}", f"Striped Shirt AB100 {number}") for number in range(30)]
+    same = [
+        top("A", "Écru Striped Shirt AB100"),
+        top("TYPO", "Écru Stripd Shirt AB100"),
+        top("BRAND TYPO", "Écru Striped Shirt AB100", "Elitte Wear"),
+        top("GARBLED", "Ã\x89cru Striped Shirt AB100"),
+        top("SALES TALK", "NEW! Écru Striped Shirt AB100 (Sale)"),
+    ]
+    different = [
+        top("OTHER CODE", "Écru Striped Shirt AB101"),
+        top("REAL WORD", "Écru Striped Skirt AB100"),
+        top("REAL WORD TOO", "Plain Skirt", "Acme"),
+    ]
+    found = relisted_articles(bronze_frame(spark, usual + same + different))
+    articles = groups_of(found.select("pid", "article_pid").collect())
+    assert articles == {frozenset(row["pid"] for row in same)}
+
+
 def test_articles_partition_the_current_products(spark, data_dir):
     found = queries.match_relisted_products(spark, data_dir).collect()
     assert sorted(row.pid for row in found) == sorted(row["pid"] for row in current_rows(data_dir))
@@ -137,4 +175,5 @@ def test_articles_partition_the_current_products(spark, data_dir):
     for row in found:
         members[row.article_pid].append(row.pid)
     for row in found:
-        assert (row.article_pid, row.article_size) == (min(members[row.article_pid]), len(members[row.article_pid]))
+        pids = members[row.article_pid]
+        assert (row.article_pid, row.article_size) == (min(pids), len(pids))

@@ -3,18 +3,21 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hemline.jobs.layers import import_bronze
+from hemline.lake import lake_over
 from hemline.models import queries
 from hemline.models.baseline import price_baselines
 from hemline.models.features import held_out
 from hemline.models.premium import brand_premiums
-from hemline.models.selling_price import predict_prices
-from hemline.models.stock_out import predict_stock_outs
-from hemline.models.sub_category import predict_sub_categories
+from hemline.models.selling_price import SELLING_PRICE
+from hemline.models.stock_out import STOCK_OUT
+from hemline.models.sub_category import SUB_CATEGORY
 from hemline.plans.silver import enrich
 from hemline.sources.tables import bronze_listings
 from tests.compare import assert_same_rows, read_table
@@ -51,7 +54,9 @@ def test_clipping_goes_on_for_as_many_passes_as_it_takes(spark):
     chance = random.Random(8)
     groups = {
         "ladder": [100.0] * 14 + [100 * math.exp(0.01 * 3**step) for step in range(10)],
-        "heavy tails": [math.exp(chance.gauss(0, 1) / (0.02 + chance.random())) for _ in range(3000)],
+        "heavy tails": [
+            math.exp(chance.gauss(0, 1) / (0.02 + chance.random())) for _ in range(3000)
+        ],
         "single": [5.0],
     }
     rows = [
@@ -91,9 +96,10 @@ def test_premiums_are_the_same_when_solved_on_the_cluster(spark, odd_dir):
 def test_brand_segments(spark, data_dir):
     measures = defaultdict(list)
     for row in priced(current_rows(data_dir)):
-        selling, actual, rating = row["selling_price_num"], row["actual_price_num"], row["average_rating_num"]
-        if norm(row["brand"]) and selling <= (actual or 0) and rating is not None and 0 <= rating <= 5:
-            measures[norm(row["brand"])].append((math.log(selling), rating, (actual - selling) / actual))
+        selling, actual = row["selling_price_num"], row["actual_price_num"]
+        brand, rating = norm(row["brand"]), row["average_rating_num"]
+        if brand and selling <= (actual or 0) and rating is not None and 0 <= rating <= 5:
+            measures[brand].append((math.log(selling), rating, (actual - selling) / actual))
     segments = queries.brand_segments(spark, data_dir)
     expected = [(brand, *np.mean(values, axis=0).tolist()) for brand, values in measures.items()]
     assert_same_rows(segments.drop("segment"), expected)
@@ -111,7 +117,8 @@ def test_brand_segments(spark, data_dir):
 def test_predict_selling_price(spark, data_dir):
     predictions = queries.predict_selling_price(spark, data_dir)
     expected = [
-        (row["pid"], row["pid"][-1:].isdigit(), row["selling_price_num"]) for row in current_rows(data_dir)
+        (row["pid"], row["pid"][-1:].isdigit(), row["selling_price_num"])
+        for row in current_rows(data_dir)
     ]
     assert_same_rows(predictions.drop("predicted_price"), expected)
     products = predictions.toPandas()
@@ -120,7 +127,8 @@ def test_predict_selling_price(spark, data_dir):
     training, unseen = known[~known.held_out], known[known.held_out]
     if len(training) >= 400:
         error = np.log(unseen.predicted_price / unseen.selling_price_num).abs().mean()
-        baseline = np.log(training.selling_price_num.median() / unseen.selling_price_num).abs().mean()
+        median = training.selling_price_num.median()
+        baseline = np.log(median / unseen.selling_price_num).abs().mean()
         assert error <= 0.8 * baseline
 
 
@@ -160,13 +168,15 @@ def test_predict_stock_out(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("predict", "target", "falsified"),
-    [(predict_prices, "selling_price_num", 7.0), (predict_sub_categories, "sub_category", "wrong")],
+    ("model", "target", "falsified"),
+    [(SELLING_PRICE, "selling_price_num", 7.0), (SUB_CATEGORY, "sub_category", "wrong")],
 )
-def test_held_out_answers_influence_no_prediction(spark, sample_dir, predict, target, falsified):
+def test_held_out_answers_influence_no_prediction(spark, sample_dir, model, target, falsified):
     loads = bronze_listings(spark, sample_dir)
     tampered = loads.withColumn(target, F.when(held_out(), falsified).otherwise(F.col(target)))
-    honest, other = (result.select("pid", result.columns[-1]) for result in map(predict, [loads, tampered]))
+    honest, other = (
+        model.fit_and_predict(rows).select("pid", model.prediction) for rows in (loads, tampered)
+    )
     assert_same_rows(other, honest)
 
 
@@ -175,14 +185,51 @@ def test_stock_risk_ignores_the_future_of_held_out_products(spark, sample_dir):
     future = held_out() & F.expr("ingestion_date > DATE '2024-02-27'")
     tampered = loads.withColumn("out_of_stock_bool", F.col("out_of_stock_bool") != future)
     honest, other = (
-        predict_stock_outs(rows).where(~future).select("pid", "ingestion_date", "risk")
+        STOCK_OUT.fit_and_predict(rows).where(~future).select("pid", "ingestion_date", "risk")
         for rows in (loads, tampered)
     )
     assert_same_rows(other, honest)
 
 
 def test_models_cope_with_a_single_training_row(spark):
-    loads = bronze_frame(spark, [loaded("A", 1), loaded("A", 2), loaded("B1", 1, sub_category="Hats")])
-    assert_same_rows(predict_prices(loads).select("predicted_price"), [(800.0,)] * 2)
-    assert_same_rows(predict_sub_categories(loads).select("predicted_sub_category"), [("tees",)] * 2)
-    assert all(0 < row.risk < 0.5 for row in predict_stock_outs(loads).collect())
+    rows = [loaded("A", 1), loaded("A", 2), loaded("B1", 1, sub_category="Hats")]
+    prices, names, risks = (
+        model.fit_and_predict(bronze_frame(spark, rows)).select(model.prediction)
+        for model in (SELLING_PRICE, SUB_CATEGORY, STOCK_OUT)
+    )
+    assert_same_rows(prices, [(800.0,)] * 2)
+    assert_same_rows(names, [("tees",)] * 2)
+    assert all(0 < row.risk < 0.5 for row in risks.collect())
+
+
+@pytest.mark.parametrize("model", [SELLING_PRICE, SUB_CATEGORY, STOCK_OUT], ids=lambda m: m.name)
+def test_a_stored_model_predicts_like_a_fresh_one(spark, odd_dir, model):
+    lake = lake_over(spark, odd_dir)
+    model.train(lake)
+    assert_same_rows(model.apply(lake), model.fit_and_predict(lake.read_bronze()))
+
+
+def test_the_newest_finished_version_is_applied_to_later_loads(lake):
+    for on, name in {1: "tees", 2: "hats"}.items():
+        import_bronze(lake, bronze_frame(lake.spark, [loaded("A", on, sub_category=name)]))
+        SUB_CATEGORY.train(lake)
+    Path(lake.path("models", "sub_category", "stages", "9999-unfinished")).mkdir()
+    import_bronze(lake, bronze_frame(lake.spark, [loaded("B", 3, sub_category="totes")]))
+    predictions = SUB_CATEGORY.apply(lake).select("pid", "predicted_sub_category")
+    assert_same_rows(predictions, [("A", "hats"), ("B", "hats")])
+
+
+def test_a_model_is_measured_on_held_out_products_alone(lake):
+    prices = {"A": 100.0, "B": 100.0, "C1": 200.0, "C2": 50.0, "C3": None}
+    rows = [loaded(pid, 1, selling_price_num=price) for pid, price in prices.items()]
+    import_bronze(lake, bronze_frame(lake.spark, rows))
+    error = SELLING_PRICE.train(lake).drop("metric")
+    assert_same_rows(error, [("selling_price", 2, 2, math.log(2), math.log(2))])
+
+
+def test_model_error_report(spark, data_dir):
+    errors = queries.model_error_report(spark, data_dir).collect()
+    assert sorted(row.model for row in errors) == ["selling_price", "stock_out", "sub_category"]
+    for row in errors:
+        assert (row.model_error is None) == (row.held_out_rows == 0)
+        assert row.training_rows < 400 or row.model_error <= 0.8 * row.naive_error

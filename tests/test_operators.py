@@ -37,10 +37,9 @@ def test_projection_tolerates_only_optional_columns(spark):
 
 
 def test_one_row_is_kept_per_key(spark):
-    rows = spark.createDataFrame(
-        [("a", 1, "z"), ("a", 2, None), ("a", 2, "b"), ("a", None, "z"), (None, 1, "x"), (None, 3, "w")],
-        "key string, version int, note string",
-    )
+    keyed = [("a", 1, "z"), ("a", 2, None), ("a", 2, "b"), ("a", None, "z")]
+    keyless = [(None, 1, "x"), (None, 3, "w")]
+    rows = spark.createDataFrame(keyed + keyless, "key string, version int, note string")
     latest = keep_latest(rows, ["key"], ["version"], F.count("*").alias("copies"))
     assert_same_rows(latest, [("a", 2, "b", 4), (None, 3, "w", 2)])
     survivors = keep_any(rows, ["key"]).collect()
@@ -83,7 +82,9 @@ def test_lookup_matches_null_keys_and_loses_no_row(spark, settings, how):
     labels = {key: f"label of {key}" for key in keys if key != "absent"}
     rows = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
     table = spark.createDataFrame(list(labels.items()), "key string, label string")
-    expected = [(n, key, labels.get(key)) for n, key in enumerate(keys) if how == "left" or key in labels]
+    expected = [
+        (n, key, labels.get(key)) for n, key in enumerate(keys) if how == "left" or key in labels
+    ]
     with session_settings(spark, settings):
         assert_same_rows(lookup(rows, table, ["key"], how), expected)
 
@@ -107,4 +108,5 @@ def test_components_follow_chains_of_any_length(spark, links_per_task):
     found = defaultdict(list)
     for node, component in connected_components(frame, links_per_task).collect():
         found[component].append(node)
-    assert sorted(map(sorted, found.values())) == sorted(map(sorted, plain_python.components(links)))
+    expected = plain_python.components(links)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))

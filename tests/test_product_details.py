@@ -1,10 +1,10 @@
 """The queries that read product details, against Python's ``json`` module."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from statistics import fmean
 
 from hemline.jobs.queries import bronze_to_silver
-from hemline.reports.queries import attribute_facets, merge_product_details
+from hemline.reports.queries import attribute_coverage, attribute_facets, merge_product_details
 from tests.compare import assert_same_rows, read_table
 from tests.plain_python import current_rows, detail_objects, merged_details, norm
 
@@ -39,7 +39,8 @@ def test_attribute_facets(spark, data_dir):
     for row in current_rows(data_dir):
         for attribute, value in merged_details(row["product_details"]).items():
             if norm(value):
-                facets[norm(row["category"]), attribute][norm(value)].append(row["selling_price_num"])
+                facet = facets[norm(row["category"]), attribute]
+                facet[norm(value)].append(row["selling_price_num"])
     expected = []
     for facet, values in facets.items():
         ranked = sorted(values.items(), key=lambda item: (-len(item[1]), item[0]))[:10]
@@ -47,3 +48,14 @@ def test_attribute_facets(spark, data_dir):
             known = [price for price in prices if price is not None]
             expected.append((*facet, rank, value, len(prices), fmean(known) if known else None))
     assert_same_rows(attribute_facets(spark, data_dir), expected)
+
+
+def test_attribute_coverage(spark, data_dir):
+    sizes, named, in_first = Counter(), Counter(), Counter()
+    for row in current_rows(data_dir):
+        category, details = norm(row["category"]), row["product_details"]
+        sizes[category] += 1
+        named.update((category, key) for key in merged_details(details))
+        in_first.update((category, key) for key in (detail_objects(details) or [{}])[0])
+    expected = [(*key, count, in_first[key], count / sizes[key[0]]) for key, count in named.items()]
+    assert_same_rows(attribute_coverage(spark, data_dir), expected)

@@ -9,6 +9,7 @@ from hemline import schema
 from hemline.jobs.layers import import_bronze
 from hemline.quality import gate
 from hemline.quality.checks import BRONZE_CHECKS, CheckSuite, RowRule
+from hemline.quality.queries import bronze_quality_gate, quality_report_page
 from tests.compare import assert_same_rows
 from tests.handmade import bronze_frame, day, loaded
 
@@ -44,27 +45,39 @@ def test_the_gate_publishes_before_it_fails(lake, tmp_path):
         "<tr><td>positive_prices</td><td>2</td><td>false</td></tr>",
         "<tr><td>rating_range_0_5</td><td>1</td><td>false</td></tr>",
     ]
-    metrics = lake.spark.read.parquet(str(results / "metrics")).select("metric_name", "unit", "value")
+    stored = lake.spark.read.parquet(str(results / "metrics"))
+    metrics = stored.select("metric_name", "unit", "value")
     assert_same_rows(metrics, [("BronzeDQPass", "Count", 1.0), ("BronzeDQPass", "Count", 0.0)])
 
 
+def test_quality_report_page(spark, data_dir):
+    [(page,)] = quality_report_page(spark, data_dir).collect()
+    for name, observed, passed, status, _ in bronze_quality_gate(spark, data_dir).collect():
+        assert f"<td>{name}</td><td>{observed}</td><td>{str(passed).lower()}</td>" in page
+        assert f"<title>Bronze quality: {status}</title>" in page
+
+
 def test_a_suite_can_have_rules_of_its_own(spark):
-    suite = CheckSuite(1, (RowRule("selling <= list", "dearer", "selling_price_num > actual_price_num"),))
+    rule = RowRule("selling <= list", "dearer", "selling_price_num > actual_price_num")
+    suite = CheckSuite(1, (rule,))
     results = suite.results(bronze_frame(spark, [loaded("A", 1, selling_price_num=2000.0)]))
-    assert_same_rows(results.select("observed", "passed", "status"), [(1, True, "FAIL"), (1, False, "FAIL")])
+    expected = [(1, True, "FAIL"), (1, False, "FAIL")]
+    assert_same_rows(results.select("observed", "passed", "status"), expected)
     assert "<td>selling &lt;= list</td>" in gate.html_report(results).first().html
 
 
 def test_counts_can_be_observed_during_a_write(lake):
     observation = Observation()
-    import_bronze(lake, bronze_frame(lake.spark, FAULTY).observe(observation, *BRONZE_CHECKS.counts()))
+    watched = bronze_frame(lake.spark, FAULTY).observe(observation, *BRONZE_CHECKS.counts())
+    import_bronze(lake, watched)
     assert observation.get == {"row_count": 2, "null_pids": 1, "bad_prices": 2, "bad_ratings": 1}
 
 
 def test_each_load_keeps_one_metric_point(spark, tmp_path):
     gate.record_load_checks(bronze_frame(spark, SOUND[1:] + FAULTY), str(tmp_path))
     points = gate.record_load_checks(bronze_frame(spark, SOUND), str(tmp_path))
-    history = gate.metric_history(points).select("ingestion_date", "metric_value", "last_passing_date")
+    shown = ["ingestion_date", "metric_value", "last_passing_date"]
+    history = gate.metric_history(points).select(*shown)
     assert_same_rows(history, [(day(1), 1.0, day(1)), (day(2), 0.0, day(1))])
 
 

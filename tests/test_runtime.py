@@ -10,7 +10,9 @@ from hemline.runtime import run_together, scratch_folder, session_settings, shar
 
 def cluster_session(settings):
     """A stand-in for a session on a cluster, where no checkpoint folder is active yet."""
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None
+    )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 

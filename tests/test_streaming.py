@@ -24,10 +24,18 @@ def appended(*path):
 
 # Each job, the table that feeds it, and readers of everything that it stores.
 JOBS = [
-    (ingest.ingest_files, "raw_files", [ingest.read_landed, appended("reports", "skipped_landings")]),
+    (
+        ingest.ingest_files,
+        "raw_files",
+        [ingest.read_landed, appended("reports", "skipped_landings")],
+    ),
     (ingest.drop_redeliveries, "raw_listings", [ingest.read_distinct]),
     (layers.track_latest_listings, "raw_listings", [keyed(layers.latest_listings)]),
-    (layers.refine_bronze, "bronze_listings", [keyed(layers.live_mart), appended("silver", "live")]),
+    (
+        layers.refine_bronze,
+        "bronze_listings",
+        [keyed(layers.live_mart), appended("silver", "live")],
+    ),
     (monitors.monitor_quality, "raw_listings", [keyed(monitors.hourly_quality)]),
     (monitors.watch_prices, "raw_listings", [keyed(monitors.price_drops)]),
 ]
@@ -71,7 +79,8 @@ def test_batching_order_and_crashes_do_not_matter(lake, odd_dir, tmp_path, job,
 
 
 def test_a_product_leaves_the_watch_list_when_its_price_recovers(lake, tmp_path):
-    for on, price, listed in [(2, "1000", []), (3, "800", [800.0]), (1, "2000", [800.0]), (4, "1601", [])]:
+    crawls = [(2, "1000", []), (3, "800", [800.0]), (1, "2000", [800.0]), (4, "1601", [])]
+    for on, price, listed in crawls:
         crawl = listing("A", selling_price=price, crawled_at=f"0{on}/03/2024, 10:00:00")
         deliver(tmp_path / "inbox", "raw_listings", [crawl])
         catch_up(monitors.watch_prices, lake, tmp_path / "inbox", "raw_listings")
