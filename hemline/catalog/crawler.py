@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from hemline.catalog.ddl import column_list, identifier, use_database
 from hemline.functions import csv_syntax
 from hemline.lake import Lake
-from hemline.sources.filesystem import exists, finished_folders
+from hemline.sources.filesystem import absolute, exists, finished_folders
 from hemline.sources.sinks import replace_table
 from hemline.sources.uploads import Uploads
 
@@ -25,6 +25,7 @@ def crawl_parquet(spark: SparkSession, table: str, location: str) -> bool:
     Only folder names and file footers are read, in parallel. Old files stay as they are and show
     null in the columns that they lack. Returns false if the folder has no files to learn from.
     """
+    location = absolute(spark, location)
     try:
         if spark.catalog.tableExists(table):
             found = spark.read.parquet(location, mergeSchema=True).schema

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField
 
+from hemline.sources.filesystem import absolute
+
 
 def identifier(*parts: str) -> str:
     """A quoted SQL name such as ```database`.`table```."""
@@ -22,9 +24,14 @@ def column_list(fields: Sequence[StructField]) -> str:
     return ", ".join(columns)
 
 
+def _location(spark: SparkSession, path: str) -> str:
+    """A location clause. The catalog would take a relative path to lie in its warehouse."""
+    return f"LOCATION {literal(absolute(spark, path))}"
+
+
 def use_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database if it is absent, and make it the current one."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {literal(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {_location(spark, location)}")
     spark.sql(f"USE {identifier(database)}")
 
 
@@ -47,7 +54,7 @@ def create_external_table(
         clauses.append(f"OPTIONS ({pairs})")
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})")
-    spark.sql(" ".join([*clauses, f"LOCATION {literal(location)}"]))
+    spark.sql(" ".join([*clauses, _location(spark, location)]))
     if partition_by:
         spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
     spark.catalog.refreshTable(table)

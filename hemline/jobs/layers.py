@@ -15,6 +15,7 @@ from hemline.lake import BY_LOAD, Lake
 from hemline.plans import bronze, gold, silver
 from hemline.plans.loads import loaded_on
 from hemline.runtime import run_together
+from hemline.sources.filesystem import partition_dates
 from hemline.sources.sinks import replace_partitions, replace_table
 
 log = logging.getLogger(__name__)
@@ -75,10 +76,15 @@ def build_gold(
     """Replace the three gold marts with summaries of all of silver, and return them by name.
 
     One scan of silver gives each load's sums and counts, which are stored, and the marts are added
-    up from those. If ``only`` some loads have changed since the last build, no others are read.
+    up from those. If ``only`` some loads have changed, no other that has its sums is read again.
     """
     listings = lake.read_silver()
     log.info("silver schema: %s", listings.schema.simpleString())
+    if only is not None:
+        enriched, added_up = (
+            partition_dates(lake.spark, path, *BY_LOAD) for path in (lake.silver, lake.load_totals)
+        )
+        only = sorted({*only, *(enriched - added_up)})
     totals = gold.subtotals(listings, gold.LOAD_TOTAL_KEYS).hint("rebalance", *BY_LOAD)
     return write_marts(lake, _replace_loads(totals, lake.load_totals, only), gold.MARTS, run_ts)
 

@@ -1,6 +1,7 @@
 """Look into folders on any file system that Spark can reach. Nothing here changes a file."""
 
 import re
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -21,8 +22,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and all its parents, as readers and writers understand it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly under ``path`` that a Spark write has completed."""
-    file_system, markers = _resolve(spark, f"{escape_glob(path)}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().getName() for marker in found)
+    return sorted(marker.getParent().getName() for marker in _matches(spark, path, "*/_SUCCESS"))
+
+
+def partition_dates(spark: SparkSession, path: str, column: str) -> set[date]:
+    """The dates for which a table that is partitioned by ``column`` has a folder."""
+    names = (folder.getName() for folder in _matches(spark, path, f"{column}=*"))
+    return {date.fromisoformat(name.partition("=")[2]) for name in names}
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> list:
+    file_system, glob = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return [status.getPath() for status in file_system.globStatus(glob) or []]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from hemline.sources.filesystem import escape_glob
+from hemline.sources.filesystem import escape_glob, is_file
 from hemline.sources.uploads import as_packed
 
 # A backlog is worked off in batches of at most this size, so that a failure loses little work.
@@ -24,9 +24,10 @@ def parquet_stream(
     spark: SparkSession, path: str, columns: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of a Parquet folder as its files arrive, or those of a single file."""
-    folder, _, name = path.rstrip("/").rpartition("/")
-    if name.endswith(".parquet"):
-        path = f"{escape_glob(folder)}/{{{escape_glob(name)}}}"
+    if is_file(spark, path):
+        # Spark streams from folders and from patterns, so a file is given as a pattern.
+        folder, slash, name = path.rpartition("/")
+        path = f"{escape_glob(folder)}{slash}{{{escape_glob(name)}}}"
     return _reader(spark, files_per_batch).schema(columns).parquet(path)
 
 

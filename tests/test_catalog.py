@@ -1,5 +1,7 @@
 """Registering and crawling the layers."""
 
+import os
+
 import pytest
 
 from hemline.catalog.crawler import crawl_lake, crawl_parquet
@@ -56,6 +58,14 @@ def test_layers_answer_by_name(spark, lake, odd_dir):
     assert spark.table("gold").first().last_ingestion == day(2)
 
 
+def test_a_lake_at_a_relative_path_is_registered_where_it_is(spark, tmp_path):
+    lake = Lake(spark, os.path.relpath(tmp_path))
+    build(lake, loaded("A", 1))
+    register_layers(lake, scratch_database())
+    assert [spark.table(name).count() for name in ("bronze", "silver", "gold")] == [1, 1, 1]
+    assert {spark.table(name).count() for name in crawl_lake(lake, scratch_database())} == {1}
+
+
 def test_a_second_crawl_adds_partitions_and_columns(spark, lake):
     use_database(spark, scratch_database(), lake.path("catalog"))
     replace_partitions(bronze_frame(spark, []), lake.bronze, BY_LOAD)

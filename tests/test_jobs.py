@@ -193,6 +193,12 @@ def test_incremental_runs_equal_full_ones_and_leave_earlier_loads_alone(lake, tm
         assert_same_rows(brought_forward, expected)
 
 
+def test_gold_counts_every_silver_load_even_if_told_only_of_the_last(lake):
+    layers.import_bronze(lake, bronze_frame(lake.spark, [loaded("A", 1), loaded("A", 2)]))
+    layers.build_silver(lake)
+    assert layers.build_gold(lake, only=[day(2)])["brand_summary"].first().total_products == 2
+
+
 def test_incremental_daily_workflow(spark, data_dir):
     expected = queries.raw_to_gold_workflow(spark, data_dir)
     assert_same_rows(queries.incremental_daily_workflow(spark, data_dir), expected)

@@ -6,12 +6,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from hemline.lake import Lake
+from hemline.lake import BY_LOAD, Lake
+from hemline.sources.sinks import replace_partitions
 from hemline.streaming import ingest, layers, monitors
 from hemline.streaming.sinks import await_all
 from hemline.streaming.sources import landing_stream, parquet_stream
 from tests.compare import assert_same_rows, read_table
-from tests.handmade import TABLES, arrow_table, csv_bytes, listing
+from tests.handmade import TABLES, arrow_table, bronze_frame, csv_bytes, day, listing, loaded
 
 
 def keyed(table):
@@ -96,6 +97,14 @@ def test_csv_files_are_ingested_from_a_landing_folder(lake, tmp_path):
         assert ingest.read_landed(lake).select("pid", "brand").collect() == [("A", "Café")] * count
 
 
+def test_a_partitioned_folder_may_be_named_like_a_file(lake, tmp_path):
+    folder = tmp_path / "bronze.parquet"
+    replace_partitions(bronze_frame(lake.spark, [loaded("A", 1)]), str(folder), BY_LOAD)
+    catch_up(layers.refine_bronze, lake, folder, "bronze_listings")
+    silver = appended("silver", "live")(lake)
+    assert silver.select("pid", "ingestion_date").collect() == [("A", day(1))]
+
+
 def test_a_failing_query_stops_the_rest_of_its_job(lake, tmp_path):
     inbox = tmp_path / "inbox"
     deliver(inbox, "raw_listings", [listing("A")])
