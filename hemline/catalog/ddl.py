@@ -29,9 +29,14 @@ def _location(spark: SparkSession, path: str) -> str:
     return f"LOCATION {literal(absolute(spark, path))}"
 
 
+def create_database(spark: SparkSession, database: str, location: str) -> None:
+    """Create the database if it is absent."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {_location(spark, location)}")
+
+
 def use_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database if it is absent, and make it the current one."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {_location(spark, location)}")
+    create_database(spark, database, location)
     spark.sql(f"USE {identifier(database)}")
 
 

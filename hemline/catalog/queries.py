@@ -1,11 +1,9 @@
 """The catalog jobs, run on the tables of a data folder."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.catalog.crawler import crawl_raw
-from hemline.catalog.layers import DEFAULT_DATABASE, layer_census, register_layers
+from hemline.catalog.layers import layer_census, register_layers, scratch_database
 from hemline.jobs.layers import build_gold, build_silver, import_bronze
 from hemline.lake import scratch_lake
 from hemline.runtime import run_together
@@ -14,11 +12,6 @@ from hemline.sources.tables import bronze_listings, raw_files, raw_listings
 from hemline.sources.uploads import packed_uploads
 
 
-def scratch_database() -> str:
-    """A database name for a lake in the shared work folder, which no other run uses."""
-    return f"{DEFAULT_DATABASE}_{uuid.uuid4().hex}"
-
-
 def register_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all four layers, register them, and count each one through its name."""
     lake, database = scratch_lake(spark), scratch_database()

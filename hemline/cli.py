@@ -54,6 +54,8 @@ _OPTIONS = {
     "output": {"help": "the folder to write"},
     "database": {"help": "the catalog database"},
     "raw_csv": {"help": "a folder of listings from the recode command, to register as table raw"},
+    "buckets": {"type": int, "help": "how many; one per shuffle partition if not given"},
+    "table": {"help": "a catalog table to read in place of the layer, such as a bucketed one"},
     "rows_per_file": {"type": int, "help": "the most rows in one file"},
     "start_at": {"choices": STAGES, "help": "the stage to resume from"},
     "incremental": {"action": "store_true", "help": "do not read the earlier loads again"},

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemline import schema
 from hemline.catalog import crawler
+from hemline.catalog.buckets import store_by_product
 from hemline.catalog.layers import DEFAULT_DATABASE, GOLD_VIEW_COLUMNS, register_layers
 from hemline.history import products, trends
 from hemline.ingest import deliveries
@@ -77,6 +78,7 @@ REPORTS = {
     "load_change_feed": (Lake.read_silver, products.change_feed),
     "stock_out_spells": (Lake.read_silver, products.stock_outs),
     "list_price_inflation": (Lake.read_silver, products.inflated_discounts),
+    "product_lifecycle_summary": (Lake.read_silver, products.lifecycles),
     "product_cohort_retention": (Lake.read_silver, trends.cohort_retention),
     "brand_kpi_trend": (Lake.read_silver, trends.brand_trend),
     "category_price_index": (Lake.read_silver, trends.price_index),
@@ -280,6 +282,12 @@ def register(lake: Lake, database: str = DEFAULT_DATABASE, raw_csv: str | None =
     register_layers(lake, database, raw_csv)
 
 
+@_command
+def bucket(lake: Lake, database: str = DEFAULT_DATABASE, buckets: int | None = None) -> None:
+    """Copy silver into the table silver_by_product, on which per-product reports are cheaper."""
+    store_by_product(lake, lake.read_silver(), database, buckets)
+
+
 @_command
 def crawl(lake: Lake, database: str = DEFAULT_DATABASE) -> None:
     """Register every table in bronze, silver and gold under the schema that its files have."""
@@ -302,10 +310,10 @@ def sql(
 
 
 @_command
-def report(lake: Lake, name: str, output: str | None = None) -> None:
+def report(lake: Lake, name: str, table: str | None = None, output: str | None = None) -> None:
     """Show a report's first rows, or store them all."""
     read, compute = REPORTS[name]
-    _deliver(compute(read(lake)), output)
+    _deliver(compute(lake.spark.table(table) if table else read(lake)), output)
 
 
 @_command

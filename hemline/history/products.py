@@ -1,9 +1,10 @@
-"""What happened to each product. Every function here shuffles the loads once, by pid."""
+"""What happened to each product. The loads are only ever shuffled by pid."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.measures import comparable, discount_ratio
+from hemline.functions.text import norm_key
 from hemline.lake import Lake
 from hemline.plans.loads import load_calendar, product_history
 from hemline.sources.sinks import replace_table
@@ -129,6 +130,23 @@ def stock_outs(loads: DataFrame) -> DataFrame:
     )
 
 
+def lifecycles(loads: DataFrame) -> DataFrame:
+    """Per product: when and by how many it was offered, and how often it was repriced or ran out.
+
+    This joins three results by pid. On loads that are bucketed by pid it takes no shuffle at all.
+    """
+    offered = loads.groupBy("pid").agg(
+        F.min("ingestion_date").alias("first_ingestion"),
+        F.max("ingestion_date").alias("last_ingestion"),
+        F.count("*").alias("load_count"),
+        F.count_distinct(norm_key("seller")).alias("seller_count"),
+    )
+    repriced = price_versions(loads).groupBy("pid").agg((F.count("*") - 1).alias("price_changes"))
+    ran_out = stock_outs(loads).groupBy("pid").agg(F.count("*").alias("stock_outs"))
+    joined = offered.hint("merge").join(repriced, "pid").join(ran_out.hint("merge"), "pid", "left")
+    return joined.fillna({"stock_outs": 0})
+
+
 def inflated_discounts(
     loads: DataFrame, min_gain: float = 0.05, max_jump: float = 5.0
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hemline.catalog.buckets import store_by_product
+from hemline.catalog.layers import scratch_database
 from hemline.history import products, trends
 from hemline.lake import lake_over
 from hemline.plans.silver import enrich
@@ -41,3 +43,10 @@ def list_price_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the products that each load introduced stay in the catalogue."""
     return trends.cohort_retention(bronze_listings(spark, data_dir))
+
+
+def product_lifecycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver bucketed by product, and sum up each product's history from that table."""
+    lake = lake_over(spark, data_dir)
+    by_product = store_by_product(lake, enrich(lake.read_bronze()), scratch_database())
+    return products.lifecycles(by_product)

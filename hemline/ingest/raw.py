@@ -17,6 +17,7 @@ RAW_FORMATS = {
     "csv": "a folder of CSV files, each with its own header; cells may span lines",
     "packed": "a Parquet table that holds one such file per row",
     "uniform-csv": "a folder of CSV files with one common header and one line per record",
+    "multiline-csv": "the same, but cells may span lines, and each file is read by one task",
     "table": "a Parquet table of records that are already split into cells",
 }
 
@@ -48,8 +49,9 @@ class RawSource:
         """The text columns and ``upload_date``. Absent optional ones are null, unknown ones go."""
         if self.format == "table":
             rows = spark.read.parquet(self.location)
-        elif self.format == "uniform-csv":
-            rows = read_uniform_csv(spark, self.location, encoding=self.encoding)
+        elif self.format in ("uniform-csv", "multiline-csv"):
+            multi_line = self.format == "multiline-csv"
+            rows = read_uniform_csv(spark, self.location, self.encoding, multi_line=multi_line)
             rows = rows.withColumn("upload_date", utc_date("_metadata.file_modification_time"))
         else:
             uploads = self.uploads(spark)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hemline.ingest.headers import is_accepted, skipped_files
 from hemline.operators.columns import ColumnError
-from hemline.runtime import run_together
+from hemline.runtime import materialize, run_together
 from hemline.schema import TEXT_COLUMNS
 from hemline.sources.sinks import replace_csv, replace_table
 from hemline.sources.uploads import Uploads
@@ -21,7 +21,8 @@ def recode_to_utf8(uploads: Uploads, output: str) -> DataFrame:
     upload has. An upload that names a column twice is left out and listed in
     ``<output>/skipped_files``.
     """
-    uploads = uploads.with_underscores()
+    renamed = uploads.with_underscores()
+    uploads = Uploads(materialize(renamed.files), renamed.slices)
     usable = uploads.where(is_accepted(required=()))
     recoded, _ = run_together(
         uploads.files.sparkSession,

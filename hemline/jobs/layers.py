@@ -13,7 +13,7 @@ from hemline.functions.measures import run_stamp
 from hemline.ingest.raw import RawBatch, RawSource
 from hemline.lake import BY_LOAD, Lake
 from hemline.plans import bronze, gold, silver
-from hemline.plans.loads import loaded_on
+from hemline.plans.loads import load_dates, loaded_on
 from hemline.runtime import run_together
 from hemline.sources.filesystem import partition_dates
 from hemline.sources.sinks import replace_partitions, replace_table
@@ -57,10 +57,14 @@ def build_silver(
 ) -> DataFrame:
     """Replace silver with bronze, enriched: in full, or ``only`` the loads of some dates.
 
-    A product appears once per load.
+    A product appears once per load. The old files stay readable until all the new ones are
+    complete, unless a load has left bronze; then a full build must empty the folder first.
     """
     loads = lake.read_bronze()
     log.info("bronze schema: %s", loads.schema.simpleString())
+    if only is None and (enriched := partition_dates(lake.spark, lake.silver, *BY_LOAD)):
+        dates = load_dates(loads)
+        only = dates if enriched.issubset(dates) else None
     return _replace_loads(silver.enrich(loads, run_ts, lake.rules), lake.silver, only)
 
 

@@ -33,6 +33,9 @@ SALES_TALK = ("bestseller", "exclusive", "latest", "new", "sale", "trending", "
 # A spelling gives way to one that is an edit away and this many times commoner.
 _TYPO_RATIO = 10
 
+# A longer run of letters was not typed as a word or a name, and must match exactly.
+_LONGEST_WORD = 64
+
 
 def relisted_articles(loads: DataFrame, max_price_gap: float = 0.1) -> DataFrame:
     """Each current pid with its article's smallest pid, ``article_pid``, and number of pids.
@@ -89,8 +92,10 @@ def _respelled(listings: DataFrame) -> DataFrame:
     """
     terms = F.explode(F.array_union("words", F.array("brand"))).alias("term")
     mentions = listings.where("brand IS NOT NULL").select("pid", "brand", terms)
-    vocabulary = mentions.groupBy("term").agg(
-        F.count("*").alias("uses"), F.expr("min(brand) = max(brand) AS of_one_brand")
+    vocabulary = (
+        mentions.where(F.length("term") <= _LONGEST_WORD)
+        .groupBy("term")
+        .agg(F.count("*").alias("uses"), F.expr("min(brand) = max(brand) AS of_one_brand"))
     )
     typos = likely_misspellings(vocabulary, "term", "uses", _TYPO_RATIO).where(
         F.col("of_one_brand") & ~F.concat("term", "correction").rlike(r"\p{Nd}")

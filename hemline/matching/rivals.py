@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hemline.functions.text import compact_key, normed, words
 from hemline.operators.joins import lookup
 from hemline.plans.silver import current_products
-from hemline.runtime import materialize
+from hemline.runtime import materialize, shuffle_partitions
 
 _GROUP = "sub_category_norm"
 _PRODUCT = ("pid", _GROUP, "brand_norm", "price")
@@ -143,7 +143,7 @@ def _with_tails(rows: DataFrame, similarity: Column) -> DataFrame:
     """
     spare = F.size("shape") - F.ceil(F.col("size") * similarity)
     prefix = F.slice("shape", 1, F.greatest(spare + 1, F.lit(0)).cast("int"))
-    most_lanes = math.isqrt(rows.sparkSession.sparkContext.defaultParallelism) + 1
+    most_lanes = math.isqrt(shuffle_partitions(rows.sparkSession)) + 1
     described = {
         "word": F.col("entry.word"),
         "tail": F.slice("shape.word", F.col("position") + 1, F.size("shape")),
@@ -172,7 +172,7 @@ def _prefix_matches(askers: DataFrame, shapes: DataFrame, min_similarity: float)
     keys = [_GROUP, "word", "grid_row", "grid_column"]
     needed = F.expr("(size + their_size) * wanted / (1 + wanted)")
     # The join's cost is in its comparisons, not its bytes, so its tasks must not be coalesced.
-    tasks = askers.sparkSession.sparkContext.defaultParallelism
+    tasks = shuffle_partitions(askers.sparkSession)
     return (
         probes.join(index.repartition(tasks, *keys).hint("merge"), keys)
         .where(F.least(F.size("tail"), F.size("their_tail")) >= needed)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hemline.runtime import materialize
+from hemline.runtime import materialize, shuffle_partitions
 
 # The largest table, in measured bytes, that is sent to every executor.
 BROADCAST_SETTING = "spark.hemline.broadcastBytes"
@@ -71,7 +71,7 @@ def _hot_keys(key_hashes: DataFrame) -> DataFrame:
 
     There is one per shuffle partition, so any other key has fewer rows than an average task.
     """
-    tasks = int(key_hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(key_hashes.sparkSession)
     commonest = key_hashes.groupBy("_key_hash").count().orderBy(F.desc("count")).limit(tasks)
     share = F.col("count") / F.sum("count").over(Window.partitionBy())
     salts = F.least(F.ceil(share * tasks * _SALTS_PER_TASK), "count")

@@ -45,7 +45,7 @@ def bronze_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_uniform_csv(
-    spark: SparkSession, path: str, *, encoding: str = UTF_8, multi_line: bool = False
+    spark: SparkSession, path: str, encoding: str = UTF_8, *, multi_line: bool = False
 ) -> DataFrame:
     """A folder of CSV files that share one header, all as text. Another header is an error.
 

@@ -1,6 +1,7 @@
 """Compare results as bags of rows, and read the test tables without Spark."""
 
 import math
+import re
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -67,3 +68,7 @@ def data_files(folder: str) -> dict[str, int]:
 
 def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles(frame) -> int:
+    return len(re.findall(r"\bExchange ", physical_plan(frame)))

@@ -4,15 +4,17 @@ import os
 
 import pytest
 
+from hemline.catalog.buckets import store_by_product
 from hemline.catalog.crawler import crawl_lake, crawl_parquet
 from hemline.catalog.ddl import use_database
-from hemline.catalog.layers import layer_census, register_layers
-from hemline.catalog.queries import scratch_database
+from hemline.catalog.layers import layer_census, register_layers, scratch_database
+from hemline.history.products import lifecycles
 from hemline.jobs.layers import build_gold, build_silver, import_bronze
 from hemline.lake import BY_LOAD, Lake
+from hemline.plans.silver import current_products
 from hemline.sources.sinks import replace_csv, replace_partitions
 from hemline.sources.tables import raw_listings
-from tests.compare import assert_same_rows, data_files, records
+from tests.compare import assert_same_rows, data_files, records, shuffles
 from tests.handmade import bronze_frame, day, loaded
 
 
@@ -95,3 +97,13 @@ def test_the_whole_lake_can_be_crawled(spark, lake):
         "gold_category_summary": 1,
         "gold_brand_category_summary": 1,
     }
+
+
+def test_products_need_no_shuffle_once_silver_is_bucketed(lake):
+    database = scratch_database()
+    for on, buckets in {1: 2, 2: 3}.items():
+        build(lake, *(loaded(f"P{number}", on) for number in range(20)))
+        by_product = store_by_product(lake, lake.read_silver(), database, buckets)
+    assert len(data_files(lake.path("silver", "by_product"))) == 3
+    assert_same_rows(by_product, lake.read_silver())
+    assert shuffles(lifecycles(by_product)) == shuffles(current_products(by_product, "title")) == 0

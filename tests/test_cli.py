@@ -38,6 +38,8 @@ COMMAND_LINES = {
     f"price-history {LAKE}": "lake/silver/price_history/*.parquet",
     f"compact {LAKE} --rows-per-file 20": "largest_file_rows",
     f"register {LAKE} --database registered": "lake/catalog/registered",
+    f"bucket {LAKE} --database bucketed --buckets 2": "lake/silver/by_product/*.parquet",
+    f"report {LAKE} --name out_of_stock_rate --table daily.bronze": "Tops",
     f"crawl {LAKE} --database crawled": "gold_brand_summary",
     f"crawl-raw {LAKE} {RAW}": "ship.weight",
     f"sql {LAKE} --statement 'SELECT brand, avg_price FROM gold'": "acme",

@@ -302,6 +302,14 @@ def test_uniform_csv_is_normalised_and_refuses_a_stray_header(spark, tmp_path):
         source.read(spark).listings.collect()
 
 
+def test_sparks_own_reader_agrees_on_well_formed_files(spark, tmp_path):
+    records = [handmade.listing(pid, description='Café, "two"\nlines\\') for pid in "AB"]
+    (tmp_path / "a.csv").write_bytes(handmade.csv_bytes(records))
+    native, own = (RawSource(str(tmp_path), form).read(spark) for form in ("multiline-csv", "csv"))
+    assert own.listings.count() == 2
+    assert_same_rows(native.listings, own.listings)
+
+
 def test_a_table_without_a_required_column_is_refused(spark, tmp_path):
     incomplete = handmade.raw_frame(spark, [handmade.listing("A")]).drop("crawled_at")
     incomplete.write.parquet(f"{tmp_path}/raw")

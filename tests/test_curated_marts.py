@@ -1,10 +1,10 @@
 """The marts that unite brands and articles."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from statistics import fmean
 
 from hemline.jobs import curated, queries
-from hemline.matching.queries import brand_alias_groups
+from hemline.matching.queries import brand_alias_groups, match_relisted_products
 from hemline.plans.silver import enrich
 from tests.compare import assert_same_rows
 from tests.handmade import bronze_frame, loaded
@@ -38,5 +38,10 @@ def test_an_article_counts_once_however_often_it_is_loaded_or_relisted(lake):
     assert_same_rows(stored, [("acme", "tops", 2, 800.0, 4.0, 0.2)])
 
 
-def test_gold_article_summary_without_products(spark, empty_dir):
-    assert queries.gold_article_summary(spark, empty_dir).isEmpty()
+def test_gold_article_summary(spark, data_dir):
+    articles = {row.article_pid for row in match_relisted_products(spark, data_dir).collect()}
+    firsts = [row for row in current_rows(data_dir) if row["pid"] in articles]
+    sizes = Counter((norm(row["brand"]), norm(row["category"])) for row in firsts)
+    summary = queries.gold_article_summary(spark, data_dir)
+    counts = summary.select("brand_norm", "category_norm", "total_products")
+    assert_same_rows(counts, [(*group, size) for group, size in sizes.items()])

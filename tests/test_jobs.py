@@ -156,8 +156,9 @@ def test_a_stopped_workflow_harms_no_layer_and_can_be_restarted(
     second = landing(tmp_path / "2", listing("A"), listing("B"))
     for target, raw, on in [(undisturbed, first, 1), (undisturbed, second, 2), (lake, first, 1)]:
         run_workflow(target, raw, day(on), run_ts=RUN_TS)
-    later_layers = {"bronze": ["silver", "gold"], "silver": ["gold"], "gold": []}[stage]
-    before = [data_files(lake.path(layer)) for layer in later_layers]
+    in_order = ["bronze", "silver", "gold"]
+    unfinished = in_order[in_order.index(stage) :]
+    before = [data_files(lake.path(layer)) for layer in unfinished]
 
     healthy = getattr(module, step)
 
@@ -167,7 +168,7 @@ def test_a_stopped_workflow_harms_no_layer_and_can_be_restarted(
     with monkeypatch.context() as patch, pytest.raises(Exception, match="task lost"):
         patch.setattr(module, step, doomed)
         run_workflow(lake, second, day(2), run_ts=RUN_TS)
-    assert [data_files(lake.path(layer)) for layer in later_layers] == before
+    assert [data_files(lake.path(layer)) for layer in unfinished] == before
 
     run_workflow(lake, second, day(2), run_ts=RUN_TS, start_at=stage)
     for restarted, expected in zip(all_layers(lake), all_layers(undisturbed)):

@@ -16,14 +16,10 @@ from hemline.quality import raw_audits
 from hemline.quality.checks import BRONZE_CHECKS
 from hemline.reports import queries as reports
 from hemline.sources.tables import bronze_listings, raw_listings
-from tests.compare import physical_plan
+from tests.compare import physical_plan, shuffles
 from tests.handmade import bronze_frame, csv_bytes, day, listing, loaded
 
 
-def shuffles(frame) -> int:
-    return len(re.findall(r"\bExchange ", physical_plan(frame)))
-
-
 def scanned_columns(frame) -> list[set[str]]:
     scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(frame))
     return [set(re.findall(r"(\w+)#", scan)) for scan in scans]
