@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hemline.catalog.crawler import crawl_raw
 from hemline.catalog.layers import layer_census, register_layers, scratch_database
 from hemline.jobs.layers import build_gold, build_silver, import_bronze
-from hemline.lake import scratch_lake
+from hemline.lake import BY_LOAD, scratch_lake
 from hemline.runtime import run_together
 from hemline.sources.sinks import replace_csv
-from hemline.sources.tables import bronze_listings, raw_files, raw_listings
+from hemline.sources.tables import bronze_listings, raw_files, raw_listings, spread
 from hemline.sources.uploads import packed_uploads
 
 
@@ -18,7 +18,7 @@ def register_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_csv = lake.path("raw", "listings")
 
     def store_processed_layers() -> None:
-        import_bronze(lake, bronze_listings(spark, data_dir))
+        import_bronze(lake, spread(bronze_listings(spark, data_dir), *BY_LOAD))
         build_silver(lake)
         build_gold(lake)
 

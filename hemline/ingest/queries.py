@@ -11,7 +11,7 @@ from hemline.ingest.sanitize import write_sanitized
 from hemline.plans.bronze import latest_or_keyless_records
 from hemline.runtime import scratch_folder
 from hemline.schema import TEXT_COLUMNS
-from hemline.sources.tables import raw_files, raw_listings
+from hemline.sources.tables import raw_files, raw_listings, spread
 from hemline.sources.uploads import packed_uploads
 
 
@@ -52,15 +52,16 @@ def recode_csv_to_utf8(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sanitize_listing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw listings without invisible characters, and show how many each row lost."""
-    cleaned = write_sanitized(raw_listings(spark, data_dir), scratch_folder(spark, "sanitized"))
+    listings = spread(raw_listings(spark, data_dir), "_id")
+    cleaned = write_sanitized(listings, scratch_folder(spark, "sanitized"))
     shown = ["_id", "pid", "title", "brand", "description", "upload_date", "removed_chars"]
     return cleaned.select(*shown)
 
 
 def repair_garbled_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw listings repaired and cleaned, and show the rows that had garbled accents."""
-    folder = scratch_folder(spark, "repaired")
-    repaired = write_sanitized(raw_listings(spark, data_dir), folder, repair=True)
+    listings = spread(raw_listings(spark, data_dir), "_id")
+    repaired = write_sanitized(listings, scratch_folder(spark, "repaired"), repair=True)
     shown = ["_id", "pid", "title", "brand", "description", "upload_date", "repaired_cells"]
     return repaired.where("repaired_cells > 0").select(*shown)
 

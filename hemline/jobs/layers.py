@@ -17,6 +17,7 @@ from hemline.plans.loads import load_dates, loaded_on
 from hemline.runtime import run_together
 from hemline.sources.filesystem import partition_dates
 from hemline.sources.sinks import replace_partitions, replace_table
+from hemline.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +66,8 @@ def build_silver(
     if only is None and (enriched := partition_dates(lake.spark, lake.silver, *BY_LOAD)):
         dates = load_dates(loads)
         only = dates if enriched.issubset(dates) else None
-    return _replace_loads(silver.enrich(loads, run_ts, lake.rules), lake.silver, only)
+    listings = silver.enrich(spread(loads, *BY_LOAD), run_ts, lake.rules)
+    return _replace_loads(listings, lake.silver, only)
 
 
 def build_snapshot(lake: Lake, run_ts: datetime | None = None) -> DataFrame:

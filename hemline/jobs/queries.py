@@ -16,11 +16,11 @@ from hemline.jobs import compaction, curated, daily, layers, star
 from hemline.jobs.incremental import CurrentBrandSummary
 from hemline.jobs.upsert import merge_uploads
 from hemline.jobs.workflow import run_workflow
-from hemline.lake import Lake, lake_over, scratch_lake
+from hemline.lake import BY_LOAD, Lake, lake_over, scratch_lake
 from hemline.plans import gold
 from hemline.plans.loads import load_dates
 from hemline.plans.silver import enrich
-from hemline.sources.tables import bronze_listings, table_path
+from hemline.sources.tables import bronze_listings, spread, table_path
 
 DEFAULT_RUN_DATE = date(2024, 3, 11)
 
@@ -35,7 +35,7 @@ def _raw_files(data_dir: str) -> RawSource:
 
 def _lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
     lake = scratch_lake(spark)
-    layers.import_bronze(lake, bronze_listings(spark, data_dir))
+    layers.import_bronze(lake, spread(bronze_listings(spark, data_dir), *BY_LOAD))
     return lake
 
 

@@ -1,6 +1,6 @@
 """A sub-category's typical price, by sigma clipping, so that misread prices do not distort it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.text import normed
@@ -35,7 +35,7 @@ def price_baselines(loads: DataFrame, sigmas: float = 3.0) -> DataFrame:
     return state.select(_GROUP, "product_count", "kept_count", baseline, "min_price", "max_price")
 
 
-def _describe(prices: DataFrame, product_count) -> DataFrame:
+def _describe(prices: DataFrame, product_count: Column) -> DataFrame:
     return prices.groupBy(_GROUP).agg(
         product_count.alias("product_count"),
         F.count("*").alias("kept_count"),

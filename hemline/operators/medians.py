@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hemline.operators.joins import join_on
@@ -11,19 +11,21 @@ from hemline.operators.joins import join_on
 _BANDS_PER_LOG_UNIT = 1_024
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, weight: str | None = None
+) -> DataFrame:
     """Per group that has values, their median as ``name``; the mean of the middle two if even.
 
     Spark's own ``median`` gathers all of a group's values in one task. Here they are counted
     into narrow logarithmic bands, the bands' totals show which ones hold the middle, and only the
-    distinct values of those are put in order.
+    distinct values of those are put in order. A row with a ``weight`` counts as that many rows.
     """
     number = F.col(value)
     magnitude = F.signum(number) * F.log1p(F.abs(number))
     counts = (
         rows.where(number.isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count("*").alias("_rows"))
+        .agg(F.sum(weight or F.lit(1)).alias("_rows"))
         .withColumn("_band", F.floor(magnitude * _BANDS_PER_LOG_UNIT))
     )
     group = Window.partitionBy(*keys)
@@ -45,7 +47,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     )
 
 
-def _rows_below(order) -> Column:
+def _rows_below(order: WindowSpec) -> Column:
     return F.sum("_rows").over(order) - F.col("_rows")
 
 

@@ -4,68 +4,61 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.operators.medians import exact_median
-from hemline.plans.loads import load_order, product_history
+from hemline.plans.loads import load_calendar, load_order, product_history
+from hemline.runtime import materialize
+
+_COUNTS = ("row_count", "pids", "retained")
 
 
 def load_drift(silver: DataFrame) -> DataFrame:
     """Per load: its size and median price, and its change in size, category mix and products.
 
-    Every table that is joined here has one row per load.
+    The listings are counted once, by load, category and price. Every figure comes from those counts
+    and is joined to the others at one row per load.
     """
-    loads = _load_sizes(silver)
-    medians = exact_median(silver, ["ingestion_date"], "selling_price_num", "median_price")
-    report = loads
-    for per_load in (medians, _category_shift(silver, loads), _retained_pids(silver, loads)):
+    cells = materialize(_cells(silver))
+    report = cells.groupBy("ingestion_date").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    medians = exact_median(cells, ["ingestion_date"], "price", "median_price", weight="row_count")
+    for per_load in (medians, _category_shift(cells)):
         report = report.join(F.broadcast(per_load), "ingestion_date", "left")
     return report.select(
         "ingestion_date",
         "row_count",
         "median_price",
-        (F.col("row_count") / F.col("previous_rows")).alias("size_ratio"),
-        F.when(F.isnotnull("previous_date"), F.col("category_shift")).alias("category_shift"),
-        F.try_divide(F.coalesce("retained", F.lit(0)), "previous_pids").alias("retained_share"),
-    )
-
-
-def _load_sizes(silver: DataFrame) -> DataFrame:
-    sizes = silver.groupBy("ingestion_date").agg(
-        F.count("*").alias("row_count"), F.count("pid").alias("pids")
-    )
-    return sizes.withColumns(
-        {
-            "previous_date": F.lag("ingestion_date").over(load_order()),
-            "previous_rows": F.lag("row_count").over(load_order()),
-            "previous_pids": F.lag("pids").over(load_order()),
-            "next_date": F.lead("ingestion_date").over(load_order()),
-        }
+        (F.col("row_count") / F.lag("row_count").over(load_order())).alias("size_ratio"),
+        "category_shift",
+        F.try_divide("retained", F.lag("pids").over(load_order())).alias("retained_share"),
     )
 
 
-def _category_shift(silver: DataFrame, loads: DataFrame) -> DataFrame:
-    """Total variation distance: each category's share counts for its load and against the next."""
-    counts = silver.groupBy("ingestion_date", "category_norm").count()
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("ingestion_date"))
-    signed = (
-        counts.withColumn("share", share)
-        .join(F.broadcast(loads), "ingestion_date")
-        .selectExpr(
-            "category_norm", "stack(2, ingestion_date, share, next_date, -share) AS (day, change)"
+def _cells(silver: DataFrame) -> DataFrame:
+    """Rows, pids, and pids that were ``retained`` from the load just before."""
+    last_seen = F.lag("ingestion_date").over(product_history())
+    price = F.col("selling_price_num").alias("price")
+    return (
+        silver.withColumn("last_seen", last_seen)
+        .join(load_calendar(silver), "ingestion_date")
+        .groupBy("ingestion_date", "previous_date", "category_norm", price)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count("pid").alias("pids"),
+            F.count_if(F.expr("pid IS NOT NULL AND last_seen = previous_date")).alias("retained"),
         )
     )
-    changes = signed.groupBy("day", "category_norm").agg(F.sum("change").alias("change"))
-    return changes.groupBy(F.col("day").alias("ingestion_date")).agg(
-        (F.sum(F.abs("change")) / 2).alias("category_shift")
-    )
 
 
-def _retained_pids(silver: DataFrame, loads: DataFrame) -> DataFrame:
-    """How many of a load's pids were last seen in the load just before it."""
-    last_seen = F.lag("ingestion_date").over(product_history()).alias("previous_date")
-    returns = (
-        silver.where("pid IS NOT NULL")
-        .select("ingestion_date", last_seen)
-        .groupBy("ingestion_date", "previous_date")
-        .agg(F.count("*").alias("retained"))
+def _category_shift(cells: DataFrame) -> DataFrame:
+    """Total variation distance: what the growing categories gain, which the others must lose."""
+    category = Window.partitionBy("category_norm").orderBy("ingestion_date")
+    was_there = F.lag("ingestion_date").over(category) == F.col("previous_date")
+    share_before = F.when(was_there, F.lag("share").over(category)).otherwise(0.0)
+    load_rows = F.sum("row_count").over(Window.partitionBy("ingestion_date"))
+    return (
+        cells.groupBy("ingestion_date", "previous_date", "category_norm")
+        .agg(F.sum("row_count").alias("row_count"))
+        .withColumn("share", F.col("row_count") / load_rows)
+        .withColumn("gain", F.greatest(F.col("share") - share_before, F.lit(0.0)))
+        .where("previous_date IS NOT NULL")
+        .groupBy("ingestion_date")
+        .agg(F.sum("gain").alias("category_shift"))
     )
-    consecutive = returns.join(F.broadcast(loads), ["ingestion_date", "previous_date"], "left_semi")
-    return consecutive.drop("previous_date")

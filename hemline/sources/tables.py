@@ -18,6 +18,8 @@ CSV_OPTIONS = {
 # What reads the library's own CSV files back unchanged, carriage returns inside cells included.
 WRITTEN_CSV_OPTIONS = {**CSV_OPTIONS, "encoding": UTF_8, "multiLine": "true", "lineSep": "\n"}
 
+_TASKS_FOR_A_SMALL_SCAN = 8
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table: one Parquet file, or a folder of them."""
@@ -29,6 +31,16 @@ def read_parquet(spark: SparkSession, path: str, columns: StructType) -> DataFra
     return spark.read.schema(columns).parquet(path).selectExpr(*columns.names)
 
 
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan out by ``keys`` if it is too small for Spark to split. Any other stays as it is.
+
+    A few megabytes of Parquet can hold seconds of parsing and writing.
+    """
+    if scan.rdd.getNumPartitions() == 1:
+        return scan.repartition(_TASKS_FOR_A_SMALL_SCAN, *keys)
+    return scan
+
+
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded records, already split into text cells, with the day on which they arrived."""
     return read_parquet(spark, table_path(data_dir, "raw_listings"), schema.RAW_LISTINGS)
