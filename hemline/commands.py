@@ -43,6 +43,9 @@ from hemline.streaming.sources import landing_stream, parquet_stream
 # The commands, in the order in which they are defined below.
 ALL: list[Callable[..., None]] = []
 
+# The loads to which a command is confined, if any.
+Dates = Sequence[date] | None
+
 _ROWS_SHOWN = 50
 
 
@@ -141,6 +144,10 @@ def _today() -> date:
     return datetime.now(timezone.utc).date()
 
 
+def _loads(lake: Lake, only: Dates) -> DataFrame:
+    return lake.read_bronze().where(loaded_on(only)) if only else lake.read_bronze()
+
+
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
         create_table(rows, output)
@@ -179,13 +186,13 @@ def raw_to_bronze(lake: Lake, raw: RawSource, run_date: date | None = None) -> N
 
 
 @_command
-def bronze_to_silver(lake: Lake, only: Sequence[date] | None = None) -> None:
+def bronze_to_silver(lake: Lake, only: Dates = None) -> None:
     """Rebuild silver from bronze."""
     layers.build_silver(lake, only=only)
 
 
 @_command
-def silver_to_gold(lake: Lake, only: Sequence[date] | None = None) -> None:
+def silver_to_gold(lake: Lake, only: Dates = None) -> None:
     """Rebuild the three gold marts from silver."""
     layers.build_gold(lake, only=only)
 
@@ -197,15 +204,15 @@ def curate(lake: Lake, mart: str) -> None:
 
 
 @_command
-def quality_gate(lake: Lake, results: str, suite: CheckSuite) -> None:
+def quality_gate(lake: Lake, results: str, suite: CheckSuite, only: Dates = None) -> None:
     """Check bronze, publish a report and a metric, and fail if any check does."""
-    gate.enforce_checks(lake.read_bronze(), results, suite)
+    gate.enforce_checks(_loads(lake, only), results, suite)
 
 
 @_command
-def quality_history(lake: Lake, results: str, suite: CheckSuite) -> None:
+def quality_history(lake: Lake, results: str, suite: CheckSuite, only: Dates = None) -> None:
     """Record and show the checks load by load."""
-    _deliver(gate.metric_history(gate.record_load_checks(lake.read_bronze(), results, suite)))
+    _deliver(gate.metric_history(gate.record_load_checks(_loads(lake, only), results, suite)))
 
 
 @_command
@@ -266,13 +273,10 @@ def price_history(lake: Lake) -> None:
 
 @_command
 def compact(
-    lake: Lake,
-    rows_per_file: int = compaction.DEFAULT_ROWS_PER_FILE,
-    only: Sequence[date] | None = None,
+    lake: Lake, rows_per_file: int = compaction.DEFAULT_ROWS_PER_FILE, only: Dates = None
 ) -> None:
     """Rewrite bronze in files of a chosen size."""
-    loads = lake.read_bronze().where(loaded_on(only)) if only else lake.read_bronze()
-    compaction.compact_loads(loads, lake.writable_bronze, rows_per_file)
+    compaction.compact_loads(_loads(lake, only), lake.writable_bronze, rows_per_file)
     _deliver(compaction.file_layout(lake.spark, lake.bronze))
 
 

@@ -139,7 +139,8 @@ def _near_twins(askers: DataFrame, shapes: DataFrame) -> DataFrame:
 def _with_tails(rows: DataFrame, similarity: Column) -> DataFrame:
     """One row per ``word`` that could be the rarest that a shape shares with one so similar.
 
-    ``tail`` is that word and the commoner ones, which is all that the two can then share.
+    ``tail`` is that word and the commoner ones, which is all that the two can then share. It is
+    ``short`` if it could not match a title of its own length or more.
     """
     spare = F.size("shape") - F.ceil(F.col("size") * similarity)
     prefix = F.slice("shape", 1, F.greatest(spare + 1, F.lit(0)).cast("int"))
@@ -150,14 +151,15 @@ def _with_tails(rows: DataFrame, similarity: Column) -> DataFrame:
         "lanes": F.least(F.ceil(F.col("entry.titles") / _TITLES_PER_LANE), F.lit(most_lanes)),
     }
     entries = rows.select("*", F.posexplode(prefix).alias("position", "entry"))
-    return entries.withColumns(described).drop("shape", "position", "entry")
+    short = F.size("tail") < 2 * F.col("size") * similarity / (1 + similarity)
+    return entries.withColumns(described).withColumn("short", short).drop("shape", "entry")
 
 
 def _prefix_matches(askers: DataFrame, shapes: DataFrame, min_similarity: float) -> DataFrame:
     """Each asker against the witnesses of every tail that could give the ``wanted`` similarity.
 
-    The commoner a word is, the fewer different tails it has, however many titles use it. Both
-    sides of a common word are also spread over a grid of tasks, one by row and one by column.
+    The commonest words begin few different tails, and mostly short ones, which never meet each
+    other. Both sides of a common word are spread over a grid of tasks, by row and by column.
     """
 
     def on_grid(rows: DataFrame, identity: str, dealt: str, copied: str) -> DataFrame:
@@ -165,11 +167,14 @@ def _prefix_matches(askers: DataFrame, shapes: DataFrame, min_similarity: float)
         placed = rows.withColumn(dealt, F.pmod(F.xxhash64(identity), "lanes"))
         return placed.withColumn(copied, lanes).drop("lanes")
 
-    tails = _witnesses(_with_tails(shapes, F.lit(min_similarity)), "word", "lanes", "tail")
-    index = on_grid(tails, "tail", "grid_column", "grid_row")
-    index = index.withColumnsRenamed({"tail": "their_tail", "size": "their_size"})
+    tails = _witnesses(_with_tails(shapes, F.lit(min_similarity)), "word", "lanes", "tail", "short")
+    index = (
+        on_grid(tails, "tail", "grid_column", "grid_row")
+        .withColumnsRenamed({name: f"their_{name}" for name in ("tail", "size", "short")})
+        .withColumn("short", F.expr("explode(IF(their_short, array(false), array(false, true)))"))
+    )
     probes = on_grid(_with_tails(askers, F.col("wanted")), "asker", "grid_row", "grid_column")
-    keys = [_GROUP, "word", "grid_row", "grid_column"]
+    keys = [_GROUP, "word", "short", "grid_row", "grid_column"]
     needed = F.expr("(size + their_size) * wanted / (1 + wanted)")
     # The join's cost is in its comparisons, not its bytes, so its tasks must not be coalesced.
     tasks = shuffle_partitions(askers.sparkSession)

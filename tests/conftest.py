@@ -14,11 +14,14 @@ QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+U
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session that is not in UTC, so that any dependence on its time zone shows."""
+    """A session that gives tasks a second attempt, as a cluster does.
+
+    It is not in UTC, so that any dependence on its time zone shows.
+    """
     session = start_session(
         "hemline-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.codegen.cache.maxEntries": "2000",

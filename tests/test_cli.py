@@ -90,6 +90,12 @@ def test_a_failed_gate_is_an_exit_status_and_one_line(home, tmp_path, capsys):
     assert list(tmp_path.glob("report/part-*")) and list(tmp_path.glob("metrics/*.parquet"))
 
 
+def test_the_gate_can_be_confined_to_some_loads(home, tmp_path, capsys):
+    for option, null_pids in {"": 2, "--only 2024-03-02": 1}.items():
+        assert run(f"quality-gate {LAKE} --results {tmp_path} {option}", home=home) == 1
+        assert f"no_null_pid (observed {null_pids})" in capsys.readouterr().err
+
+
 def test_further_checks_can_be_given(home, tmp_path, capsys):
     check = "--reject untitled 'title IS NULL'"
     assert run(f"quality-gate {LAKE} --results {tmp_path} {check}", home=home) == 1

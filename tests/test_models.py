@@ -202,6 +202,12 @@ def test_models_cope_with_a_single_training_row(spark):
     assert all(0 < row.risk < 0.5 for row in risks.collect())
 
 
+def test_models_answer_even_with_nothing_to_learn_from(spark):
+    loads = bronze_frame(spark, [loaded("A", 1, sub_category=" ", selling_price_num=None)])
+    for model, answer in [(SELLING_PRICE, 1.0), (SUB_CATEGORY, None), (STOCK_OUT, 0.5)]:
+        assert model.fit_and_predict(loads).select(model.prediction).collect() == [(answer,)]
+
+
 @pytest.mark.parametrize("model", [SELLING_PRICE, SUB_CATEGORY, STOCK_OUT], ids=lambda m: m.name)
 def test_a_stored_model_predicts_like_a_fresh_one(spark, odd_dir, model):
     lake = lake_over(spark, odd_dir)
