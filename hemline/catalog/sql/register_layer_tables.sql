@@ -7,9 +7,17 @@ SELECT unnest(['bronze', 'silver']), count(*), count(DISTINCT nullif(pid, '')),
     max(ingestion_date)
 FROM bronze_listings
 UNION ALL
-SELECT 'gold', count(*), count(nullif(brand_norm, '')), coalesce(sum(listings), 0)::BIGINT, max(loaded)
+SELECT
+    'gold',
+    count(*),
+    count(nullif(brand_norm, '')),
+    coalesce(sum(listings), 0)::BIGINT,
+    max(loaded)
 FROM (
-    SELECT lower(trim(brand, ' ')) AS brand_norm, count(*) AS listings, max(ingestion_date) AS loaded
+    SELECT
+        lower(trim(brand, ' ')) AS brand_norm,
+        count(*) AS listings,
+        max(ingestion_date) AS loaded
     FROM bronze_listings
     GROUP BY ALL
 )

@@ -9,6 +9,7 @@ from hemline import schema
 from hemline.catalog import crawler
 from hemline.catalog.buckets import store_by_product
 from hemline.catalog.layers import DEFAULT_DATABASE, GOLD_VIEW_COLUMNS, register_layers
+from hemline.functions.encodings import LATIN_1
 from hemline.history import products, trends
 from hemline.ingest import deliveries
 from hemline.ingest.headers import check_headers
@@ -306,10 +307,14 @@ def crawl_raw(lake: Lake, raw: RawSource) -> None:
 
 @_command
 def sql(
-    lake: Lake, statement: str, database: str = DEFAULT_DATABASE, output: str | None = None
+    lake: Lake,
+    statement: str,
+    database: str = DEFAULT_DATABASE,
+    raw_csv: str | None = None,
+    output: str | None = None,
 ) -> None:
     """Register the layers, then show a SQL statement's first rows or store them all."""
-    register_layers(lake, database)
+    register_layers(lake, database, raw_csv)
     _deliver(lake.spark.sql(statement), output)
 
 
@@ -374,11 +379,14 @@ def sanitize(spark: SparkSession, raw: RawSource, output: str, repair: bool = Fa
 
 
 @_command
-def stream(lake: Lake, job: str, source: str, every: str | None = None) -> None:
+def stream(
+    lake: Lake, job: str, source: str, every: str | None = None, encoding: str = LATIN_1
+) -> None:
     """Run a streaming job on the files that arrive in a folder, resuming where it stopped."""
     columns, start = STREAMS[job]
     if columns:
         arriving = parquet_stream(lake.spark, source, columns)
     else:
         arriving = landing_stream(lake.spark, source)
-    await_all(start(lake, arriving, every))
+    options = {"encoding": encoding} if start is live_ingest.ingest_files else {}
+    await_all(start(lake, arriving, every, **options))

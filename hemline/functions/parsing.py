@@ -11,7 +11,7 @@ CRAWL_TIME_FORMAT = "dd/MM/yyyy, HH:mm:ss"
 _CRAWL_TIME_SHAPE = r"^\d\d/\d\d/(?!0000)\d{4}, \d\d:\d\d:\d\d\z"
 
 _SIGNED_NUMBER = r"[-+]?[0-9][0-9,]*(?:\.[0-9]+)?"
-_NUMBER_BEFORE_PERCENT = r"(?<![0-9])([0-9]++(?:\.[0-9]++)?)\s*+%"
+_NUMBER_BEFORE_PERCENT = r"(?<![0-9])([0-9]++(?:\.[0-9]++)?)\p{IsWhite_Space}*+%"
 
 _SECONDS_PER_HOUR = 3_600
 _SECONDS_PER_DAY = 86_400

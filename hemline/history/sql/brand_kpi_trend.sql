@@ -15,7 +15,8 @@ SELECT
     ingestion_date,
     count(*) AS total_products,
     avg(selling_price_num) AS avg_selling_price,
-    count(*) - lag(count(*)) OVER (PARTITION BY brand_norm ORDER BY ingestion_date) AS product_change,
+    count(*) - lag(count(*)) OVER (PARTITION BY brand_norm ORDER BY ingestion_date)
+        AS product_change,
     max(week_mean) AS avg_price_7d
 FROM silver
 GROUP BY brand_norm, ingestion_date

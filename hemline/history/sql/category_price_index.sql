@@ -19,5 +19,7 @@ links AS (
         AND later.selling_price_num <= 5 * earlier.selling_price_num
     GROUP BY ALL
 )
-SELECT *, 100 * product(link) OVER (PARTITION BY category_norm ORDER BY ingestion_date) AS price_index
+SELECT
+    *,
+    100 * product(link) OVER (PARTITION BY category_norm ORDER BY ingestion_date) AS price_index
 FROM links

@@ -10,7 +10,9 @@ WITH marked AS (
     WINDOW history AS (PARTITION BY pid ORDER BY ingestion_date)
 ),
 numbered AS (
-    SELECT *, (sum(is_new::INTEGER) OVER (PARTITION BY pid ORDER BY ingestion_date))::INTEGER AS version
+    SELECT
+        *,
+        (sum(is_new::INTEGER) OVER (PARTITION BY pid ORDER BY ingestion_date))::INTEGER AS version
     FROM marked
 )
 SELECT

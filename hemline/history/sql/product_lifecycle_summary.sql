@@ -6,7 +6,8 @@ WITH sightings AS (
             actual_price_num IS DISTINCT FROM lag(actual_price_num) OVER history
             OR selling_price_num IS DISTINCT FROM lag(selling_price_num) OVER history
         ) AS repriced,
-        out_of_stock_bool AND lag(out_of_stock_bool IGNORE NULLS) OVER history IS NOT TRUE AS ran_out
+        out_of_stock_bool AND lag(out_of_stock_bool IGNORE NULLS) OVER history IS NOT TRUE
+            AS ran_out
     FROM bronze_listings
     WHERE pid IS NOT NULL
     WINDOW history AS (PARTITION BY pid ORDER BY ingestion_date)

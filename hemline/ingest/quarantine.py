@@ -12,7 +12,7 @@ from hemline.sources.sinks import replace_table
 from hemline.sources.uploads import Uploads
 
 
-def judge_records(uploads: Uploads) -> DataFrame:
+def classify_records(uploads: Uploads) -> DataFrame:
     """Every data record with its text, its cell counts and a ``reason``, null if it is sound."""
     counted = uploads.records().where("record_no > 0").select(
         "file_id",
@@ -39,6 +39,6 @@ def quarantine_records(uploads: Uploads, output: str) -> DataFrame:
     parsed once and no record can be in both or in neither.
     """
     verdict = F.when(F.isnull("reason"), "sound").otherwise("quarantined")
-    judged = judge_records(uploads).withColumn("verdict", verdict)
-    stored = replace_table(judged, f"{output}/records", ["verdict"])
+    classified = classify_records(uploads).withColumn("verdict", verdict)
+    stored = replace_table(classified, f"{output}/records", ["verdict"])
     return stored.where("verdict = 'quarantined'").drop("verdict")

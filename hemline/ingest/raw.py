@@ -23,7 +23,7 @@ RAW_FORMATS = {
 
 
 class RawBatch(NamedTuple):
-    """The listings that can be loaded and, where files are judged one by one, those refused."""
+    """The listings that can be loaded and, where files are checked one by one, those refused."""
 
     listings: DataFrame
     skipped_files: DataFrame | None

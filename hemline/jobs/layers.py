@@ -90,7 +90,7 @@ def build_gold(
         enriched, added_up = (
             partition_dates(lake.spark, path, *BY_LOAD) for path in (lake.silver, lake.load_totals)
         )
-        only = sorted({*only, *(enriched - added_up)})
+        only = sorted({*only, *(enriched - added_up)}) if added_up <= enriched else None
     totals = gold.subtotals(listings, gold.LOAD_TOTAL_KEYS).hint("rebalance", *BY_LOAD)
     return write_marts(lake, _replace_loads(totals, lake.load_totals, only), gold.MARTS, run_ts)
 

@@ -4,7 +4,8 @@ WITH typed AS (
         *,
         try_cast(regexp_replace(actual_price, '[^0-9.]', '', 'g') AS DOUBLE) AS actual_price_num,
         try_cast(regexp_replace(selling_price, '[^0-9.]', '', 'g') AS DOUBLE) AS selling_price_num,
-        try_cast(regexp_replace(average_rating, '[^0-9.]', '', 'g') AS DOUBLE) AS average_rating_num,
+        try_cast(regexp_replace(average_rating, '[^0-9.]', '', 'g') AS DOUBLE)
+            AS average_rating_num,
         CASE WHEN regexp_full_match(crawled_at, '\d\d/\d\d/\d{4}, \d\d:\d\d:\d\d')
             THEN try_strptime(crawled_at, '%d/%m/%Y, %H:%M:%S') END AS crawled_ts
     FROM raw_listings

@@ -1,4 +1,4 @@
--- DuckDB: the brand summary of current products, rebuilt in full, and the newest load's effect on it.
+-- DuckDB: the brand summary of current products, rebuilt in full, and the newest load's effect.
 WITH versions AS (
     SELECT
         *,

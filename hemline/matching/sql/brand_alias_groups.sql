@@ -6,13 +6,15 @@ WITH RECURSIVE names AS (
     GROUP BY ALL
 ),
 spelled AS (
-    SELECT name, unnest(generate_series(1, length(name))) AS place FROM names WHERE length(name) >= 5
+    SELECT name, unnest(generate_series(1, length(name))) AS place
+    FROM names WHERE length(name) >= 5
 ),
 shortened AS (
     SELECT name, place, left(name, place - 1) || substr(name, place + 1) AS rest FROM spelled
 ),
 edits AS (
-    SELECT a.name AS one, b.name AS other FROM shortened AS a JOIN shortened AS b USING (place, rest)
+    SELECT a.name AS one, b.name AS other
+    FROM shortened AS a JOIN shortened AS b USING (place, rest)
     UNION
     SELECT a.name, b.name FROM shortened AS a JOIN spelled AS b ON a.rest = b.name
 ),

@@ -10,6 +10,7 @@ WITH spellings AS (
 SELECT
     *,
     count(*) OVER (PARTITION BY match_key) AS spelling_count,
-    first_value(brand) OVER (PARTITION BY match_key ORDER BY row_count DESC, brand) AS canonical_brand
+    first_value(brand) OVER (PARTITION BY match_key ORDER BY row_count DESC, brand)
+        AS canonical_brand
 FROM spellings
 WHERE match_key <> ''

@@ -30,7 +30,7 @@ class Learner:
 
     ``examples`` turns loads into the rows to predict for, each marked ``held_out`` or not. Those
     that meet the SQL condition ``labelled`` have a known answer. ``fit`` gets the labelled rows
-    that are not held out, and returns the stages that add ``prediction``. A model is judged by its
+    that are not held out, and returns the stages that add ``prediction``. A model is rated by its
     mean ``loss``, next to that of always answering with the SQL aggregate ``naive_guess``.
     """
 

@@ -63,14 +63,14 @@ def parse_failures(listings: DataFrame) -> DataFrame:
     outcome = F.when(is_blank("text"), "missing")
     for name, parse in PARSERS.items():
         outcome = outcome.when((F.col("column_name") == name) & parse("text").isNotNull(), "parsed")
-    judged = texts.withColumn("outcome", outcome.otherwise("failed"))
+    classified = texts.withColumn("outcome", outcome.otherwise("failed"))
     counts = [
         _rows_where(F.col("outcome") == kind).alias(f"{kind}_count")
         for kind in ("missing", "parsed", "failed")
     ]
     failure = F.when(F.col("outcome") == "failed", F.struct(-F.col("row_count"), "text"))
     commonest = F.min(failure)["text"].alias("top_failed_text")
-    return judged.groupBy(*_DAY_AND_COLUMN).agg(*counts, commonest)
+    return classified.groupBy(*_DAY_AND_COLUMN).agg(*counts, commonest)
 
 
 def misread_prices(listings: DataFrame) -> DataFrame:

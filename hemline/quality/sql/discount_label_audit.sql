@@ -4,7 +4,8 @@ WITH percents AS (
         pid,
         ingestion_date,
         seller,
-        try_cast(regexp_extract(discount, '([0-9]+(\.[0-9]+)?)\s*%', 1) AS DOUBLE) AS label_percent,
+        try_cast(regexp_extract(discount, '([0-9]+(\.[0-9]+)?)[\s\pZ]*%', 1) AS DOUBLE)
+            AS label_percent,
         100 * (actual_price_num - selling_price_num) / nullif(actual_price_num, 0) AS price_percent
     FROM bronze_listings
 )

@@ -10,7 +10,10 @@ sizes AS (
     GROUP BY ALL
 ),
 mix AS (
-    SELECT ingestion_date, lower(trim(category, ' ')) AS category_norm, count(*) / row_count AS share
+    SELECT
+        ingestion_date,
+        lower(trim(category, ' ')) AS category_norm,
+        count(*) / row_count AS share
     FROM bronze_listings JOIN sizes USING (ingestion_date)
     GROUP BY ingestion_date, category_norm, row_count
 ),

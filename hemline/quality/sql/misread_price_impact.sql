@@ -3,7 +3,8 @@ WITH reread AS (
     SELECT
         *,
         try_cast(
-            replace(regexp_extract(selling_price, '[-+]?[0-9][0-9,]*(\.[0-9]+)?'), ',', '') AS DOUBLE
+            replace(regexp_extract(selling_price, '[-+]?[0-9][0-9,]*(\.[0-9]+)?'), ',', '')
+                AS DOUBLE
         ) AS strict_price
     FROM bronze_listings
 )

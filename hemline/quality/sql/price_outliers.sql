@@ -6,7 +6,8 @@ WITH priced AS (
         lower(trim(category, ' ')) AS category_norm,
         lower(trim(sub_category, ' ')) AS sub_category_norm,
         selling_price_num,
-        median(selling_price_num) OVER (PARTITION BY category_norm, sub_category_norm) AS median_price
+        median(selling_price_num) OVER (PARTITION BY category_norm, sub_category_norm)
+            AS median_price
     FROM bronze_listings
     WHERE selling_price_num > 0
 )

@@ -10,7 +10,9 @@ WITH counts AS (
     GROUP BY ALL
 ),
 points AS (
-    SELECT *, (row_count >= 100 AND null_pids + bad_prices + bad_ratings = 0)::DOUBLE AS metric_value
+    SELECT
+        *,
+        (row_count >= 100 AND null_pids + bad_prices + bad_ratings = 0)::DOUBLE AS metric_value
     FROM counts
 )
 SELECT

@@ -36,10 +36,7 @@ def price_percentiles(silver: DataFrame, percentiles: Sequence[int] = PERCENTILE
     summaries = (
         silver.where("selling_price_num IS NOT NULL")
         .groupBy("category_norm")
-        .agg(
-            F.count("*").alias("price_count"),
-            prices.alias("prices"),
-        )
+        .agg(F.count("*").alias("price_count"), prices.alias("prices"))
     )
     points = F.inline(F.arrays_zip(F.lit(list(percentiles)), "prices")).alias("pct", "price")
     return summaries.select("*", points).select("category_norm", "pct", "price_count", "price")

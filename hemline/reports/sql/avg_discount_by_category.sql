@@ -1,6 +1,9 @@
 -- DuckDB: mean advertised discount and selling price per category, rounded half up.
 WITH silver AS (
-    SELECT *, try_cast(regexp_extract(discount, '([0-9]+(\.[0-9]+)?)\s*%', 1) AS DOUBLE) AS discount_num
+    SELECT
+        *,
+        try_cast(regexp_extract(discount, '([0-9]+(\.[0-9]+)?)[\s\pZ]*%', 1) AS DOUBLE)
+            AS discount_num
     FROM bronze_listings
 )
 SELECT

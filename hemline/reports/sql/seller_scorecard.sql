@@ -14,7 +14,8 @@ rivalry AS (
         count(DISTINCT own.pid) AS contested,
         count(DISTINCT own.pid) FILTER (other.price < own.price) AS undercut
     FROM offers AS own
-    JOIN offers AS other ON other.pid = own.pid AND other.seller_norm IS DISTINCT FROM own.seller_norm
+    JOIN offers AS other
+        ON other.pid = own.pid AND other.seller_norm IS DISTINCT FROM own.seller_norm
     GROUP BY ALL
 )
 SELECT

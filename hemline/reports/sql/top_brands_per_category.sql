@@ -14,11 +14,12 @@ sizes AS (
     GROUP BY ALL
 ),
 shares AS (
-    SELECT *, product_count / sum(product_count) OVER (PARTITION BY category_norm) AS share FROM sizes
+    SELECT *, product_count / sum(product_count) OVER (PARTITION BY category_norm) AS share
+    FROM sizes
 )
 SELECT
     category_norm,
-    (row_number() OVER (PARTITION BY category_norm ORDER BY product_count DESC, brand_norm))::INTEGER
+    row_number() OVER (PARTITION BY category_norm ORDER BY product_count DESC, brand_norm)::INTEGER
         AS brand_rank,
     brand_norm,
     product_count,

@@ -7,7 +7,7 @@ import pytest
 
 from hemline import commands
 from hemline.cli import main
-from tests.handmade import odd_files
+from tests.handmade import csv_bytes, listing, odd_files
 
 LAKE = "--processed {home}/lake"
 RAW = "--raw {home}/landing"
@@ -84,6 +84,21 @@ def test_command(home, odd_dir, tmp_path, capsys, line, outcome):
         assert outcome in capsys.readouterr().out
 
 
+def test_recoded_uploads_can_be_queried_as_the_raw_table(home, tmp_path, capsys):
+    assert run(f"recode {RAW} {OUTPUT}", home=home, scratch=tmp_path) == 0
+    query = f"--raw-csv {tmp_path}/out/listings --statement 'SELECT DISTINCT brand FROM raw'"
+    assert run(f"sql {LAKE} --database with_raw {query}", home=home) == 0
+    assert "Élite" in capsys.readouterr().out
+
+
+def test_streamed_files_are_read_in_the_given_encoding(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.csv").write_bytes(csv_bytes([listing("É")], encoding="utf-8"))
+    line = f"{STREAM} csv-ingest --source {tmp_path}/inbox --encoding UTF-8"
+    assert run(line, scratch=tmp_path) == 0
+    assert spark.read.parquet(f"{tmp_path}/out/bronze/landed").first().pid == "É"
+
+
 def test_a_failed_gate_is_an_exit_status_and_one_line(home, tmp_path, capsys):
     assert run(f"quality-gate {LAKE} --results {tmp_path} --min-rows 500", home=home) == 1
     assert "hemline: bronze failed row_count_min_500" in capsys.readouterr().err

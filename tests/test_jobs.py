@@ -200,6 +200,15 @@ def test_gold_counts_every_silver_load_even_if_told_only_of_the_last(lake):
     assert layers.build_gold(lake, only=[day(2)])["brand_summary"].first().total_products == 2
 
 
+def test_gold_forgets_a_load_that_has_left_silver(spark, lake, odd_dir):
+    earlier = replace(lake, external_bronze=f"{odd_dir}/bronze_listings.parquet")
+    layers.build_silver(earlier)
+    layers.build_gold(earlier)
+    layers.import_bronze(lake, bronze_frame(spark, [loaded("A", 20)]))
+    layers.build_silver(lake)
+    assert layers.build_gold(lake, only=[day(20)])["brand_summary"].count() == 1
+
+
 def test_incremental_daily_workflow(spark, data_dir):
     expected = queries.raw_to_gold_workflow(spark, data_dir)
     assert_same_rows(queries.incremental_daily_workflow(spark, data_dir), expected)
