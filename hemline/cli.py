@@ -45,6 +45,7 @@ _OPTIONS = {
     "only": {"type": date.fromisoformat, "nargs": "+", "help": "the dates of the loads to process"},
     "results": {"help": "where quality reports and metrics go"},
     "min_rows": {"type": int, "help": "the fewest rows that pass"},
+    "tolerance": {"type": float, "help": "the share of rows that may fail each check"},
     "reject": {
         "action": "append",
         "nargs": 2,
@@ -79,9 +80,11 @@ def _raw(raw: str, raw_format: str = "csv", encoding: str = LATIN_1) -> RawSourc
     return RawSource(raw, raw_format, encoding)
 
 
-def _suite(min_rows: int = BRONZE_CHECKS.min_rows, reject: list | None = None) -> CheckSuite:
+def _suite(
+    min_rows: int = BRONZE_CHECKS.min_rows, tolerance: float = 0.0, reject: list | None = None
+) -> CheckSuite:
     further = (RowRule(name, f"{name}_rows", condition) for name, condition in reject or ())
-    return CheckSuite(min_rows, (*BRONZE_CHECKS.rules, *further))
+    return CheckSuite(min_rows, (*BRONZE_CHECKS.rules, *further), tolerance)
 
 
 _GROUPS = {"lake": _lake, "raw": _raw, "suite": _suite}

@@ -75,6 +75,7 @@ REPORTS = {
     "seller_scorecard": (Lake.read_silver, assortment.seller_scores),
     "price_discount_correlation": (Lake.read_silver, pricing.discount_against_price),
     "approx_price_percentiles": (Lake.read_silver, pricing.price_percentiles),
+    "silver_quality_checks": (Lake.read_silver, gate.check_loads),
     "load_drift_report": (Lake.read_silver, drift.load_drift),
     "discount_label_audit": (Lake.read_silver, price_audits.misleading_discounts),
     "price_outliers": (Lake.read_silver, price_audits.outlying_prices),

@@ -26,6 +26,11 @@ def not_null(name: str, counter: str, column: str) -> RowRule:
     return RowRule(name, counter, f"isnull({column})")
 
 
+def not_empty(name: str, counter: str, column: str) -> RowRule:
+    """The column must have some text."""
+    return RowRule(name, counter, f"coalesce({column}, '') = ''")
+
+
 def positive(name: str, counter: str, *columns: str) -> RowRule:
     """Each of the columns that has a value must be above zero."""
     return RowRule(name, counter, " OR ".join(f"{column} <= 0" for column in columns))
@@ -43,10 +48,11 @@ def status(passed: Column) -> Column:
 
 @dataclass(frozen=True)
 class CheckSuite:
-    """A least number of rows, and rules for each row."""
+    """A least number of rows, rules for each row, and the share of rows that may break a rule."""
 
     min_rows: int
     rules: tuple[RowRule, ...]
+    tolerance: float = 0.0
 
     @property
     def counters(self) -> list[str]:
@@ -59,11 +65,11 @@ class CheckSuite:
         return [F.count("*").alias("row_count"), *offenders]
 
     def rules_kept(self) -> Column:
-        """From the :meth:`counts`: whether no row broke a rule."""
-        return reduce(operator.and_, (F.col(name) == 0 for name in self.counters), F.lit(True))
+        """From the :meth:`counts`: whether no rule was broken more often than is tolerated."""
+        return reduce(operator.and_, map(self._kept, self.rules), F.lit(True))
 
     def passed(self) -> Column:
-        """From the :meth:`counts`: whether there are enough rows and none broke a rule."""
+        """From the :meth:`counts`: whether there are enough rows and the rules were kept."""
         return (F.col("row_count") >= self.min_rows) & self.rules_kept()
 
     def results(self, rows: DataFrame) -> DataFrame:
@@ -71,7 +77,7 @@ class CheckSuite:
         size = F.col("row_count")
         checks = [(f"row_count_min_{self.min_rows}", size, size >= self.min_rows)]
         for rule in self.rules:
-            checks.append((rule.name, F.col(rule.counter), F.col(rule.counter) == 0))
+            checks.append((rule.name, F.col(rule.counter), self._kept(rule)))
         outcomes = [
             F.struct(
                 F.lit(position).alias("position"),
@@ -97,6 +103,9 @@ class CheckSuite:
         """The rows that break no rule."""
         return rows.where(~self._any_broken().eqNullSafe(True))
 
+    def _kept(self, rule: RowRule) -> Column:
+        return F.col(rule.counter) <= self.tolerance * F.col("row_count")
+
     def _any_broken(self) -> Column:
         return reduce(operator.or_, (F.expr(rule.broken_if) for rule in self.rules), F.lit(False))
 
@@ -110,3 +119,16 @@ BRONZE_CHECKS = CheckSuite(
         within("rating_range_0_5", "bad_ratings", "average_rating_num", 0, 5),
     ),
 )
+
+# What the reports need of silver. Crawls are never perfect, so a twentieth of the rows may fail.
+SILVER_CHECKS = CheckSuite(
+    min_rows=1,
+    rules=(
+        not_empty("has_brand", "unbranded", "brand_norm"),
+        not_empty("has_category", "unfiled", "category_norm"),
+        not_null("has_price", "unpriced", "selling_price_num"),
+        RowRule("not_above_list_price", "marked_up", "discount_ratio < 0"),
+        not_null("has_crawl_time", "undated", "crawled_ts"),
+    ),
+    tolerance=0.05,
+)

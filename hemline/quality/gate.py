@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hemline.functions.measures import run_stamp
 from hemline.lake import BY_LOAD
 from hemline.plans.loads import load_order
-from hemline.quality.checks import BRONZE_CHECKS, CheckSuite
+from hemline.quality.checks import BRONZE_CHECKS, SILVER_CHECKS, CheckSuite
 from hemline.runtime import DataError, materialize, run_together
 from hemline.sources.sinks import append_rows, replace_partitions, replace_table, replace_text
 
@@ -87,6 +87,11 @@ def enforce_checks(
         raise QualityGateError(f"bronze failed {found}; see {results_dir}/report")
 
 
+def check_loads(loads: DataFrame, suite: CheckSuite = SILVER_CHECKS) -> DataFrame:
+    """Each load's counts, and whether it ``passed`` by itself."""
+    return loads.groupBy(*BY_LOAD).agg(*suite.counts()).withColumn("passed", suite.passed())
+
+
 def record_load_checks(
     loads: DataFrame, results_dir: str, suite: CheckSuite = BRONZE_CHECKS
 ) -> DataFrame:
@@ -94,8 +99,8 @@ def record_load_checks(
 
     That table has one point per load, with its counts. Checking a load again replaces its point.
     """
-    counts = loads.groupBy(*BY_LOAD).agg(*suite.counts())
-    points = counts.select("*", *_metric_labels(), suite.passed().cast("double").alias("value"))
+    value = F.col("passed").cast("double").alias("value")
+    points = check_loads(loads, suite).select("*", *_metric_labels(), value).drop("passed")
     return replace_partitions(points, f"{results_dir}/load_metrics", BY_LOAD)
 
 

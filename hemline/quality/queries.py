@@ -34,6 +34,11 @@ def quality_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate.metric_history(gate.record_load_checks(loads, scratch_folder(spark, "quality")))
 
 
+def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load, the silver rows that reports cannot use, and whether they are few enough."""
+    return gate.check_loads(enrich(bronze_listings(spark, data_dir)))
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and lengths of every raw column, per upload day."""
     return raw_audits.column_profile(raw_listings(spark, data_dir))

@@ -1,5 +1,6 @@
 """What the quality jobs publish, and when they fail."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -66,6 +67,14 @@ def test_a_suite_can_have_rules_of_its_own(spark):
     assert "<td>selling &lt;= list</td>" in gate.html_report(results).first().html
 
 
+def test_a_suite_can_tolerate_a_share_of_offenders(spark):
+    rows = bronze_frame(spark, SOUND[2:] + FAULTY)
+    for tolerance, failing in {0.0: 3, 0.01: 1, 0.02: 0}.items():
+        results = replace(BRONZE_CHECKS, tolerance=tolerance).results(rows).collect()
+        assert sum(not check.passed for check in results) == failing
+        assert {check.status for check in results} == {"FAIL" if failing else "PASS"}
+
+
 def test_counts_can_be_observed_during_a_write(lake):
     observation = Observation()
     watched = bronze_frame(lake.spark, FAULTY).observe(observation, *BRONZE_CHECKS.counts())
