@@ -21,18 +21,20 @@ LINKS_PER_TASK = 500_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Label the nodes of ``links(source, target)``, which are non-null strings.
+    """Label the nodes of ``links(source, target)``, which are non-null strings or integers.
 
     Returns ``(node, component)`` for each node that is linked to another. The label is an
     arbitrary node of the component.
     """
-    links = _proper(links)
+    links, ends = _proper(links), ("source", "target")
+    node_type = links.schema["source"].dataType.simpleString()
+    renaming_columns = f"node {node_type}, name {node_type}, lot long"
     renamings = []
     while link_count := links.count():
         tasks = math.ceil(link_count / links_per_task)
+        shares = links.repartitionByRange(tasks, *ends) if tasks > 1 else links.coalesce(1)
         renaming = materialize(
-            links.repartitionByRange(tasks, "source", "target")
-            .mapInPandas(_contractor(seed=len(renamings)), "node string, name string, lot long")
+            shares.mapInPandas(_contractor(seed=len(renamings)), renaming_columns)
             .groupBy("node")
             .agg(F.min(F.struct("lot", "name"))["name"].alias("name"))
         )
@@ -71,7 +73,8 @@ def _contractor(seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Dat
         if not share:
             return
         ends, nodes = pd.factorize(pd.concat(share).to_numpy().ravel())
-        lots = pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False).view(np.int64)
+        hashed = pd.util.hash_array(nodes, categorize=False)
+        lots = pd.util.hash_array(hashed + np.uint64(seed)).view(np.int64)
         by_lot = np.argsort(lots)
         nodes, lots, ends = nodes[by_lot], lots[by_lot], np.argsort(by_lot)[ends].reshape(-1, 2)
         root = np.arange(len(nodes))
