@@ -54,6 +54,15 @@ _FURNITURE_NAMES = set(
     "sponsored subscribe".split()
 )
 
+# Classes such as "has-sidebar" or "tag-cookies" do not say what their element is.
+_NOT_A_NAME = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
+
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+# The densities within an element that calls itself an article count so many times.
+_ARTICLE_WEIGHT = 4
+
 # A further part of the article has at least this share of the core's density sum.
 _PART_SHARE = 0.5
 
@@ -80,6 +89,10 @@ class Node:
     density_sum: float = 0.0
     densest: "Node | None" = None
 
+    @property
+    def is_link(self) -> bool:
+        return self.tag == "a" or self.furniture
+
     def path(self) -> Iterator["Node"]:
         """This node and all above it."""
         node = self
@@ -106,7 +119,7 @@ class _Tree(HTMLParser):
             self._end_sibling(*_ENDED_BY_SIBLING[tag])
         given = {name: (value or "").lower() for name, value in attrs}
         names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-        node = Node(tag, self.open[-1], frozenset(re.findall("[a-z]+", names)))
+        node = Node(tag, self.open[-1], frozenset(re.findall("[a-z]+", _NOT_A_NAME.sub("", names))))
         hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
         node.unseen = node.parent.unseen or hidden or tag in _UNSEEN
         heads_article = tag == "header" and self.open_tags["article"] + self.open_tags["main"] > 0
@@ -177,24 +190,26 @@ def main_text(html: str) -> str:
 def measure(html: str) -> list[Node]:
     """The page's nodes with their counts and densities, the body first."""
     tree = _Tree()
-    tree.feed(html)
+    tree.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     tree.close()
     body, *nodes = tree.nodes
     for node in reversed(nodes):
         node.parent.chars += node.chars
         node.parent.tags += node.tags + bool(node.tag)
     _acquit_wrappers(tree.nodes)
+    for node in reversed(nodes):
+        if node.is_link:
+            node.link_chars, node.link_tags = node.chars, node.tags
+        node.parent.link_chars += node.link_chars
+        node.parent.link_tags += node.link_tags + node.is_link
     for node in reversed(tree.nodes):
-        is_link = node.tag == "a" or node.furniture
-        if is_link:
-            node.link_chars, node.link_tags, node.densest = node.chars, node.tags, None
+        node.density = composite_density(node, body)
+        if node.is_link:
+            node.densest = None
         elif node.tag in _CONTAINERS and node.density_sum > _best_sum(node):
             node.densest = node
-        node.density = composite_density(node, body)
         if parent := node.parent:
-            parent.link_chars += node.link_chars
-            parent.link_tags += node.link_tags + is_link
-            parent.density_sum += node.density
+            parent.density_sum += node.density * (_ARTICLE_WEIGHT if parent.tag == "article" else 1)
             if node.densest and _best_sum(node) >= _best_sum(parent):
                 parent.densest = node.densest
     return tree.nodes
@@ -216,7 +231,7 @@ def _best_sum(node: Node) -> float:
 
 
 def _acquit_wrappers(nodes: list[Node]) -> None:
-    """A form or ``<div class="with-sidebar">`` around the whole article is not furniture."""
+    """A form or ``<div class="sidebar-layout">`` around the whole article is not furniture."""
     for tag, least_chars in (("main", 0), ("h1", nodes[0].chars / 2)):
         landmark = next((node for node in nodes if node.tag == tag), None)
         for node in landmark.path() if landmark else ():

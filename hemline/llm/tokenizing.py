@@ -55,7 +55,8 @@ class BatchTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each non-null text in turn."""
-        for ids in self._by_word(texts) if self.word_wise else map(self._whole, slices(texts)):
+        by_word = self.word_wise and len(texts)
+        for ids in self._by_word(texts) if by_word else map(self._whole, slices(texts)):
             yield from (ids[row] for row in range(len(ids)))
 
     def _whole(self, texts: pa.Array) -> Ragged:
