@@ -60,7 +60,7 @@ _NOT_A_NAME = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 # Eight digits are beyond Unicode already, and Python refuses to read thousands.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-# The densities within an element that calls itself an article count so many times.
+# The densities within an element that has the form of an article count so many times.
 _ARTICLE_WEIGHT = 4
 
 # A further part of the article has at least this share of the core's density sum.
@@ -93,6 +93,12 @@ class Node:
     def is_link(self) -> bool:
         return self.tag == "a" or self.furniture
 
+    @property
+    def is_article(self) -> bool:
+        """Whether it is marked as one, or has both a main heading and paragraphs of its own."""
+        headed = self.tag in _CONTAINERS and {"h1", "p"} <= {child.tag for child in self.children}
+        return headed or self.tag == "article"
+
     def path(self) -> Iterator["Node"]:
         """This node and all above it."""
         node = self
@@ -123,7 +129,9 @@ class _Tree(HTMLParser):
         hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
         node.unseen = node.parent.unseen or hidden or tag in _UNSEEN
         heads_article = tag == "header" and self.open_tags["article"] + self.open_tags["main"] > 0
-        named = not node.names.isdisjoint(_FURNITURE_NAMES)
+        # A heading is named after its subject, and highlighted code after its syntax.
+        self_named = tag not in _HEADINGS and not self.open_tags["pre"] + self.open_tags["code"]
+        named = self_named and not node.names.isdisjoint(_FURNITURE_NAMES)
         node.furniture = named or (tag in _FURNITURE and not heads_article)
         self._add(node)
         if tag not in _VOID:
@@ -204,12 +212,14 @@ def measure(html: str) -> list[Node]:
         node.parent.link_tags += node.link_tags + node.is_link
     for node in reversed(tree.nodes):
         node.density = composite_density(node, body)
+        if node.is_article:
+            node.density_sum *= _ARTICLE_WEIGHT
         if node.is_link:
             node.densest = None
         elif node.tag in _CONTAINERS and node.density_sum > _best_sum(node):
             node.densest = node
         if parent := node.parent:
-            parent.density_sum += node.density * (_ARTICLE_WEIGHT if parent.tag == "article" else 1)
+            parent.density_sum += node.density
             if node.densest and _best_sum(node) >= _best_sum(parent):
                 parent.densest = node.densest
     return tree.nodes
@@ -244,10 +254,10 @@ def _article_parts(body: Node) -> list[Node]:
     core = body.densest
     if core is None:
         return []
-    declared = [node for node in core.path() if node.tag == "article"]
-    declared += [node for node in core.children if node.tag in ("article", "main") and node.densest]
-    if len(declared) == 1:
-        return declared
+    around = [node for node in core.path() if node.is_article][:1]
+    within = [node for node in core.children if node.is_article or node.tag == "main"]
+    if len(whole := around or [node for node in within if node.densest]) == 1:
+        return whole
     path = set(core.path())
     threshold = min(node.density for node in path)
     parts, pending = [], [body]

@@ -43,6 +43,12 @@ def test_the_article_is_found_in_any_layout(body):
     assert main_text(page) == "\n".join(LINES)
 
 
+def test_a_headed_article_wins_over_unnamed_comments_and_keeps_its_code():
+    code = '<h2 id="related-work">Related</h2><pre>x <span class="comment"># why</span></pre>'
+    page = f"<div><ul>{LINKS}</ul><div><h1>Title</h1>{STORY}{code}</div><div>{CHATTER}</div></div>"
+    assert main_text(page) == "\n".join(["Title", *LINES, "Related", "x # why"])
+
+
 def test_blocks_white_space_and_references():
     page = (
         "<article><header><h1>Fish &amp; chips</h1></header><p>One\n  <i>t</i>wo <a href=/>link</a>"
