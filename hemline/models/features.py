@@ -1,12 +1,8 @@
 """Inputs that the learned models share."""
 
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MIN_FEATURES = 2**14
-_MAX_FEATURES = 2**20
-
 
 def held_out() -> Column:
     """Whether a product is kept from training, to measure a model on: its pid ends in a digit."""
@@ -16,13 +12,3 @@ def held_out() -> Column:
 def tagged(tag: str, terms: Column) -> Column:
     """The non-null terms of an array, marked so that they stay apart from another field's."""
     return F.transform(F.array_compact(terms), lambda term: F.concat(F.lit(f"{tag}:"), term))
-
-
-def term_hashing(training_rows: int, most_features: int = _MAX_FEATURES) -> HashingTF:
-    """The stage that hashes ``terms`` into the vector ``features``. Unseen terms are fine.
-
-    The vector grows with the data, up to a fixed size.
-    """
-    wanted = max(2 ** training_rows.bit_length(), _MIN_FEATURES)
-    width = min(wanted, most_features, _MAX_FEATURES)
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=width, binary=True)

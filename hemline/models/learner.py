@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from typing import Protocol
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.lake import Lake
@@ -19,6 +20,18 @@ class NotTrainedError(DataError):
     """A model is to be applied of which the lake has no stored version."""
 
 
+class Model(Protocol):
+    """What a fitted model can do. Spark's pipeline models are of this kind."""
+
+    def transform(self, examples: DataFrame, /) -> DataFrame: ...
+
+    def save(self, path: str) -> None: ...
+
+
+def _load_pipeline(_: SparkSession, path: str) -> Model:
+    return PipelineModel.load(path)
+
+
 def computing(expression: str, name: str) -> Transformer:
     """A model stage that adds the value of a SQL expression as a column."""
     return SQLTransformer(statement=f"SELECT *, {expression} AS {name} FROM __THIS__")
@@ -30,24 +43,25 @@ class Learner:
 
     ``examples`` turns loads into the rows to predict for, each marked ``held_out`` or not. Those
     that meet the SQL condition ``labelled`` have a known answer. ``fit`` gets the labelled rows
-    that are not held out, and returns the stages that add ``prediction``. A model is rated by its
+    that are not held out, and returns the model that adds ``prediction``. A model is rated by its
     mean ``loss``, next to that of always answering with the SQL aggregate ``naive_guess``.
     """
 
     name: str
     examples: Callable[[DataFrame], DataFrame]
     labelled: str
-    fit: Callable[[DataFrame], list[Transformer]]
+    fit: Callable[[DataFrame], Model]
     shown: tuple[str, ...]
     prediction: str
     metric: str
     loss: Callable[[Column], Column]
     naive_guess: str
+    load: Callable[[SparkSession, str], Model] = _load_pipeline
 
     def fit_and_predict(self, loads: DataFrame) -> DataFrame:
         """Learn from the loads and predict for all of them, storing nothing."""
         examples = materialize(self.examples(loads))
-        return self._predict(PipelineModel(self.fit(self._training(examples))), examples)
+        return self._predict(self.fit(self._training(examples)), examples)
 
     def train(self, lake: Lake) -> DataFrame:
         """Store a new version under ``models/<name>``, and return its error on held-out products.
@@ -55,7 +69,7 @@ class Learner:
         The error is stored last, so a version without one is unfinished and is never applied.
         """
         examples = materialize(self.examples(lake.read_bronze()))
-        model = PipelineModel(self.fit(self._training(examples)))
+        model = self.fit(self._training(examples))
         version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
         model.save(lake.path("models", self.name, "stages", version))
         error = self._held_out_error(model, examples)
@@ -66,16 +80,16 @@ class Learner:
         versions = finished_folders(lake.spark, lake.path("models", self.name, "error"))
         if not versions:
             raise NotTrainedError(f"no {self.name} model has been trained in {lake.root}")
-        model = PipelineModel.load(lake.path("models", self.name, "stages", versions[-1]))
+        model = self.load(lake.spark, lake.path("models", self.name, "stages", versions[-1]))
         return self._predict(model, self.examples(lake.read_bronze()))
 
     def _training(self, examples: DataFrame) -> DataFrame:
         return examples.where("NOT held_out").where(self.labelled)
 
-    def _predict(self, model: PipelineModel, examples: DataFrame) -> DataFrame:
+    def _predict(self, model: Model, examples: DataFrame) -> DataFrame:
         return model.transform(examples).select(*self.shown, self.prediction)
 
-    def _held_out_error(self, model: PipelineModel, examples: DataFrame) -> DataFrame:
+    def _held_out_error(self, model: Model, examples: DataFrame) -> DataFrame:
         rows, guess = self._training(examples).selectExpr("count(*)", self.naive_guess).first()
         return model.transform(examples.where("held_out").where(self.labelled)).agg(
             F.lit(self.name).alias("model"),

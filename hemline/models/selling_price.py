@@ -1,24 +1,32 @@
 """The price that a listing's attributes suggest, to fill in missing prices and question odd ones.
 
 The model is a ridge regression of the log price on brand, category, sub-category, title words and
-attributes. With nothing to learn from, every prediction is 1.
+attributes. It learns from every priced product, under a Huber loss, so that a misread price pulls
+no harder than any other that is far off. With nothing to learn from, every prediction is 1.
 """
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.details import merged_details
 from hemline.functions.text import match_key, words
-from hemline.models.features import held_out, tagged, term_hashing
+from hemline.models.features import held_out, tagged
 from hemline.models.learner import Learner, computing
 from hemline.plans.silver import current_products
 
 _NAMES = ("brand", "category", "sub_category")
 
-# Log prices further than this many interquartile ranges outside the quartiles are misread text.
-_FENCE = 3.0
+# Terms are hashed to this many weights, however much data there is.
+FEATURES = 2**18
+
+# An error in the log price costs its square up to this size, and grows linearly beyond.
+_HUBER_BEND = 0.5
+
+# Within this range of log prices, a price is a finite double above 0.
+_LOG_RANGE = 700
 
 # The ridge penalty pulls each weight towards 0 about as hard as this many rows would.
 _PRIOR_ROWS = 1.5
@@ -35,22 +43,20 @@ def _examples(loads: DataFrame) -> DataFrame:
     return current.select("pid", held_out(), "selling_price_num", terms.alias("terms"))
 
 
-def _fit(training: DataFrame) -> list[Transformer]:
-    logs = training.withColumn("label", F.ln("selling_price_num"))
-    rows, quartiles = logs.agg(F.count("*"), F.approx_percentile("label", [0.25, 0.75])).first()
-    if not rows:
-        return [computing("1D", "predicted_price")]
-    margin = _FENCE * max(quartiles[1] - quartiles[0], 1.0)
-    low, high = quartiles[0] - margin, quartiles[1] + margin
-    hashing = term_hashing(rows)
-    regression = LinearRegression(
-        regParam=_PRIOR_ROWS / rows, standardization=False, solver="l-bfgs", maxIter=30, tol=1e-4
-    )
-    return [
-        hashing,
-        regression.fit(hashing.transform(logs.where(F.col("label").between(low, high)))),
-        computing(f"exp(least(greatest(prediction, {low}D), {high}D))", "predicted_price"),
-    ]
+def _fit(training: DataFrame) -> PipelineModel:
+    """A rough least-squares fit, then one with each row weighted by the Huber loss of its error."""
+    if not (rows := training.count()):
+        return PipelineModel([computing("1D", "predicted_price")])
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
+    points = hashing.transform(training).selectExpr("features", "ln(selling_price_num) AS label")
+    ridge = {"regParam": _PRIOR_ROWS / rows, "standardization": False, "solver": "l-bfgs"}
+    rough = LinearRegression(maxIter=3, **ridge).fit(points)
+    error = F.abs(F.col("label") - F.col("prediction"))
+    weight = _HUBER_BEND / F.greatest(error, F.lit(_HUBER_BEND))
+    weighted = rough.transform(points).withColumn("weight", weight).drop("prediction")
+    robust = LinearRegression(maxIter=30, tol=1e-4, weightCol="weight", **ridge).fit(weighted)
+    price = f"exp(least(greatest(prediction, -{_LOG_RANGE}), {_LOG_RANGE}))"
+    return PipelineModel([hashing, robust, computing(price, "predicted_price")])
 
 
 SELLING_PRICE = Learner(

@@ -4,7 +4,7 @@ The model is a logistic regression on the stock flags of a row and of the produc
 training shows one outcome or none, the risk is a smoothed base rate.
 """
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -30,10 +30,10 @@ def _examples(loads: DataFrame) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame) -> list[Transformer]:
+def _fit(training: DataFrame) -> PipelineModel:
     rows, stock_outs = training.agg(F.count("*"), F.count_if("next_out_of_stock")).first()
     if stock_outs in (0, rows):
-        return [computing(f"{(stock_outs + 1) / (rows + 2)}D", "risk")]
+        return PipelineModel([computing(f"{(stock_outs + 1) / (rows + 2)}D", "risk")])
     points = training.select(
         array_to_vector(F.col("signals")).alias("features"),
         F.col("next_out_of_stock").cast("double").alias("label"),
@@ -41,7 +41,7 @@ def _fit(training: DataFrame) -> list[Transformer]:
     model = LogisticRegression(regParam=1 / rows, maxIter=25, tol=1e-4).fit(points)
     weights = enumerate(model.coefficients.toArray().tolist())
     log_odds = " + ".join(f"{weight}D * signals[{index}]" for index, weight in weights)
-    return [computing(f"1 / (1 + exp(-({model.intercept}D + {log_odds})))", "risk")]
+    return PipelineModel([computing(f"1 / (1 + exp(-({model.intercept}D + {log_odds})))", "risk")])
 
 
 STOCK_OUT = Learner(

@@ -1,27 +1,79 @@
 """File products under a sub-category by their text, to place the unfiled and spot the misfiled.
 
-The model is naive Bayes on the brand and the words of the title and the description. With no
-labels to learn from, every prediction is null.
+The model is naive Bayes on the brand and the words of the title and the description. It is two
+tables that are joined to the products' terms, so it holds any number of terms and sub-categories.
+A product is compared with the sub-categories that it shares a term with. If there is none, it gets
+the commonest, and with no labels to learn from, null.
 """
 
-from pyspark.ml import Transformer
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.functions.text import match_key, norm_key, words
-from hemline.models.features import held_out, tagged, term_hashing
-from hemline.models.learner import Learner, computing
+from hemline.models.features import held_out, tagged
+from hemline.models.learner import Learner
+from hemline.operators.joins import lookup
 from hemline.plans.silver import current_products
-from hemline.runtime import DataError
-
-# The model has one weight per sub-category and feature. These two limits fix its greatest size.
-MAX_SUB_CATEGORIES = 4_096
-_MAX_WEIGHTS = 2**23
+from hemline.runtime import materialize
+from hemline.sources.sinks import create_table
 
 _SMOOTHING = 0.01
 
+# Scores are whole millionths, so that their sums and ties do not depend on the order of the rows.
+_SCORE_UNIT = 1e-6
+
+
+@dataclass(frozen=True)
+class NaiveBayes:
+    """``terms`` has each term's ``evidence``: by how much it raises which labels' scores.
+
+    ``labels`` has each label's ``prior`` score, and the score of a term ``unseen`` with it.
+    """
+
+    terms: DataFrame
+    labels: DataFrame
+
+    @classmethod
+    def fit(cls, training: DataFrame) -> "NaiveBayes":
+        """Count the terms of ``training(sub_category_norm, terms)``."""
+        labelled = training.withColumnRenamed("sub_category_norm", "label")
+        counts = labelled.select("label", F.explode("terms").alias("term")).groupBy("term", "label")
+        gain = F.round(F.log1p(F.col("count") / _SMOOTHING) / _SCORE_UNIT).alias("gain")
+        evidence = F.collect_list(F.struct("label", gain)).alias("evidence")
+        terms = materialize(counts.count().groupBy("term").agg(evidence))
+        mass = F.sum(F.size("terms")) + _SMOOTHING * (terms.count() + 1)
+        labels = labelled.groupBy("label").agg(
+            F.round(F.ln(F.count("*")) / _SCORE_UNIT).alias("prior"),
+            F.round(F.ln(_SMOOTHING / mass) / _SCORE_UNIT).alias("unseen"),
+        )
+        return cls(terms, materialize(labels))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NaiveBayes":
+        return cls(spark.read.parquet(f"{path}/terms"), spark.read.parquet(f"{path}/labels"))
+
+    def save(self, path: str) -> None:
+        create_table(self.terms, f"{path}/terms")
+        create_table(self.labels, f"{path}/labels")
+
+    def transform(self, examples: DataFrame) -> DataFrame:
+        """Add ``predicted_sub_category`` to ``examples(pid, terms)``."""
+        mentions = examples.selectExpr("pid", "size(terms) AS size", "explode(terms) AS term")
+        gains = (
+            lookup(mentions, self.terms, ["term"])
+            .select("pid", "size", F.inline("evidence"))
+            .groupBy("pid", "size", "label")
+            .agg(F.sum("gain").alias("gain"))
+        )
+        score = F.expr("prior + size * unseen + gain")
+        best = lookup(gains, self.labels, ["label"]).groupBy("pid")
+        chosen = best.agg(F.max(F.struct(score, "label"))["label"].alias("label"))
+        commonest = self.labels.agg(F.max(F.struct("prior", "label"))["label"]).first()[0]
+        answer = F.coalesce("label", F.lit(commonest)).alias("predicted_sub_category")
+        return examples.join(chosen, "pid", "left").select(*examples.columns, answer)
+
 
 def _examples(loads: DataFrame) -> DataFrame:
     terms = F.concat(
@@ -34,27 +86,12 @@ def _examples(loads: DataFrame) -> DataFrame:
     return current.select("pid", held_out(), label, terms.alias("terms"))
 
 
-def _fit(training: DataFrame) -> list[Transformer]:
-    counts = dict(training.groupBy("sub_category_norm").count().take(MAX_SUB_CATEGORIES + 1))
-    if len(counts) > MAX_SUB_CATEGORIES:
-        raise DataError(f"over {MAX_SUB_CATEGORIES} sub-categories: is that column free text?")
-    if not counts:
-        return [computing("string(NULL)", "predicted_sub_category")]
-    labels = sorted(counts)
-    hashing = term_hashing(sum(counts.values()), _MAX_WEIGHTS // len(labels))
-    numbering = StringIndexerModel.from_labels(labels, "sub_category_norm", "label")
-    return [
-        hashing,
-        NaiveBayes(smoothing=_SMOOTHING).fit(hashing.transform(numbering.transform(training))),
-        IndexToString(inputCol="prediction", outputCol="predicted_sub_category", labels=labels),
-    ]
-
-
 SUB_CATEGORY = Learner(
     name="sub_category",
     examples=_examples,
     labelled="sub_category_norm IS NOT NULL",
-    fit=_fit,
+    fit=NaiveBayes.fit,
+    load=NaiveBayes.load,
     shown=("pid", "held_out", "sub_category_norm"),
     prediction="predicted_sub_category",
     metric="share of products filed wrongly",

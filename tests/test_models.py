@@ -148,6 +148,28 @@ def test_predict_sub_category(spark, data_dir):
         assert accuracy >= (unseen.sub_category_norm == labels.mode()[0]).mean() + 0.25
 
 
+def test_a_small_dear_sub_category_is_learned_and_misread_prices_do_little_harm(spark):
+    def product(number):
+        pid = f"P{number}" + "x" * (number < 1200)
+        if number % 7 == 0:
+            return loaded(pid, 1, sub_category="Watches", selling_price_num=30_000.0)
+        return loaded(pid, 1, selling_price_num=500.0 if number % 50 else 0.5)
+
+    predicted = SELLING_PRICE.fit_and_predict(bronze_frame(spark, map(product, range(1400))))
+    for row in predicted.where("held_out AND selling_price_num > 1").collect():
+        assert row.predicted_price == pytest.approx(row.selling_price_num, rel=0.05)
+
+
+def test_thousands_of_sub_categories_are_told_apart(spark):
+    rows = [
+        loaded(pid, 1, title=f"w{number}", brand=f"b{number // 10}", sub_category=f"s{number}")
+        for number in range(5000)
+        for pid in (f"{number}x", f"{number}")
+    ]
+    predicted = SUB_CATEGORY.fit_and_predict(bronze_frame(spark, rows))
+    assert predicted.where("predicted_sub_category = sub_category_norm").count() == len(rows)
+
+
 def test_predict_stock_out(spark, data_dir):
     expected, next_flag = [], {}
     loads = sorted(read_table(data_dir, "bronze_listings"), key=lambda row: row["ingestion_date"])
