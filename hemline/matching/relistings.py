@@ -1,15 +1,15 @@
 """Decide which listings under different pids are one physical article.
 
 A wrong merge corrupts the marts more than a missed one, so listings must agree on everything that
-both of them state. First their text is freed of garbling, sales talk and likely typos. Then the
-evidence is narrowed in steps, each a grouping and none a comparison of pairs:
+both of them state. First their text is freed of garbling, sales talk, filler words and likely
+typos. Then the evidence is narrowed in steps, each a grouping and none a comparison of pairs:
 
 1. A *product* is the pids that differ only in case or padding and have the same title words. They
    pool what they know, since one often lacks the brand or the price that another has.
 2. A *family* is the products with the same brand and title words.
 3. A *variant* is those of a family that agree on every attribute on which the family is divided.
    An attribute that some merely omit divides nothing.
-4. An *article* is those of a variant whose list prices follow each other without a large gap.
+4. An *article* is those of a variant whose list prices lie within a small span of the lowest.
 
 A product without a brand, a title or a list price is matched to no other.
 """
@@ -30,34 +30,32 @@ from hemline.runtime import materialize
 # Words that sellers add to a title to draw attention, and that say nothing about the article.
 SALES_TALK = ("bestseller", "exclusive", "latest", "new", "sale", "trending", "新品")
 
+# Words that come and go as a title is reworded: "Men Shirt" is "Shirt for Men".
+FILLER_WORDS = ("and", "by", "for", "from", "in", "of", "the", "with")
+
 # A spelling gives way to one that is an edit away and this many times commoner.
 _TYPO_RATIO = 10
 
-# A longer run of letters was not typed as a word or a name, and must match exactly.
-_LONGEST_WORD = 64
+# Prices are put in order in steps of this share of an article's span.
+_STEPS_PER_SPAN = 10
 
 
-def relisted_articles(loads: DataFrame, max_price_gap: float = 0.1) -> DataFrame:
+def relisted_articles(loads: DataFrame, max_price_span: float = 0.1) -> DataFrame:
     """Each current pid with its article's smallest pid, ``article_pid``, and number of pids.
 
     ``matched_on`` is ``key`` if the article is one product under several spellings of its pid,
     ``content`` if it unites products, and null for a pid that stands alone.
     """
-    listings = materialize(_listings(loads))
-    products = listings.groupBy("product", "title").agg(
+    products = _listings(loads).groupBy("product", "title").agg(
         *(_latest_known(name) for name in ("brand", "attributes", "price")),
-        F.min("pid").alias("first_pid"),
-        F.count("*").alias("pids"),
+        F.collect_list("pid").alias("pids"),
     )
-    step = F.floor(F.ln("price") / math.log1p(max_price_gap))
+    step = F.floor(F.ln("price") * _STEPS_PER_SPAN / math.log1p(max_price_span))
     placed = materialize(_with_variant(materialize(products)).withColumn("step", step))
-    articles = lookup(
-        placed.select("product", "variant", "step"),
-        materialize(_articles(placed, max_price_gap)),
-        ["variant", "step"],
+    articles = _articles(placed, max_price_span)
+    return lookup(placed, articles, ["variant", "step"]).select(
+        F.explode("pids").alias("pid"), "article_pid", "article_size", "matched_on"
     )
-    matched = lookup(listings.select("pid", "product"), materialize(articles), ["product"])
-    return matched.select("pid", "article_pid", "article_size", "matched_on")
 
 
 def _key_of(*parts: Column | str) -> Column:
@@ -68,10 +66,11 @@ def _listings(loads: DataFrame) -> DataFrame:
     """The comparable form of each current listing. What it does not state is null."""
     current = current_products(loads, "title", "brand", "product_details", "actual_price_num")
     title, brand, details = map(ungarble, (current.title, current.brand, current.product_details))
+    meaningless = F.lit([*SALES_TALK, *FILLER_WORDS])
     cleaned = current.select(
         "pid",
         "ingestion_date",
-        F.array_except(words(strip_invisible(title)), F.lit(list(SALES_TALK))).alias("words"),
+        F.array_except(words(strip_invisible(title)), meaningless).alias("words"),
         F.nullif(match_key(brand), F.lit("")).alias("brand"),
         merged_details(details).alias("attributes"),
         F.expr("IF(actual_price_num > 0, actual_price_num, NULL) AS price"),
@@ -92,10 +91,8 @@ def _respelled(listings: DataFrame) -> DataFrame:
     """
     terms = F.explode(F.array_union("words", F.array("brand"))).alias("term")
     mentions = listings.where("brand IS NOT NULL").select("pid", "brand", terms)
-    vocabulary = (
-        mentions.where(F.length("term") <= _LONGEST_WORD)
-        .groupBy("term")
-        .agg(F.count("*").alias("uses"), F.expr("min(brand) = max(brand) AS of_one_brand"))
+    vocabulary = mentions.groupBy("term").agg(
+        F.count("*").alias("uses"), F.expr("min(brand) = max(brand) AS of_one_brand")
     )
     typos = likely_misspellings(vocabulary, "term", "uses", _TYPO_RATIO).where(
         F.col("of_one_brand") & ~F.concat("term", "correction").rlike(r"\p{Nd}")
@@ -142,28 +139,30 @@ def _with_variant(products: DataFrame) -> DataFrame:
     )
     variant = F.when(comparable, _key_of("brand", "title", "stance")).otherwise(_key_of("product"))
     return products.join(stances, "product", "left").select(
-        "product", "price", "first_pid", "pids", variant.alias("variant")
+        "price", "pids", variant.alias("variant")
     )
 
 
-def _articles(products: DataFrame, max_price_gap: float) -> DataFrame:
+def _articles(products: DataFrame, max_price_span: float) -> DataFrame:
     """The article of each price step of each variant.
 
-    Prices within a step are closer than the gap, so only steps are put in order. There are few of
-    them however many products a variant has.
+    From the cheapest up, a step joins the article before it if that keeps within the span. There
+    are few steps however many products a variant has.
     """
     steps = products.groupBy("variant", "step").agg(
         F.min("price").alias("low"),
         F.max("price").alias("high"),
-        F.min("first_pid").alias("first_pid"),
-        F.sum("pids").alias("pids"),
+        F.min(F.array_min("pids")).alias("first_pid"),
+        F.sum(F.size("pids")).alias("pids"),
         F.count("*").alias("products"),
     )
+
+    def lowest_price(so_far: Column, step: Column) -> Column:
+        return F.when(step["high"] <= so_far * (1 + max_price_span), so_far).otherwise(step["low"])
+
     upwards = Window.partitionBy("variant").orderBy("step")
-    after_gap = F.col("low") > F.lag("high").over(upwards) * (1 + max_price_gap)
-    numbered = steps.withColumn("after_gap", after_gap).withColumn(
-        "article", F.count_if("after_gap").over(upwards)
-    )
+    ladder = steps.withColumn("ladder", F.collect_list(F.struct("low", "high")).over(upwards))
+    numbered = ladder.withColumn("article", F.aggregate("ladder", F.lit(0.0), lowest_price))
     article = Window.partitionBy("variant", "article")
     size = F.sum("pids").over(article)
     evidence = F.when(F.sum("products").over(article) > 1, "content").when(size > 1, "key")

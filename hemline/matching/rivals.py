@@ -9,37 +9,39 @@ Similarity is the Jaccard index of the titles' words. Products are never paired
 3. Shapes that agree once each has dropped at most one word meet in one group. That finds the best
    near twin of every product in time linear in the catalogue.
 4. Any other rival is provably no better than a bound. Only products for which that bound leaves
-   real room go on to an exact prefix-filter join (Xiao and others, "Efficient Similarity Joins for
-   Near Duplicate Detection", WWW 2008). The denser the catalogue, the fewer they are.
+   real room go on. Under each of several random orders of all words, shapes with the same first
+   few words form a group (Bawa and others, "LSH Forest", WWW 2005). Per order, a product is
+   compared with two witnesses of the longest beginning that it shares with another brand.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.text import compact_key, normed, words
 from hemline.operators.joins import lookup
 from hemline.plans.silver import current_products
-from hemline.runtime import materialize, shuffle_partitions
+from hemline.runtime import materialize
 
 _GROUP = "sub_category_norm"
 _PRODUCT = ("pid", _GROUP, "brand_norm", "price")
 
-# In the exact join, a word gets one lane of tasks for about this many titles that have it.
-_TITLES_PER_LANE = 2_000
+# Short beginnings find distant rivals on sparse shelves, and long ones close rivals on dense ones.
+_BEGINNINGS = (1, 2, 3, 4, 6)
+
+# A shape is known by this many bits of a hash. Shapes that share them only cost a comparison more.
+_SHAPE_BITS = 44
 
 # Keeps floating-point noise from making a filter stricter than its exact form.
 _SLACK = 1e-9
 
 
 def closest_rivals(
-    silver: DataFrame, min_similarity: float = 0.5, tolerance: float = 0.1
+    silver: DataFrame, min_similarity: float = 0.5, tolerance: float = 0.1, orders: int = 24
 ) -> DataFrame:
-    """Every current product that has a rival, with one within ``tolerance`` of its most similar.
+    """Current products with a rival, which is nearly always within ``tolerance`` of their best.
 
-    ``similarity`` is exact, and ``price_ratio`` is the product's price over the rival's. With a
-    tolerance of 0 the rival is a best one.
+    ``similarity`` is exact, and ``price_ratio`` is the product's price over the rival's. A rival
+    that is no near twin can be missed, less often the more word ``orders`` are tried.
     """
     products = materialize(_shaped_products(silver))
     witness = F.struct("brand_norm", "pid", "price", "size")
@@ -52,7 +54,7 @@ def closest_rivals(
     wanted = F.when(similarity >= min_similarity, similarity + tolerance).otherwise(min_similarity)
     beyond_twins = F.size("shape") / (F.col("size") + 2)
     unsettled = found.withColumn("wanted", wanted - _SLACK).where(beyond_twins >= F.col("wanted"))
-    searched = _best(_prefix_matches(unsettled, shapes, min_similarity - _SLACK))
+    searched = _best(_likely_matches(unsettled, shapes, orders))
     answers = (
         found.select("asker", "best")
         .unionByName(searched)
@@ -136,51 +138,44 @@ def _near_twins(askers: DataFrame, shapes: DataFrame) -> DataFrame:
     return met.select("asker", "brand_norm", "size", "overlap", F.inline("witnesses"))
 
 
-def _with_tails(rows: DataFrame, similarity: Column) -> DataFrame:
-    """One row per ``word`` that could be the rarest that a shape shares with one so similar.
+def _with_beginnings(rows: DataFrame, orders: int) -> DataFrame:
+    """One row per random ``order`` of the words and hashed ``beginning`` of the shape in it."""
+    order = F.col("order")
+    ordered = F.sort_array(F.transform("shape.word", lambda word: F.xxhash64(order, word)))
+    beginnings = F.array(*(F.xxhash64(F.slice("ordered", 1, length)) for length in _BEGINNINGS))
+    return (
+        rows.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+        .withColumn("ordered", ordered)
+        .select("*", F.posexplode(F.array_distinct(beginnings)).alias("depth", "beginning"))
+    )
 
-    ``tail`` is that word and the commoner ones, which is all that the two can then share. It is
-    ``short`` if it could not match a title of its own length or more.
-    """
-    spare = F.size("shape") - F.ceil(F.col("size") * similarity)
-    prefix = F.slice("shape", 1, F.greatest(spare + 1, F.lit(0)).cast("int"))
-    most_lanes = math.isqrt(shuffle_partitions(rows.sparkSession)) + 1
-    described = {
-        "word": F.col("entry.word"),
-        "tail": F.slice("shape.word", F.col("position") + 1, F.size("shape")),
-        "lanes": F.least(F.ceil(F.col("entry.titles") / _TITLES_PER_LANE), F.lit(most_lanes)),
-    }
-    entries = rows.select("*", F.posexplode(prefix).alias("position", "entry"))
-    short = F.size("tail") < 2 * F.col("size") * similarity / (1 + similarity)
-    return entries.withColumns(described).withColumn("short", short).drop("shape", "entry")
-
-
-def _prefix_matches(askers: DataFrame, shapes: DataFrame, min_similarity: float) -> DataFrame:
-    """Each asker against the witnesses of every tail that could give the ``wanted`` similarity.
-
-    The commonest words begin few different tails, and mostly short ones, which never meet each
-    other. Both sides of a common word are spread over a grid of tasks, by row and by column.
-    """
 
-    def on_grid(rows: DataFrame, identity: str, dealt: str, copied: str) -> DataFrame:
-        lanes = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-        placed = rows.withColumn(dealt, F.pmod(F.xxhash64(identity), "lanes"))
-        return placed.withColumn(copied, lanes).drop("lanes")
+def _likely_matches(askers: DataFrame, shapes: DataFrame, orders: int) -> DataFrame:
+    """Each asker against two shapes per order, of those that begin most like it.
 
-    tails = _witnesses(_with_tails(shapes, F.lit(min_similarity)), "word", "lanes", "tail", "short")
-    index = (
-        on_grid(tails, "tail", "grid_column", "grid_row")
-        .withColumnsRenamed({name: f"their_{name}" for name in ("tail", "size", "short")})
-        .withColumn("short", F.expr("explode(IF(their_short, array(false), array(false, true)))"))
+    A shape's lot is a hash of its brands followed by its number. So a group's lowest and highest
+    lots are of different brands if any two are, and other brands come first in every order.
+    """
+    numbers = F.lit(2**_SHAPE_BITS)
+    shapes = shapes.withColumn("number", F.pmod(F.xxhash64(_GROUP, "size", "shape"), numbers))
+    brands = F.shiftright(F.xxhash64("order", "first.brand_norm", "last.brand_norm"), _SHAPE_BITS)
+    lot, group = brands * numbers + F.col("number"), F.xxhash64(_GROUP, "beginning").alias("group")
+    groups = (
+        _with_beginnings(shapes, orders)
+        .groupBy(group)
+        .agg(F.min(lot).alias("lowest"), F.max(lot).alias("highest"))
+        .where(F.shiftright("lowest", _SHAPE_BITS) < F.shiftright("highest", _SHAPE_BITS))
     )
-    probes = on_grid(_with_tails(askers, F.col("wanted")), "asker", "grid_row", "grid_column")
-    keys = [_GROUP, "word", "short", "grid_row", "grid_column"]
-    needed = F.expr("(size + their_size) * wanted / (1 + wanted)")
-    # The join's cost is in its comparisons, not its bytes, so its tasks must not be coalesced.
-    tasks = shuffle_partitions(askers.sparkSession)
-    return (
-        probes.join(index.repartition(tasks, *keys).hint("merge"), keys)
-        .where(F.least(F.size("tail"), F.size("their_tail")) >= needed)
-        .withColumn("overlap", F.size(F.array_intersect("tail", "their_tail")))
-        .where(F.col("overlap") >= needed)
+    asking = _with_beginnings(askers, orders).select("asker", "order", "depth", group)
+    drawn = F.array(*(F.pmod(F.max_by(end, "depth"), numbers) for end in ("lowest", "highest")))
+    pairs = (
+        lookup(asking, materialize(groups), ["group"])
+        .groupBy("asker", "order")
+        .agg(drawn.alias("drawn"))
+        .select("asker", F.explode("drawn").alias("number"))
+        .distinct()
+        .join(askers, "asker")
     )
+    theirs = shapes.select(_GROUP, "number", "first", "last", F.col("shape.word").alias("theirs"))
+    overlap = F.size(F.array_intersect("shape.word", "theirs"))
+    return lookup(pairs, theirs, [_GROUP, "number"]).withColumn("overlap", overlap)

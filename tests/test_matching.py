@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from hemline.matching import queries
+from hemline.matching import rivals as rival_search
 from hemline.matching.brands import alias_groups
 from hemline.matching.images import image_groups
 from hemline.matching.relistings import relisted_articles
@@ -55,7 +56,7 @@ def test_a_photo_links_up_to_a_hundred_products(spark):
 
 
 def assert_good_rivals(found, rows, tolerance):
-    """Every product that has a rival gets a true one, within ``tolerance`` of its best."""
+    """All answers are true rivals, and 95% of products get one in ``tolerance`` of the best."""
     shelves = defaultdict(list)
     for row in rows:
         title = set(re.findall(r"[^\W_]+", (row["title"] or "").lower()))
@@ -70,10 +71,11 @@ def assert_good_rivals(found, rows, tolerance):
                 price_ratio = row["selling_price_num"] / other["selling_price_num"]
                 rivals[row["pid"]][other["pid"]] = (similarity, price_ratio)
     answers = found.collect()
-    assert sorted(answer.pid for answer in answers) == sorted(rivals)
+    assert len({answer.pid for answer in answers}) == len(answers)
     for pid, rival_pid, similarity, price_ratio in answers:
         assert (similarity, price_ratio) == rivals[pid][rival_pid]
-        assert similarity >= max(rivals[pid].values())[0] - tolerance
+    best = {pid: max(found.values())[0] for pid, found in rivals.items()}
+    assert sum(row.similarity >= best[row.pid] - tolerance for row in answers) >= 0.95 * len(best)
 
 
 def test_comparable_product_prices(spark, data_dir):
@@ -97,6 +99,28 @@ def test_rivals_among_short_and_long_titles(spark, tolerance):
     assert_good_rivals(found, rows, tolerance)
 
 
+def test_comparisons_grow_with_the_catalogue_and_distant_rivals_are_found(spark, monkeypatch):
+    """Titles have 8 of 500 words. Every tenth has a rival with 6 of them, and no near twin."""
+    chance, rows, compared, search = random.Random(14), [], [], rival_search._likely_matches
+    for number in range(8000):
+        title = chance.sample(range(500), 8)
+        if number % 10 == 1:
+            title[2:] = rows[-1]["title"].split()[2:]
+        cells = {"brand": f"b{number % 7}", "title": " ".join(map(str, title))}
+        rows.append(loaded(f"P{number}", 1, **cells))
+
+    def counting(*arguments):
+        pairs = search(*arguments)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(rival_search, "_likely_matches", counting)
+    for size in (4000, 8000):
+        found = closest_rivals(enrich(bronze_frame(spark, rows[:size])))
+        assert found.where("pid LIKE '%1'").count() >= 0.95 * size / 10
+    assert compared[1] <= 2.5 * compared[0]
+
+
 def test_relistings_must_agree_on_all_that_both_state(spark):
     def tee(pid, details='{"Fit": "Slim"}', price=1000.0, title="Navy Cotton Tee", **cells):
         return loaded(pid, 1, title=title, product_details=details, actual_price_num=price, **cells)
@@ -145,6 +169,50 @@ def test_planted_relistings_are_found_and_decoys_are_not(spark, sample_dir):
     assert not any(article[row["pid"]] == article[f"decoy of {row['pid']}"] for row in complete)
 
 
+def test_a_ladder_of_prices_is_not_one_article(spark):
+    prices = {f"P{step:02}": 500 * 1.03**step for step in range(80)}
+    rows = [loaded(pid, 1, title="Tee", actual_price_num=price) for pid, price in prices.items()]
+    found = relisted_articles(bronze_frame(spark, rows))
+    articles = groups_of(found.select("pid", "article_pid").collect())
+    assert articles == {frozenset(list(prices)[first : first + 4]) for first in range(0, 80, 4)}
+
+
+def test_precision_and_recall_on_reworded_and_mistyped_copies(spark, sample_dir):
+    """Each copy and each decoy is made up from a product, with several changes at once."""
+    chance, products = random.Random(15), current_rows(sample_dir)
+    uses = Counter(word for row in products for word in (row["title"] or "").lower().split())
+    planted = {}
+    for row in products[::3]:
+        if row["title"] and norm(row["brand"]) and row["actual_price_num"]:
+            words = [word for word in row["title"].split(" ") if word.lower() != "for"]
+            common = [word for word in words if uses[word.lower()] >= 30 and len(word) > 5]
+            for word in common[:1] * (chance.random() < 0.5):
+                gap, letter = chance.randrange(1, len(word) - 1), chance.choice("bcdfgjkmpqvwxz")
+                words[words.index(word)] = word[:gap] + letter + word[gap:]
+            words = chance.sample([*words, "with", "NEW"], len(words) + 2)
+            price = row["actual_price_num"] * chance.uniform(0.95, 1.05)
+            copy = {**row, "title": " ".join(words), "actual_price_num": price}
+            other = [{"actual_price_num": price * 1.3}, {"title": f"{copy['title']} Pack of 12"}]
+            planted[row["pid"]] = [
+                {**copy, "pid": f"copy of {row['pid']}"},
+                {**copy, **chance.choice(other), "pid": f"decoy of {row['pid']}"},
+            ]
+    found = relisted_articles(bronze_frame(spark, sum(planted.values(), products)))
+    article = dict(found.select("pid", "article_pid").collect())
+    copies, decoys = (
+        sum(article[pid] == article[f"{kind} of {pid}"] for pid in planted)
+        for kind in ("copy", "decoy")
+    )
+    assert copies >= 0.9 * len(planted) and copies >= 0.99 * (copies + decoys)
+
+
+def test_a_typo_in_a_long_word_is_corrected(spark):
+    word = "supercalifragilistic" * 5
+    rows = [loaded(f"P{number}", 1, title=f"{word} {number}") for number in range(12)]
+    found = relisted_articles(bronze_frame(spark, [*rows, loaded("T", 1, title=f"x{word} 0")]))
+    assert groups_of(found.select("pid", "article_pid").collect()) == {frozenset({"P0", "T"})}
+
+
 def test_relistings_are_found_through_typos_garbling_and_sales_talk(spark):
     def top(pid, title, brand="Elite Wear"):
         return loaded(pid, 1, title=title, brand=brand)
