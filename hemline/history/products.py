@@ -133,6 +133,7 @@ def stock_outs(loads: DataFrame) -> DataFrame:
 def lifecycles(loads: DataFrame) -> DataFrame:
     """Per product: when and by how many it was offered, and how often it was repriced or ran out.
 
+    A price is compared with the last one that could be read, and an unreadable one is no change.
     This joins three results by pid. On loads that are bucketed by pid it takes no shuffle at all.
     """
     offered = loads.groupBy("pid").agg(
@@ -141,7 +142,13 @@ def lifecycles(loads: DataFrame) -> DataFrame:
         F.count("*").alias("load_count"),
         F.count_distinct(norm_key("seller")).alias("seller_count"),
     )
-    repriced = price_versions(loads).groupBy("pid").agg((F.count("*") - 1).alias("price_changes"))
+    earlier = product_history().rowsBetween(Window.unboundedPreceding, -1)
+    list_moved, price_moved = (
+        F.col(price) != F.last(price, ignorenulls=True).over(earlier)
+        for price in ("actual_price_num", "selling_price_num")
+    )
+    moves = loads.select("pid", (list_moved | price_moved).alias("moved"))
+    repriced = moves.groupBy("pid").agg(F.count_if("moved").alias("price_changes"))
     ran_out = stock_outs(loads).groupBy("pid").agg(F.count("*").alias("stock_outs"))
     joined = offered.hint("merge").join(repriced, "pid").join(ran_out.hint("merge"), "pid", "left")
     return joined.fillna({"stock_outs": 0})

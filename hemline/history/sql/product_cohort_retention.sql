@@ -1,16 +1,20 @@
--- DuckDB: each load's products, counted by the load that introduced them.
+-- DuckDB: for each product and each load from its first on, whether that load has it.
 WITH arrivals AS (
-    SELECT pid, min(ingestion_date) AS first_ingestion FROM bronze_listings GROUP BY ALL
+    SELECT pid, min(ingestion_date) AS first_ingestion
+    FROM bronze_listings
+    WHERE pid IS NOT NULL
+    GROUP BY ALL
 ),
-cohorts AS (
-    SELECT first_ingestion, count(pid) AS cohort_size FROM arrivals GROUP BY ALL
+chances AS (
+    SELECT *
+    FROM arrivals
+    JOIN (SELECT DISTINCT ingestion_date FROM bronze_listings) ON ingestion_date >= first_ingestion
 )
 SELECT
     first_ingestion,
     ingestion_date,
-    count(*) AS product_count,
-    count(*) / any_value(cohort_size) AS retained_share
-FROM bronze_listings
-JOIN arrivals USING (pid)
-JOIN cohorts USING (first_ingestion)
+    count(seen.pid) AS product_count,
+    count(seen.pid) / count(*) AS retained_share
+FROM chances
+LEFT JOIN bronze_listings AS seen USING (pid, ingestion_date)
 GROUP BY ALL

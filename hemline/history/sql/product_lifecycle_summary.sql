@@ -2,10 +2,8 @@
 WITH sightings AS (
     SELECT
         *,
-        row_number() OVER history > 1 AND (
-            actual_price_num IS DISTINCT FROM lag(actual_price_num) OVER history
-            OR selling_price_num IS DISTINCT FROM lag(selling_price_num) OVER history
-        ) AS repriced,
+        actual_price_num <> lag(actual_price_num IGNORE NULLS) OVER history
+            OR selling_price_num <> lag(selling_price_num IGNORE NULLS) OVER history AS repriced,
         out_of_stock_bool AND lag(out_of_stock_bool IGNORE NULLS) OVER history IS NOT TRUE
             AS ran_out
     FROM bronze_listings

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hemline.plans.loads import load_calendar, product_history
+from hemline.plans.loads import load_calendar, load_order, product_history
+from hemline.runtime import materialize
 
 _WEEK_DAYS = 7
 
@@ -60,14 +61,24 @@ def price_index(silver: DataFrame, max_jump: float = 5.0) -> DataFrame:
 
 
 def cohort_retention(loads: DataFrame) -> DataFrame:
-    """Of the products that first came on each ``first_ingestion``, how many each load still has."""
-    first = F.min("ingestion_date").over(Window.partitionBy("pid")).alias("first_ingestion")
-    counts = (
-        loads.where("pid IS NOT NULL")
-        .select(first, "ingestion_date")
+    """Of the products that first came on each ``first_ingestion``, how many each load still has.
+
+    A cohort has a row for its own load and for every later one, also where none of it is left.
+    """
+    first = F.min("ingestion_date").over(Window.partitionBy("pid"))
+    counts = materialize(
+        loads.select(F.when(F.isnotnull("pid"), first).alias("first_ingestion"), "ingestion_date")
         .groupBy("first_ingestion", "ingestion_date")
         .agg(F.count("*").alias("product_count"))
     )
-    cohort = Window.partitionBy("first_ingestion").orderBy("ingestion_date")
-    share = F.col("product_count") / F.first("product_count").over(cohort)
-    return counts.withColumn("retained_share", share)
+    newcomers = F.expr("IF(first_ingestion = ingestion_date, product_count, 0)")
+    from_here_on = load_order().rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    expected = (
+        counts.groupBy("ingestion_date")
+        .agg(F.sum(newcomers).alias("size"))
+        .withColumn("dates", F.collect_list("ingestion_date").over(from_here_on))
+        .where("size > 0")
+        .selectExpr("ingestion_date AS first_ingestion", "explode(dates) AS ingestion_date", "size")
+    )
+    filled = expected.join(counts, ["first_ingestion", "ingestion_date"], "left").fillna(0)
+    return filled.withColumn("retained_share", F.col("product_count") / F.col("size")).drop("size")

@@ -1,6 +1,6 @@
 """What is on offer and from whom: brands, attributes and sellers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.details import first_details, merged_details
@@ -52,13 +52,18 @@ def facets(silver: DataFrame, count: int = 10) -> DataFrame:
 
 
 def attribute_shares(silver: DataFrame) -> DataFrame:
-    """How many of each category's current products name each attribute, and their ``share``.
+    """How many of each category's current products state each attribute, and their ``share``.
 
-    ``in_first_object`` counts those that do so where the standard attribute map can see it.
+    A null or blank value states nothing. ``in_first_object`` counts those that also state it where
+    the standard attribute map can see it.
     """
+
+    def stated(entries: Column) -> Column:
+        return F.filter(entries, lambda entry: F.trim(entry["value"]) != "")["key"]
+
     current = current_products(silver, "category_norm", "product_details")
-    named = F.coalesce(merged_details("product_details")["key"], F.array())
-    in_first = F.map_keys(first_details("product_details"))
+    named = F.coalesce(stated(merged_details("product_details")), F.array())
+    in_first = stated(F.map_entries(first_details("product_details")))
     # Every product also counts once under a null attribute, which gives its category's size.
     mentions = current.select("category_norm", in_first.alias("in_first"), named.alias("named"))
     counts = materialize(

@@ -55,7 +55,11 @@ def test_attribute_coverage(spark, data_dir):
     for row in current_rows(data_dir):
         category, details = norm(row["category"]), row["product_details"]
         sizes[category] += 1
-        named.update((category, key) for key in merged_details(details))
-        in_first.update((category, key) for key in (detail_objects(details) or [{}])[0])
+        merged, first = (
+            {(category, key) for key, value in found.items() if norm(value)}
+            for found in (merged_details(details), (detail_objects(details) or [{}])[0])
+        )
+        named.update(merged)
+        in_first.update(first & merged)
     expected = [(*key, count, in_first[key], count / sizes[key[0]]) for key, count in named.items()]
     assert_same_rows(attribute_coverage(spark, data_dir), expected)
