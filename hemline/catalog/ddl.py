@@ -5,12 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField
 
+from hemline.operators.columns import quoted
 from hemline.sources.filesystem import absolute
 
 
 def identifier(*parts: str) -> str:
     """A quoted SQL name such as ```database`.`table```."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+    return ".".join(map(quoted, parts))
 
 
 def literal(text: str) -> str:
@@ -29,9 +30,10 @@ def _location(spark: SparkSession, path: str) -> str:
     return f"LOCATION {literal(absolute(spark, path))}"
 
 
-def create_database(spark: SparkSession, database: str, location: str) -> None:
-    """Create the database if it is absent."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {_location(spark, location)}")
+def create_database(spark: SparkSession, database: str, location: str | None) -> None:
+    """Create the database if it is absent, at ``location`` or else in the warehouse."""
+    place = _location(spark, location) if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {place}")
 
 
 def use_database(spark: SparkSession, database: str, location: str) -> None:

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.catalog.crawler import crawl_raw
+from hemline.catalog.landing import category_census, register_landing
 from hemline.catalog.layers import layer_census, register_layers, scratch_database
+from hemline.ingest.raw import RawSource
 from hemline.jobs.layers import build_gold, build_silver, import_bronze
-from hemline.lake import BY_LOAD, scratch_lake
-from hemline.runtime import run_together
+from hemline.lake import scratch_lake
+from hemline.runtime import run_together, scratch_folder
 from hemline.sources.sinks import replace_csv
-from hemline.sources.tables import bronze_listings, raw_files, raw_listings, spread
+from hemline.sources.tables import bronze_listings, raw_files, raw_listings, table_path
 from hemline.sources.uploads import packed_uploads
 
 
@@ -18,7 +20,7 @@ def register_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_csv = lake.path("raw", "listings")
 
     def store_processed_layers() -> None:
-        import_bronze(lake, spread(bronze_listings(spark, data_dir), *BY_LOAD))
+        import_bronze(lake, bronze_listings(spark, data_dir))
         build_silver(lake)
         build_gold(lake)
 
@@ -34,3 +36,10 @@ def register_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and store which columns the uploaded files have, how widely, and of what type."""
     return crawl_raw(scratch_lake(spark), packed_uploads(raw_files(spark, data_dir)))
+
+
+def register_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the uploaded files as they are, and count each category through the view's name."""
+    landed = RawSource(table_path(data_dir, "raw_files"), "packed")
+    view = register_landing(spark, landed, scratch_database(), scratch_folder(spark, "catalog"))
+    return category_census(spark.table(view))

@@ -61,6 +61,11 @@ _OPTIONS = {
     "start_at": {"choices": STAGES, "help": "the stage to resume from"},
     "incremental": {"action": "store_true", "help": "do not read the earlier loads again"},
     "repair": {"action": "store_true", "help": "restore garbled accents first"},
+    "clean": {"action": "store_true", "help": "mend garbled cells and delete invisible characters"},
+    "loadable": {"action": "store_true", "help": "skip the files that lack a column bronze needs"},
+    "run": {"help": "a run's date and its number on that date, such as 2024-03-04.2"},
+    "archive": {"help": "the folder that keeps expired loads"},
+    "retention_days": {"type": int, "help": "how much older than the newest a load may be"},
     "every": {"help": "a trigger interval such as '5 minutes'; without it, catch up and stop"},
     "name": _one_of(commands.REPORTS),
     "audit": _one_of([*commands.RAW_AUDITS, *commands.FILE_AUDITS]),
@@ -68,7 +73,7 @@ _OPTIONS = {
     "model": _one_of(commands.MODELS),
     "job": _one_of(commands.STREAMS),
     "source": {"help": "the folder in which new files arrive"},
-    "statement": {"help": "SQL over the tables and views that the register command makes"},
+    "statement": {"help": "SQL over the tables and views that the command registers"},
 }
 
 

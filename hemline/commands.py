@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hemline import schema
 from hemline.catalog import crawler
 from hemline.catalog.buckets import store_by_product
+from hemline.catalog.landing import register_landing
 from hemline.catalog.layers import DEFAULT_DATABASE, GOLD_VIEW_COLUMNS, register_layers
 from hemline.functions.encodings import LATIN_1
 from hemline.history import products, trends
@@ -17,7 +18,7 @@ from hemline.ingest.quarantine import quarantine_records
 from hemline.ingest.raw import RawSource
 from hemline.ingest.recode import recode_to_utf8
 from hemline.ingest.sanitize import write_sanitized
-from hemline.jobs import compaction, curated, daily, layers
+from hemline.jobs import compaction, curated, daily, layers, upkeep
 from hemline.jobs.incremental import CurrentBrandSummary
 from hemline.jobs.star import build_star
 from hemline.jobs.upsert import merge_uploads
@@ -33,6 +34,7 @@ from hemline.plans.bronze import latest_or_keyless_records
 from hemline.plans.loads import loaded_on
 from hemline.quality import drift, gate, price_audits, raw_audits
 from hemline.quality.checks import CheckSuite
+from hemline.quality.stored_schema import StoredBronze
 from hemline.reports import assortment, pricing, sketches, standard
 from hemline.sources.sinks import create_table
 from hemline.streaming import ingest as live_ingest
@@ -208,7 +210,15 @@ def curate(lake: Lake, mart: str) -> None:
 @_command
 def quality_gate(lake: Lake, results: str, suite: CheckSuite, only: Dates = None) -> None:
     """Check bronze, publish a report and a metric, and fail if any check does."""
-    gate.enforce_checks(_loads(lake, only), results, suite)
+    gate.enforce_checks(layers.checked_bronze(lake, only), results, suite)
+
+
+@_command
+def schema_gate(lake: Lake, only: Dates = None) -> None:
+    """Show how the stored loads depart from bronze's columns, and fail if a needed one does."""
+    stored = StoredBronze.inspect(lake.spark, lake.bronze, only)
+    _deliver(stored.findings().where("finding <> 'ok'"))
+    stored.checked()
 
 
 @_command
@@ -235,6 +245,24 @@ def promote(lake: Lake, raw: RawSource, results: str, suite: CheckSuite) -> None
     _deliver(daily.promote_passing_days(lake, raw.read(lake.spark), results, suite))
 
 
+@_command
+def rebuild_promoted(lake: Lake, results: str) -> None:
+    """Rebuild silver and gold without the loads that have failed their checks."""
+    daily.rebuild_promoted(lake, results)
+
+
+@_command
+def roll_back(lake: Lake, run: str) -> None:
+    """Undo a run, bringing bronze, silver and gold back to what they held before it."""
+    upkeep.roll_back(lake, run)
+
+
+@_command
+def expire(lake: Lake, archive: str, retention_days: int) -> None:
+    """Archive the loads that are past their retention, and take them out of all layers."""
+    print("\n".join(map(str, upkeep.expire_loads(lake, archive, retention_days))))
+
+
 @_command
 def reconcile(lake: Lake, raw: RawSource) -> None:
     """Load each upload day through all layers, and fail unless every row is accounted for."""
@@ -306,6 +334,20 @@ def crawl_raw(lake: Lake, raw: RawSource) -> None:
     _deliver(crawler.crawl_raw(lake, raw.uploads(lake.spark)))
 
 
+@_command
+def landing_table(
+    spark: SparkSession,
+    raw: RawSource,
+    database: str = DEFAULT_DATABASE,
+    statement: str | None = None,
+    output: str | None = None,
+) -> None:
+    """Register the uploads themselves as the view landing, and run a statement if one is given."""
+    register_landing(spark, raw, database)
+    spark.catalog.setCurrentDatabase(database)
+    _deliver(spark.sql(statement or "DESCRIBE landing"), output)
+
+
 @_command
 def sql(
     lake: Lake,
@@ -368,9 +410,12 @@ def quarantine_csv(spark: SparkSession, raw: RawSource, output: str) -> None:
 
 
 @_command
-def recode(spark: SparkSession, raw: RawSource, output: str) -> None:
+def recode(
+    spark: SparkSession, raw: RawSource, output: str, clean: bool = False, loadable: bool = False
+) -> None:
     """Rewrite the uploaded files as UTF-8 CSV with tidy column names."""
-    recode_to_utf8(raw.uploads(spark), output)
+    required = schema.REQUIRED_COLUMNS if loadable else ()
+    recode_to_utf8(raw.uploads(spark), output, clean=clean, required=required)
 
 
 @_command

@@ -21,13 +21,13 @@ from hemline.functions.text import norm_key
 RECORDS_PER_SLICE = 256
 
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
-_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n])"{_INSIDE_QUOTES}"?+|"|\r(?!\n|\z))++'
-_SLICE = rf"(?:{_RECORD}(?:\r?\n)*+){{1,{RECORDS_PER_SLICE}}}+"
-_CELL = rf',((?:"{_INSIDE_QUOTES})?+[^,]*)'
+RECORD = rf'(?:[^"\r\n]+|(?<![^,\n])"{_INSIDE_QUOTES}"?+|"|\r(?!\n|\z))++'
+_SLICE = rf"(?:{RECORD}(?:\r?\n)*+){{1,{RECORDS_PER_SLICE}}}+"
+CELL = rf',((?:"{_INSIDE_QUOTES})?+[^,]*)'
 _ALL_QUOTES_CLOSED = rf'^(?:[^"]+|(?<![^,])"{_INSIDE_QUOTES}"|(?<=[^,])")*+\z'
 
 # After a cell's opening quote: a doubled quote, or the closing quote and any text behind it.
-_QUOTING = r'(?s)"("|.*)'
+QUOTING = r'(?s)"("|.*)'
 _EMPTY_CELLS = ("", '"', '""')
 
 
@@ -38,7 +38,7 @@ def split_slices(text: Column | str) -> Column:
 
 def split_records(text: Column | str) -> Column:
     """All the records of a file or slice, without their line ends."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
 
 def split_cells(record: Column | str) -> Column:
@@ -48,6 +48,12 @@ def split_cells(record: Column | str) -> Column:
     )
 
 
+def join_cells(cells: Column) -> Column:
+    """The record that has these cells, all in quotes. Null is written as empty."""
+    escaped = F.transform(cells, lambda cell: F.replace(cell, F.lit('"'), F.lit('""')))
+    return F.concat(F.lit('"'), F.array_join(escaped, '","', ""), F.lit('"'))
+
+
 def count_cells(record: Column | str) -> Column:
     """How many cells a record has, empty and unfinished ones included."""
     return F.size(_written_cells(record))
@@ -60,7 +66,7 @@ def ends_inside_quotes(record: Column | str) -> Column:
 
 def header_names(text: Column | str) -> Column:
     """The trimmed, lower-cased names in the first record of a text; none if it has no records."""
-    record = F.regexp_extract(text, _RECORD, 0)
+    record = F.regexp_extract(text, RECORD, 0)
     names = F.transform(
         _written_cells(record), lambda cell: norm_key(_unquote(cell), all_white_space=True)
     )
@@ -68,9 +74,9 @@ def header_names(text: Column | str) -> Column:
 
 
 def _written_cells(record: Column | str) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL), 1)
 
 
 def _unquote(cell: Column) -> Column:
-    inside = F.regexp_replace(F.substr(cell, F.lit(2)), _QUOTING, "$1")
+    inside = F.regexp_replace(F.substr(cell, F.lit(2)), QUOTING, "$1")
     return F.when(cell.startswith('"'), inside).otherwise(cell)

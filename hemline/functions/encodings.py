@@ -62,3 +62,14 @@ def ungarble(text: Column) -> Column:
     could_be_bytes = beyond_ascii & text.rlike(r"^[\x00-\xFF]*+\z")
     reread = F.try_validate_utf8(F.encode(F.when(could_be_bytes, text), LATIN_1).cast("string"))
     return F.coalesce(reread, text)
+
+
+def ungarble_fully(text: Column) -> Column:
+    """:func:`ungarble` until the text no longer changes, for text that was misread repeatedly.
+
+    Every misreading at least doubles the characters beyond ASCII, which bounds their number.
+    """
+    beyond_ascii = F.octet_length(text) - F.length(text)
+    attempts = F.sequence(F.lit(0), F.log2(beyond_ascii).cast("int"))
+    mended = F.aggregate(attempts, text, lambda so_far, _: ungarble(so_far))
+    return F.when(beyond_ascii > 1, mended).otherwise(text)

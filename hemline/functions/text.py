@@ -12,7 +12,7 @@ INVISIBLE = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x7F-\x9F\u200B-\u200D\uFEFF\uFFFD]"
 # The same characters. Ruling out printable ASCII first makes the search about three times faster.
 _FIND_INVISIBLE = rf"[^ -~](?<={INVISIBLE})"
 
-_OUTER_WHITE_SPACE = r"(?U)^\s++|(?<!\s)\s++\z"
+OUTER_WHITE_SPACE = r"(?U)^\s++|(?<!\s)\s++\z"
 _DIGEST_LENGTH = 64
 
 
@@ -22,7 +22,7 @@ def norm_key(text: Column | str, *, all_white_space: bool = False) -> Column:
     Tabs and no-break spaces are part of the key unless ``all_white_space`` is set.
     """
     if all_white_space:
-        return F.lower(F.regexp_replace(text, _OUTER_WHITE_SPACE, ""))
+        return F.lower(F.regexp_replace(text, OUTER_WHITE_SPACE, ""))
     return F.lower(F.trim(text))
 
 

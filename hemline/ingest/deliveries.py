@@ -11,17 +11,16 @@ from hemline.sources.uploads import Uploads
 
 
 def repeated_files(uploads: Uploads) -> DataFrame:
-    """Each file whose text had been uploaded before, with the ``original_name`` of its first copy.
+    """Each file whose records were uploaded before, with the ``original_name`` of its first copy.
 
-    A file's digest is the exclusive or of 120 bits of each slice's, so no task needs a whole file.
-    Files without a header have nothing to repeat.
+    A file's digest is the exclusive or of 120 bits of each numbered record's. So no task needs a
+    whole file, and blank lines, line ends, compression and slicing make no difference.
     """
-    slices = uploads.slices.where("size(header) > 0").withColumn(
-        "digest", F.sha2(F.concat_ws(" ", "records_before", "text"), 256)
-    )
+    numbered = F.concat_ws(" ", "record_no", "record")
+    records = uploads.records().withColumn("digest", F.sha2(numbered, 256))
     halves = [F.conv(F.substring("digest", at, 15), 16, 10).cast("bigint") for at in (1, 16)]
     files = materialize(
-        slices.groupBy("file_id", "file_name", "uploaded_at").agg(
+        records.groupBy("file_id", "file_name", "uploaded_at").agg(
             F.array(*map(F.bit_xor, halves)).alias("digest")
         )
     )

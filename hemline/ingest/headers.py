@@ -19,7 +19,8 @@ def _listed(names: Column) -> Column:
 def is_accepted(required: Sequence[str] = REQUIRED_COLUMNS) -> Column:
     """Whether a ``header`` has every required name and none twice. Order does not matter."""
     distinct = F.size(F.array_distinct("header")) == F.size("header")
-    return distinct & (F.size(F.array_except(_names(required), "header")) == 0)
+    complete = F.size(F.array_except(_names(required), "header")) == 0
+    return F.isnotnull("header") & distinct & complete
 
 
 def check_headers(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
@@ -37,5 +38,8 @@ def check_headers(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS)
 
 
 def skipped_files(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """The files that :func:`check_headers` refuses, with the reasons."""
-    return check_headers(files, required).where("NOT accepted").drop("accepted")
+    """The files that :func:`check_headers` refuses, because they are hidden, empty or misheaded."""
+    columns = F.col("column_count")
+    reason = F.when(columns > 0, "header").when(columns == 0, "empty").otherwise("hidden")
+    refused = check_headers(files, required).where("NOT accepted")
+    return refused.drop("accepted").withColumn("reason", reason)

@@ -10,8 +10,7 @@ from hemline.ingest.recode import recode_to_utf8
 from hemline.ingest.sanitize import write_sanitized
 from hemline.plans.bronze import latest_or_keyless_records
 from hemline.runtime import scratch_folder
-from hemline.schema import TEXT_COLUMNS
-from hemline.sources.tables import raw_files, raw_listings, spread
+from hemline.sources.tables import raw_files, raw_listings
 from hemline.sources.uploads import packed_uploads
 
 
@@ -47,12 +46,18 @@ def read_mixed_encoding_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def recode_csv_to_utf8(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the Latin-1 uploads as UTF-8 CSV, and read the listing columns back from it."""
     uploads = packed_uploads(raw_files(spark, data_dir))
-    return recode_to_utf8(uploads, scratch_folder(spark, "utf8")).selectExpr(*TEXT_COLUMNS)
+    return recode_to_utf8(uploads, scratch_folder(spark, "utf8"))
+
+
+def clean_and_recode_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the uploads as UTF-8 CSV free of garbled and invisible text, and read it back."""
+    uploads = packed_uploads(raw_files(spark, data_dir))
+    return recode_to_utf8(uploads, scratch_folder(spark, "cleaned"), clean=True)
 
 
 def sanitize_listing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw listings without invisible characters, and show how many each row lost."""
-    listings = spread(raw_listings(spark, data_dir), "_id")
+    listings = raw_listings(spark, data_dir)
     cleaned = write_sanitized(listings, scratch_folder(spark, "sanitized"))
     shown = ["_id", "pid", "title", "brand", "description", "upload_date", "removed_chars"]
     return cleaned.select(*shown)
@@ -60,7 +65,7 @@ def sanitize_listing_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_garbled_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw listings repaired and cleaned, and show the rows that had garbled accents."""
-    listings = spread(raw_listings(spark, data_dir), "_id")
+    listings = raw_listings(spark, data_dir)
     repaired = write_sanitized(listings, scratch_folder(spark, "repaired"), repair=True)
     shown = ["_id", "pid", "title", "brand", "description", "upload_date", "repaired_cells"]
     return repaired.where("repaired_cells > 0").select(*shown)

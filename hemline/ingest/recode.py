@@ -1,40 +1,54 @@
 """Turn CSV exports into UTF-8 CSV with tidy column names, which any other tool can read."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hemline import schema
+from hemline.functions import csv_syntax
+from hemline.functions.encodings import ungarble_fully
+from hemline.functions.text import strip_invisible
 from hemline.ingest.headers import is_accepted, skipped_files
-from hemline.operators.columns import ColumnError
+from hemline.operators.columns import computed_once
 from hemline.runtime import materialize, run_together
-from hemline.schema import TEXT_COLUMNS
-from hemline.sources.sinks import replace_csv, replace_table
-from hemline.sources.uploads import Uploads
-
-# The widest file that Spark's CSV reader takes.
-_MAX_COLUMNS = 20_480
+from hemline.sources.sinks import replace_csv_layouts, replace_table
+from hemline.sources.tables import WRITTEN_CSV_OPTIONS
+from hemline.sources.uploads import Uploads, places_of
 
 
-def recode_to_utf8(uploads: Uploads, output: str) -> DataFrame:
-    """Write all records to ``<output>/listings`` and return them as they read back.
+def recode_to_utf8(
+    uploads: Uploads, output: str, *, clean: bool = False, required: Sequence[str] = ()
+) -> DataFrame:
+    """Write all records under ``<output>/listings``, and read their listing columns back.
 
-    The written files share one header: the listing columns, then every other column that some
-    upload has. An upload that names a column twice is left out and listed in
-    ``<output>/skipped_files``.
+    A written file has the listing columns, followed by the other columns of its own uploads.
+    There is one folder for each set of those. With ``clean``, garbled cells are restored and
+    invisible characters deleted. An upload that names a column twice, or lacks a ``required``
+    one, is left out and listed in ``<output>/skipped_files``.
     """
-    renamed = uploads.with_underscores()
-    uploads = Uploads(materialize(renamed.files), renamed.slices)
-    usable = uploads.where(is_accepted(required=()))
-    recoded, _ = run_together(
-        uploads.files.sparkSession,
-        lambda: replace_csv(usable.cells(_all_columns(usable.files)), f"{output}/listings"),
-        lambda: replace_table(skipped_files(uploads.files, required=()), f"{output}/skipped_files"),
+    spark, renamed = uploads.files.sparkSession, uploads.with_underscores()
+    files = materialize(renamed.files)
+    listed = F.lit(list(schema.TEXT_COLUMNS))
+    names = F.concat(listed, F.sort_array(F.array_except("header", listed)))
+    records = renamed.where(is_accepted(required)).records(
+        places_of(names).alias("places"), csv_syntax.join_cells(names).alias("new_header")
     )
-    return recoded
 
+    def cell(place: Column) -> Column:
+        text = F.get("cells", place)
+        return strip_invisible(ungarble_fully(text)) if clean else text
 
-def _all_columns(files: DataFrame) -> list[str]:
-    names = files.select(F.explode("header")).distinct().take(_MAX_COLUMNS + 1)
-    columns = [*TEXT_COLUMNS, *sorted({row[0] for row in names} - set(TEXT_COLUMNS))]
-    if len(columns) > _MAX_COLUMNS:
-        raise ColumnError(f"the uploads name over {_MAX_COLUMNS} columns; do they lack headers?")
-    return columns
+    lines = (
+        records.where("record_no > 0")
+        .withColumn("cells", computed_once(csv_syntax.split_cells("record")))
+        .select("new_header", csv_syntax.join_cells(F.transform("places", cell)))
+    )
+    _, _, widest = run_together(
+        spark,
+        lambda: replace_csv_layouts(lines, f"{output}/listings"),
+        lambda: replace_table(skipped_files(files, required), f"{output}/skipped_files"),
+        lambda: files.agg(F.max(F.size(names))).first()[0] or len(schema.TEXT_COLUMNS),
+    )
+    reader = spark.read.schema(schema.LISTING_TEXT).options(**WRITTEN_CSV_OPTIONS)
+    return reader.csv(f"{output}/listings", maxColumns=widest + 1)

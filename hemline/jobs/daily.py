@@ -53,6 +53,15 @@ def promote_passing_days(
     )
 
 
+def rebuild_promoted(lake: Lake, results_dir: str, run_ts: datetime | None = None) -> None:
+    """Rebuild silver and gold from bronze, without the loads whose stored verdict is FAIL."""
+    verdicts = lake.spark.read.parquet(f"{results_dir}/load_metrics")
+    admitted = set(load_dates(lake.read_bronze())) - set(load_dates(verdicts.where("value = 0")))
+    build_silver(lake, run_ts, only=sorted(admitted))
+    lake.take_out(lake.silver, lake.dates_in(lake.silver) - admitted)
+    build_gold(lake, run_ts)
+
+
 def load_and_reconcile(lake: Lake, batch: RawBatch, run_ts: datetime | None = None) -> DataFrame:
     """Take each upload day through bronze, silver and gold, then :func:`reconcile` them."""
 

@@ -4,18 +4,22 @@ Two things are stored. ``members`` has each product's current brand, price and r
 has sums and counts per brand and load date, one folder for each load applied. A new load adds
 its own rows to the totals and subtracts the members that it replaces. Keeping the totals per load
 date is what lets ``last_ingestion`` fall back when a brand's newest products move away.
+
+A third table, ``applied``, notes which files each load had. When a date is backfilled, loaded again
+or taken out, a new generation of all three takes over the members of the day before it and applies
+the later loads again. Readers see the old generation until the new one has its first totals.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline import schema
 from hemline.lake import Lake
-from hemline.plans.loads import load_dates
 from hemline.plans.silver import current_products, enrich
 from hemline.runtime import run_together
+from hemline.sources.filesystem import finished_folders, folder_names
 from hemline.sources.keyed_table import KeyedTable
 
 _MEANS = {"avg_selling_price": "selling_price_num", "avg_rating": "average_rating_num"}
@@ -31,33 +35,56 @@ _MEMBERS = schema.struct_of(
     brand_norm=schema.STRING,
     **dict.fromkeys(_MEANS.values(), schema.DOUBLE),
 )
+_APPLIED = schema.struct_of(ingestion_date=schema.DATE, files=schema.BIGINT)
 _CELL = ("brand_norm", "ingestion_date")
 
 
 class CurrentBrandSummary:
-    """The summary of one lake. Versions of its two tables are numbered by load date."""
+    """The summary of one lake. Versions of its tables are numbered by load date."""
 
     def __init__(self, lake: Lake):
         self.lake = lake
-        folder = lake.gold("current_brand_summary")
-        self.members = KeyedTable(lake.spark, f"{folder}/members", _MEMBERS, ("pid",))
+        self._folder = lake.gold("current_brand_summary")
+        finished = [
+            name
+            for name in folder_names(lake.spark, self._folder)
+            if finished_folders(lake.spark, f"{self._folder}/{name}/totals")
+        ]
+        self._open(finished[-1] if finished else None)
+
+    def _open(self, generation: str | None = None) -> None:
+        """Work on the tables of a generation, or on those of a new one."""
+        spark = self.lake.spark
+        generation = generation or f"{len(folder_names(spark, self._folder)):06d}"
+        folder = f"{self._folder}/{generation}"
+        self.applied = KeyedTable(spark, f"{folder}/applied", _APPLIED, ("ingestion_date",))
+        self.members = KeyedTable(spark, f"{folder}/members", _MEMBERS, ("pid",))
         columns = _add_up(_contributions(self.members.read(), sign=1)).schema
-        self.totals = KeyedTable(lake.spark, f"{folder}/totals", columns, _CELL)
-
-    def start(self, as_of: date) -> None:
-        """Build the summary in full from the loads up to a date, unless it has been started."""
-        version = as_of.toordinal()
-        if not self.members.versions():
-            loads = enrich(self.lake.read_bronze(last_day=as_of))
-            self.members.replace(current_products(loads, "brand_norm", *_MEANS.values()), version)
+        self.totals = KeyedTable(spark, f"{folder}/totals", columns, _CELL)
+
+    def start(self, as_of: date, members: DataFrame | None = None) -> None:
+        """Build the summary of the loads up to a date, unless it has been started.
+
+        It is built in full, unless their ``members`` are known.
+        """
         if not self.totals.versions():
-            totals = _add_up(_contributions(self.members.read(), sign=1))
-            self.totals.replace(totals, self.members.versions()[0])
+            version, loads = as_of.toordinal(), self.lake.read_bronze(last_day=as_of)
+            if members is None:
+                members = current_products(enrich(loads), "brand_norm", *_MEANS.values())
+            run_together(
+                self.lake.spark,
+                lambda: self.applied.replace(_file_digests(loads), version),
+                lambda: self.members.replace(members, version),
+            )
+            self.totals.replace(_add_up(_contributions(self.members.read(), sign=1)), version)
 
     def apply_load(self, load_date: date) -> None:
         """Bring the summary forward by one load. A load that it already covers changes nothing."""
         version = load_date.toordinal()
-        load = enrich(self.lake.read_bronze(load_date, load_date)).where("pid IS NOT NULL")
+        stored = self.lake.read_bronze(load_date, load_date)
+        if self.applied.next_version() <= version:
+            self.applied.upsert(_file_digests(stored), version)
+        load = enrich(stored).where("pid IS NOT NULL")
         replaced = self.members.read(as_of=version - 1).join(load.select("pid"), "pid", "left_semi")
         before = self.totals.read(as_of=version - 1).withColumns(
             {"rows_added": F.lit(0), "rows_retracted": F.lit(0)}
@@ -76,12 +103,22 @@ class CurrentBrandSummary:
         run_together(self.lake.spark, *writes)
 
     def catch_up(self) -> None:
-        """Apply, in order, every bronze load that is newer than the summary; or start it."""
-        dates = load_dates(self.lake.read_bronze())
-        if dates:
-            self.start(as_of=dates[-1])
+        """Make the summary that of bronze as it is, whichever loads are new, changed or gone."""
+        stored = dict(_file_digests(self.lake.read_bronze()).collect())
+        if not self.totals.versions():
+            if stored:
+                self._open()
+                self.start(as_of=max(stored))
+            return
+        differing = stored.items() ^ dict(self.applied.read().collect()).items()
+        first_changed = min((day for day, _ in differing), default=date.max)
+        if first_changed.toordinal() < self.applied.next_version():
+            eve, earlier = first_changed - timedelta(days=1), self.members
+            known = earlier.versions()[0] <= eve.toordinal()
+            self._open()
+            self.start(eve, earlier.read(as_of=eve.toordinal()) if known else None)
         first_missing = min(self.members.next_version(), self.totals.next_version())
-        for load_date in dates:
+        for load_date in sorted(stored):
             if load_date.toordinal() >= first_missing:
                 self.apply_load(load_date)
 
@@ -99,6 +136,13 @@ class CurrentBrandSummary:
         return summary.where("total_products > 0")
 
 
+def _file_digests(loads: DataFrame) -> DataFrame:
+    """Per load, a number that changes whenever its files do. No column is read for it."""
+    file = F.xxhash64(*(f"_metadata.file_{part}" for part in ("name", "size", "modification_time")))
+    files = loads.select("ingestion_date", file.alias("file")).distinct()
+    return files.groupBy("ingestion_date").agg(F.bit_xor("file").alias("files"))
+
+
 def _contributions(members: DataFrame, sign: int) -> DataFrame:
     """What each product adds to the totals, or with a sign of -1 takes out of them."""
     parts = {

@@ -1,7 +1,7 @@
 """The three steps from raw uploads to the gold marts."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 from hemline import schema
 from hemline.functions.measures import run_stamp
 from hemline.ingest.raw import RawBatch, RawSource
+from hemline.jobs.runs import LoadRun
 from hemline.lake import BY_LOAD, Lake
 from hemline.plans import bronze, gold, silver
 from hemline.plans.loads import load_dates, loaded_on
-from hemline.runtime import run_together
-from hemline.sources.filesystem import partition_dates
-from hemline.sources.sinks import replace_partitions, replace_table
-from hemline.sources.tables import spread
+from hemline.quality.stored_schema import StoredBronze, stored_schema
+from hemline.runtime import DataError, run_together
+from hemline.sources.filesystem import exists, make_folder, move, partition_folder
+from hemline.sources.sinks import create_table, replace_partitions, replace_table
 
 log = logging.getLogger(__name__)
 
 
+class EmptyLoadError(DataError):
+    """A date is loaded again, but none of the uploads has a record that can be loaded."""
+
+
 def import_bronze(lake: Lake, loads: DataFrame) -> DataFrame:
     """Copy finished bronze loads, such as another lake's, into this one. Other dates stay."""
     return replace_partitions(loads.selectExpr(*schema.BRONZE.names), lake.writable_bronze, BY_LOAD)
@@ -30,22 +35,33 @@ def import_bronze(lake: Lake, loads: DataFrame) -> DataFrame:
 def load_bronze(lake: Lake, raw: RawSource, run_date: date) -> DataFrame:
     """Load everything in the raw location as the bronze partition of ``run_date``.
 
-    Files with a bad header are left out and listed in ``reports/skipped_files/<run_date>``.
+    Files that are hidden, empty or have a bad header are left out and listed in
+    ``reports/skipped_files/<run_date>``. If that leaves no record while the date has a load
+    already, the run fails and that load stays. A load that is replaced is kept for a rollback.
     """
-    batch = raw.read(lake.spark)
-    load = bronze.single_load(batch.listings, run_date, lake.rules)
-    return _store_loads(lake, load, batch, run_date.isoformat())
+    make_folder(lake.spark, lake.writable_bronze)
+    batch, run = raw.read(lake.spark), LoadRun.next_of(lake, run_date)
+    load = bronze.single_load(batch.listings, run_date, lake.rules).drop(*BY_LOAD)
+    written = _with_report(lake, partial(create_table, load, run.loaded), batch, str(run_date))
+    if not written.isEmpty():
+        run.publish()
+        log.info("loaded bronze as run %s", run.name)
+    elif run_date in lake.dates_in(lake.bronze):
+        raise EmptyLoadError(f"nothing can be loaded for {run_date}, whose earlier load stays")
+    return lake.read_bronze()
 
 
 def backfill_bronze(lake: Lake, batch: RawBatch) -> DataFrame:
     """Load each upload day as the bronze partition of that day, replacing it in full."""
     day = F.coalesce("upload_date", F.raise_error("a backfill needs every record's upload_date"))
     loads = bronze.daily_loads(batch.listings.withColumn("upload_date", day), lake.rules)
-    return _store_loads(lake, loads, batch, "backfill")
+    return _with_report(lake, partial(import_bronze, lake, loads), batch, "backfill")
 
 
-def _store_loads(lake: Lake, loads: DataFrame, batch: RawBatch, run_name: str) -> DataFrame:
-    writes = [partial(import_bronze, lake, loads)]
+def _with_report(
+    lake: Lake, write: Callable[[], DataFrame], batch: RawBatch, run_name: str
+) -> DataFrame:
+    writes = [write]
     if batch.skipped_files is not None:
         report = lake.path("reports", "skipped_files", run_name)
         log.info("skipped files are listed in %s", report)
@@ -53,21 +69,25 @@ def _store_loads(lake: Lake, loads: DataFrame, batch: RawBatch, run_name: str) -
     return run_together(lake.spark, *writes)[0]
 
 
+def checked_bronze(lake: Lake, only: Sequence[date] | None = None) -> DataFrame:
+    """All columns that bronze stores, unless a load has lost or retyped one that jobs need."""
+    return StoredBronze.inspect(lake.spark, lake.bronze, only).checked().read()
+
+
 def build_silver(
     lake: Lake, run_ts: datetime | None = None, only: Sequence[date] | None = None
 ) -> DataFrame:
-    """Replace silver with bronze, enriched: in full, or ``only`` the loads of some dates.
+    """Replace silver with :func:`checked_bronze`, enriched: in full, or ``only`` some dates.
 
-    A product appears once per load. The old files stay readable until all the new ones are
-    complete, unless a load has left bronze; then a full build must empty the folder first.
+    A product appears once per load, and extra columns are stored too. The old files stay
+    readable until all the new ones are complete.
     """
-    loads = lake.read_bronze()
-    log.info("bronze schema: %s", loads.schema.simpleString())
-    if only is None and (enriched := partition_dates(lake.spark, lake.silver, *BY_LOAD)):
-        dates = load_dates(loads)
-        only = dates if enriched.issubset(dates) else None
-    listings = silver.enrich(spread(loads, *BY_LOAD), run_ts, lake.rules)
-    return _replace_loads(listings, lake.silver, only)
+    loads = checked_bronze(lake, only)
+    earlier = lake.dates_in(lake.silver)
+    replace_partitions(silver.enrich(loads, run_ts, lake.rules), lake.silver, BY_LOAD)
+    if only is None and earlier:
+        lake.take_out(lake.silver, earlier - set(load_dates(loads)))
+    return lake.read_silver()
 
 
 def build_snapshot(lake: Lake, run_ts: datetime | None = None) -> DataFrame:
@@ -77,37 +97,40 @@ def build_snapshot(lake: Lake, run_ts: datetime | None = None) -> DataFrame:
 
 
 def build_gold(
-    lake: Lake, run_ts: datetime | None = None, only: Sequence[date] | None = None
+    lake: Lake, run_ts: datetime | None = None, only: Collection[date] | None = None
 ) -> dict[str, DataFrame]:
     """Replace the three gold marts with summaries of all of silver, and return them by name.
 
     One scan of silver gives each load's sums and counts, which are stored, and the marts are added
     up from those. If ``only`` some loads have changed, no other that has its sums is read again.
     """
-    listings = lake.read_silver()
-    log.info("silver schema: %s", listings.schema.simpleString())
-    if only is not None:
-        enriched, added_up = (
-            partition_dates(lake.spark, path, *BY_LOAD) for path in (lake.silver, lake.load_totals)
-        )
-        only = sorted({*only, *(enriched - added_up)}) if added_up <= enriched else None
+    enriched, added_up = lake.dates_in(lake.silver), lake.dates_in(lake.load_totals)
+    changed = sorted(enriched if only is None else enriched - (added_up - set(only)))
+    for newest in changed[-1:]:
+        columns = stored_schema(lake.spark, partition_folder(lake.silver, *BY_LOAD, newest))
+        log.info("silver schema: %s in the load of %s", columns.simpleString(), newest)
+    listings = lake.read_silver(*changed[:1], *changed[-1:]).where(loaded_on(changed))
     totals = gold.subtotals(listings, gold.LOAD_TOTAL_KEYS).hint("rebalance", *BY_LOAD)
-    return write_marts(lake, _replace_loads(totals, lake.load_totals, only), gold.MARTS, run_ts)
+    replace_partitions(totals, lake.load_totals, BY_LOAD)
+    lake.take_out(lake.load_totals, added_up - enriched)
+    return write_marts(lake, lake.read_load_totals(), gold.MARTS, run_ts)
 
 
 def write_marts(
     lake: Lake, totals: DataFrame, marts: Sequence[gold.Mart], run_ts: datetime | None = None
 ) -> dict[str, DataFrame]:
-    """Replace marts with summaries of the same subtotals, side by side, under one time stamp."""
-    stamp = run_stamp(run_ts)
+    """Replace marts with summaries of the same subtotals, under one time stamp.
 
-    def write(mart: gold.Mart) -> tuple[str, DataFrame]:
-        return mart.name, replace_table(gold.summarize(totals, mart, stamp), lake.gold(mart.name))
-
-    return dict(run_together(lake.spark, *(partial(write, mart) for mart in marts)))
+    All are written aside first, so a write that fails leaves every old mart in place.
+    """
+    spark, stamp, aside = lake.spark, run_stamp(run_ts), lake.new_history("marts")
 
+    def write(mart: gold.Mart) -> None:
+        create_table(gold.summarize(totals, mart, stamp), f"{aside}/written/{mart.name}")
 
-def _replace_loads(rows: DataFrame, path: str, only: Sequence[date] | None) -> DataFrame:
-    if only is None:
-        return replace_table(rows, path, BY_LOAD)
-    return replace_partitions(rows.where(loaded_on(only)), path, BY_LOAD)
+    run_together(spark, *(partial(write, mart) for mart in marts))
+    for mart in marts:
+        if exists(spark, lake.gold(mart.name)):
+            move(spark, lake.gold(mart.name), f"{aside}/replaced/{mart.name}")
+        move(spark, f"{aside}/written/{mart.name}", lake.gold(mart.name))
+    return {mart.name: lake.read_mart(mart) for mart in marts}

@@ -4,25 +4,31 @@ Every function returns what its job stored, read back from the written files.
 """
 
 from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.functions.details import details_text
 from hemline.functions.encodings import UTF_8
+from hemline.functions.text import normed
 from hemline.ingest.raw import RawSource
 from hemline.ingest.recode import recode_to_utf8
-from hemline.jobs import compaction, curated, daily, layers, star
+from hemline.jobs import compaction, curated, daily, layers, star, upkeep
 from hemline.jobs.incremental import CurrentBrandSummary
+from hemline.jobs.runs import LoadRun
 from hemline.jobs.upsert import merge_uploads
 from hemline.jobs.workflow import run_workflow
-from hemline.lake import BY_LOAD, Lake, lake_over, scratch_lake
+from hemline.lake import Lake, lake_over, scratch_lake
 from hemline.plans import gold
 from hemline.plans.loads import load_dates
 from hemline.plans.silver import enrich
-from hemline.sources.tables import bronze_listings, spread, table_path
+from hemline.runtime import materialize
+from hemline.schema import BRONZE, REQUIRED_COLUMNS
+from hemline.sources.tables import bronze_listings, read_parquet, table_path
 
 DEFAULT_RUN_DATE = date(2024, 3, 11)
+MISTAKEN_RUN_DATE = date(2024, 3, 4)
 
 
 def _raw_table(data_dir: str) -> RawSource:
@@ -35,7 +41,7 @@ def _raw_files(data_dir: str) -> RawSource:
 
 def _lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
     lake = scratch_lake(spark)
-    layers.import_bronze(lake, spread(bronze_listings(spark, data_dir), *BY_LOAD))
+    layers.import_bronze(lake, bronze_listings(spark, data_dir))
     return lake
 
 
@@ -52,6 +58,14 @@ def _brand_summary(lake: Lake) -> DataFrame:
     return lake.read_mart(gold.BRAND_SUMMARY).drop("last_ingestion", "etl_updated_ts")
 
 
+def _side_by_side(key: str, *counted: DataFrame) -> DataFrame:
+    """One row per ``key`` of any of the tables, with the sum of each of their other columns."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counted)
+    measures = {name: kind for name, kind in stacked.dtypes if name != key}
+    sums = stacked.groupBy(key).agg(*(F.sum(name).alias(name) for name in measures))
+    return sums.fillna(0, [name for name, kind in measures.items() if kind != "double"])
+
+
 def raw_to_bronze(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -64,11 +78,12 @@ def recoded_folder_to_bronze(
 ) -> DataFrame:
     """Recode the uploads into a folder of UTF-8 CSV files, and load that folder into bronze.
 
-    Unlike a direct load this takes in the files that have spaces in their column names, or that
-    lack a required column.
+    Unlike a direct load this takes in the files that have spaces in their column names. Those
+    that lack a required column even then are reported by the recoding.
     """
     lake = scratch_lake(spark)
-    recode_to_utf8(_raw_files(data_dir).uploads(spark), lake.path("raw"))
+    uploads = _raw_files(data_dir).uploads(spark)
+    recode_to_utf8(uploads, lake.path("raw"), required=REQUIRED_COLUMNS)
     return layers.load_bronze(lake, RawSource(lake.path("raw", "listings"), "csv", UTF_8), run_date)
 
 
@@ -152,6 +167,52 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.load_and_reconcile(scratch_lake(spark), _raw_table(data_dir).read(spark))
 
 
+def roll_back_load(
+    spark: SparkSession, data_dir: str, run_date: date = MISTAKEN_RUN_DATE
+) -> DataFrame:
+    """Load the raw listings over a good load and undo that; count each brand after both steps."""
+    lake = _lake_with_history(spark, data_dir)
+
+    def census(state: str) -> DataFrame:
+        of_run = (F.col("ingestion_date") == run_date).cast("int").alias("run_date_rows")
+        counts = _side_by_side(
+            "brand_norm",
+            lake.read_bronze().select(normed("brand"), F.lit(1).alias("bronze_rows"), of_run),
+            lake.read_silver().selectExpr("brand_norm", "1 AS silver_rows"),
+            _brand_summary(lake).selectExpr("brand_norm", "total_products AS gold_products"),
+        )
+        shown = ["brand_norm", "bronze_rows", "silver_rows", "gold_products", "run_date_rows"]
+        return counts.select(F.lit(state).alias("state"), *shown)
+
+    run = LoadRun.next_of(lake, run_date)
+    run_workflow(lake, _raw_table(data_dir), run_date)
+    loaded = materialize(census("loaded"))
+    upkeep.roll_back(lake, run.name)
+    return loaded.union(census("restored"))
+
+
+def expire_old_loads(spark: SparkSession, data_dir: str, retention_days: int = 7) -> DataFrame:
+    """Archive the loads past their retention, and count each category in archive and layers."""
+    lake = _lake_with_history(spark, data_dir)
+    layers.build_silver(lake)
+    layers.build_gold(lake)
+    upkeep.expire_loads(lake, lake.path("archive"), retention_days)
+
+    archived = read_parquet(spark, lake.path("archive"), BRONZE).select(normed("category"), "pid")
+    remaining = lake.read_bronze().select(normed("category"), "pid")
+    departed = archived.dropna(subset="pid").distinct().join(remaining, "pid", "left_anti")
+    return _side_by_side(
+        "category_norm",
+        archived.selectExpr("category_norm", "1 AS archived_rows"),
+        remaining.selectExpr("category_norm", "1 AS bronze_rows"),
+        lake.read_silver().selectExpr("category_norm", "1 AS silver_rows"),
+        lake.read_mart(gold.CATEGORY_SUMMARY).selectExpr(
+            "category_norm", "total_products AS gold_products", "avg_selling_price"
+        ),
+        departed.selectExpr("category_norm", "1 AS departed_products"),
+    )
+
+
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw records into the table of current products, and show what became of each."""
     merged = merge_uploads(lake_over(spark, data_dir), _raw_table(data_dir).read(spark).listings)

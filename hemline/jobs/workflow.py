@@ -5,7 +5,7 @@ from datetime import date, datetime, timezone
 
 from hemline.catalog.layers import register_layers
 from hemline.ingest.raw import RawSource
-from hemline.jobs.layers import build_gold, build_silver, load_bronze
+from hemline.jobs.layers import build_gold, build_silver, checked_bronze, load_bronze
 from hemline.lake import Lake
 from hemline.quality.checks import BRONZE_CHECKS, CheckSuite
 from hemline.quality.gate import enforce_checks
@@ -41,8 +41,7 @@ def run_workflow(
     only = [run_date] if incremental else None
 
     def check() -> None:
-        loads = lake.read_bronze(run_date, run_date) if incremental else lake.read_bronze()
-        enforce_checks(loads, results_dir, suite, run_ts)
+        enforce_checks(checked_bronze(lake, only), results_dir, suite, run_ts)
 
     steps = {
         "bronze": lambda: load_bronze(lake, raw, run_date),

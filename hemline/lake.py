@@ -1,15 +1,19 @@
 """Where the layers of a lake are stored, and how they are read."""
 
+import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hemline import schema
 from hemline.plans.gold import LOAD_TOTALS, Mart
 from hemline.plans.rules import STANDARD, Rules
 from hemline.runtime import scratch_folder
+from hemline.sources.filesystem import move, partition_dates, partition_folder
 from hemline.sources.tables import read_parquet, table_path
 
 BY_LOAD = ("ingestion_date",)
@@ -62,13 +66,32 @@ class Lake:
         """Where a streaming job records its progress."""
         return self.path("checkpoints", stream)
 
+    def history(self, *parts: str) -> str:
+        """A location for what is on its way into a layer or has left one. Jobs never empty it."""
+        return self.path("history", *parts)
+
+    def new_history(self, kind: str) -> str:
+        """A location in the history that no other run uses, named by the present time."""
+        now = datetime.now(timezone.utc)
+        return self.history(kind, f"{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
+
+    def dates_in(self, layer: str) -> set[date]:
+        """The dates for which one of the lake's tables has a folder."""
+        return partition_dates(self.spark, layer, *BY_LOAD)
+
+    def take_out(self, layer: str, days: Collection[date]) -> None:
+        """Move the folders of these dates, where a table has them, into the history."""
+        aside = f"{self.new_history('removed')}/{layer.removeprefix(self.path(''))}"
+        for day in self.dates_in(layer).intersection(days) if days else ():
+            move(self.spark, *(partition_folder(table, *BY_LOAD, day) for table in (layer, aside)))
+
     def read_bronze(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """Bronze, or only the folders of a range of load dates."""
-        return _between(read_parquet(self.spark, self.bronze, schema.BRONZE), first_day, last_day)
+        return self._read_loads(self.bronze, schema.BRONZE, first_day, last_day)
 
     def read_silver(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """Silver, or only the folders of a range of load dates."""
-        return _between(read_parquet(self.spark, self.silver, schema.SILVER), first_day, last_day)
+        return self._read_loads(self.silver, schema.SILVER, first_day, last_day)
 
     def read_load_totals(self) -> DataFrame:
         """The stored sums and counts per load, brand and category."""
@@ -78,13 +101,20 @@ class Lake:
         """A stored gold mart."""
         return read_parquet(self.spark, self.gold(mart.name), mart.columns)
 
-
-def _between(loads: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
-    if first_day:
-        loads = loads.where(F.col("ingestion_date") >= first_day)
-    if last_day:
-        loads = loads.where(F.col("ingestion_date") <= last_day)
-    return loads
+    def _read_loads(
+        self, layer: str, columns: StructType, first_day: date | None, last_day: date | None
+    ) -> DataFrame:
+        """Naming a range's folders spares Spark from listing the files of all other loads."""
+        if not (first_day or last_day):
+            return read_parquet(self.spark, layer, columns)
+        first_day, last_day = first_day or date.min, last_day or date.max
+        days = sorted(day for day in self.dates_in(layer) if first_day <= day <= last_day)
+        if not days:
+            in_range = F.col("ingestion_date").between(str(first_day), str(last_day))
+            return read_parquet(self.spark, layer, columns).where(in_range)
+        reader = self.spark.read.schema(columns).option("basePath", layer)
+        loads = reader.parquet(*(partition_folder(layer, *BY_LOAD, day) for day in days))
+        return loads.selectExpr(*columns.names)
 
 
 def scratch_lake(spark: SparkSession) -> Lake:

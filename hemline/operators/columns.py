@@ -16,6 +16,11 @@ class ColumnError(DataError):
     """A table lacks a column that a job needs, or names one twice."""
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark must be given it if it may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def normalize_name(name: str, *, underscores: bool = False) -> str:
     """A header name trimmed and in lower case; ``underscores`` also replaces inner spaces."""
     for mark in _BYTE_ORDER_MARKS:

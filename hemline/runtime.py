@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ACTIONS_AT_ONCE = 16
+
 # Results do not depend on these settings; they only make the jobs cheaper to run.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -95,6 +97,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     Every action has ended by the time the first failure is raised.
     """
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inherit(action)) for action in actions]
     return [action.result() for action in running]

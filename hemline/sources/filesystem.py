@@ -1,10 +1,14 @@
-"""Look into folders on any file system that Spark can reach. Nothing here changes a file."""
+"""List, make and move folders on any file system that Spark can reach. Nothing is ever deleted."""
 
 import re
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Spark's markers and checksums, and partition folders, which it reads despite an underscore.
+_NOT_DATA = re.compile(r"/(_SUCCESS|_spark_metadata|\.[^/]*\.crc|_[^/]*=[^/]*)\Z")
+
 
 def escape_glob(path: str) -> str:
     """The glob pattern that matches only this path."""
@@ -34,6 +38,57 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a folder, within one file system, to a path at which there is nothing yet."""
+    (file_system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if file_system.exists(target):
+        raise FileExistsError(new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(source, target):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
+def change_extensions(spark: SparkSession, folder: str, pattern: str, old: str, new: str) -> None:
+    """Rename the files under a folder that match a glob pattern followed by ``old``."""
+    for file in _matches(spark, folder, pattern + old):
+        move(spark, file.toString(), file.toString().removesuffix(old) + new)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of all that lies directly under ``path``; none if there is no such folder."""
+    return sorted(entry.getName() for entry in _matches(spark, path, "[^._]*"))
+
+
+def hidden_entries(spark: SparkSession, path: str, depth: int) -> list[tuple[str, int]]:
+    """What Spark's readers pass over under ``path``, down to ``depth`` levels of subfolders.
+
+    Returns each such file or folder with the millisecond of its last change. The markers and
+    checksums of Spark's own writers are left out.
+    """
+    found = []
+    for level in range(depth + 1):
+        found += _statuses(spark, path, "[^._]*/" * level + "[._]*")
+    named = ((status.getPath().toUri().toString(), status) for status in found)
+    return [(name, one.getModificationTime()) for name, one in named if not _NOT_DATA.search(name)]
+
+
+def changed_at(spark: SparkSession, uri: str) -> int:
+    """The millisecond of a file's last change."""
+    file_system, location = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def partition_folder(path: str, column: str, day: date) -> str:
+    """Where a table that is partitioned by ``column`` keeps one date."""
+    return f"{path}/{column}={day}"
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly under ``path`` that a Spark write has completed."""
     return sorted(marker.getParent().getName() for marker in _matches(spark, path, "*/_SUCCESS"))
@@ -46,5 +101,9 @@ def partition_dates(spark: SparkSession, path: str, column: str) -> set[date]:
 
 
 def _matches(spark: SparkSession, folder: str, pattern: str) -> list:
+    return [status.getPath() for status in _statuses(spark, folder, pattern)]
+
+
+def _statuses(spark: SparkSession, folder: str, pattern: str) -> list:
     file_system, glob = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath() for status in file_system.globStatus(glob) or []]
+    return list(file_system.globStatus(glob) or [])

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from hemline import schema
 from hemline.operators.dedupe import keep_last_version
 from hemline.operators.joins import join_on
-from hemline.sources.filesystem import finished_folders
+from hemline.sources.filesystem import finished_folders, move
 from hemline.sources.tables import read_parquet
 
 _CHANGES = "changes"
@@ -74,11 +74,19 @@ class KeyedTable:
             self.replace(self.read(), version)
 
     def superseded_folders(self) -> list[str]:
-        """The paths that only earlier versions need, for a retention rule to expire."""
+        """The paths that only earlier versions need."""
         in_force = self._folders_in_force()
         finished = finished_folders(self.spark, self.path)
         return [f"{self.path}/{folder}" for folder in finished if in_force and folder < in_force[0]]
 
+    def set_aside_superseded(self) -> None:
+        """Move those folders to ``_superseded``, so that listing the table stays cheap.
+
+        Their versions can no longer be read.
+        """
+        for folder in self.superseded_folders():
+            move(self.spark, folder, f"{self.path}/_superseded/{folder.rpartition('/')[2]}")
+
     def _folders_in_force(self, as_of: int | None = None) -> list[str]:
         folders = []
         for folder in finished_folders(self.spark, self.path):

@@ -1,9 +1,12 @@
 """Writers. Every task writes its own files, and each writer returns a view of what is stored."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from hemline.sources.filesystem import change_extensions
 from hemline.sources.tables import WRITTEN_CSV_OPTIONS, read_parquet
 
 MAX_ROWS_PER_FILE = 5_000_000
@@ -39,9 +42,9 @@ def replace_partitions(
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def append_rows(rows: DataFrame, path: str) -> DataFrame:
+def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Add rows to a Parquet table."""
-    _writer(rows, "append").parquet(path)
+    _writer(rows, "append").parquet(path, partitionBy=list(partition_by))
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
@@ -51,6 +54,33 @@ def replace_csv(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).options(**WRITTEN_CSV_OPTIONS).csv(path)
 
 
+def replace_csv_layouts(lines: DataFrame, path: str) -> None:
+    """Replace a folder with CSV files of any number of layouts, one subfolder for each.
+
+    ``lines`` has two columns of finished CSV text: a record's header, and the record. Spark's CSV
+    writer knows one header per write, so each task adds the headers that it meets itself.
+    """
+
+    def with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun = set()
+        for batch in batches:
+            layouts, records = batch["layout"], batch.drop_columns("header")
+            for first in pc.index_in(pc.unique(layouts), layouts).to_pylist():
+                if (layout := layouts[first].as_py()) not in begun:
+                    begun.add(layout)
+                    header = batch["header"][first : first + 1]
+                    yield pa.record_batch([[layout], [False], header], schema=records.schema)
+            yield records
+
+    columns = ["hex(xxhash64(header)) AS layout", "true AS is_record", "line", "header"]
+    named = lines.toDF("header", "line").selectExpr(*columns)
+    headed = named.mapInArrow(with_headers, "layout string, is_record boolean, line string")
+    ordered = headed.sortWithinPartitions("layout", "is_record").drop("is_record")
+    writer = _writer(ordered, "overwrite", max_rows=0).option("partitionOverwriteMode", "static")
+    writer.partitionBy("layout").text(path, compression="none")
+    change_extensions(lines.sparkSession, path, "layout=*/part-*", ".txt", ".csv")
+
+
 def replace_text(document: DataFrame, path: str) -> DataFrame:
     """Replace a folder with the text in a one-column, one-row DataFrame."""
     _writer(document, "overwrite").text(path)

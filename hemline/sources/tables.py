@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from hemline import schema
 from hemline.functions.encodings import UTF_8
+from hemline.operators.columns import quoted
 
 # Standard quoting for Spark's CSV reader and writer: quotes are doubled, padding is kept.
 CSV_OPTIONS = {
@@ -16,9 +17,13 @@ CSV_OPTIONS = {
 }
 
 # What reads the library's own CSV files back unchanged, carriage returns inside cells included.
-WRITTEN_CSV_OPTIONS = {**CSV_OPTIONS, "encoding": UTF_8, "multiLine": "true", "lineSep": "\n"}
-
-_TASKS_FOR_A_SMALL_SCAN = 8
+WRITTEN_CSV_OPTIONS = {
+    **CSV_OPTIONS,
+    "encoding": UTF_8,
+    "multiLine": "true",
+    "lineSep": "\n",
+    "recursiveFileLookup": "true",
+}
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -28,17 +33,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
     """Parquet under a declared schema. No footer is opened to plan, and an empty folder is fine."""
-    return spark.read.schema(columns).parquet(path).selectExpr(*columns.names)
-
-
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan out by ``keys`` if it is too small for Spark to split. Any other stays as it is.
-
-    A few megabytes of Parquet can hold seconds of parsing and writing.
-    """
-    if scan.rdd.getNumPartitions() == 1:
-        return scan.repartition(_TASKS_FOR_A_SMALL_SCAN, *keys)
-    return scan
+    return spark.read.schema(columns).parquet(path).selectExpr(*map(quoted, columns.names))
 
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:

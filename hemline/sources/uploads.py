@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,15 @@ from hemline.operators.columns import computed_once
 from hemline.operators.joins import lookup
 from hemline.runtime import materialize, stage
 from hemline.sources import large_csv
+from hemline.sources.filesystem import absolute, changed_at, escape_glob, hidden_entries
 
 FILE_COLUMNS = ("file_id", "file_name", "uploaded_at", "encoding")
 
-# A landed file up to this size is read by one task. A larger one is read block by block.
+# A file up to this size is parsed by the task that reads it. A larger one is shared out.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
-# A packed file up to this size is parsed by one task. A larger one is cut into slices first.
-WHOLE_SLICE_BYTES = 1024 * 1024
+# A compressed file is taken to hold this many times its size.
+_COMPRESSION_RATIO = 4
 
 _COMPRESSED_NAME = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)\z"
 
@@ -29,7 +32,8 @@ class Uploads:
     """Two views of a set of CSV files. Both have ``FILE_COLUMNS`` and the file's ``header`` names.
 
     ``files`` has one row per file. ``slices`` has one per run of whole records, with their ``text``
-    and the number of ``records_before`` them in the file. A small file is a single slice.
+    and the number of ``records_before`` them in the file. A small file is a single slice. A file
+    that cannot be opened has no slice, and its header is null.
     """
 
     files: DataFrame
@@ -64,33 +68,39 @@ class Uploads:
 
         A name takes the first cell that the file's header gives it. Empty or absent cells are null.
         """
-        places = F.transform(
-            F.lit(list(names)), lambda name: (F.array_position("header", name) - 1).cast("int")
-        )
-        records = self.records(places.alias("places")).where("record_no > 0")
+        records = self.records(places_of(F.lit(list(names))).alias("places")).where("record_no > 0")
         split = records.withColumn("cells", csv_syntax.split_cells("record"))
         named = (F.expr(f"get(cells, places[{at}])").alias(name) for at, name in enumerate(names))
         return split.select(*keep, *named)
 
 
+def places_of(names: Column) -> Column:
+    """Where ``header`` first has each of the names, from 0, or -1."""
+    return F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
+
+
 def packed_uploads(
-    files: DataFrame, encoding: str = LATIN_1, whole_slice_bytes: int = WHOLE_SLICE_BYTES
+    files: DataFrame, encoding: str = LATIN_1, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> Uploads:
-    """Files held in a table or stream of ``(file_id, file_name, uploaded_at, content)``.
+    """Files held in a table of ``(file_id, file_name, uploaded_at, content)``.
 
-    A few rows of such a table can hold most of its bytes, so the slices are dealt out over the
-    cluster before they are parsed.
+    They are parsed where they are read. Only those too large for one task are cut into slices,
+    which are dealt out over the cluster.
     """
     whole = _whole_files(files, encoding)
-    is_small = F.octet_length("text") <= whole_slice_bytes
-    pieces = F.when(is_small, F.array("text")).otherwise(csv_syntax.split_slices("text"))
-    slices = (
-        whole.slices.select(*whole.files.columns, F.posexplode(pieces).alias("slice_no", "text"))
+    small = F.length("content") <= whole_file_bytes
+    if files.where(~small).isEmpty():
+        return whole
+    cut = F.posexplode(csv_syntax.split_slices("text")).alias("slice_no", "text")
+    dealt = (
+        _whole_files(files.where(~small), encoding)
+        .slices.select(*whole.files.columns, cut)
         .repartition("file_id", "slice_no")
         .withColumn("records_before", F.expr(f"slice_no * {csv_syntax.RECORDS_PER_SLICE}L"))
         .drop("slice_no")
     )
-    return Uploads(whole.files, slices)
+    in_place = _whole_files(files.where(small), encoding).slices
+    return Uploads(whole.files, in_place.unionByName(dealt))
 
 
 def folder_uploads(
@@ -99,21 +109,53 @@ def folder_uploads(
     encoding: str = LATIN_1,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> Uploads:
-    """All files under a folder, of any size, plain or compressed. Zero-byte files are left out."""
-    reader = spark.read.option("recursiveFileLookup", "true")
+    """All files under a folder, of any size, plain or compressed.
+
+    Spark opens no file whose name starts with a dot or an underscore, and none of zero bytes.
+    Those are among the ``files`` all the same, so that they are reported.
+    """
+    uploads = _landed_files(spark, [folder], encoding, whole_file_bytes)
+    if unopened := _unopened_files(spark, folder):
+        listed = spark.createDataFrame(unopened, "file_name string, at long, header array<string>")
+        described = listed.selectExpr(
+            "xxhash64(file_name)", "file_name", "timestamp_millis(at)", "string(NULL)", "header"
+        )
+        return Uploads(uploads.files.union(described), uploads.slices)
+    return uploads
+
+
+def named_uploads(spark: SparkSession, uris: Sequence[str], encoding: str = LATIN_1) -> Uploads:
+    """The files with these addresses, read as those of a folder are."""
+    paths = [escape_glob(unquote(uri)) for uri in uris]
+    return _landed_files(spark, paths, encoding, WHOLE_FILE_BYTES)
+
+
+def _landed_files(
+    spark: SparkSession, paths: list[str], encoding: str, whole_file_bytes: int
+) -> Uploads:
     compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
-    small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~compressed
-    listed = reader.load(folder, "binaryFile")
-    whole = _whole_files(as_packed(listed.where(small)), encoding)
-    if listed.where(~small).isEmpty():
+    ratio = F.when(compressed, _COMPRESSION_RATIO).otherwise(1)
+    small = F.col("_metadata.file_size") * ratio <= whole_file_bytes
+    texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    content = F.col("value").cast("binary").alias("content")
+    whole = _whole_files(texts.where(small).select(*_file_identity(), content), encoding)
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~small)
+    if lines.isEmpty():
         return whole
-    large = _large_files(reader.text(folder, lineSep="\n").where(~small), encoding)
+    large = _large_files(lines, encoding)
     return Uploads(whole.files.unionByName(large.files), whole.slices.unionByName(large.slices))
 
 
-def as_packed(binary_files: DataFrame) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source in the form that :func:`packed_uploads` takes."""
-    return binary_files.select(*_file_identity(), "content")
+def _unopened_files(spark: SparkSession, folder: str) -> list[tuple[str, int, list | None]]:
+    """The address, time and header of each empty or hidden file, from listings alone."""
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    known = [uri.replace(":///", ":/", 1) for uri in listing.inputFiles()]
+    addresses = spark.createDataFrame(pa.table({"file_path": pa.array(known, pa.string())}))
+    empty = addresses.join(listing.select("_metadata.file_path"), "file_path", "left_anti")
+    top = urlsplit(absolute(spark, folder)).path.count("/")
+    depth = max((urlsplit(uri).path.count("/") - top for uri in known), default=1)
+    hidden = [(uri, at, None) for uri, at in hidden_entries(spark, folder, depth)]
+    return hidden + [(uri, changed_at(spark, uri), []) for (uri,) in empty.collect()]
 
 
 def _file_identity() -> list[Column]:

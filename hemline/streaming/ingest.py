@@ -1,6 +1,7 @@
 """Take in uploads as they land."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hemline import schema
@@ -11,9 +12,11 @@ from hemline.ingest.raw import accepted_listings
 from hemline.lake import BY_LOAD, Lake
 from hemline.operators.dedupe import thin_out
 from hemline.plans.bronze import as_bronze, with_crawl_time
+from hemline.runtime import run_together
+from hemline.sources.sinks import replace_partitions
 from hemline.sources.tables import read_parquet
-from hemline.sources.uploads import packed_uploads
-from hemline.streaming.sinks import append_to
+from hemline.sources.uploads import named_uploads, packed_uploads
+from hemline.streaming.sinks import append_to, for_each_batch
 
 _LANDED = schema.struct_of(schema.BRONZE, file_id=schema.BIGINT)
 
@@ -23,15 +26,29 @@ def ingest_files(
 ) -> list[StreamingQuery]:
     """Append each arriving file's typed records to ``bronze/landed``, under its upload day.
 
-    Files with a bad header go to ``reports/skipped_landings`` instead.
+    ``files`` is a stream of packed files or a landing stream. Either way they are read as a batch
+    load reads them, at any size and compressed or not. Files with a bad header go to
+    ``reports/skipped_landings`` instead. Every batch has folders of its own in both tables, so one
+    that is repeated after a crash replaces what it had written.
     """
-    uploads = packed_uploads(files, encoding)
-    records = as_bronze(with_crawl_time(accepted_listings(uploads)), "file_id", rules=lake.rules)
-    landed, skipped = lake.path("bronze", "landed"), lake.path("reports", "skipped_landings")
-    return [
-        append_to(records, landed, lake.checkpoint("landed"), every, BY_LOAD),
-        append_to(skipped_files(uploads.files), skipped, lake.checkpoint("skipped"), every),
-    ]
+
+    def store(arrived: DataFrame, number: int) -> None:
+        spark = arrived.sparkSession
+        if "content" in arrived.columns:
+            uploads = packed_uploads(arrived, encoding)
+        else:
+            uploads = named_uploads(spark, [file.file_path for file in arrived.collect()], encoding)
+        timed, batch = with_crawl_time(accepted_listings(uploads)), F.lit(number)
+        records = as_bronze(timed, "file_id", rules=lake.rules).withColumn("batch", batch)
+        refused = skipped_files(uploads.files).withColumn("batch", batch)
+        landed, skipped = lake.path("bronze", "landed"), lake.path("reports", "skipped_landings")
+        run_together(
+            spark,
+            lambda: replace_partitions(records, landed, [*BY_LOAD, "batch"]),
+            lambda: replace_partitions(refused, skipped, ["batch"]),
+        )
+
+    return [for_each_batch(files, store, lake.checkpoint("landed"), every)]
 
 
 def read_landed(lake: Lake) -> DataFrame:

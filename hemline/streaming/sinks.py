@@ -1,6 +1,6 @@
 """Exactly-once sinks for the streaming jobs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -38,6 +38,13 @@ def append_to(
     return _start(rows, writer, checkpoint, every)
 
 
+def for_each_batch(
+    rows: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Hand each batch and its number to ``store``, which must be safe to repeat for a batch."""
+    return _start(rows, rows.writeStream.foreachBatch(store), checkpoint, every)
+
+
 def upsert_into(
     totals: DataFrame,
     table: KeyedTable,
@@ -56,6 +63,7 @@ def upsert_into(
             changed.write.format("noop").mode("append").save()
         else:
             table.upsert(changed, batch_number, remove_if)
+            table.set_aside_superseded()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(store)
     return _start(totals, writer, checkpoint, every)

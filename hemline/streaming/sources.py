@@ -5,11 +5,13 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hemline.sources.filesystem import escape_glob, is_file
-from hemline.sources.uploads import as_packed
 
 # A backlog is worked off in batches of at most this size, so that a failure loses little work.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
+# The addresses of a batch of landed files are handed to the batch reader, so many at most.
+LANDINGS_PER_BATCH = 10_000
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -32,8 +34,8 @@ def parquet_stream(
 
 
 def landing_stream(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files_per_batch: int = LANDINGS_PER_BATCH
 ) -> DataFrame:
-    """The files that land in a folder, one row each, in the form of a table of files."""
+    """The ``file_path`` of each file that lands in a folder. The files are not opened."""
     reader = _reader(spark, files_per_batch).option("recursiveFileLookup", "true")
-    return as_packed(reader.load(folder, "binaryFile", _BINARY_FILE))
+    return reader.load(folder, "binaryFile", _BINARY_FILE).select("_metadata.file_path")

@@ -45,7 +45,12 @@ COMMAND_LINES = {
     f"sql {LAKE} --statement 'SELECT brand, avg_price FROM gold'": "acme",
     f"check-files {RAW}": "pid,url",
     f"quarantine-csv {RAW} {OUTPUT}": "out/records/verdict=quarantined/*.parquet",
-    f"recode {RAW} {OUTPUT}": "out/listings/*.csv",
+    f"recode {RAW} {OUTPUT}": "out/listings/*/*.csv",
+    f"recode {RAW} {OUTPUT} --clean --loadable": "out/skipped_files/*.parquet",
+    f"landing-table {RAW} --database landed_cli": "ship.weight",
+    f"landing-table {RAW} --database landed_cli --statement 'TABLE landing'": "Acme",
+    f"schema-gate {LAKE}": "stored_type",
+    f"expire {LAKE} --archive {{scratch}}/out --retention-days 9": "lake/history/marts/*/replaced",
     f"sanitize {RAW} {OUTPUT}": "out/listings/*.parquet",
     f"growth {LAKE} {RAW}": "total_distinct",
     f"{STREAM} csv-ingest --source {{home}}/landing": "out/bronze/landed/*/*.parquet",
@@ -99,6 +104,15 @@ def test_streamed_files_are_read_in_the_given_encoding(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/bronze/landed").first().pid == "É"
 
 
+def test_a_run_can_be_rolled_back_by_its_name(home, tmp_path, capsys):
+    folders = {"home": home, "scratch": tmp_path}
+    assert run(f"workflow {FRESH_LAKE} {RAW} --run-date 2024-03-01", **folders) == 0
+    assert run(f"roll-back {FRESH_LAKE} --run 2024-03-01.2", **folders) == 1
+    assert "that date has 2024-03-01.1" in capsys.readouterr().err
+    assert run(f"roll-back {FRESH_LAKE} --run 2024-03-01.1", **folders) == 0
+    assert not list(tmp_path.glob(FRESH_LOAD))
+
+
 def test_a_failed_gate_is_an_exit_status_and_one_line(home, tmp_path, capsys):
     assert run(f"quality-gate {LAKE} --results {tmp_path} --min-rows 500", home=home) == 1
     assert "hemline: bronze failed row_count_min_500" in capsys.readouterr().err

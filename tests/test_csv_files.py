@@ -13,7 +13,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from hemline.catalog.queries import discover_raw_schema
+from hemline.catalog.landing import FILE_COLUMN, register_landing
+from hemline.catalog.queries import discover_raw_schema, register_landing_folder
 from hemline.functions import csv_syntax, encodings
 from hemline.ingest import queries
 from hemline.ingest.deliveries import repeated_files
@@ -25,7 +26,7 @@ from hemline.operators.columns import ColumnError
 from hemline.runtime import session_settings
 from hemline.schema import BRONZE, REQUIRED_COLUMNS, TEXT_COLUMNS
 from hemline.sources.tables import raw_files
-from hemline.sources.uploads import WHOLE_SLICE_BYTES, folder_uploads, packed_uploads
+from hemline.sources.uploads import WHOLE_FILE_BYTES, folder_uploads, packed_uploads
 from hemline.streaming.queries import stream_csv_ingest
 from tests import handmade
 from tests.compare import assert_same_rows, read_table
@@ -84,17 +85,17 @@ def cells_by_file(uploads):
     return found
 
 
-@pytest.mark.parametrize("whole_slice_bytes", [WHOLE_SLICE_BYTES, 0], ids=["whole", "sliced"])
-def test_random_text_splits_as_the_csv_module_splits_it(spark, whole_slice_bytes):
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["whole", "sliced"])
+def test_random_text_splits_as_the_csv_module_splits_it(spark, whole_file_bytes):
     files = handmade.packed(random_files(60) + random_files(5, length=20_000))
-    uploads = packed_uploads(packed_frame(spark, files), whole_slice_bytes=whole_slice_bytes)
+    uploads = packed_uploads(packed_frame(spark, files), whole_file_bytes=whole_file_bytes)
     expected = {file["file_name"]: csv_rows(file["content"]) for file in files}
     assert cells_by_file(uploads) == expected
 
 
 def test_one_large_packed_file_is_parsed_by_many_tasks(spark):
     files = handmade.packed([b"pid,title\n" + b'A,"two\nlines"\n' * 100_000])
-    cells = packed_uploads(packed_frame(spark, files)).cells(["title"])
+    cells = packed_uploads(packed_frame(spark, files), whole_file_bytes=2**20).cells(["title"])
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         tasks = [task["count"] for task in cells.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == 100_000 and max(tasks) < 25_000
@@ -158,7 +159,7 @@ def test_raw_to_bronze(spark, data_dir):
 
 
 def test_recoded_folder_to_bronze(spark, data_dir):
-    expected = bronze_load(map(typed, recoded_records(data_dir, TEXT_COLUMNS)))
+    expected = bronze_load(map(typed, recoded_records(data_dir, TEXT_COLUMNS, REQUIRED_COLUMNS)))
     assert_same_rows(recoded_folder_to_bronze(spark, data_dir), expected)
 
 
@@ -177,7 +178,7 @@ def test_repeated_upload_audit(spark, data_dir):
     copies = defaultdict(list)
     for file, header, _ in parsed_files(data_dir):
         if header:
-            text = file["content"].removeprefix(b"\xef\xbb\xbf")
+            text = repr(csv_rows(file["content"]))
             copies[text].append((file["uploaded_at"], file["file_id"], file["file_name"]))
     expected = [
         (file_id, name, uploaded_at, min(files)[-1], len(files))
@@ -190,11 +191,21 @@ def test_repeated_upload_audit(spark, data_dir):
 def test_sliced_files_repeat_only_if_every_slice_does_and_in_order(spark):
     head, one, other = (line * csv_syntax.RECORDS_PER_SLICE for line in (b"pid\n", b"A\n", b"B\n"))
     contents = [head + one + other, head + other + one, head + one + one, head, head + one + other]
-    uploads = packed_uploads(packed_frame(spark, handmade.packed(contents)), whole_slice_bytes=0)
+    uploads = packed_uploads(packed_frame(spark, handmade.packed(contents)), whole_file_bytes=0)
     repeats = repeated_files(uploads).select("file_name", "original_name")
     assert repeats.collect() == [("upload-4.csv", "upload-0.csv")]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["whole", "sliced"])
+def test_a_repeat_is_one_at_any_size_and_compression(spark, tmp_path, whole_file_bytes):
+    content = b"pid\n" + b"".join(b"P%d\n" % number for number in range(700))
+    variants = {"a.csv": content, "b.csv": b"\n" + content, "c.csv.gz": gzip.compress(content)}
+    for name, written in {**variants, "other.csv": content + b"Q"}.items():
+        (tmp_path / name).write_bytes(written)
+    uploads = folder_uploads(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    assert [row.copies for row in repeated_files(uploads).collect()] == [3, 3]
+
+
 def test_stream_csv_ingest(spark, data_dir):
     shown = ["pid", "brand", "selling_price_num", "crawled_ts"]
     expected = [
@@ -247,10 +258,10 @@ def test_read_mixed_encoding_csv(spark, data_dir):
     assert_same_rows(queries.read_mixed_encoding_csv(spark, data_dir), expected)
 
 
-def recoded_records(data_dir, names):
+def recoded_records(data_dir, names, required=()):
     for _, header, rows in parsed_files(data_dir):
         header = [name.replace(" ", "_") for name in header]
-        if len(set(header)) == len(header):
+        if len(set(header)) == len(header) and set(header) >= set(required):
             yield from (bind(header, row, names) for row in rows)
 
 
@@ -262,15 +273,88 @@ def test_recode_csv_to_utf8(spark, data_dir):
 def test_recoded_files_are_standard_csv_with_all_columns(spark, odd_dir, tmp_path):
     recode_to_utf8(packed_uploads(raw_files(spark, odd_dir)), str(tmp_path))
     names = [*TEXT_COLUMNS, "row_no", "ship.weight", "sponsored", ""]
-    written = []
-    for part in (tmp_path / "listings").glob("*.csv"):
+    written, widths = [], set()
+    for part in (tmp_path / "listings").glob("*/*.csv"):
         with part.open(encoding="utf-8", newline="") as text:
-            written += [[row[name] or None for name in names] for row in csv.DictReader(text)]
+            rows = list(csv.DictReader(text))
+        written += [[row.get(name) or None for name in names] for row in rows]
+        widths |= set(map(len, rows))
+    assert min(widths) == len(TEXT_COLUMNS) < max(widths)
     assert_same_rows(written, recoded_records(odd_dir, names))
     skipped = spark.read.parquet(str(tmp_path / "skipped_files"))
     assert_same_rows(skipped.select("file_name", "repeated_columns"), [("upload-9.csv", "pid,url")])
 
 
+def test_recoding_reports_the_files_that_lack_a_required_column(spark, tmp_path):
+    files = handmade.packed([b"Crawled At\nnow\n", b"Pid,Crawled At\nA,now\n"])
+    uploads = packed_uploads(packed_frame(spark, files))
+    recoded = recode_to_utf8(uploads, str(tmp_path), required=["pid", "crawled_at"])
+    assert recoded.select("pid", "crawled_at").collect() == [("A", "now")]
+    skipped = spark.read.parquet(str(tmp_path / "skipped_files"))
+    assert skipped.select("file_name", "missing_required").collect() == [("upload-0.csv", "pid")]
+
+
+def test_recoding_takes_any_number_of_column_names(spark, tmp_path):
+    headers = [[f"c{file}_{number}" for number in range(500)] for file in range(50)]
+    files = handmade.packed(f"pid,{','.join(names)}\n".encode() * 2 for names in headers)
+    assert recode_to_utf8(packed_uploads(packed_frame(spark, files)), str(tmp_path)).count() == 50
+    written = [csv_rows(part.read_bytes()) for part in tmp_path.glob("listings/*/*.csv")]
+    assert all(header[17:] == record[17:] and len(header) == 517 for header, record in written)
+    assert len({name for header, _ in written for name in header[17:]}) == 25_000
+
+
+def cleaned(cell):
+    while cell and not cell.isascii():
+        try:
+            cell = cell.encode("latin-1").decode()
+        except UnicodeError:
+            break
+    invisible = "[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f\u200b-\u200d\ufeff\ufffd]"
+    return re.sub(invisible, "", cell or "") or None
+
+
+def test_clean_and_recode_csv(spark, data_dir):
+    expected = (list(map(cleaned, row.values())) for row in recoded_records(data_dir, TEXT_COLUMNS))
+    assert_same_rows(queries.clean_and_recode_csv(spark, data_dir), expected)
+
+
+def test_cleaning_undoes_repeated_garbling_in_every_column(spark, tmp_path):
+    content = "title,note\n é₹\u200b ,é\x01\n".encode()
+    for _ in range(5):
+        content = content.decode("latin-1").encode()
+    uploads = packed_uploads(packed_frame(spark, handmade.packed([content])))
+    assert recode_to_utf8(uploads, str(tmp_path), clean=True).first().title == " é₹ "
+    [part] = tmp_path.glob("listings/*/*.csv")
+    assert [row[-1] for row in csv_rows(part.read_bytes(), "utf-8")] == ["note", "é"]
+
+
+def test_register_landing_folder(spark, data_dir):
+    groups = defaultdict(list)
+    for file, header, rows in parsed_files(data_dir):
+        for cells in (bind(header, row, filter(None, header)) for row in rows):
+            filled = sum(cell is not None for cell in cells.values())
+            groups[cells.get("category")].append((file["file_id"], cells.get("pid"), filled))
+    expected = []
+    for category, rows in groups.items():
+        files, pids, filled = zip(*rows)
+        expected.append((category, len(rows), len({*files}), len({*pids} - {None}), sum(filled)))
+    assert_same_rows(register_landing_folder(spark, data_dir), expected)
+
+
+def test_the_landing_view_follows_its_folder_and_changes_no_file(spark, tmp_path):
+    def crawl():
+        view = spark.table(register_landing(spark, RawSource(str(tmp_path)), "landed"))
+        return view.columns, sorted(row[1:] for row in view.fillna("-").collect())
+
+    (tmp_path / "a.csv").write_bytes(b'PID, Title ,pid\nA,"Caf\xe9\n""x""",B\n')
+    assert crawl() == crawl() == ([FILE_COLUMN, "pid", "title"], [("A", 'Café\n"x"')])
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"it's.a `${env:HOME},pid\r\n1,C,surplus"))
+    names, rows = crawl()
+    assert names == [FILE_COLUMN, "it's.a `${env:home}", "pid", "title"]
+    assert rows == [("-", "A", 'Café\n"x"'), ("1", "C", "-")]
+    assert sorted(file.name for file in tmp_path.iterdir()) == ["a.csv", "b.csv.gz"]
+
+
 def test_discover_raw_schema(spark, data_dir):
     files, cells = defaultdict(set), defaultdict(list)
     for file, header, rows in parsed_files(data_dir):

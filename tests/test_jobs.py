@@ -74,6 +74,33 @@ def test_skipped_files_are_reported(lake, tmp_path):
     assert skipped.file_name.endswith("/bad.csv") and skipped.missing_required == "crawled_at"
 
 
+def test_hidden_and_empty_uploads_are_reported(lake, tmp_path):
+    raw = landing(tmp_path / "raw é", listing("A"))
+    landing(tmp_path / "raw é" / "late", listing("B"))
+    content = csv_bytes([listing("C")])
+    for name in ("_export.csv", "late/.upload.csv.part"):
+        Path(raw.location, name).write_bytes(content)
+    for name in ("nothing yet.csv", "_SUCCESS"):
+        Path(raw.location, name).touch()
+    assert keys(layers.load_bronze(lake, raw, day(1))) == [("A", 1), ("B", 1)]
+    report = lake.spark.read.parquet(lake.path("reports", "skipped_files", "2024-03-01")).collect()
+    assert sorted((Path(file.file_name).name, file.reason) for file in report) == [
+        (".upload.csv.part", "hidden"),
+        ("_export.csv", "hidden"),
+        ("nothing%20yet.csv", "empty"),
+    ]
+
+
+def test_a_reload_without_any_record_fails_instead_of_leaving_stale_rows(lake, tmp_path):
+    raw = landing(tmp_path / "raw", listing("A"))
+    layers.load_bronze(lake, raw, day(1))
+    (tmp_path / "raw" / "upload.csv").write_bytes(csv_bytes([listing("B")], ["pid"]))
+    with pytest.raises(layers.EmptyLoadError, match="2024-03-01"):
+        layers.load_bronze(lake, raw, day(1))
+    assert keys(lake.read_bronze()) == [("A", 1)]
+    assert lake.spark.read.parquet(lake.path("reports", "skipped_files", "2024-03-01")).count() == 1
+
+
 def test_a_load_may_keep_any_record_of_a_product(spark):
     listings = [listing("A", seller="x"), listing("A"), listing(None), listing(None)]
     load = bronze.single_load(raw_frame(spark, listings), day(1), Rules(any_record=True))
@@ -175,6 +202,20 @@ def test_a_stopped_workflow_harms_no_layer_and_can_be_restarted(
         assert_same_rows(restarted, expected)
 
 
+def test_a_failure_inside_one_mart_write_leaves_all_three_old_marts(lake, tmp_path, monkeypatch):
+    run_workflow(lake, landing(tmp_path / "raw", listing("A")), day(1))
+    before, healthy = all_layers(lake)[2:], gold.summarize
+
+    def doomed(totals, mart, stamp):
+        rows = healthy(totals, mart, stamp)
+        return rows.where("isnull(raise_error(brand_norm))") if mart == gold.BRAND_SUMMARY else rows
+
+    monkeypatch.setattr(gold, "summarize", doomed)
+    with pytest.raises(Exception, match="acme"):
+        run_workflow(lake, landing(tmp_path / "raw", listing("B")), day(2))
+    assert all_layers(lake)[2:] == before
+
+
 def test_incremental_runs_equal_full_ones_and_leave_earlier_loads_alone(lake, tmp_path):
     rebuilt = Lake(lake.spark, str(tmp_path / "rebuilt"))
     deliveries = [
@@ -238,6 +279,15 @@ def test_only_passing_days_are_promoted_and_only_once(lake, tmp_path):
     assert lake.read_mart(gold.BRAND_SUMMARY).first().total_products == 6
 
 
+def test_a_gated_lake_is_rebuilt_without_its_failed_loads(lake, tmp_path):
+    batch = batch_of(lake.spark, listing("A"), listing("B"), listing("C", upload_date=day(5)))
+    daily.promote_passing_days(lake, batch, str(tmp_path / "results"), SMALL_LOADS)
+    assert len(keys(layers.build_silver(lake))) == 3
+    daily.rebuild_promoted(lake, str(tmp_path / "results"))
+    assert keys(lake.read_silver()) == [("A", 4), ("B", 4)]
+    assert lake.read_mart(gold.BRAND_SUMMARY).first().total_products == 2
+
+
 def test_reconciliation_fails_when_a_layer_has_lost_rows(lake):
     batch = batch_of(lake.spark, listing("A"), listing("A"), listing("A", seller=""), listing(None))
     assert daily.load_and_reconcile(lake, batch).collect() == [(day(4), 4, 1, 1, 2, 2, 2)]
@@ -302,6 +352,27 @@ def test_a_summary_brought_forward_equals_a_rebuild_after_every_load(spark, odd_
         assert_same_rows(brought_forward, rebuilt_summary(lake, on))
 
 
+def test_the_summary_follows_late_replaced_and_removed_loads(lake):
+    def load(*rows):
+        return lambda: layers.import_bronze(lake, bronze_frame(lake.spark, rows))
+
+    changes = [
+        load(loaded("A", 2), loaded("B", 2), loaded("C", 2)),
+        load(loaded("A", 5, selling_price_num=10.0)),
+        load(loaded("A", 3, brand="Late"), loaded("B", 3, brand="Late")),
+        load(loaded("D", 5, brand="Fixed")),
+        lambda: lake.take_out(lake.bronze, [day(2)]),
+    ]
+    for change in changes:
+        change()
+        CurrentBrandSummary(lake).catch_up()
+        summary = CurrentBrandSummary(lake).read().drop("rows_added", "rows_retracted")
+        assert_same_rows(summary, rebuilt_summary(lake, None))
+    files = data_files(lake.root)
+    CurrentBrandSummary(lake).catch_up()
+    assert data_files(lake.root) == files
+
+
 @pytest.mark.parametrize("lost_write", ["upsert", "replace"])
 def test_a_half_applied_load_is_completed_and_empty_brands_go(lake, monkeypatch, lost_write):
     rows = [loaded("A", 1, brand="Old"), loaded("B", 1), loaded("C", 2)]

@@ -40,6 +40,8 @@ def test_updates_removals_and_snapshots(table):
         assert content(table) == history[-1]
     assert content(table, as_of=4) == history[5]
     assert Path(table.superseded_folders()[-1]).name == "000000000006-changes"
+    table.set_aside_superseded()
+    assert table.versions() == [6, 7] and content(table) == history[-1]
 
 
 def test_an_unfinished_update_is_invisible_and_is_done_again(table):

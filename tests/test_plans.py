@@ -1,5 +1,6 @@
 """The physical plans that the jobs' cost on large data depends on."""
 
+import gzip
 import re
 
 import pytest
@@ -32,9 +33,13 @@ def test_a_top_ten_reads_one_column_filters_in_the_scan_and_sorts_nothing(spark,
     assert "PushedFilters: [IsNotNull(brand)]" in plan and "TakeOrderedAndProject" in plan
 
 
-def test_a_landing_folder_reaches_bronze_in_one_shuffle_of_reduced_rows(spark, tmp_path):
-    (tmp_path / "upload.csv").write_bytes(csv_bytes([listing("A")]))
-    load = bronze.single_load(RawSource(str(tmp_path)).read(spark).listings, day(1))
+@pytest.mark.parametrize("form", ["csv", "packed"])
+def test_uploads_reach_bronze_in_one_shuffle_of_reduced_rows(spark, odd_dir, tmp_path, form):
+    (tmp_path / "plain.csv").write_bytes(csv_bytes([listing("A")]))
+    (tmp_path / "zipped.csv.gz").write_bytes(gzip.compress(csv_bytes([listing("B")])))
+    raw = RawSource(str(tmp_path) if form == "csv" else f"{odd_dir}/raw_files.parquet", form)
+    load = bronze.single_load(raw.read(spark).listings, day(1))
+    assert all(raw.location in file for file in load.inputFiles())
     assert shuffles(load) == 1
     assert "partial_max" in physical_plan(load).partition("Exchange ")[2]
 

@@ -1,5 +1,6 @@
 """Every stream gives the same table in several batches and across a crash as it does in one go."""
 
+import gzip
 import random
 from pathlib import Path
 
@@ -20,7 +21,7 @@ def keyed(table):
 
 
 def appended(*path):
-    return lambda lake: lake.spark.read.parquet(lake.path(*path))
+    return lambda lake: lake.spark.read.parquet(lake.path(*path)).drop("batch")
 
 
 # Each job, the table that feeds it, and readers of everything that it stores.
@@ -91,8 +92,9 @@ def test_a_product_leaves_the_watch_list_when_its_price_recovers(lake, tmp_path)
 def test_csv_files_are_ingested_from_a_landing_folder(lake, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    for count, name in enumerate(["first.csv", "same again.csv"], start=1):
-        (inbox / name).write_bytes(csv_bytes([listing("A", brand="Café")]))
+    for count, name in enumerate(["first.csv", "same again [1] 100%.csv", "z.csv.gz"], start=1):
+        content = csv_bytes([listing("A", brand="Café")])
+        (inbox / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
         await_all(ingest.ingest_files(lake, landing_stream(lake.spark, str(inbox))))
         assert ingest.read_landed(lake).select("pid", "brand").collect() == [("A", "Café")] * count
 
