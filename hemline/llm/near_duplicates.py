@@ -53,9 +53,7 @@ class LinkRule:
 
     def sets(self, texts: pa.Array) -> Ragged:
         hashed = map(word_hashes, slices(texts))
-        parts = [shingles(words, self.shingle_words).distinct() for words in hashed]
-        values = np.concatenate([part.values for part in parts])
-        return Ragged.of_sizes(values, np.concatenate([part.sizes for part in parts]))
+        return Ragged.stacked(shingles(words, self.shingle_words).distinct() for words in hashed)
 
     def reached(self, shared, united):
         """Whether an intersection and a union of these sizes make a link."""

@@ -1,5 +1,6 @@
 """Rows of unequal length in two flat numpy arrays, and a 64-bit mixing function."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,12 @@ class Ragged:
     def of_sizes(cls, values: np.ndarray, sizes: np.ndarray) -> "Ragged":
         return cls(values, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]))
 
+    @classmethod
+    def stacked(cls, parts: Iterable["Ragged"]) -> "Ragged":
+        """The rows of one or more parts, one part after the other."""
+        values, sizes = zip(*((part.values, part.sizes) for part in parts))
+        return cls.of_sizes(np.concatenate(values), np.concatenate(sizes))
+
     @classmethod
     def from_arrow(cls, lists: pa.Array | pa.ChunkedArray) -> "Ragged":
         """A null list becomes an empty row."""

@@ -15,13 +15,18 @@ from hemline.llm.tasks import slices
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Words of Latin-1 letters, which no normaliser splits, and the punctuation that may follow them.
-_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1")))
 _PUNCTUATION = ".,;:!?"
 
 # A text on which word-wise tokenizing goes wrong if case or white space matter to the tokenizer.
 _PROBE = "The  quick, quick\tÉlan's 12 Words.\nwords: naïve é Straße?! (x)"
 
-_WORDS_AT_ONCE = 256
+# So much text shares one list of distinct words. More would save time and cost memory.
+_BYTES_PER_VOCABULARY = 36 * 1024 * 1024
+
+# The tokenizer keeps some hundred bytes for every token that it returns.
+_BYTES_PER_CALL = 64 * 1024
+_WORDS_PER_LINE = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,6 +43,8 @@ class BatchTokenizer:
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, and each of the tokenizer's threads would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -50,52 +57,56 @@ class BatchTokenizer:
         self.word_wise = (
             bool(suffix)
             and all(re.fullmatch(r"<\S+>", token) for token in added)
-            and np.array_equal(next(self._by_word(probe)).values, self._whole(probe).values)
+            and np.array_equal(next(self._by_word(probe)).values, next(self._whole(probe)).values)
         )
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each non-null text in turn."""
         by_word = self.word_wise and len(texts)
-        for ids in self._by_word(texts) if by_word else map(self._whole, slices(texts)):
-            yield from (ids[row] for row in range(len(ids)))
+        for batch in slices(texts, _BYTES_PER_VOCABULARY):
+            for ids in self._by_word(batch) if by_word else self._whole(batch):
+                yield from (ids[row] for row in range(len(ids)))
+            pa.default_memory_pool().release_unused()
 
-    def _whole(self, texts: pa.Array) -> Ragged:
-        ids = [
-            encoding.ids
-            for part in slices(texts)
-            for encoding in self._tokenizer.encode_batch_fast(part.to_pylist(), False, False)
-        ]
-        return Ragged.from_arrow(pa.array(ids, pa.list_(pa.uint32())))
+    def _whole(self, texts: pa.Array) -> Iterator[Ragged]:
+        for part in slices(texts, _BYTES_PER_CALL):
+            encoded = self._tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
+            yield Ragged.from_arrow(pa.array([one.ids for one in encoded], pa.list_(pa.uint32())))
 
     def _by_word(self, texts: pa.Array) -> Iterator[Ragged]:
-        split = [pc.ascii_split_whitespace(part) for part in slices(texts)]
-        numbered = pa.chunked_array([words.flatten() for words in split]).dictionary_encode()
-        known = self._words(numbered.chunks[-1].dictionary)
-        for words, numbers in zip(split, numbered.chunks):
-            ids = known.take(numbers.indices.to_numpy())
-            yield Ragged(ids.values, ids.offsets[words.offsets.to_numpy()])
-
-    def _words(self, words: pa.Array) -> Ragged:
-        """Split plain words into a lower-cased stem and the rest, of which there are fewer."""
-        plain = pc.match_substring_regex(words, f"^{_LETTERS}[{_PUNCTUATION}]*$")
-        stems = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(words, _PUNCTUATION)), "")
-        letters = "".join(re.findall(_LETTERS, bytes(range(256)).decode("latin-1")))
-        rests = pc.if_else(plain, pc.utf8_ltrim(words, letters), words)
-        stems, rests = stems.dictionary_encode(), rests.dictionary_encode()
-        stem_ids, rest_ids = self._stems(stems.dictionary), self._whole(rests.dictionary)
-        parts = Ragged.of_sizes(
-            np.concatenate([stem_ids.values, rest_ids.values]),
-            np.concatenate([stem_ids.sizes, rest_ids.sizes]),
-        )
-        pairs = np.stack([stems.indices, rests.indices.to_numpy() + len(stem_ids)], axis=1)
-        ids = parts.take(pairs.ravel())
-        return Ragged(ids.values, ids.offsets[::2])
+        numbered, words = _numbered_words(texts)
+        stems, rests = _stems_and_rests(words)
+        known = Ragged.stacked([self._stems(stems.dictionary), *self._whole(rests.dictionary)])
+        halves = np.stack([stems.indices, rests.indices.to_numpy() + len(stems.dictionary)], axis=1)
+        for numbers in numbered:
+            ids = known.take(halves[numbers.values].ravel())
+            yield Ragged(ids.values, ids.offsets[2 * numbers.offsets])
 
     def _stems(self, stems: pa.Array) -> Ragged:
         """Tokenize many stems as one line; each ends at the next token that ends a word."""
         filled = pc.binary_length(stems).to_numpy() > 0
-        bounds = np.append(np.arange(0, len(stems), _WORDS_AT_ONCE), len(stems)).astype(np.int32)
-        ids = self._whole(pc.binary_join(pa.ListArray.from_arrays(bounds, stems), " ")).values
+        bounds = np.append(np.arange(0, len(stems), _WORDS_PER_LINE), len(stems)).astype(np.int32)
+        lines = pc.binary_join(pa.ListArray.from_arrays(bounds, stems), " ")
+        ids = Ragged.stacked(self._whole(lines)).values
         sizes = np.zeros(len(stems), np.int64)
         sizes[filled] = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
         return Ragged.of_sizes(ids, sizes)
+
+
+def _numbered_words(texts: pa.Array) -> tuple[list[Ragged], pa.Array]:
+    """The texts, slice by slice, as numbers of words, and the distinct words by number."""
+    split = [pc.ascii_split_whitespace(part) for part in slices(texts)]
+    numbered = pa.chunked_array([words.flatten() for words in split]).dictionary_encode().chunks
+    by_text = [
+        Ragged(numbers.indices.to_numpy(), words.offsets.to_numpy())
+        for numbers, words in zip(numbered, split)
+    ]
+    return by_text, numbered[-1].dictionary
+
+
+def _stems_and_rests(words: pa.Array) -> tuple[pa.DictionaryArray, pa.DictionaryArray]:
+    """Cut plain words into a lower-cased stem and punctuation. Any other word is all rest."""
+    plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_PUNCTUATION}]*$")
+    stems = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(words, _PUNCTUATION)), "")
+    rests = pc.if_else(plain, pc.utf8_ltrim(words, _LETTERS), words)
+    return stems.dictionary_encode(), rests.dictionary_encode()
