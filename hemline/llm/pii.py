@@ -4,8 +4,10 @@ Loose patterns propose overlapping candidate spans. Trees judge each by its form
 and a candidate is redacted if its calibrated probability reaches the threshold of its kind.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ _THRESHOLDS = np.array([0.5, 0.4, 0.6, 0.3, 0.7, 0.2, 0.8, 0.9])
 # One text in so many is held out of the trees' training, to calibrate them.
 _FOLDS = 4
 
+_CANDIDATES_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class PiiModel:
@@ -42,6 +46,11 @@ class PiiModel:
     trees: BoostedTrees | None
     thresholds: dict[str, float]
 
+    def probabilities(self, features: Iterator[list[float]]) -> Iterator[float]:
+        """Each described candidate's chance of being personal; none at all without trees."""
+        while self.trees and (rows := list(islice(features, _CANDIDATES_AT_ONCE))):
+            yield from self.trees.probabilities(np.array(rows, float))
+
 
 def fit_pii_model(
     examples: DataFrame, max_candidates: int = 50_000, miss_cost: float = 1.0
@@ -116,10 +125,8 @@ def _label_candidates(batches):
 def _judge(model: PiiModel, texts: list[str]) -> list[list[tuple]]:
     """Each text's spans. The candidates of all texts pass through the trees together."""
     found = [find_spans(text) for text in texts]
-    features = [describe(text, span) for text, (_, spans) in zip(texts, found) for span in spans]
-    judged = model.trees is not None and features
-    chances = iter(model.trees.probabilities(np.array(features, float)) if judged else ())
-    results = []
+    features = (describe(text, span) for text, (_, spans) in zip(texts, found) for span in spans)
+    chances, results = model.probabilities(features), []
     for text, (certain, candidates) in zip(texts, found):
         scored = zip(candidates, chances)
         likely = [(span, odds) for span, odds in scored if odds >= model.thresholds[span.kind]]

@@ -51,7 +51,7 @@ def _is_card(number: str) -> bool:
 _CERTAIN = {
     "email": (regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), bool),
     "ip": (regex.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}"), _is_address),
-    "card": (regex.compile(r"[0-9]([\x20-]?[0-9])+"), _is_card),
+    "card": (regex.compile(r"[0-9](?:[\x20-]?[0-9])++"), _is_card),
     "phone": (
         regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
         lambda number: 10 <= len(digits_of(number)) <= 15,
@@ -73,7 +73,8 @@ _LOOSE = [
 ]
 _GENERATORS = [(kind, regex.compile(pattern)) for kind, pattern in _LOOSE]
 
-# Any few numbers in a row may be one value, if they have this many digits together.
+# Up to so many numbers in a row may be one value, if they have the right digits together.
+_MOST_NUMBERS = 6
 _NUMBER = regex.compile(r"[+(]{0,2}[0-9](?:[0-9]|[()./-]{1,2}[0-9])*+(?:\)(?= [0-9]))?")
 _DIGIT_COUNTS = {"card": range(13, 20), "phone": range(7, 16), "national_id": range(9, 10)}
 
@@ -168,7 +169,7 @@ def _number_runs(text: str, start: int, end: int) -> Iterator[Span]:
         if runs and text[last_end : number.start()] != " ":
             runs = []
         count, last_end = len(digits_of(number[0])), number.end()
-        runs = [(first, total + count) for first, total in [*runs, (number.start(), 0)]]
-        runs = [(first, total) for first, total in runs if total <= _DIGIT_COUNTS["card"][-1]]
+        runs = [*runs, (number.start(), 0)][-_MOST_NUMBERS:]
+        runs = [(first, total + count) for first, total in runs]
         for kind, counts in _DIGIT_COUNTS.items():
             yield from (Span(kind, first, last_end) for first, total in runs if total in counts)

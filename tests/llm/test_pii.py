@@ -76,7 +76,7 @@ def test_certain_spans_are_those_of_the_plain_patterns(pieces):
     assert sorted(find_spans(text)[0]) == sorted(certain_spans(text))
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "a.", "1.", "a@", "+1", "f:", "key=", "A-", "( "])
+@pytest.mark.parametrize("unit", ["a", "7", "a.", "1.", "a@", "+1", "f:", "key=", "A-", "( ", "1 "])
 def test_hostile_text_takes_linear_time(unit):
     start = time.process_time()
     find_spans(unit * 30_000 + " @ 1")
