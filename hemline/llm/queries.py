@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemline.llm.fingerprints import add_signatures, build_lexicon
 from hemline.llm.language import fit_language_model, identify_languages
 from hemline.llm.licences import scan_licences
 from hemline.llm.main_text import extract_main_text
@@ -50,6 +51,12 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's I-Match signatures, under the lexicon of the whole table."""
+    docs = read_table(spark, data_dir, "documents")
+    return add_signatures(docs, build_lexicon(docs)).select("doc_id", "signatures")
+
+
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, as plain text."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
