@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
 that the stage before it kept. All but the last return the columns of ``documents``.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,8 @@ from hemline.llm.pii_examples import invented_examples
 from hemline.llm.quality import fit_quality_model, grade_documents
 from hemline.llm.queries import CLEAN, SOURCE_WEIGHTS, TOKENIZER, ratings, read_table
 from hemline.llm.tokenizing import tokenizer_file
-from hemline.runtime import stage
+from hemline.runtime import stage, start_session
+from hemline.sources.sinks import create_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -67,3 +72,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    create_table(run(start_session("corpus pipeline"), sys.argv[1]), sys.argv[2])
