@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hemline.llm.tasks import spare_name
 from hemline.llm.words import WORD_PATTERN
+from hemline.operators.columns import computed_once
 from hemline.operators.joins import join_on, lookup
 from hemline.runtime import materialize, shuffle_partitions, stage
 
@@ -98,7 +99,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     sized = docs.select(_key(recipe).alias("key"), "doc_id", "source", stream, size.alias("size"))
     documents = stage(sized.distinct(), "sizes")
     sources = materialize(_targets(documents, weights, recipe))
-    slots = _slots(sources, recipe)
+    # Spark would judge the slots by their size before they are exploded, and broadcast them.
+    slots = _slots(sources, recipe).hint("merge")
     pieces = (
         slots.join(_blocks(documents, recipe.block_words), ["stream", "block"])
         .withColumn("length", F.least("length", F.col("slot_words") - F.col("offset")))
@@ -203,12 +205,11 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
     shuffled = permute(index, full_blocks, F.xxhash64(F.lit(recipe.seed), "stream", epoch))
     left_in_epoch = F.least(size, F.col("words") - epoch * F.col(size)) - index * length
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("stream", "draw"), "stream")
-    return _draws(quotas, recipe).select(
-        "shard",
-        (F.row_number().over(in_shard) - 1).alias("position"),
-        "stream",
+    placed = _draws(quotas, recipe).withColumn("position", F.row_number().over(in_shard) - 1)
+    return placed.select(
+        *("shard", "position", "stream"),
         epoch.alias("epoch"),
-        F.when(index < full_blocks, shuffled).otherwise(index).alias("block"),
+        computed_once(F.when(index < full_blocks, shuffled).otherwise(index)).alias("block"),
         F.least(F.lit(length), left_in_epoch).alias("slot_words"),
     )
 
@@ -220,16 +221,16 @@ def _draws(quotas: DataFrame, recipe: Recipe) -> DataFrame:
     makes the shard's counts multinomial. They miss the quotas by chance, so each source's running
     total is scaled to end at its quota. One extra win per source keeps that total above zero.
     """
-    per_shard, seed = recipe.shard_blocks, F.lit(recipe.seed)
+    spark, per_shard, seed = quotas.sparkSession, recipe.shard_blocks, F.lit(recipe.seed)
     total = quotas.agg(F.sum("slots")).first()[0] or 1
-    places = quotas.sparkSession.range(total).select(
+    places = spark.range(total).select(
         F.expr(f"id div {per_shard}").alias("shard"),
         F.pmod(F.xxhash64(seed, "id"), F.lit(total)).alias("drawn"),
     )
     pages = F.expr(f"sequence(ticket div {per_shard}, (ticket + slots - 1) div {per_shard})")
     wins = (
         places.withColumn("page", F.expr(f"drawn div {per_shard}"))
-        .join(quotas.withColumn("page", F.explode(pages)), "page")
+        .join(quotas.withColumn("page", F.explode(pages)).hint("merge"), "page")
         .where("drawn >= ticket AND drawn < ticket + slots")
         .select("stream", "shard")
     )
@@ -244,7 +245,7 @@ def _draws(quotas: DataFrame, recipe: Recipe) -> DataFrame:
         }
     )
     first, end = F.expr("before * slots div wins"), F.expr("(before + count) * slots div wins")
-    by_shard = running.where(first < end).repartition("shard")
+    by_shard = running.where(first < end).repartition(shuffle_partitions(spark), "shard")
     return by_shard.withColumn("draw", F.explode(F.sequence(first, end - 1)))
 
 
