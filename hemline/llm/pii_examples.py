@@ -68,10 +68,10 @@ def invented_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
 
 
 def invent_example(seed: int) -> tuple[str, list[Span]]:
-    """A line of random words with one or two values in it."""
+    """A line of random words with one to three values in it."""
     chance = random.Random(seed)
     text, spans = _words(chance, chance.randrange(8)), []
-    for _ in range(chance.randint(1, 2)):
+    for _ in range(chance.randint(1, 3)):
         kind = chance.choice(KINDS) if chance.random() < 0.5 else "harmless"
         announced = chance.random() < 0.5
         formats = _FORMATS[kind].split("|")
@@ -84,7 +84,7 @@ def invent_example(seed: int) -> tuple[str, list[Span]]:
         if kind in KINDS:
             spans.append(Span(kind, len(text), len(text) + len(value)))
         text += value + ('" ' if text.endswith('"') else chance.choice((" ", " ", ", ", ". ")))
-        text += _words(chance, chance.choice((0, 3, 9)))
+        text += _words(chance, chance.choice((0, 0, 3, 9)))
     return text.upper() if chance.random() < 0.05 else text, spans
 
 

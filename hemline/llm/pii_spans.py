@@ -119,7 +119,7 @@ def describe(text: str, span: Span) -> list[float]:
     value = text[span.start : span.end]
     digits = digits_of(value)
     groups = [len(group) for group in regex.findall("[0-9]+", value)] or [0]
-    shares = [count / len(value) for count in Counter(value).values()]
+    shares = (count / len(value) for count in Counter(value).values())
     before = text[max(span.start - _CONTEXT_CHARS, 0) : span.start]
     after = text[span.end : span.end + 2]
     words_before = _LETTERS.findall(before.lower())[::-1]
@@ -133,7 +133,7 @@ def describe(text: str, span: Span) -> list[float]:
         len(digits),
         len(digits) / len(value),
         sum(map(str.isupper, value)) / len(value),
-        -sum(share * math.log2(share) for share in shares),
+        span.kind == "secret" and -sum(share * math.log2(share) for share in shares),
         *(value.count(sign) for sign in " .-/:@+["),
         value.count("(") != value.count(")"),
         "(" in value,
