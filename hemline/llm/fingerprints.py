@@ -22,29 +22,40 @@ from hemline.llm.words import term_hashes
 from hemline.operators.joins import fits_broadcast, lookup
 from hemline.runtime import stage
 
-# The share of the lexicon in each subset. The first is the whole lexicon, as in plain I-Match.
-SUBSET_SHARES = tuple(np.geomspace(1, 0.001, 64))
-
 # The signature of a text that has no term in a subset.
 NO_TERMS = 0
 
 
 @dataclass(frozen=True)
 class Signer:
-    """A text with fewer than ``min_terms`` in the lexicon is signed on all its terms, as
-    otherwise unrelated short texts would be alike.
+    """The subsets shrink by a constant factor, from the whole lexicon down to ``least_share``.
+
+    So the first signature is that of plain I-Match. A text with fewer than ``min_terms`` in the
+    lexicon is signed on all its terms, as otherwise unrelated short texts would be alike.
     """
 
-    shares: tuple[float, ...] = SUBSET_SHARES
+    subsets: int = 64
+    least_share: float = 0.001
     min_terms: int = 5
 
+    def likeness(self, first: Column, second: Column) -> Column:
+        """An estimate of the Jaccard similarity of two texts' terms, from their signatures.
+
+        Signatures agree in the subsets that are too small to hold a term that only one text has,
+        yet large enough to hold any. Their sizes span the ratio of all terms to differing ones.
+        """
+        agreeing = F.size(F.array_remove(F.array_intersect(first, second), NO_TERMS))
+        differing = F.pow(F.lit(self.least_share), agreeing / max(self.subsets - 1, 1))
+        return F.when(first == second, 1.0).otherwise(1 - differing)
+
     def sign(self, terms: Ragged, in_lexicon: np.ndarray) -> pa.Array:
         """One signature per subset for each row of sorted, distinct terms."""
         too_few = terms.where(in_lexicon).sizes < self.min_terms
         terms = terms.where(in_lexicon | too_few[terms.rows()])
-        draws = mix(np.arange(1, len(self.shares) + 1, dtype=np.uint64)) | np.uint64(1)
+        draws = mix(np.arange(1, self.subsets + 1, dtype=np.uint64)) | np.uint64(1)
         signatures = np.empty((len(terms), len(draws)), np.uint64)
-        for subset, (draw, share) in enumerate(zip(draws, self.shares)):
+        shares = np.geomspace(1, self.least_share, self.subsets)
+        for subset, (draw, share) in enumerate(zip(draws, shares)):
             chosen = terms.where(terms.values * draw <= np.uint64(int(share * 2**64) - 1))
             in_place = mix(chosen.values + chosen.places().view(np.uint64))
             signatures[:, subset] = mix(chosen.holding(in_place).sums() * draw)
@@ -87,18 +98,6 @@ def add_signatures(
     return annotate(rows, text, sign, f"{output} array<long>")
 
 
-def likeness(first: Column, second: Column) -> Column:
-    """The share of equal signatures among the subsets in which either text has a term.
-
-    Two texts without any term are alike.
-    """
-    agreements = F.zip_with(
-        first, second, lambda a, b: F.when((a != NO_TERMS) | (b != NO_TERMS), a == b)
-    )
-    equal = F.size(F.filter(agreements, lambda agreed: agreed))
-    return F.coalesce(F.try_divide(equal, F.size(F.array_compact(agreements))), F.lit(1.0))
-
-
 def printable(signatures: Column) -> Column:
     """The signatures as one string of hexadecimal numbers."""
     return F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), "-")

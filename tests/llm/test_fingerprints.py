@@ -5,11 +5,12 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hemline.llm import queries
-from hemline.llm.fingerprints import NO_TERMS, add_signatures, build_lexicon, likeness
+from hemline.llm.fingerprints import NO_TERMS, Signer, add_signatures, build_lexicon
 from hemline.operators.joins import BROADCAST_SETTING
 from hemline.runtime import session_settings
 from tests.compare import assert_same_rows, shuffles
@@ -28,9 +29,13 @@ def terms_of(text):
     return set(re.findall(r"\w+", text.lower()))
 
 
-def test_the_first_signature_stands_for_the_terms_in_the_band(spark, lexicon):
+@pytest.fixture(scope="module")
+def banded():
     counts = Counter(term for text in TEXTS for term in terms_of(text))
-    banded = {term for term, count in counts.items() if 5 <= len(TEXTS) / count <= 80}
+    return {term for term, count in counts.items() if 5 <= len(TEXTS) / count <= 80}
+
+
+def test_the_first_signature_stands_for_the_terms_in_the_band(spark, lexicon, banded):
     assert lexicon.count() == len(banded)
     words = TEXTS[0].split()
     texts = [" ".join(words[:place] + words[place + 1 :]) for place in range(60)]
@@ -43,7 +48,7 @@ def test_the_first_signature_stands_for_the_terms_in_the_band(spark, lexicon):
         assert not same_terms or one.signatures == other.signatures
 
 
-def test_likeness_falls_as_more_is_replaced(spark, lexicon):
+def test_likeness_follows_the_jaccard_similarity_of_the_terms(spark, lexicon, banded):
     pairs = [
         (replaced, text, " ".join(other.split()[:replaced] + text.split()[replaced:]))
         for replaced in (0, 6, 30, 100, 203)
@@ -51,10 +56,12 @@ def test_likeness_falls_as_more_is_replaced(spark, lexicon):
     ]
     rows = spark.createDataFrame(pairs, "replaced int, text string, other string")
     signed = add_signatures(add_signatures(rows, lexicon), lexicon, "other", "others")
-    alike = F.avg(likeness(F.col("signatures"), F.col("others")))
+    alike = F.avg(Signer().likeness(F.col("signatures"), F.col("others")))
     means = [mean for _, mean in sorted(signed.groupBy("replaced").agg(alike).collect())]
     assert means == sorted(means, reverse=True)
-    assert means[0] == 1 and means[1] > 0.5 and means[3] > 0.04 and means[4] < 0.02
+    sets = [(terms_of(text) & banded, terms_of(other) & banded) for _, text, other in pairs]
+    exact = np.reshape([len(one & other) / len(one | other) for one, other in sets], (5, -1))
+    assert means[0] == 1 and means == pytest.approx(exact.mean(axis=1), abs=0.05)
 
 
 def test_short_texts_differ_and_empty_ones_agree(spark, lexicon):
