@@ -29,6 +29,7 @@ def check_headers(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS)
     return files.select(
         "file_id",
         "file_name",
+        "uploaded_at",
         F.size("header").alias("column_count"),
         _listed(F.array_except(_names(required), "header")).alias("missing_required"),
         _listed(F.array_except("header", _names(TEXT_COLUMNS))).alias("unknown_columns"),

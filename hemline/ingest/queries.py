@@ -16,7 +16,8 @@ from hemline.sources.uploads import packed_uploads
 
 def validate_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded file's header fits the listing schema, and what is wrong with it."""
-    return check_headers(packed_uploads(raw_files(spark, data_dir)).files).drop("file_name")
+    files = packed_uploads(raw_files(spark, data_dir)).files
+    return check_headers(files).drop("file_name", "uploaded_at")
 
 
 def header_layout_history(spark: SparkSession, data_dir: str) -> DataFrame:

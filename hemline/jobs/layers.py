@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hemline import schema
 from hemline.functions.measures import run_stamp
+from hemline.functions.parsing import utc_date
 from hemline.ingest.raw import RawBatch, RawSource
 from hemline.jobs.runs import LoadRun
 from hemline.lake import BY_LOAD, Lake
@@ -26,6 +27,9 @@ log = logging.getLogger(__name__)
 class EmptyLoadError(DataError):
     """A date is loaded again, but none of the uploads has a record that can be loaded."""
 
+    def __init__(self, *days: date):
+        super().__init__(f"no record to load for {', '.join(map(str, days))}; the old rows stay")
+
 
 def import_bronze(lake: Lake, loads: DataFrame) -> DataFrame:
     """Copy finished bronze loads, such as another lake's, into this one. Other dates stay."""
@@ -42,31 +46,42 @@ def load_bronze(lake: Lake, raw: RawSource, run_date: date) -> DataFrame:
     make_folder(lake.spark, lake.writable_bronze)
     batch, run = raw.read(lake.spark), LoadRun.next_of(lake, run_date)
     load = bronze.single_load(batch.listings, run_date, lake.rules).drop(*BY_LOAD)
-    written = _with_report(lake, partial(create_table, load, run.loaded), batch, str(run_date))
+    written, *_ = _with_report(lake, partial(create_table, load, run.loaded), batch, str(run_date))
     if not written.isEmpty():
         run.publish()
         log.info("loaded bronze as run %s", run.name)
     elif run_date in lake.dates_in(lake.bronze):
-        raise EmptyLoadError(f"nothing can be loaded for {run_date}, whose earlier load stays")
+        raise EmptyLoadError(run_date)
     return lake.read_bronze()
 
 
 def backfill_bronze(lake: Lake, batch: RawBatch) -> DataFrame:
-    """Load each upload day as the bronze partition of that day, replacing it in full."""
+    """Load each upload day as the bronze partition of that day, replacing it in full.
+
+    It fails afterwards if a day keeps an earlier load because all its new files were refused.
+    """
     day = F.coalesce("upload_date", F.raise_error("a backfill needs every record's upload_date"))
     loads = bronze.daily_loads(batch.listings.withColumn("upload_date", day), lake.rules)
-    return _with_report(lake, partial(import_bronze, lake, loads), batch, "backfill")
+    earlier = lake.dates_in(lake.bronze)
+    stored, *reports = _with_report(lake, partial(import_bronze, lake, loads), batch, "backfill")
+    for skipped in reports:
+        days = skipped.withColumn("ingestion_date", utc_date("uploaded_at"))
+        doubtful = earlier.intersection(load_dates(days.where("reason = 'header'")))
+        if stale := doubtful.difference(load_dates(loads.where(loaded_on(doubtful)))):
+            raise EmptyLoadError(*sorted(stale))
+    return stored
 
 
 def _with_report(
     lake: Lake, write: Callable[[], DataFrame], batch: RawBatch, run_name: str
-) -> DataFrame:
+) -> list[DataFrame]:
+    """What ``write`` has stored, followed by the report of skipped files if the batch has one."""
     writes = [write]
     if batch.skipped_files is not None:
         report = lake.path("reports", "skipped_files", run_name)
         log.info("skipped files are listed in %s", report)
         writes.append(partial(replace_table, batch.skipped_files, report))
-    return run_together(lake.spark, *writes)[0]
+    return run_together(lake.spark, *writes)
 
 
 def checked_bronze(lake: Lake, only: Sequence[date] | None = None) -> DataFrame:

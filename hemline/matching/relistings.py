@@ -52,7 +52,7 @@ def relisted_articles(loads: DataFrame, max_price_span: float = 0.1) -> DataFram
     )
     step = F.floor(F.ln("price") * _STEPS_PER_SPAN / math.log1p(max_price_span))
     placed = materialize(_with_variant(materialize(products)).withColumn("step", step))
-    articles = _articles(placed, max_price_span)
+    articles = materialize(_articles(placed, max_price_span))
     return lookup(placed, articles, ["variant", "step"]).select(
         F.explode("pids").alias("pid"), "article_pid", "article_size", "matched_on"
     )

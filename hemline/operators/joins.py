@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hemline.operators.columns import quoted
 from hemline.runtime import materialize, shuffle_partitions
 
 # The largest table, in measured bytes, that is sent to every executor.
@@ -33,7 +34,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     row_bytes = F.lit(_BYTES_PER_CELL * len(table.columns)).cast("bigint")
     for field in table.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+            text = F.col(quoted(field.name)).cast("string")
+            row_bytes += F.coalesce(F.octet_length(text), F.lit(0))
     measured = table.agg(F.sum(row_bytes)).first()[0] or 0
     limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
     return measured <= int(limit)
@@ -58,10 +60,10 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.select("*", key_hash).join(hot_keys, "_key_hash", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        return marked.select(*map(quoted, side.columns), salt.alias("_salt"))
 
     hashable = [field.name for field in rows.schema if not isinstance(field.dataType, T.MapType)]
-    dealt = salted(rows, F.pmod(F.xxhash64(*hashable), salts))
+    dealt = salted(rows, F.pmod(F.xxhash64(*map(quoted, hashable)), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 

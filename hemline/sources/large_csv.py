@@ -37,6 +37,21 @@ def stitch_slices(text_lines: DataFrame, identity: Sequence[Column], encoding: s
         .groupBy("file_id", "file_name", "uploaded_at", "file_is_utf8", "records_before")
         .agg(F.collect_list(F.struct("block", "line_no", "line")).alias("lines"))
     )
+    return _decoded(slices, encoding)
+
+
+def first_lines(text_lines: DataFrame, identity: Sequence[Column], encoding: str) -> DataFrame:
+    """Each file's first line that is not blank, in the form of a slice. No other is shuffled."""
+    lines = _describe(text_lines, identity).where("NOT blank")
+    is_utf8 = F.every("is_utf8") if encoding == encodings.DETECT else F.lit(False)
+    firsts = lines.groupBy("file_id", "file_name", "uploaded_at").agg(
+        F.array(F.min(F.struct("block", "line_no", "line"))).alias("lines"),
+        is_utf8.alias("file_is_utf8"),
+    )
+    return _decoded(firsts, encoding)
+
+
+def _decoded(slices: DataFrame, encoding: str) -> DataFrame:
     content = F.encode(F.array_join(F.sort_array("lines")["line"], "\n"), encodings.LATIN_1)
     is_utf8 = F.col("file_is_utf8")
     decoded = {

@@ -12,7 +12,7 @@ from hemline.functions import csv_syntax, encodings
 from hemline.functions.encodings import LATIN_1
 from hemline.operators.columns import computed_once
 from hemline.operators.joins import lookup
-from hemline.runtime import materialize, stage
+from hemline.runtime import materialize
 from hemline.sources import large_csv
 from hemline.sources.filesystem import absolute, changed_at, escape_glob, hidden_entries
 
@@ -180,7 +180,11 @@ def _whole_files(files: DataFrame, encoding: str) -> Uploads:
 
 
 def _large_files(lines: DataFrame, encoding: str) -> Uploads:
-    slices = stage(large_csv.stitch_slices(lines, _file_identity(), encoding), "csv-slices")
-    header = csv_syntax.header_names("text").alias("header")
-    files = materialize(slices.where("records_before = 0").select(*FILE_COLUMNS, header))
+    """Only a header that spans lines needs the files put together before their records do."""
+    slices = large_csv.stitch_slices(lines, _file_identity(), encoding)
+    beginnings = materialize(large_csv.first_lines(lines, _file_identity(), encoding))
+    if not beginnings.where(csv_syntax.ends_inside_quotes("text")).isEmpty():
+        beginnings = materialize(slices.where("records_before = 0"))
+    header = computed_once(csv_syntax.header_names("text")).alias("header")
+    files = beginnings.select(*FILE_COLUMNS, header)
     return Uploads(files, lookup(slices, files.select("file_name", "header"), ["file_name"]))

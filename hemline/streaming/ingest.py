@@ -12,10 +12,9 @@ from hemline.ingest.raw import accepted_listings
 from hemline.lake import BY_LOAD, Lake
 from hemline.operators.dedupe import thin_out
 from hemline.plans.bronze import as_bronze, with_crawl_time
-from hemline.runtime import run_together
 from hemline.sources.sinks import replace_partitions
 from hemline.sources.tables import read_parquet
-from hemline.sources.uploads import named_uploads, packed_uploads
+from hemline.sources.uploads import Uploads, named_uploads, packed_uploads
 from hemline.streaming.sinks import append_to, for_each_batch
 
 _LANDED = schema.struct_of(schema.BRONZE, file_id=schema.BIGINT)
@@ -33,24 +32,28 @@ def ingest_files(
     """
 
     def store(arrived: DataFrame, number: int) -> None:
-        spark = arrived.sparkSession
         if "content" in arrived.columns:
-            uploads = packed_uploads(arrived, encoding)
-        else:
-            uploads = named_uploads(spark, [file.file_path for file in arrived.collect()], encoding)
-        timed, batch = with_crawl_time(accepted_listings(uploads)), F.lit(number)
-        records = as_bronze(timed, "file_id", rules=lake.rules).withColumn("batch", batch)
-        refused = skipped_files(uploads.files).withColumn("batch", batch)
-        landed, skipped = lake.path("bronze", "landed"), lake.path("reports", "skipped_landings")
-        run_together(
-            spark,
-            lambda: replace_partitions(records, landed, [*BY_LOAD, "batch"]),
-            lambda: replace_partitions(refused, skipped, ["batch"]),
-        )
+            _store_batch(lake, packed_uploads(arrived, encoding), number)
+        elif landed := [file.file_path for file in arrived.collect()]:
+            _store_batch(lake, named_uploads(arrived.sparkSession, landed, encoding), number)
 
     return [for_each_batch(files, store, lake.checkpoint("landed"), every)]
 
 
+def _store_batch(lake: Lake, uploads: Uploads, number: int) -> None:
+    """The decoded text is cached, so that the two tables do not each read the files."""
+    slices, batch = uploads.slices.persist(), F.lit(number)
+    try:
+        cached = Uploads(slices.where("records_before = 0"), slices)
+        records = as_bronze(with_crawl_time(accepted_listings(cached)), "file_id", rules=lake.rules)
+        landed, skipped = lake.path("bronze", "landed"), lake.path("reports", "skipped_landings")
+        replace_partitions(records.withColumn("batch", batch), landed, [*BY_LOAD, "batch"])
+        refused = skipped_files(cached.files).withColumn("batch", batch)
+        replace_partitions(refused, skipped, ["batch"])
+    finally:
+        slices.unpersist()
+
+
 def read_landed(lake: Lake) -> DataFrame:
     """What :func:`ingest_files` has stored: bronze's columns and each record's ``file_id``."""
     return read_parquet(lake.spark, lake.path("bronze", "landed"), _LANDED)

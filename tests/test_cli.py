@@ -113,6 +113,13 @@ def test_a_run_can_be_rolled_back_by_its_name(home, tmp_path, capsys):
     assert not list(tmp_path.glob(FRESH_LOAD))
 
 
+def test_a_lake_whose_loads_all_failed_is_rebuilt_empty(home, tmp_path):
+    for command in (f"promote {RAW}", "rebuild-promoted"):
+        line = f"{command} {FRESH_LAKE} --results {tmp_path}/results"
+        assert run(line, home=home, scratch=tmp_path) == 0
+    assert list(tmp_path.glob(FRESH_LOAD)) and not list(tmp_path.glob("out/silver/*/*/*.parquet"))
+
+
 def test_a_failed_gate_is_an_exit_status_and_one_line(home, tmp_path, capsys):
     assert run(f"quality-gate {LAKE} --results {tmp_path} --min-rows 500", home=home) == 1
     assert "hemline: bronze failed row_count_min_500" in capsys.readouterr().err

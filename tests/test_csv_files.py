@@ -127,12 +127,15 @@ def test_a_huge_cell_is_read_whole(spark):
 @pytest.mark.parametrize(("length", "block_bytes"), [(400, "64"), (20_000, "9000")])
 def test_files_cut_into_blocks_give_the_same_records(spark, tmp_path, length, block_bytes):
     contents = {f"{number}.csv": content for number, content in enumerate(random_files(6, length))}
+    contents["long-header.csv"] = b'\n\na,"b\nc"\n1,2\n'
     contents["long-cell.csv"] = b'a,b\n1,"' + b"line\n\n" * 200 + b'"\n2,3\n'
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
         uploads = folder_uploads(spark, str(tmp_path), whole_file_bytes=0)
-    assert cells_by_file(uploads) == {name: csv_rows(content) for name, content in contents.items()}
+        assert cells_by_file(uploads) == {name: csv_rows(data) for name, data in contents.items()}
+        headers = {Path(file.file_name).name: file.header for file in uploads.files.collect()}
+    assert headers == {name: header_and_rows(data)[0] for name, data in contents.items()}
 
 
 @pytest.mark.parametrize("encoding", [encodings.LATIN_1, encodings.UTF_8, encodings.DETECT])
@@ -145,11 +148,11 @@ def test_a_folder_of_small_large_and_compressed_files_reads_like_the_table(
             (tmp_path / f"{number}.csv").write_bytes(content)
         else:
             (tmp_path / "nested" / f"{number}.csv.gz").write_bytes(gzip.compress(content))
+    keep = ["encoding", "header", "record_no"]
+    from_table = packed_uploads(raw_files(spark, odd_dir), encoding).cells(TEXT_COLUMNS, keep)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         from_folder = folder_uploads(spark, str(tmp_path), encoding, whole_file_bytes=5_000)
-    from_table = packed_uploads(raw_files(spark, odd_dir), encoding)
-    keep = ["encoding", "header", "record_no"]
-    assert_same_rows(from_folder.cells(TEXT_COLUMNS, keep), from_table.cells(TEXT_COLUMNS, keep))
+        assert_same_rows(from_folder.cells(TEXT_COLUMNS, keep), from_table)
 
 
 def test_raw_to_bronze(spark, data_dir):

@@ -2,6 +2,7 @@
 
 import logging
 import math
+import os
 from collections import Counter
 from dataclasses import replace
 from operator import itemgetter
@@ -97,6 +98,9 @@ def test_a_reload_without_any_record_fails_instead_of_leaving_stale_rows(lake, t
     (tmp_path / "raw" / "upload.csv").write_bytes(csv_bytes([listing("B")], ["pid"]))
     with pytest.raises(layers.EmptyLoadError, match="2024-03-01"):
         layers.load_bronze(lake, raw, day(1))
+    os.utime(tmp_path / "raw" / "upload.csv", (0, utc(2024, 3, 1, 12).timestamp()))
+    with pytest.raises(layers.EmptyLoadError, match="2024-03-01"):
+        layers.backfill_bronze(lake, raw.read(lake.spark))
     assert keys(lake.read_bronze()) == [("A", 1)]
     assert lake.spark.read.parquet(lake.path("reports", "skipped_files", "2024-03-01")).count() == 1
 

@@ -92,6 +92,8 @@ def test_a_product_leaves_the_watch_list_when_its_price_recovers(lake, tmp_path)
 def test_csv_files_are_ingested_from_a_landing_folder(lake, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    (inbox / "empty.csv").touch()
+    await_all(ingest.ingest_files(lake, landing_stream(lake.spark, str(inbox))))
     for count, name in enumerate(["first.csv", "same again [1] 100%.csv", "z.csv.gz"], start=1):
         content = csv_bytes([listing("A", brand="Café")])
         (inbox / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
