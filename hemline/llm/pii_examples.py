@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemline.llm.pii_spans import CUES, KINDS, Span, digits_of, iban_remainder, passes_luhn
 from hemline.llm.tasks import share_library
+from hemline.runtime import materialize
 
 # In a format, # is a digit, % a digit from 2 to 9, ~ a hexadecimal digit, ^ a capital, * a letter
 # or digit, & a word, and < a number up to 255.
@@ -54,7 +55,10 @@ _ALPHABETS = {
 
 
 def invented_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
-    """``count`` rows of ``(text, spans)``, the same ones on every run."""
+    """``count`` rows of ``(text, spans)``, the same ones on every run.
+
+    They are stored, since a task that made and read them in Python would need two workers.
+    """
     share_library(spark)
     span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
@@ -64,7 +68,7 @@ def invented_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
             yield pa.record_batch({"text": texts, "spans": pa.array(spans, pa.list_(span))})
 
     schema = "text string, spans array<struct<kind string, start long, end long>>"
-    return spark.range(count).mapInArrow(invent, schema)
+    return materialize(spark.range(count).mapInArrow(invent, schema))
 
 
 def invent_example(seed: int) -> tuple[str, list[Span]]:

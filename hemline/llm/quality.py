@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.llm.ragged import Ragged, mix
-from hemline.llm.tasks import annotate
+from hemline.llm.tasks import annotate, release_memory
 from hemline.llm.training import sigmoid, within_budget
 from hemline.llm.words import Tokens, term_hashes
 
@@ -104,12 +104,10 @@ def fit_quality_model(
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     features = annotate(texts, "text", _feature_columns, "slots array<int>, values array<float>")
     examples = features.select("lot", "grade", "slots", "values").dropDuplicates(["lot"])
-    sample = within_budget(examples, F.size("slots"), max_features, "lot").toArrow().sort_by("lot")
-    return fit_ordinal(
-        Ragged.from_arrow(sample["slots"]),
-        Ragged.from_arrow(sample["values"]),
-        sample["grade"].to_numpy(),
-    )
+    sample = within_budget(examples, F.size("slots"), max_features, "lot")
+    model = _fit_sample(sample.sortWithinPartitions("lot").toArrow())
+    release_memory()
+    return model
 
 
 def grade_documents(
@@ -136,6 +134,11 @@ def _feature_columns(texts: pa.Array) -> dict:
     return {"slots": slots.to_arrow(), "values": slots.holding(values).to_arrow()}
 
 
+def _fit_sample(sample: pa.Table) -> OrdinalModel:
+    slots, values = Ragged.from_arrow(sample["slots"]), Ragged.from_arrow(sample["values"])
+    return fit_ordinal(slots, values, sample["grade"].to_numpy())
+
+
 def _grade(model: OrdinalModel, min_grade: int, texts: pa.Array) -> dict:
     chances = model.probabilities(texts)
     tail = chances[:, model.grades >= min_grade].sum(axis=1)

@@ -42,6 +42,11 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
+def release_memory() -> None:
+    """Hand Arrow's freed memory back. A process outlives its job, and would keep it for good."""
+    pa.default_memory_pool().release_unused()
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A column name like ``name`` that ``rows`` does not have."""
     taken = {column.lower() for column in rows.columns}
@@ -61,6 +66,7 @@ def annotate(
 
     def describe_batch(texts: pa.Array) -> pa.Array:
         described = [pa.record_batch(describe(part)).to_struct_array() for part in slices(texts)]
+        release_memory()
         return pa.concat_arrays(described)
 
     # Catalyst would evaluate a deterministic function again for every filter on its result.

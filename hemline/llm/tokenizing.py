@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from hemline.llm.ragged import Ragged
-from hemline.llm.tasks import slices
+from hemline.llm.tasks import release_memory, slices
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -66,7 +66,7 @@ class BatchTokenizer:
         for batch in slices(texts, _BYTES_PER_VOCABULARY):
             for ids in self._by_word(batch) if by_word else self._whole(batch):
                 yield from (ids[row] for row in range(len(ids)))
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     def _whole(self, texts: pa.Array) -> Iterator[Ragged]:
         for part in slices(texts, _BYTES_PER_CALL):
