@@ -53,7 +53,7 @@ COMMAND_LINES = {
     f"expire {LAKE} --archive {{scratch}}/out --retention-days 9": "lake/history/marts/*/replaced",
     f"sanitize {RAW} {OUTPUT}": "out/listings/*.parquet",
     f"growth {LAKE} {RAW}": "total_distinct",
-    f"{STREAM} csv-ingest --source {{home}}/landing": "out/bronze/landed/*/*.parquet",
+    f"{STREAM} csv-ingest --source {{home}}/landing": "out/bronze/landed/*/*/*.parquet",
     f"{STREAM} bronze-to-gold --source {{home}}/lake/bronze/listings": "out/gold/*/*/*",
     **{f"report {LAKE} --name {name} {OUTPUT}": "out/*.parquet" for name in commands.REPORTS},
     **{
