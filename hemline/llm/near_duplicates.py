@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from hemline.llm.hyperminhash import band_keys, band_width, estimate_jaccard, sketch
 from hemline.llm.ragged import Ragged, mix
-from hemline.llm.tasks import annotate, readable, slices, spare_name
+from hemline.llm.tasks import annotate, readable, slices, spare_name, stage_in_small_batches
 from hemline.llm.words import shingles, word_hashes
 from hemline.operators.components import connected_components
 from hemline.operators.joins import lookup
-from hemline.runtime import materialize, stage
+from hemline.runtime import materialize
 
 # An estimate is implausible if it lies so many standard errors below the threshold.
 _STANDARD_ERRORS = 5
@@ -72,7 +72,7 @@ def near_duplicate_classes(docs: DataFrame, rule: LinkRule = LinkRule()) -> Data
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     fields = "weight double, n_shingles long, digest binary, bands array<long>"
     described = annotate(texts, "text", partial(_profile, rule), fields)
-    profiles = stage(described.drop("text"), "profiles")
+    profiles = stage_in_small_batches(described.drop("text"), "profiles")
 
     worded = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = lookup(worded, _leaders(worded, "digest"), ["digest"], "left")

@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hemline.llm.tasks import readable, share_library
-from hemline.llm.tokenizing import BatchTokenizer
-from hemline.runtime import stage
+from hemline.llm.tasks import readable, release_memory, share_library, stage_in_small_batches
+from hemline.llm.tokenizing import BYTES_PER_VOCABULARY, BatchTokenizer
 
 ID_TYPE = np.dtype("<u4")
 
@@ -140,6 +139,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
         documents = _documents(batches, BatchTokenizer(definition), packing.end_id)
         yield from _batches(windows.place(documents), first_id)
         yield from _batches(windows.leftovers(), first_id + _FIRST_LEFTOVER)
+        release_memory()
 
     def merge(leftovers: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")]
@@ -153,7 +153,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
 
     schema = from_arrow_schema(_PIECES)
     texts = docs.select(F.col("doc_id").cast("long"), readable("text"))
-    packed = stage(texts.mapInArrow(pack, schema), "packed")
+    packed = stage_in_small_batches(texts.mapInArrow(pack, schema), "packed")
     left_open = F.col("sequence_id") % _IDS_PER_TASK >= _FIRST_LEFTOVER
     merge_group = F.expr(f"sequence_id div {_IDS_PER_TASK * packing.tasks_per_merge}")
     leftovers = packed.where(left_open).withColumn("group", merge_group).groupBy("group")
@@ -175,11 +175,21 @@ def _documents(
     batches: Iterator[pa.RecordBatch], tokenizer: BatchTokenizer, end_id: int
 ) -> Iterator[Piece]:
     end = np.array([end_id], ID_TYPE)
-    for batch in batches:
+    while batch := _gathered(batches):
         for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1))):
             yield Piece(doc_id, 0, len(ids) + 1, np.concatenate([ids, end], dtype=ID_TYPE))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch | None:
+    """The next batches as one, with about as much text as the tokenizer takes together."""
+    taken = []
+    for batch in batches:
+        taken.append(batch)
+        if sum(one.nbytes for one in taken) > 0.75 * BYTES_PER_VOCABULARY:
+            break
+    return pa.concat_batches(taken) if taken else None
+
+
 def _batches(sequences: Iterable[list[Piece]], first_id: int) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
         for sequence_id, pieces in enumerate(sequences, first_id):

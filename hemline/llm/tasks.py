@@ -10,9 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemline.runtime import session_settings, stage
+
 # Working arrays take some tens of bytes per byte of text, so slices are kept small.
 SLICE_BYTES = 512 * 1024
 _BYTES_PER_ROW = 128
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _LIBRARY_FOLDER = str(Path(__file__).resolve().parents[2])
 
@@ -43,8 +46,18 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 
 def release_memory() -> None:
-    """Hand Arrow's freed memory back. A process outlives its job, and would keep it for good."""
+    """Hand freed memory back. A process outlives its job, and would keep it for good."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def stage_in_small_batches(rows: DataFrame, label: str) -> DataFrame:
+    """Store rows that Python code makes from texts, which it gets a few megabytes at a time.
+
+    Spark builds each batch outside its heap, where the usual 64 MB are taken several times over.
+    """
+    with session_settings(rows.sparkSession, {_BATCH_SETTING: str(8 * SLICE_BYTES)}):
+        return stage(rows, label)
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

@@ -22,7 +22,7 @@ _PUNCTUATION = ".,;:!?"
 _PROBE = "The  quick, quick\tÉlan's 12 Words.\nwords: naïve é Straße?! (x)"
 
 # So much text shares one list of distinct words. More would save time and cost memory.
-_BYTES_PER_VOCABULARY = 36 * 1024 * 1024
+BYTES_PER_VOCABULARY = 36 * 1024 * 1024
 
 # The tokenizer keeps some hundred bytes for every token that it returns.
 _BYTES_PER_CALL = 64 * 1024
@@ -63,7 +63,7 @@ class BatchTokenizer:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each non-null text in turn."""
         by_word = self.word_wise and len(texts)
-        for batch in slices(texts, _BYTES_PER_VOCABULARY):
+        for batch in slices(texts, BYTES_PER_VOCABULARY):
             for ids in self._by_word(batch) if by_word else self._whole(batch):
                 yield from (ids[row] for row in range(len(ids)))
             release_memory()
