@@ -111,21 +111,24 @@ def _leaders(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _neighbourhoods(originals: DataFrame) -> DataFrame:
-    """``(hood, doc_id, weight)``, such that any two documents with an equal band share a hood.
+    """The documents of each ``hood``, such that any two with an equal band share one.
 
     A bucket joins the hood of the first document that its own leader shares any bucket with.
     """
-    banded = originals.select("doc_id", "weight", F.explode("bands").alias("band"))
+    banded = originals.select("doc_id", "weight", "n_shingles", F.explode("bands").alias("band"))
     led = materialize(lookup(banded, _leaders(banded, "band"), ["band"]).drop("band").distinct())
     hoods = materialize(led.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "hood"))
     members = lookup(led, hoods, ["leader"]).groupBy("hood", "doc_id")
-    return materialize(members.agg(F.max("weight").alias("weight")))
+    smallest = F.min("n_shingles").alias("smallest")
+    return materialize(members.agg(F.max("weight").alias("weight"), smallest))
 
 
 def _similar_links(texts: DataFrame, members: DataFrame, rule: LinkRule) -> DataFrame:
     """Enough links to connect all similar documents that share a neighbourhood."""
-    sizes = members.groupBy("hood").agg(F.ceil(F.sum("weight")).alias("chunks"))
-    crowds = materialize(sizes.where("chunks > 1"))
+    sizes = members.groupBy("hood").agg(
+        F.ceil(F.sum("weight")).alias("chunks"), F.min("smallest").alias("smallest")
+    )
+    crowds, members = materialize(sizes.where("chunks > 1")), members.drop("smallest")
     chunks = F.coalesce("chunks", F.lit(1))
     visits = F.pmod(F.hash("doc_id"), F.lit(_VISITOR_EVERY)) == 0
     home = _chunk(chunks)
@@ -146,14 +149,15 @@ def _similar_links(texts: DataFrame, members: DataFrame, rule: LinkRule) -> Data
 def _linkable(texts: DataFrame, crowded: DataFrame, rule: LinkRule) -> DataFrame:
     """The members of crowds whose shingles recur there often enough for a link to be possible.
 
-    This empties the crowds that only a common passage holds together.
+    At best a document meets one that has all its recurring shingles and is the crowd's smallest.
+    This empties the crowds of distant variants, and those that a common passage holds together.
     """
 
     def owners(chunk: pa.Table) -> pa.Table:
         return _shingle_owners(chunk, rule)
 
     seated = _with_texts(texts, crowded.select("doc_id", "hood", "chunks"))
-    spare = (
+    counted = (
         seated.withColumn("chunk", _chunk(F.col("chunks")))
         .groupBy("hood", "chunk")
         .applyInArrow(owners, "hood long, part long, entries array<long>")
@@ -161,9 +165,10 @@ def _linkable(texts: DataFrame, crowded: DataFrame, rule: LinkRule) -> DataFrame
         .applyInArrow(_own_shingles, "hood long, doc_id long, n_shingles long, own long")
         .groupBy("hood", "doc_id", "n_shingles")
         .agg(F.sum("own").alias("own"))
-        .where(~rule.reached(F.col("n_shingles") - F.col("own"), F.col("n_shingles")))
     )
-    return crowded.join(spare, ["hood", "doc_id"], "left_anti")
+    recurring = F.col("n_shingles") - F.col("own")
+    possible = rule.reached(recurring, F.col("own") + F.greatest(recurring, "smallest"))
+    return crowded.join(counted, ["hood", "doc_id"], "left").where(F.isnull("own") | possible)
 
 
 def _across_chunks(members: DataFrame) -> DataFrame:
