@@ -37,7 +37,7 @@ PIECES = [*"aZéÉßİΣ.,!'s1 \n\xa0\x1ćक़汉", "The", "'ll", "<|endoftext|>
 
 
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), max_size=5))
-@settings(deadline=None, database=None, max_examples=400)
+@settings(deadline=None, derandomize=True, max_examples=400)
 def test_tokenizing_by_word_changes_no_id(plain, batched, texts):
     assert batched.word_wise
     found = batched.encode(pa.array(texts, pa.string()))

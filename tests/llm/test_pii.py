@@ -70,7 +70,7 @@ def certain_spans(text):
 
 
 @given(st.lists(st.sampled_from([*"a_.@ +-(\n0٣", "a@b.c", "1.2", "256", "0000000", "41111111"])))
-@settings(deadline=None, database=None, max_examples=500)
+@settings(deadline=None, derandomize=True, max_examples=500)
 def test_certain_spans_are_those_of_the_plain_patterns(pieces):
     text = "".join(pieces)
     assert sorted(find_spans(text)[0]) == sorted(certain_spans(text))

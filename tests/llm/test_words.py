@@ -22,7 +22,7 @@ def assert_same_pattern(hashed, expected):
 
 
 @given(TEXTS)
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 def test_words_terms_and_shingles(texts):
     batch = pa.array(["left out", *texts])[1:]
     words = [re.findall(WORD_PATTERN, text.replace("A", "a")) for text in texts]
