@@ -50,7 +50,7 @@ class Packing:
     end_id: int = 1
     open_windows: int = 64
     max_padding: int = 16
-    tasks_per_merge: int = 32
+    tasks_per_merge: int = 4
 
 
 class Piece(NamedTuple):
