@@ -11,26 +11,35 @@ part of the article.
 
 import math
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hemline.llm.tasks import annotate
 
+# Comments, elements whose content is no text of the page, tags and declarations. Whatever is not
+# closed runs to the end, as in a browser. Python's own parser takes quadratic time on such pages.
+_VALUE = r""""[^"]*"?|'[^']*'?|[^\s>]*"""
+_MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(?P<raw>script|style|textarea|title)(?=[\s>]).*?(?:</(?P=raw)[^>]*>?|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*(?:{_VALUE}))*)>?"
+    r"|<[!?/][^>]*>?",
+    re.IGNORECASE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(rf"([^\s=/]+)(?:\s*=\s*({_VALUE}))?")
+
 # Kinds of HTML elements.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q "
     "s samp small span strike strong sub sup time tt u var wbr".split()
 )
-_UNSEEN = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
-)
+_UNSEEN = set("audio button canvas iframe noscript object select svg template video".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = set("article body center div form main section td".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
@@ -107,56 +116,58 @@ class Node:
             node = node.parent
 
 
-class _Tree(HTMLParser):
-    """Collects a page's visible nodes in page order, ending the elements left open."""
+class _Tree:
+    """A page's visible nodes in page order, with the elements ended that it leaves open."""
 
-    def __init__(self) -> None:
-        super().__init__()
+    def __init__(self, html: str) -> None:
         self.nodes = [Node("body", None)]
-        self.open = self.nodes[:]
-        self.open_tags = Counter()
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "head", "body"):
-            return
+        self._open = self.nodes[:]
+        self._open_tags = defaultdict(int)
+        done = 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[done : markup.start()])
+            done, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["end"]:
+                self._end(tag)
+            elif tag not in ("", "html", "head", "body"):
+                self._start(tag, markup["attributes"].lower())
+        self._add_text(html[done:])
+
+    def _start(self, tag: str, attributes: str) -> None:
+        inside = self._open_tags
         if tag not in _INLINE and tag not in _VOID and tag not in _UNSEEN:
-            self.handle_endtag("p")
+            self._end("p")
         if tag in _ENDED_BY_SIBLING:
             self._end_sibling(*_ENDED_BY_SIBLING[tag])
-        given = {name: (value or "").lower() for name, value in attrs}
-        names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-        node = Node(tag, self.open[-1], frozenset(re.findall("[a-z]+", _NOT_A_NAME.sub("", names))))
-        hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+        names, hidden = _described(attributes)
+        node = Node(tag, self._open[-1], names)
         node.unseen = node.parent.unseen or hidden or tag in _UNSEEN
-        heads_article = tag == "header" and self.open_tags["article"] + self.open_tags["main"] > 0
+        if tag in _FURNITURE:
+            node.furniture = tag != "header" or not (inside["article"] or inside["main"])
         # A heading is named after its subject, and highlighted code after its syntax.
-        self_named = tag not in _HEADINGS and not self.open_tags["pre"] + self.open_tags["code"]
-        named = self_named and not node.names.isdisjoint(_FURNITURE_NAMES)
-        node.furniture = named or (tag in _FURNITURE and not heads_article)
+        if names and not (tag in _HEADINGS or inside["pre"] or inside["code"]):
+            node.furniture |= not names.isdisjoint(_FURNITURE_NAMES)
         self._add(node)
-        if tag not in _VOID:
-            self.open.append(node)
-            self.open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        remaining = self.open_tags[tag] - 1
-        while 0 <= remaining < self.open_tags[tag]:
-            self.open_tags[self.open.pop().tag] -= 1
+        if tag not in _VOID and not attributes.endswith(("'/", '"/', " /")) and attributes != "/":
+            self._open.append(node)
+            inside[tag] += 1
 
-    def handle_data(self, data: str) -> None:
-        parent = self.open[-1]
-        self._add(Node("", parent, text=data, unseen=parent.unseen, chars=len(data.strip())))
-
-    def parse_marked_section(self, start: int, report: bool = True) -> int:
-        """Browsers read ``<![...>`` as a comment, where the standard parser may raise."""
-        return self.parse_bogus_comment(start)
+    def _end(self, tag: str) -> None:
+        remaining = self._open_tags[tag] - 1
+        while 0 <= remaining < self._open_tags[tag]:
+            self._open_tags[self._open.pop().tag] -= 1
 
     def _end_sibling(self, siblings: set[str], shields: set[str]) -> None:
-        if any(self.open_tags[tag] for tag in siblings):
-            tags = (node.tag for node in reversed(self.open))
+        if any(self._open_tags[tag] for tag in siblings):
+            tags = (node.tag for node in reversed(self._open))
             nearest = next(tag for tag in tags if tag in siblings or tag in shields)
             if nearest in siblings:
-                self.handle_endtag(nearest)
+                self._end(nearest)
+
+    def _add_text(self, written: str) -> None:
+        if written:
+            text, parent = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", written)), self._open[-1]
+            self._add(Node("", parent, text=text, unseen=parent.unseen, chars=len(text.strip())))
 
     def _add(self, node: Node) -> None:
         if not node.unseen:
@@ -164,6 +175,16 @@ class _Tree(HTMLParser):
             self.nodes.append(node)
 
 
+def _described(attributes: str) -> tuple[frozenset[str], bool]:
+    """The words of an element's class, id and role, and whether it is hidden."""
+    if not attributes:
+        return frozenset(), False
+    given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    names = _NOT_A_NAME.sub("", " ".join(given.get(name, "") for name in ("class", "id", "role")))
+    hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+    return frozenset(re.findall("[a-z]+", names)), hidden
+
+
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add or replace ``text``: the article's blocks in page order, one per line.
 
@@ -197,9 +218,7 @@ def main_text(html: str) -> str:
 
 def measure(html: str) -> list[Node]:
     """The page's nodes with their counts and densities, the body first."""
-    tree = _Tree()
-    tree.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
-    tree.close()
+    tree = _Tree(html)
     body, *nodes = tree.nodes
     for node in reversed(nodes):
         node.parent.chars += node.chars

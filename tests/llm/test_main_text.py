@@ -3,6 +3,7 @@
 import html
 import math
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -69,12 +70,19 @@ PIECES = "<p> </p> <div> </div> <li> <td> <a> </a> <nav> <main> <h1> <![ <!-- <s
 
 
 @given(st.lists(st.sampled_from([*PIECES, "<article>", "&#" + "9" * 5000, " ", "x"]), max_size=25))
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 def test_no_markup_is_too_broken(pieces):
     text = main_text("".join(pieces))
     assert text == text.strip() and "\n\n" not in text
 
 
+@pytest.mark.parametrize("unit", ["<a ", "<!--", "<a b='", "<script>", "</", "<b>x"])
+def test_markup_that_is_never_closed_takes_linear_time(unit):
+    start = time.process_time()
+    assert main_text("<p>kept</p>" + unit * 30_000).startswith("kept")
+    assert time.process_time() - start < 3
+
+
 def test_generated_pages_give_their_article_element(spark, sample_dir):
     expected = []
     for page in read_table(sample_dir, "pages"):
