@@ -5,7 +5,7 @@ Each output shard draws from a multinomial how many of its slots go to which sou
 slots are numbered across the shards, and a keyed permutation turns each number into a block, anew
 for every pass (epoch) over the source. So no block is taken again before all have been taken once.
 
-Only ids and sizes are shuffled. The table of sources, one row each, is sorted by one task.
+Planning shuffles only ids and sizes. One task sorts the table of sources, of one row each.
 """
 
 import math
@@ -70,11 +70,11 @@ class Mixture:
         takes = (
             self.pieces.groupBy("key", "doc_id", "epoch")
             .agg(F.when(F.sum("length") < F.max("size"), stretches).alias(parts))
-            .groupBy(F.col("key").alias(key), "doc_id")
+            .groupBy(F.concat_ws(":", "key", "doc_id").alias(key))
             .agg(F.collect_list(F.struct(parts)).alias(copies))
         )
-        keyed = docs.withColumn(key, _key(self.recipe)).dropDuplicates([key, "doc_id"])
-        taken = join_on(keyed, takes, [key, "doc_id"]).select("*", F.inline(copies))
+        keyed = docs.withColumn(key, F.concat_ws(":", _key(self.recipe), "doc_id"))
+        taken = keyed.dropDuplicates([key]).join(takes, key).select("*", F.inline(copies))
         text = F.when(F.col(parts).isNull(), F.col("text")).otherwise(_excerpt(F.col(parts)))
         return taken.withColumn("text", text).drop(key, copies, parts)
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from hemline.llm import queries
 from hemline.llm.mixing import Recipe, cyclic_weights, mix_sources, permute
 from hemline.llm.words import WORD_PATTERN
-from hemline.runtime import session_settings
-from tests.compare import assert_same_rows, physical_plan, read_table, records
+from hemline.runtime import session_settings, stage
+from tests.compare import assert_same_rows, physical_plan, read_table, records, shuffles
 from tests.llm.corpus import documents, frame
 
 RECIPE = Recipe(block_words=8, shard_blocks=50)
@@ -101,6 +102,12 @@ def test_the_mixed_texts_hold_exactly_the_words_taken(docs, mixture):
     assert max(expected.values()) == 3
 
 
+def test_the_texts_are_shuffled_once(spark, docs, mixture):
+    stored = replace(mixture, pieces=stage(mixture.pieces, "pieces"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffles(stored.texts(docs)) == 1 + 2, "one for the texts and two for the pieces"
+
+
 def test_order_partitions_and_repeated_rows_do_not_matter(spark, docs, mixture):
     repeated = docs.union(docs).repartition(5)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
