@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hemline.llm.boosting import BoostedTrees, fit_boosted_trees
 from hemline.llm.pii_spans import KINDS, Span, describe, find_spans
 from hemline.llm.ragged import Ragged
-from hemline.llm.tasks import annotate, readable, share_library, spare_name
+from hemline.llm.tasks import annotate, readable, release_memory, share_library, spare_name
 
 _SPAN_FIELDS = "kind string, start long, end long, certain boolean, probability double"
 _SPAN = pa.struct(
@@ -66,7 +66,13 @@ def fit_pii_model(
     texts = examples.select(readable("text"), "spans", F.xxhash64("text"))
     schema = "lot long, start long, end long, kind string, personal boolean, features array<double>"
     candidates = texts.mapInArrow(_label_candidates, schema)
-    sample = candidates.orderBy("lot", "start", "end", "kind").limit(max_candidates).toArrow()
+    sample = candidates.orderBy("lot", "start", "end", "kind").limit(max_candidates)
+    model = _fit_sample(sample.toArrow(), miss_cost)
+    release_memory()
+    return model
+
+
+def _fit_sample(sample: pa.Table, miss_cost: float) -> PiiModel:
     held_out = sample["lot"].to_numpy() % _FOLDS == 0
     if held_out.all() or not held_out.any():
         return PiiModel(None, {})

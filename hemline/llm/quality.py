@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.llm.ragged import Ragged, mix
-from hemline.llm.tasks import annotate, release_memory
+from hemline.llm.tasks import annotate
 from hemline.llm.training import sigmoid, within_budget
 from hemline.llm.words import Tokens, term_hashes
 
@@ -31,6 +31,8 @@ _FULL_TERM_SHARE = 0.01
 # The shares of a text's word shapes add up to this, so they weigh as much as a few terms.
 _SHAPE_MASS = 8.0
 
+_FITTED = "grades array<int>, thresholds array<double>, slots array<long>, weights array<float>"
+
 _STEPS = 1000
 _BATCH_ROWS = 64
 _RATE = 2.0
@@ -105,9 +107,11 @@ def fit_quality_model(
     features = annotate(texts, "text", _feature_columns, "slots array<int>, values array<float>")
     examples = features.select("lot", "grade", "slots", "values").dropDuplicates(["lot"])
     sample = within_budget(examples, F.size("slots"), max_features, "lot")
-    model = _fit_sample(sample.sortWithinPartitions("lot").toArrow())
-    release_memory()
-    return model
+    fitted = sample.coalesce(1).sortWithinPartitions("lot").mapInArrow(_fit_sample, _FITTED)
+    [(grades, thresholds, slots, values)] = fitted.collect() or [([], [], [], [])]
+    weights = np.zeros(FEATURE_SLOTS, np.float32)
+    weights[slots] = values
+    return OrdinalModel(np.array(grades), np.array(thresholds), weights)
 
 
 def grade_documents(
@@ -134,9 +138,16 @@ def _feature_columns(texts: pa.Array) -> dict:
     return {"slots": slots.to_arrow(), "values": slots.holding(values).to_arrow()}
 
 
-def _fit_sample(sample: pa.Table) -> OrdinalModel:
-    slots, values = Ragged.from_arrow(sample["slots"]), Ragged.from_arrow(sample["values"])
-    return fit_ordinal(slots, values, sample["grade"].to_numpy())
+def _fit_sample(batches):
+    """Fit in the task that holds the bounded sample, so that only the non-zero weights travel."""
+    if held := list(batches):
+        sample = pa.Table.from_batches(held)
+        slots, values = Ragged.from_arrow(sample["slots"]), Ragged.from_arrow(sample["values"])
+        model = fit_ordinal(slots, values, sample["grade"].to_numpy())
+        used = np.flatnonzero(model.weights)
+        parts = [model.grades, model.thresholds, used, model.weights[used]]
+        lists = [Ragged.of_sizes(part, [len(part)]).to_arrow() for part in parts]
+        yield pa.record_batch(lists, ["grades", "thresholds", "slots", "weights"])
 
 
 def _grade(model: OrdinalModel, min_grade: int, texts: pa.Array) -> dict:
