@@ -4,7 +4,9 @@ This is the cumulative-link (proportional odds) model of McCullagh, "Regression
 data" (1980). One weight vector gives a text a score, and ordered thresholds cut the scores into
 grades: P(grade above k) = sigmoid(score - threshold k). The weights are fitted with an L1 penalty
 (FTRL-Proximal, McMahan et al. 2013), so that the thousands of terms of a long document that say
-nothing about its grade add up to nothing.
+nothing about its grade add up to nothing. The penalty also shrinks the few terms that do tell, so
+the fit is repeated with less of it on large weights (Candès, Wakin and Boyd, "Enhancing sparsity
+by reweighted l1 minimization", 2008).
 """
 
 from dataclasses import dataclass
@@ -33,10 +35,17 @@ _SHAPE_MASS = 8.0
 
 _FITTED = "grades array<int>, thresholds array<double>, slots array<long>, weights array<float>"
 
+_FITS = 3
 _STEPS = 1000
 _BATCH_ROWS = 64
 _RATE = 2.0
-_L1_PENALTY = 0.02
+_L1_PENALTY = 0.005
+
+# A feature that varies much fits more ratings by chance, so its deviation adds to its penalty.
+_PENALTY_PER_DEVIATION = 0.075
+
+# A refit divides each penalty by the size of the weight before, plus this.
+_SMALL_WEIGHT = 0.1
 
 
 def _byte_class(code: int) -> int:
@@ -157,18 +166,37 @@ def _grade(model: OrdinalModel, min_grade: int, texts: pa.Array) -> dict:
 
 
 def fit_ordinal(slots: Ragged, values: Ragged, ratings: np.ndarray) -> OrdinalModel:
-    """Minimise the penalised negative log-likelihood of the ratings, in small random batches."""
+    """Fit the model to rated rows of features. Each refit sees only the features still in use."""
     grades, levels = np.unique(ratings, return_inverse=True)
-    weights = np.zeros(FEATURE_SLOTS, np.float32)
     if len(grades) < 2:
-        return OrdinalModel(grades, np.zeros(0), weights)
+        return OrdinalModel(grades, np.zeros(0), np.zeros(FEATURE_SLOTS, np.float32))
+    penalties = first_penalties = _L1_PENALTY + _PENALTY_PER_DEVIATION * _deviations(slots, values)
+    for _ in range(_FITS):
+        thresholds, weights = _descend(slots, values, levels, penalties)
+        in_use = weights[slots.values] != 0
+        slots, values = slots.where(in_use), values.where(in_use)
+        penalties = first_penalties / (np.abs(weights) + _SMALL_WEIGHT)
+    return OrdinalModel(grades, thresholds, weights)
+
+
+def _deviations(slots: Ragged, values: Ragged) -> np.ndarray:
+    """Each slot's standard deviation over the rows."""
+    mean = np.bincount(slots.values, values.values, FEATURE_SLOTS) / len(slots)
+    mean_square = np.bincount(slots.values, values.values**2, FEATURE_SLOTS) / len(slots)
+    return np.sqrt(np.maximum(mean_square - mean**2, 0))
+
+
+def _descend(
+    slots: Ragged, values: Ragged, levels: np.ndarray, penalties: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The thresholds and weights of least penalised negative log-likelihood, by random batches."""
     below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     thresholds, threshold_squares = np.log(below / (1 - below)), np.zeros(len(below))
     pull, squares = np.zeros(FEATURE_SLOTS), np.zeros(FEATURE_SLOTS)
-    penalty_per_step = _L1_PENALTY * _BATCH_ROWS / np.sqrt(len(levels))
+    penalty_per_step = penalties * _BATCH_ROWS / np.sqrt(len(levels))
 
     def weights_at(used: np.ndarray, step: int) -> np.ndarray:
-        beyond_penalty = np.maximum(np.abs(pull[used]) - penalty_per_step * step, 0)
+        beyond_penalty = np.maximum(np.abs(pull[used]) - penalty_per_step[used] * step, 0)
         return -np.sign(pull[used]) * beyond_penalty * _RATE / (1 + np.sqrt(squares[used]))
 
     batches = np.random.default_rng(0).integers(len(levels), size=(_STEPS, _BATCH_ROWS))
@@ -185,9 +213,9 @@ def fit_ordinal(slots: Ragged, values: Ragged, ratings: np.ndarray) -> OrdinalMo
 
         threshold_squares += by_threshold**2
         thresholds = _ordered(thresholds - _RATE * by_threshold / (1 + np.sqrt(threshold_squares)))
-    used = np.flatnonzero(pull)
+    used, weights = np.flatnonzero(pull), np.zeros(FEATURE_SLOTS, np.float32)
     weights[used] = weights_at(used, _STEPS)
-    return OrdinalModel(grades, thresholds, weights)
+    return thresholds, weights
 
 
 def likelihood_gradients(

@@ -1,5 +1,7 @@
 """The ordinal model's gradients against differences, and its accuracy on held-out ratings."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -49,15 +51,24 @@ def test_the_sample_is_bounded_and_ignores_order_and_repeats(rated):
     assert len(fit_quality_model(docs, ratings, max_features=1).grades) == 1
 
 
-def test_held_out_junk_goes_and_clean_documents_stay(spark, sample_dir):
-    docs = queries.read_table(spark, sample_dir, "documents")
-    ratings = queries.ratings(spark, sample_dir)
+def held_out_shares_kept(spark, data_dir):
+    docs = queries.read_table(spark, data_dir, "documents")
+    ratings = queries.ratings(spark, data_dir)
     model = fit_quality_model(docs, ratings.where("doc_id % 3 > 0"))
     graded = grade_documents(docs, model, queries.CLEAN).join(ratings, "doc_id")
-    kept = graded.where("doc_id % 3 = 0").toPandas().groupby("grade").kept.mean()
+    return graded.where("doc_id % 3 = 0").toPandas().groupby("grade").kept.mean()
+
+
+def test_held_out_junk_goes_and_clean_documents_stay(spark, sample_dir):
+    kept = held_out_shares_kept(spark, sample_dir)
     assert kept[queries.JUNK] <= 0.05 and kept[queries.TOXIC] <= 0.6 and kept[queries.CLEAN] >= 0.97
 
 
+def test_a_few_thousand_ratings_are_enough_to_catch_toxic_documents(spark, sample_dir):
+    kept = held_out_shares_kept(spark, str(Path(sample_dir).with_name("sf0.1")))
+    assert kept[queries.JUNK] <= 0.02 and kept[queries.TOXIC] <= 0.2 and kept[queries.CLEAN] >= 0.99
+
+
 def test_without_two_grades_to_tell_apart_every_row_stays(spark):
     docs = frame(spark, documents(["a", None, "a"], ids=[1, None, 1])).withColumn("kept", F.lit(0))
     ratings = spark.createDataFrame([(1, 0), (None, 2), (1, None), (7, 2)], ["doc_id", "grade"])
