@@ -6,7 +6,7 @@ container whose children's densities have the greatest sum is the core of the ar
 density on the path from the body to it is the threshold for the other nodes.
 
 Text that the markup itself declares to be page furniture counts as link text here, and is never
-part of the article.
+part of the article. The same holds for a run of signed posts, which are reader comments.
 """
 
 import math
@@ -63,6 +63,9 @@ _FURNITURE_NAMES = set(
     "sponsored subscribe".split()
 )
 
+# Words of a class, id or role that name the element around an article.
+_ARTICLE_NAMES = set("article entry post story".split())
+
 # Classes such as "has-sidebar" or "tag-cookies" do not say what their element is.
 _NOT_A_NAME = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 
@@ -75,9 +78,15 @@ _ARTICLE_WEIGHT = 4
 # A further part of the article has at least this share of the core's density sum.
 _PART_SHARE = 0.5
 
-# A list of several links with this share of its characters in them is a menu.
+# A box or list with this share of its characters in links is a menu or an advert.
 _MENU_SHARE = 0.8
 
+# Running text has at most this share of its characters in links.
+_PROSE_SHARE = 0.25
+
+# The name and date above a reader's post have at most so many characters.
+_BYLINE_CHARS = 60
+
 
 @dataclass(eq=False, slots=True)
 class Node:
@@ -105,8 +114,12 @@ class Node:
     @property
     def is_article(self) -> bool:
         """Whether it is marked as one, or has both a main heading and paragraphs of its own."""
-        headed = self.tag in _CONTAINERS and {"h1", "p"} <= {child.tag for child in self.children}
-        return headed or self.tag == "article"
+        headed = self.tag in _CONTAINERS and any(child.tag == "h1" for child in self.children)
+        return self.tag == "article" or (headed and any(map(_is_paragraph, self.children)))
+
+    @property
+    def filled_children(self) -> list["Node"]:
+        return [child for child in self.children if child.chars]
 
     def path(self) -> Iterator["Node"]:
         """This node and all above it."""
@@ -223,6 +236,7 @@ def measure(html: str) -> list[Node]:
     for node in reversed(nodes):
         node.parent.chars += node.chars
         node.parent.tags += node.tags + bool(node.tag)
+    _mark_threads(body)
     _acquit_wrappers(tree.nodes)
     for node in reversed(nodes):
         if node.is_link:
@@ -259,6 +273,43 @@ def _best_sum(node: Node) -> float:
     return node.densest.density_sum if node.densest else 0.0
 
 
+def _is_paragraph(node: Node) -> bool:
+    own_text = any(child.chars and not child.tag for child in node.children)
+    return node.tag == "p" or (node.tag == "div" and own_text)
+
+
+def _mark_threads(body: Node) -> None:
+    """Mark the runs of signed posts that follow a paragraph, unless they lie in an article."""
+    pending, after_text = [body], False
+    while pending:
+        node = pending.pop()
+        if after_text and _is_thread(node):
+            node.furniture = True
+        if node.is_link:
+            continue
+        if _is_paragraph(node) or (node.is_article and node is not body):
+            after_text = True
+        else:
+            pending += node.children[::-1]
+
+
+def _is_thread(node: Node) -> bool:
+    """Whether, headings aside, it holds only several posts of one form, each under a byline."""
+    posts = [one for one in node.filled_children if one.tag not in _HEADINGS and not one.is_link]
+    forms = {(post.tag, *(part.tag for part in post.filled_children[:2])) for post in posts}
+    return len(posts) > 1 and len(forms) == 1 and all(map(_is_signed, posts))
+
+
+def _is_signed(post: Node) -> bool:
+    """Whether a short line with a link or a time comes first, and a block of text after it."""
+    if len(parts := post.filled_children) < 2 or parts[0].tag in _HEADINGS:
+        return False
+    byline, *rest = parts
+    marked = any(part.tag in ("a", "cite", "time") for part in (byline, *byline.children))
+    has_block = any(part.tag in ("p", "div") for part in rest)
+    return marked and has_block and byline.chars <= _BYLINE_CHARS
+
+
 def _acquit_wrappers(nodes: list[Node]) -> None:
     """A form or ``<div class="sidebar-layout">`` around the whole article is not furniture."""
     for tag, least_chars in (("main", 0), ("h1", nodes[0].chars / 2)):
@@ -279,10 +330,10 @@ def _article_parts(body: Node) -> list[Node]:
         return whole
     path = set(core.path())
     threshold = min(node.density for node in path)
-    parts, pending = [], [body]
+    parts, pending, sections = [], [body], _sections(core)
     while pending:
         node = pending.pop()
-        if node is core or _continues(core, node):
+        if node in sections or node.tag == "h1":
             parts.append(node)
         elif node in path:
             pending += node.children[::-1]
@@ -291,12 +342,28 @@ def _article_parts(body: Node) -> list[Node]:
     return parts
 
 
-def _continues(core: Node, node: Node) -> bool:
-    """Whether a node beside the core is the article's heading or one more of its sections."""
-    twin = (node.tag, node.names) == (core.tag, core.names) and (core.names or core.tag != "div")
-    return node.tag == "h1" or (node.parent is core.parent and (twin or node.tag in _HEADINGS))
+def _sections(core: Node) -> set[Node]:
+    """The core, and beside it the article's headings and further sections.
+
+    These are its twins in tag and class. In an element that begins with a heading or is named as
+    an article, they are all running text.
+    """
+    wrapper = core.parent
+    if wrapper is None:
+        return {core}
+    titled = wrapper.parent and wrapper.filled_children[0].tag in _HEADINGS
+    one_article = titled or not wrapper.names.isdisjoint(_ARTICLE_NAMES)
+    distinctive = core.names or core.tag != "div"
+
+    def belongs(node: Node) -> bool:
+        twin = distinctive and (node.tag, node.names) == (core.tag, core.names)
+        prose = one_article and node.link_chars <= _PROSE_SHARE * node.chars
+        return twin or prose or node.tag in _HEADINGS
+
+    return {core, *filter(belongs, wrapper.children)}
 
 
 def _is_menu(node: Node) -> bool:
-    listed = node.tag in ("ul", "ol") or (node.tag == "div" and node.densest in (None, node))
-    return listed and node.link_tags > 1 and node.link_chars >= _MENU_SHARE * node.chars
+    listed = node.tag in ("ul", "ol") and node.link_tags > 1
+    boxed = node.tag == "div" and node.densest in (None, node) and node.link_tags > 0
+    return (listed or boxed) and node.link_chars >= _MENU_SHARE * node.chars

@@ -19,6 +19,8 @@ LINES = [prose(seed, 60) for seed in range(4)]
 STORY = "".join(f"<p>{line}</p>" for line in LINES)
 LINKS = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8))
 CHATTER = "".join(f"<div><b>reader</b><p>{prose(seed, 90)}</p></div>" for seed in range(9, 19))
+SIGNED = CHATTER.replace("<b>reader</b>", '<a href="/u">reader</a> <time>2 May</time>')
+LEAD, REST = f"<p>{LINES[0]}</p>", "".join(f"<p>{line}</p>" for line in LINES[1:])
 
 LAYOUTS = {
     "no hints": f"<div><ul>{LINKS}</ul></div><div>Buy now!</div><div>{STORY}</div><div>© Us</div>",
@@ -26,6 +28,9 @@ LAYOUTS = {
     "landmarks": f"<header>Site</header><main>{STORY}</main><aside>{CHATTER}</aside><footer>x",
     "long comments": f'<div class="post">{STORY}</div><div id="comments">{CHATTER}</div>',
     "unnamed comments": f"<ul>{LINKS}</ul><article>{STORY}</article><div>{CHATTER}</div>",
+    "signed posts": f"<div>{STORY}</div><div><h3>10 replies</h3>{SIGNED}</div>",
+    "short lead": f'<div class="story"><div>{LEAD}</div><div>{REST}</div></div><div>© Us</div>',
+    "unnamed advert": f'<article>{LEAD}<div><a href="/buy">Buy now</a></div>{REST}</article>',
     "wrapping form": f"<form><ul>{LINKS}</ul><main>{STORY}</main></form>",
     "wrapping class": f'<div class="has-sidebar"><div>{STORY}</div><ul>{LINKS}</ul></div>',
     "line breaks": f"<ul>{LINKS}</ul><div>{'<br><br>'.join(LINES)}</div><div>Imprint</div>",
@@ -50,6 +55,18 @@ def test_a_headed_article_wins_over_unnamed_comments_and_keeps_its_code():
     assert main_text(page) == "\n".join(["Title", *LINES, "Related", "x # why"])
 
 
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+@pytest.mark.parametrize("parts", [LINES, [LEAD, REST]], ids=["bare text", "paragraphs"])
+def test_all_boxes_under_a_heading_are_one_article(heading, parts):
+    boxes = "".join(f"<div>{part}</div>" for part in parts)
+    page = f"<ul>{LINKS}</ul><div><{heading}>Title</{heading}>{boxes}</div><div>{SIGNED}</div>"
+    assert main_text(page) == "\n".join(["Title", *LINES])
+
+
+def test_signed_posts_stay_where_they_are_all_that_a_page_has():
+    assert prose(9, 90) in main_text(f"<nav>{LINKS}</nav><div>{SIGNED}</div>")
+
+
 def test_blocks_white_space_and_references():
     page = (
         "<article><header><h1>Fish &amp; chips</h1></header><p>One\n  <i>t</i>wo <a href=/>link</a>"
