@@ -296,7 +296,7 @@ def _mark_threads(body: Node) -> None:
 def _is_thread(node: Node) -> bool:
     """Whether, headings aside, it holds only several posts of one form, each under a byline."""
     posts = [one for one in node.filled_children if one.tag not in _HEADINGS and not one.is_link]
-    forms = {(post.tag, *(part.tag for part in post.filled_children[:2])) for post in posts}
+    forms = {(one.tag, one.names, *(part.tag for part in one.filled_children[:2])) for one in posts}
     return len(posts) > 1 and len(forms) == 1 and all(map(_is_signed, posts))
 
 

@@ -67,6 +67,12 @@ def test_signed_posts_stay_where_they_are_all_that_a_page_has():
     assert prose(9, 90) in main_text(f"<nav>{LINKS}</nav><div>{SIGNED}</div>")
 
 
+def test_two_columns_that_begin_with_a_link_are_no_thread():
+    link = '<div><a href="/">Home</a></div>'
+    columns = f"<div id=left>{link}<div>{STORY}</div></div><div id=right>{link}<div>Hi</div></div>"
+    assert main_text(f"<p>Welcome</p><div>{columns}</div>") == "\n".join(LINES)
+
+
 def test_blocks_white_space_and_references():
     page = (
         "<article><header><h1>Fish &amp; chips</h1></header><p>One\n  <i>t</i>wo <a href=/>link</a>"
