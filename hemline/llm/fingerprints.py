@@ -18,25 +18,31 @@ from pyspark.sql import functions as F
 
 from hemline.llm.ragged import Ragged, mix
 from hemline.llm.tasks import annotate, readable, share_library, slices, spare_name
-from hemline.llm.words import term_hashes
+from hemline.llm.words import shingles, term_hashes
 from hemline.operators.joins import fits_broadcast, lookup
 from hemline.runtime import stage
 
 # The signature of a text that has no term in a subset.
 NO_TERMS = 0
 
+# Texts are of one family if their lowest hash of so many terms in a row is the same.
+_FAMILY_TERMS = 3
+
 
 @dataclass(frozen=True)
 class Signer:
     """The subsets shrink by a constant factor, from the whole lexicon down to ``least_share``.
 
-    So the first signature is that of plain I-Match. A text with fewer than ``min_terms`` in the
-    lexicon is signed on all its terms, as otherwise unrelated short texts would be alike.
+    So the first signature is that of plain I-Match, for a text that the lexicon covers well. With
+    up to ``min_terms`` in the lexicon, all its other terms are signed too. Ever fewer of them are,
+    until a further ``min_share`` of its terms is in the lexicon. So a few terms never speak for a
+    long text, and unrelated short texts are not alike.
     """
 
     subsets: int = 64
     least_share: float = 0.001
     min_terms: int = 5
+    min_share: float = 0.2
 
     def likeness(self, first: Column, second: Column) -> Column:
         """An estimate of the Jaccard similarity of two texts' terms, from their signatures.
@@ -50,8 +56,9 @@ class Signer:
 
     def sign(self, terms: Ragged, in_lexicon: np.ndarray) -> pa.Array:
         """One signature per subset for each row of sorted, distinct terms."""
-        too_few = terms.where(in_lexicon).sizes < self.min_terms
-        terms = terms.where(in_lexicon | too_few[terms.rows()])
+        surplus = (terms.where(in_lexicon).sizes - self.min_terms)[terms.rows()]
+        ample = (self.min_share * terms.sizes)[terms.rows()]
+        terms = terms.where(in_lexicon | (surplus <= ample * (mix(terms.values) / 2.0**64)))
         draws = mix(np.arange(1, self.subsets + 1, dtype=np.uint64)) | np.uint64(1)
         signatures = np.empty((len(terms), len(draws)), np.uint64)
         shares = np.geomspace(1, self.least_share, self.subsets)
@@ -65,16 +72,28 @@ class Signer:
 def build_lexicon(
     docs: DataFrame, min_idf: float = math.log(20), max_idf: float = math.log(10_000)
 ) -> DataFrame:
-    """The hashed ``term`` and ``idf`` of all terms within the band that two or more rows have.
+    """The hashed ``term`` and ``idf`` of all terms within the band that two or more texts have.
 
-    The idf is ln(rows / rows with the term), over all of ``docs(text)``, repeats and nulls
-    included. However large the corpus, the lexicon has at most exp(max_idf) times as many terms
-    as the average text.
+    The idf is ln(texts / texts with the term), over the distinct texts of ``docs(text)``, null
+    being empty. A term too common by that count gets its idf over families of near copies instead,
+    so that a much copied text keeps its terms. However large the corpus, the lexicon has at most
+    exp(max_idf) times as many terms as the average text.
     """
-    share_library(docs.sparkSession)
-    counts = docs.select(readable("text")).mapInArrow(_count_terms, "term long, texts long")
-    totals = counts.groupBy("term").agg(F.sum("texts").alias("texts")).where("texts > 1")
-    terms = totals.select("term", F.ln(F.lit(docs.count()) / F.col("texts")).alias("idf"))
+    texts = docs.select(readable("text").alias("text"))
+    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    weights = _weights(texts)
+    distinct, families = weights.agg(F.count("*"), F.round(F.sum("of_family"))).first()
+    repeated = weights.where("of_text < 1 OR of_family < 1")
+    weighted = lookup(texts, repeated, ["digest"], "left").drop("digest").fillna(1.0)
+    totals = (
+        weighted.mapInArrow(_count_terms, "term long, texts double, families double")
+        .groupBy("term")
+        .agg(F.expr("round(sum(texts)) AS texts"), F.expr("round(sum(families), 6) AS families"))
+    )
+    by_text = F.ln(F.lit(distinct) / F.col("texts"))
+    by_family = F.least(F.ln(F.lit(families) / F.greatest("families", F.lit(1))), F.lit(max_idf))
+    idf = F.when(by_text < min_idf, by_family).otherwise(by_text)
+    terms = totals.where("texts > 1").select("term", idf.alias("idf"))
     return stage(terms.where(F.col("idf").between(min_idf, max_idf)), "lexicon")
 
 
@@ -103,11 +122,34 @@ def printable(signatures: Column) -> Column:
     return F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), "-")
 
 
+def _weights(texts: DataFrame) -> DataFrame:
+    """Per ``digest``, the share that one row is ``of_text``, and that the text is ``of_family``."""
+    placed = annotate(texts, "text", _name_families, "family long")
+    copies = stage(placed.groupBy("digest", "family").agg(F.count("*").alias("rows")), "copies")
+    families = copies.groupBy("family").agg(F.count("*").alias("texts")).where("texts > 1")
+    weights = lookup(copies, stage(families, "families"), ["family"], "left").selectExpr(
+        "digest", "1 / rows AS of_text", "1 / coalesce(texts, 1) AS of_family"
+    )
+    return stage(weights, "weights")
+
+
+def _name_families(texts: pa.Array) -> dict:
+    hashes = shingles(term_hashes(texts), _FAMILY_TERMS)
+    filled, lowest = hashes.sizes > 0, np.zeros(len(hashes), np.uint64)
+    lowest[filled] = np.minimum.reduceat(hashes.values, hashes.offsets[:-1][filled])
+    return {"family": lowest.view(np.int64)}
+
+
 def _count_terms(batches):
     for batch in batches:
-        terms = [term_hashes(texts).distinct().values for texts in slices(batch.column(0))]
-        found, counts = np.unique(np.concatenate(terms), return_counts=True)
-        yield pa.record_batch({"term": found.view(np.int64), "texts": counts})
+        terms = Ragged.stacked(term_hashes(texts).distinct() for texts in slices(batch["text"]))
+        found = pa.array(terms.values.view(np.int64)).dictionary_encode()
+        of_text, of_family = batch["of_text"].to_numpy(), batch["of_family"].to_numpy()
+        counts = {
+            name: np.bincount(found.indices, np.repeat(weights, terms.sizes)).astype(float)
+            for name, weights in (("texts", of_text), ("families", of_text * of_family))
+        }
+        yield pa.record_batch({"term": found.dictionary, **counts})
 
 
 def _sign_texts(signer: Signer, known: np.ndarray, output: str, texts: pa.Array) -> dict:

@@ -14,7 +14,7 @@ from hemline.llm.fingerprints import NO_TERMS, Signer, add_signatures, build_lex
 from hemline.operators.joins import BROADCAST_SETTING
 from hemline.runtime import session_settings
 from tests.compare import assert_same_rows, shuffles
-from tests.llm.corpus import documents, frame, prose
+from tests.llm.corpus import documents, edited, frame, prose
 
 TEXTS = [f"The {prose(seed, 200)} the end" for seed in range(300)]
 BAND = {"min_idf": math.log(5), "max_idf": math.log(80)}
@@ -64,6 +64,35 @@ def test_likeness_follows_the_jaccard_similarity_of_the_terms(spark, lexicon, ba
     assert means[0] == 1 and means == pytest.approx(exact.mean(axis=1), abs=0.05)
 
 
+def mean_likeness(spark, lexicon, text, others):
+    rows = spark.createDataFrame([(text, other) for other in others], "text string, other string")
+    signed = add_signatures(add_signatures(rows, lexicon), lexicon, "other", "others")
+    return signed.agg(F.avg(Signer().likeness(F.col("signatures"), F.col("others")))).first()[0]
+
+
+def test_exact_copies_leave_the_lexicon_as_it_is(spark, lexicon):
+    docs = frame(spark, documents(TEXTS + TEXTS[:1] * 150)).repartition(3)
+    assert_same_rows(build_lexicon(docs, **BAND), lexicon)
+
+
+@pytest.mark.parametrize("edits", [0, 3], ids=["exact copies", "near copies"])
+def test_a_text_that_fills_a_third_of_the_rows_stays_like_its_edited_copies(spark, edits):
+    # The copies and their edits are made up for the test.
+    copies = [edited(TEXTS[0], edits, seed) for seed in range(150)]
+    lexicon = build_lexicon(frame(spark, documents(TEXTS + copies)))
+    # Each pair keeps another half, as the estimate for any one half is noisy.
+    words = TEXTS[0].split() * 2
+    halves = [" ".join(words[5 * at :][:100] + TEXTS[at].split()[100:]) for at in range(1, 41)]
+    assert mean_likeness(spark, lexicon, TEXTS[0], halves) > 0.2
+    assert mean_likeness(spark, lexicon, TEXTS[0], TEXTS[1:41]) < 0.05
+
+
+def test_a_few_terms_in_the_band_do_not_speak_for_a_long_text(spark, lexicon, banded):
+    text = prose(1, 200, letters="qrstuvwxyz")
+    variants = [" ".join([text, *sorted(banded)[:added]]) for added in range(5, 12)]
+    assert mean_likeness(spark, lexicon, text, variants) > 0.7
+
+
 def test_short_texts_differ_and_empty_ones_agree(spark, lexicon):
     rows = frame(spark, documents(["the zebra", "the yak", "", None, "?!"]))
     zebra, yak, *empty = (row.signatures for row in add_signatures(rows, lexicon).collect())
