@@ -1,12 +1,13 @@
 """Find licence statements by their Dice similarity to templates, over word bigrams.
 
 Case, punctuation and line breaks are normalised away. A statement is usually a small part of a
-document, so a template is compared with passages: stretches in which its bigrams follow each other
-closely. Dice = 2 * shared / (passage + template) can reach a threshold t only if the passage has
-between t / (2 - t) and (2 - t) / t times the template's bigrams, which rules out nearly all pairs
-before any set is built.
+document, so a template is looked for in runs: stretches in which its bigrams follow each other
+closely. A run can reach into a neighbouring licence, so every passage within it is a candidate.
+Dice = 2 * shared / (passage + template) can reach a threshold t only if the passage has t / (2 - t)
+of the template's bigrams, which rules out nearly all runs before any set is built.
 """
 
+import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -25,16 +26,76 @@ _MATCH = pa.struct(
     {"licence": pa.string(), "similarity": pa.float64(), "start": pa.int64(), "end": pa.int64()}
 )
 
-# A passage goes on over one changed word, or over this share of a longer template.
+# A run goes on over one changed word, or over this share of a longer template.
 _LEAST_REACH = 3
 _REACH_SHARE = 0.1
 
 
+class _Run:
+    """Scores the passages of some ``bigrams`` against one template. Places count from 0."""
+
+    def __init__(self, bigrams: np.ndarray, wording: np.ndarray, taken: np.ndarray) -> None:
+        """``taken`` is a view of the marks that all runs share, on the bigrams of matches."""
+        template, places, counts = np.unique(wording, return_index=True, return_counts=True)
+        self.bigrams, self.size, self.taken = bigrams, len(template), taken
+        nearest = np.searchsorted(template, bigrams) % len(template)
+        self.hits = template[nearest] == bigrams
+
+        # Where the text jumps back by over half the template, a further statement begins.
+        anchors = np.flatnonzero(self.hits & (counts[nearest] == 1))
+        restarts = anchors[1:][np.diff(places[nearest[anchors]]) < -len(wording) / 2]
+        self.borders = np.append(restarts, len(bigrams))
+
+        order = np.argsort(bigrams, kind="stable")
+        repeats = np.flatnonzero(bigrams[order[1:]] == bigrams[order[:-1]])
+        self.previous, self.next = np.full(len(order), -1), np.full(len(order), len(order))
+        self.previous[order[repeats + 1]] = order[repeats]
+        self.next[order[repeats]] = order[repeats + 1]
+
+    def starts(self, threshold: float) -> list[int]:
+        """The places that enough of the template's bigrams follow."""
+        before = np.concatenate([[0], np.cumsum(self.hits)])
+        most = np.minimum(before[self.next] - before[:-1], (self.hits & (self.previous < 0)).sum())
+        return np.flatnonzero(self.hits & (2 * most / (most + self.size) >= threshold)).tolist()
+
+    def best_from(self, start: int, across: bool) -> tuple[float, int, int]:
+        """The Dice similarity, shared bigrams and end of the best free passage from ``start``.
+
+        It ends before its first bigram recurs, as from there on a later start is as good, and
+        at the next border, unless it may go ``across``.
+        """
+        border = self.borders[-1 if across else self.borders.searchsorted(start, side="right")]
+        taken = self.taken[start : min(self.next[start], border)]
+        end = start + (taken.argmax() if taken.any() else len(taken))
+        new = self.previous[start:end] < start
+        shared = np.cumsum(new & self.hits[start:end])
+        dice = 2 * shared / (np.cumsum(new) + self.size)
+        best = int(dice.argmax())
+        return float(dice[best]), int(shared[best]), start + best + 1
+
+    def widen(self, start: int, end: int) -> tuple[int, int]:
+        """Take in the free words at a match's ends that only repeat its shared bigrams."""
+        shared = set(self.bigrams[start:end][self.hits[start:end]].tolist())
+
+        def joins(place: int, beyond: int) -> bool:
+            inside = range(len(self.bigrams))
+            free = not any(self.taken[near] for near in (place, beyond) if near in inside)
+            return place in inside and free and int(self.bigrams[place]) in shared
+
+        while joins(start - 1, start - 2):
+            start -= 1
+        while joins(end, end + 1):
+            end += 1
+        self.taken[start:end] = True
+        return start, end
+
+
 @dataclass(frozen=True)
 class TemplateIndex:
-    """The templates' bigram sets, and for each known bigram the templates that have it."""
+    """The templates' bigrams, in order and as sets, and for each bigram the templates with it."""
 
     licences: tuple[str, ...]
+    wordings: Ragged
     sets: Ragged
     bigrams: np.ndarray
     holders: Ragged
@@ -43,37 +104,66 @@ class TemplateIndex:
     @classmethod
     def of(cls, templates: Sequence[tuple[str, str]], threshold: float) -> "TemplateIndex":
         licences, wordings = zip(*templates)
-        sets = shingles(_normalised(pa.array(wordings)).hashes(), 2).distinct()
+        ordered = shingles(_normalised(pa.array(wordings)).hashes(), 2)
+        sets = ordered.distinct()
         bigrams, counts = np.unique(sets.values, return_counts=True)
         holders = Ragged.of_sizes(sets.rows()[np.argsort(sets.values, kind="stable")], counts)
-        return cls(licences, sets, bigrams, holders, threshold)
+        return cls(licences, ordered, sets, bigrams, holders, threshold)
 
     def scan(self, texts: pa.Array) -> dict:
-        """Each text's matches. Of those that overlap, the one with the most evidence stays."""
+        """Each text's matches, which do not overlap."""
         terms = _normalised(texts)
         bigrams = shingles(terms.hashes(), 2)
-        sizes, found = self.sets.sizes, []
-        for template, first, last in self._passages(bigrams):
-            passage = np.unique(bigrams.values[first : last + 1])
-            total = len(passage) + sizes[template]
-            if 2 * min(len(passage), sizes[template]) / total >= self.threshold:
-                shared = len(np.intersect1d(passage, self.sets[template], assume_unique=True))
-                if (dice := 2 * shared / total) >= self.threshold:
-                    found.append((-shared * dice, self.licences[template], first, last, dice))
-
         matches = [[] for _ in range(len(texts))]
-        taken = np.zeros(len(bigrams.values), bool)
-        for _, licence, first, last, dice in sorted(found):
-            if not taken[first : last + 1].any():
-                taken[first : last + 1] = True
-                row = np.searchsorted(bigrams.offsets, first, side="right") - 1
-                first, last = first - bigrams.offsets[row], last - bigrams.offsets[row]
-                matches[row].append((licence, dice, first, last + 1))
+        for licence, dice, start, end in self._matches(bigrams):
+            row = np.searchsorted(bigrams.offsets, start, side="right") - 1
+            offset = bigrams.offsets[row]
+            matches[row].append((licence, dice, start - offset, end - offset))
         located = [own and _in_characters(terms, row, own) for row, own in enumerate(matches)]
         return {"matches": pa.array(located, pa.list_(_MATCH))}
 
-    def _passages(self, bigrams: Ragged) -> Iterator[tuple[int, int, int]]:
-        """A template and the first and last bigram of each passage that has enough of its own."""
+    def _matches(self, bigrams: Ragged) -> Iterator[tuple[str, float, int, int]]:
+        """Take passages, most evidence first. One that meets a match is scored again without it.
+
+        The end of one statement and the beginning of the next look like a whole one. So passages
+        across a border come last.
+        """
+        taken = np.zeros(len(bigrams.values), bool)
+        runs, waiting, chosen = [], [], []
+
+        def offer(number: int, start: int, across: bool) -> None:
+            licence, _, run = runs[number]
+            dice, shared, end = run.best_from(start, across)
+            if dice >= self.threshold:
+                entry = (across, -shared * dice, licence, end - start, number, start, dice)
+                heapq.heappush(waiting, entry)
+
+        for template, first, last in self._runs(bigrams):
+            span, number = slice(first, last + 1), len(runs)
+            run = _Run(bigrams.values[span], self.wordings[template], taken[span])
+            if starts := run.starts(self.threshold):
+                runs.append((self.licences[template], first, run))
+                for start in starts:
+                    offer(number, start, across=False)
+                    if len(run.borders) > 1:
+                        offer(number, start, across=True)
+
+        while waiting:
+            across, rank, licence, length, number, start, dice = heapq.heappop(waiting)
+            _, first, run = runs[number]
+            if not run.taken[start : start + length].any():
+                run.taken[start : start + length] = True
+                chosen.append((rank, licence, first + start, length, number, dice))
+            elif not run.taken[start]:
+                offer(number, start, across)
+
+        for _, licence, place, length, number, dice in sorted(chosen):
+            _, first, run = runs[number]
+            start, end = run.widen(int(place - first), int(place - first) + length)
+            yield licence, dice, first + start, first + end
+
+    def _runs(self, bigrams: Ragged) -> Iterator[tuple[int, int, int]]:
+        """A template and the first and last bigram of each run that has enough of its own."""
         nearest = np.searchsorted(self.bigrams, bigrams.values) % len(self.bigrams)
         known = np.flatnonzero(self.bigrams[nearest] == bigrams.values)
         holders = self.holders.take(nearest[known])
@@ -86,7 +176,10 @@ class TemplateIndex:
         apart |= (np.diff(templates, prepend=-1) != 0) | (np.diff(rows, prepend=-1) != 0)
         starts = np.flatnonzero(apart)
         hits = np.diff(starts, append=len(places))
-        enough = 2 * hits / (hits + sizes[starts]) >= self.threshold
+        runs = Ragged.of_sizes(bigrams.values[places], hits)
+        long = np.flatnonzero(2 * hits / (hits + sizes[starts]) >= self.threshold)
+        shared = runs.take(long).distinct().sizes
+        enough = long[2 * shared / (shared + sizes[starts[long]]) >= self.threshold]
         starts, ends = starts[enough], (starts + hits - 1)[enough]
         return zip(templates[starts], places[starts], places[ends])
 

@@ -1,5 +1,6 @@
 """Licence scans on planted statements, with similarities recomputed in plain Python."""
 
+import itertools
 import re
 
 import pyarrow as pa
@@ -50,6 +51,29 @@ def test_an_edited_licence_in_a_comment_has_its_dice_similarity(licence):
     assert match["similarity"] == dice(text[match["start"] : match["end"]], LONGEST[licence])
 
 
+# The name and the copyright line are made up for the test.
+@pytest.mark.parametrize("between", ["\n\n", "\n\nlibfrob\nCopyright (c) 2020 Ann Example\n\n"])
+def test_both_of_two_licences_in_a_row_are_found_whole(between):
+    whole = [template for template in TEMPLATES if len(template[1]) > 150]
+    pairs = list(itertools.product(whole, repeat=2))
+    texts = [one + between + other for (_, one), (_, other) in pairs]
+    for pair, text, matches in zip(pairs, texts, scan(texts)):
+        matches.sort(key=lambda match: match["start"])
+        assert [match["licence"] for match in matches] == [licence for licence, _ in pair]
+        for match, (_, wording) in zip(matches, pair):
+            assert match["similarity"] == 1.0
+            found = text[match["start"] : match["end"]]
+            assert re.findall(r"\w+", found) == re.findall(r"\w+", wording)
+
+
+def test_every_licence_of_a_long_list_of_notices_is_found():
+    # The edits are made up for the test.
+    licences = ["MIT", "MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC"] * 20
+    text = "\n\n".join(edited(LONGEST[licence], 2, seed) for seed, licence in enumerate(licences))
+    matches = sorted(scan([text])[0], key=lambda match: match["start"])
+    assert [match["licence"] for match in matches] == licences
+
+
 def test_talk_about_licences_and_fragments_do_not_match():
     texts = [
         "This work is licensed under the Frobnitz License.",
