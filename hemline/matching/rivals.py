@@ -12,13 +12,19 @@ Similarity is the Jaccard index of the titles' words. Products are never paired
    real room go on. Under each of several random orders of all words, shapes with the same first
    few words form a group (Bawa and others, "LSH Forest", WWW 2005). Per order, a product is
    compared with two witnesses of the longest beginning that it shares with another brand.
+5. In a *crowded* group, which has more shapes than witnesses, a rival can go unseen. It is seen for
+   certain if it shares one word more than the longest crowded beginning. Each product goes on to
+   further orders and longer beginnings until it has had enough such chances.
 """
 
-from pyspark.sql import DataFrame
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.text import compact_key, normed, words
-from hemline.operators.joins import lookup
+from hemline.operators.joins import fits_broadcast, lookup
 from hemline.plans.silver import current_products
 from hemline.runtime import materialize
 
@@ -26,7 +32,11 @@ _GROUP = "sub_category_norm"
 _PRODUCT = ("pid", _GROUP, "brand_norm", "price")
 
 # Short beginnings find distant rivals on sparse shelves, and long ones close rivals on dense ones.
-_BEGINNINGS = (1, 2, 3, 4, 6)
+# They have up to so many words at first, and twice as many whenever the longest are crowded.
+_FIRST_DEPTH = 6
+
+# The search for a product goes on until a better rival would go unseen with this probability.
+_MISS_CHANCE = 0.05
 
 # A shape is known by this many bits of a hash. Shapes that share them only cost a comparison more.
 _SHAPE_BITS = 44
@@ -41,7 +51,8 @@ def closest_rivals(
     """Current products with a rival, which is nearly always within ``tolerance`` of their best.
 
     ``similarity`` is exact, and ``price_ratio`` is the product's price over the rival's. A rival
-    that is no near twin can be missed, less often the more word ``orders`` are tried.
+    that is no near twin can be missed. It is sought under ``orders`` word orders, and under as many
+    more as the crowd of similar titles calls for.
     """
     products = materialize(_shaped_products(silver))
     witness = F.struct("brand_norm", "pid", "price", "size")
@@ -50,15 +61,11 @@ def closest_rivals(
     askers = products.select(_GROUP, "shape", "size", "brand_norm", "asker").distinct()
     found = materialize(askers.join(_best(_near_twins(askers, shapes)), "asker", "left"))
 
-    similarity = F.col("best.similarity")
-    wanted = F.when(similarity >= min_similarity, similarity + tolerance).otherwise(min_similarity)
-    beyond_twins = F.size("shape") / (F.col("size") + 2)
-    unsettled = found.withColumn("wanted", wanted - _SLACK).where(beyond_twins >= F.col("wanted"))
-    searched = _best(_likely_matches(unsettled, shapes, orders))
+    searched = _best(_likely_matches(found, shapes, orders, min_similarity, tolerance))
     answers = (
         found.select("asker", "best")
         .unionByName(searched)
-        .where(similarity >= min_similarity)
+        .where(F.col("best.similarity") >= min_similarity)
         .groupBy("asker")
         .agg(F.max("best").alias("best"))
     )
@@ -138,44 +145,105 @@ def _near_twins(askers: DataFrame, shapes: DataFrame) -> DataFrame:
     return met.select("asker", "brand_norm", "size", "overlap", F.inline("witnesses"))
 
 
-def _with_beginnings(rows: DataFrame, orders: int) -> DataFrame:
-    """One row per random ``order`` of the words and hashed ``beginning`` of the shape in it."""
+def _unsettled(askers: DataFrame, min_similarity: float, tolerance: float) -> DataFrame:
+    """The askers that may have a rival of the ``wanted`` similarity, which their best is not."""
+    similarity = F.col("best.similarity")
+    wanted = F.when(similarity >= min_similarity, similarity + tolerance).otherwise(min_similarity)
+    beyond_twins = F.size("shape") / (F.col("size") + 2)
+    return askers.withColumn("wanted", wanted - _SLACK).where(beyond_twins >= F.col("wanted"))
+
+
+def _likely_matches(
+    askers: DataFrame, shapes: DataFrame, orders: int, min_similarity: float, tolerance: float
+) -> DataFrame:
+    """Each unsettled asker against two shapes per order, of those that begin most like it.
+
+    Every pass doubles the orders tried, for the askers whose ``chances`` are still too few.
+    """
+    number = F.pmod(F.xxhash64(_GROUP, "size", "shape"), F.lit(2**_SHAPE_BITS))
+    shapes = shapes.withColumn("number", number)
+    theirs = shapes.select(_GROUP, "number", "first", "last", F.col("shape.word").alias("theirs"))
+    overlap = F.size(F.array_intersect("own", "theirs")).alias("overlap")
+    askers = _unsettled(askers, min_similarity, tolerance).withColumn("chances", F.lit(0.0))
+    passes, tried, depth = [], range(1, max(orders, 1) + 1), _FIRST_DEPTH
+    while True:
+        drawn = materialize(askers.join(_draw(askers, shapes, tried, depth), "asker", "left"))
+        pairs = drawn.selectExpr(
+            "asker", _GROUP, "brand_norm", "size", "shape.word AS own", "explode(drawn) AS number"
+        )
+        met = lookup(pairs, theirs, [_GROUP, "number"])
+        met = materialize(met.select("asker", "brand_norm", "size", "first", "last", overlap))
+        passes.append(met)
+
+        crowds = F.coalesce("crowds", F.array().cast("array<int>"))
+        alone = (len(tried) - F.size(crowds)) * _chance(F.lit(0))
+        gained = F.aggregate(crowds, alone, lambda so_far, crowd: so_far + _chance(crowd))
+        improved = drawn.join(_best(met).withColumnRenamed("best", "new"), "asker", "left")
+        improved = improved.withColumn("best", F.greatest("best", "new"))
+        askers = materialize(
+            _unsettled(improved, min_similarity, tolerance)
+            .withColumns({"chances": F.col("chances") + gained, "crowd": F.array_max(crowds)})
+            .where(F.col("chances") < -math.log(_MISS_CHANCE))
+            .drop("new", "drawn", "crowds")
+        )
+        left, crowd = askers.agg(F.count("*"), F.max("crowd")).first()
+        if not left:
+            return reduce(lambda one, other: one.union(other), passes)
+        tried = range(tried.stop, 2 * tried.stop - 1)
+        depth *= 2 if crowd == depth else 1
+
+
+def _chance(crowd: Column) -> Column:
+    """How likely a rival of the ``wanted`` similarity shares a beginning of ``crowd`` + 1 words.
+
+    The least likely one shares the fewest words, and no beginning longer than those.
+    """
+    shared = F.greatest(F.ceil(F.col("wanted") * F.col("size")), F.lit(1))
+    either = shared / F.greatest("wanted", 1 / (F.col("size") + 1))
+    places = F.sequence(F.lit(0), F.least(crowd, shared - 1))
+    return F.aggregate(places, F.lit(1.0), lambda odds, at: odds * (shared - at) / (either - at))
+
+
+def _with_beginnings(rows: DataFrame, orders: range, depth: int) -> DataFrame:
+    """One row per random ``order`` of the words, and ``group`` of the first ``depth`` in it."""
     order = F.col("order")
     ordered = F.sort_array(F.transform("shape.word", lambda word: F.xxhash64(order, word)))
-    beginnings = F.array(*(F.xxhash64(F.slice("ordered", 1, length)) for length in _BEGINNINGS))
+    depths = F.sequence(F.lit(1), F.least(F.size("shape"), F.lit(depth)))
     return (
-        rows.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+        rows.withColumn("order", F.explode(F.sequence(F.lit(orders[0]), F.lit(orders[-1]))))
         .withColumn("ordered", ordered)
-        .select("*", F.posexplode(F.array_distinct(beginnings)).alias("depth", "beginning"))
+        .withColumn("depth", F.explode(depths))
+        .withColumn("group", F.xxhash64(_GROUP, F.slice("ordered", 1, F.col("depth"))))
     )
 
 
-def _likely_matches(askers: DataFrame, shapes: DataFrame, orders: int) -> DataFrame:
-    """Each asker against two shapes per order, of those that begin most like it.
+def _draw(askers: DataFrame, shapes: DataFrame, orders: range, depth: int) -> DataFrame:
+    """Per asker, the numbers of the shapes ``drawn``, and its longest crowded beginnings.
 
+    ``crowds`` has the length of one for each order in which the asker met another brand.
     A shape's lot is a hash of its brands followed by its number. So a group's lowest and highest
     lots are of different brands if any two are, and other brands come first in every order.
     """
     numbers = F.lit(2**_SHAPE_BITS)
-    shapes = shapes.withColumn("number", F.pmod(F.xxhash64(_GROUP, "size", "shape"), numbers))
     brands = F.shiftright(F.xxhash64("order", "first.brand_norm", "last.brand_norm"), _SHAPE_BITS)
-    lot, group = brands * numbers + F.col("number"), F.xxhash64(_GROUP, "beginning").alias("group")
+    lot = (brands * numbers + F.col("number")).alias("lot")
+    asking = _with_beginnings(askers, orders, depth).select("asker", "order", "depth", "group")
+    lots = _with_beginnings(shapes, orders, depth).select("group", lot)
+    if fits_broadcast(asked := asking.select("group")):
+        lots = lots.join(F.broadcast(asked), "group", "left_semi")
     groups = (
-        _with_beginnings(shapes, orders)
-        .groupBy(group)
-        .agg(F.min(lot).alias("lowest"), F.max(lot).alias("highest"))
+        lots.groupBy("group")
+        .agg(*map(F.expr, ("min(lot) AS lowest", "max(lot) AS highest", "count(*) > 2 AS crowded")))
         .where(F.shiftright("lowest", _SHAPE_BITS) < F.shiftright("highest", _SHAPE_BITS))
     )
-    asking = _with_beginnings(askers, orders).select("asker", "order", "depth", group)
     drawn = F.array(*(F.pmod(F.max_by(end, "depth"), numbers) for end in ("lowest", "highest")))
-    pairs = (
+    return (
         lookup(asking, materialize(groups), ["group"])
         .groupBy("asker", "order")
-        .agg(drawn.alias("drawn"))
-        .select("asker", F.explode("drawn").alias("number"))
-        .distinct()
-        .join(askers, "asker")
+        .agg(drawn.alias("drawn"), F.expr("max(if(crowded, depth, 0)) AS crowd"))
+        .groupBy("asker")
+        .agg(
+            F.array_distinct(F.flatten(F.collect_list("drawn"))).alias("drawn"),
+            F.sort_array(F.collect_list("crowd")).alias("crowds"),
+        )
     )
-    theirs = shapes.select(_GROUP, "number", "first", "last", F.col("shape.word").alias("theirs"))
-    overlap = F.size(F.array_intersect("shape.word", "theirs"))
-    return lookup(pairs, theirs, [_GROUP, "number"]).withColumn("overlap", overlap)

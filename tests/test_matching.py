@@ -121,6 +121,17 @@ def test_comparisons_grow_with_the_catalogue_and_distant_rivals_are_found(spark,
     assert compared[1] <= 2.5 * compared[0]
 
 
+def test_distant_rivals_are_found_on_a_crowded_shelf(spark):
+    """Titles have 9 of 70 words, and come in pairs of two brands that share 6 of them."""
+    chance, rows = random.Random(15), []
+    for number in range(0, 3000, 2):
+        pool = [f"w{word}" for word in chance.sample(range(70), 12)]
+        for place, title in enumerate((pool[:9], pool[3:]), number):
+            cells = {"brand": f"b{place % 7}", "title": " ".join(title), "selling_price_num": 1.0}
+            rows.append(loaded(f"P{place}", 1, **cells))
+    assert_good_rivals(closest_rivals(enrich(bronze_frame(spark, rows))), rows, 0.1)
+
+
 def test_relistings_must_agree_on_all_that_both_state(spark):
     def tee(pid, details='{"Fit": "Slim"}', price=1000.0, title="Navy Cotton Tee", **cells):
         return loaded(pid, 1, title=title, product_details=details, actual_price_num=price, **cells)
