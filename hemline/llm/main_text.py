@@ -75,7 +75,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # The densities within an element that has the form of an article count so many times.
 _ARTICLE_WEIGHT = 4
 
-# A further part of the article has at least this share of the core's density sum.
+# A part that is not prose beside the core has at least this share of the core's density sum.
 _PART_SHARE = 0.5
 
 # A box or list with this share of its characters in links is a menu or an advert.
@@ -330,7 +330,8 @@ def _article_parts(body: Node) -> list[Node]:
         return whole
     path = set(core.path())
     threshold = min(node.density for node in path)
-    parts, pending, sections = [], [body], _sections(core)
+    beside = {node for node in _neighbours(core) if node.density >= threshold and _is_prose(node)}
+    parts, pending, sections = [], [body], _sections(core) | beside
     while pending:
         node = pending.pop()
         if node in sections or node.tag == "h1":
@@ -342,6 +343,17 @@ def _article_parts(body: Node) -> list[Node]:
     return parts
 
 
+def _neighbours(core: Node) -> list[Node]:
+    """The siblings of the core, or of the boxes that hold nothing but the core."""
+    while core.parent and core.parent.chars == core.chars:
+        core = core.parent
+    return [node for node in core.parent.filled_children if node is not core] if core.parent else []
+
+
+def _is_prose(node: Node) -> bool:
+    return node.link_chars <= _PROSE_SHARE * node.chars
+
+
 def _sections(core: Node) -> set[Node]:
     """The core, and beside it the article's headings and further sections.
 
@@ -357,7 +369,7 @@ def _sections(core: Node) -> set[Node]:
 
     def belongs(node: Node) -> bool:
         twin = distinctive and (node.tag, node.names) == (core.tag, core.names)
-        prose = one_article and node.link_chars <= _PROSE_SHARE * node.chars
+        prose = one_article and _is_prose(node)
         return twin or prose or node.tag in _HEADINGS
 
     return {core, *filter(belongs, wrapper.children)}

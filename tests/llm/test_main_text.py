@@ -63,6 +63,17 @@ def test_all_boxes_under_a_heading_are_one_article(heading, parts):
     assert main_text(page) == "\n".join(["Title", *LINES])
 
 
+@pytest.mark.parametrize("box", ["<div>{}</div>", "<div><div>{}</div></div>"])
+@pytest.mark.parametrize("cut", [1, 2, 10, 11])
+def test_a_short_part_beyond_an_advert_stays_in_the_article(box, cut):
+    lines = [prose(seed, 60) for seed in range(12)]
+    paragraphs = [f"<p>{line}</p>" for line in lines]
+    first, second = (box.format("".join(part)) for part in (paragraphs[:cut], paragraphs[cut:]))
+    advert = '<div><a href="/buy">Buy now</a></div>'
+    page = f"<ul>{LINKS}</ul><div>{first}{advert}{second}</div><div>© Us</div>"
+    assert main_text(page) == "\n".join(lines)
+
+
 def test_signed_posts_stay_where_they_are_all_that_a_page_has():
     assert prose(9, 90) in main_text(f"<nav>{LINKS}</nav><div>{SIGNED}</div>")
 
